@@ -1,0 +1 @@
+"""Tests of the library. They need the sample datasets, whose folder TEST_DATA_DIR names."""

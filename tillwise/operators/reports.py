@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.money import ratio, rounded_ratio, total
-from tillwise.operators import measures, sales
+from tillwise.operators import measures, sales, series
 from tillwise.operators.frames import union_all
 from tillwise.operators.ranking import top_per_group
 from tillwise.schemas import MONEY
@@ -53,6 +53,11 @@ def discount_by_category(store: Store) -> DataFrame:
     )
 
 
+def mom_growth(store: Store) -> DataFrame:
+    """Monthly revenue with its percent change from the previous month that had sales."""
+    return series.growth_over_previous_row(series.monthly_revenue(sales.order_totals(store)))
+
+
 def revenue_and_units(lines: DataFrame, *by: str) -> DataFrame:
     """``revenue`` and ``units_sold`` for each group."""
     return lines.groupBy(*by).agg(

@@ -47,3 +47,8 @@ def rfm_metrics(store: Store) -> DataFrame:
     totals = customer_totals(sales.order_totals(store))
     latest = overall(store.orders, F.max("order_date"))
     return totals.select("customer_id", recency(latest), "frequency", "monetary")
+
+
+def rfm_report(store: Store) -> DataFrame:
+    """`rfm_metrics`, highest spend first."""
+    return rfm_metrics(store).orderBy(F.desc("monetary"), "customer_id")

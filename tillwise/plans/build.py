@@ -9,7 +9,7 @@ from tillwise.plans.reporting import logger, report_row_counts
 from tillwise.plans.segment import segment_customers
 from tillwise.session import run_together
 from tillwise.sources.versions import Versions
-from tillwise.sources.written_store import is_store_finished, open_store
+from tillwise.sources.written_store import is_store_finished
 
 
 @dataclass(frozen=True)
@@ -31,7 +31,7 @@ def build_outputs(source: str, outputs: Outputs, force: bool = False) -> BuildRe
     if rebuild:
         with _builds(outputs).publish():
             load_store(source, outputs)
-            store = open_store(outputs.spark, outputs.store_folder)
+            store = outputs.open_store()
             run_together(
                 outputs.spark,
                 lambda: forecast_revenue(store, outputs),
@@ -40,7 +40,7 @@ def build_outputs(source: str, outputs: Outputs, force: bool = False) -> BuildRe
     else:
         logger.info("All outputs in %s are complete", outputs.folder)
     written = {
-        **open_store(outputs.spark, outputs.store_folder).tables(),
+        **outputs.open_store().tables(),
         "revenue_forecast": outputs.forecast.read(),
         "customer_segments": outputs.segments.read(),
     }

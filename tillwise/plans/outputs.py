@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 from tillwise import schemas
 from tillwise.sources.csv_tables import CsvTable
+from tillwise.sources.written_store import open_store
+from tillwise.store import Store
 
 
 @dataclass(frozen=True)
@@ -24,6 +26,10 @@ class Outputs:
         """The folder of the written store."""
         return self.path("store")
 
+    def open_store(self) -> Store:
+        """The store as it was last written."""
+        return open_store(self.spark, self.store_folder)
+
     @property
     def forecast(self) -> CsvTable:
         """Total monthly revenue with its forecast."""

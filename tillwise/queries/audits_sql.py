@@ -62,6 +62,12 @@ SELECT 'items_to_products', count(*), count(DISTINCT product_id), coalesce(sum(n
 FROM order_items WHERE product_id NOT IN (SELECT product_id FROM shop_products)
 """
 
+DATASET_PROFILE = """
+SELECT count(*) AS n_rows, min(order_date) AS first_date, max(order_date) AS last_date,
+       count(DISTINCT customer_id) AS customers, count(DISTINCT order_id) AS orders
+FROM order_feed
+"""
+
 PRICE_LINES = """
 SELECT order_item_id, gross AS gross_amount, discount AS discount_amount,
        gross - discount AS net_amount, charged - (gross - discount) AS charged_difference

@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwise.operators import customer_history, rfm, segment_reports, segments
 from tillwise.operators.segments import SCORES, STANDARD_CENTROIDS, Buyers
@@ -14,7 +13,7 @@ from tillwise.sources.dataset import read_store
 
 def rfm_metrics(spark: SparkSession, dataset: str) -> DataFrame:
     """Every buyer's recency, number of orders and spend, highest spend first."""
-    return rfm.rfm_metrics(read_store(spark, dataset)).orderBy(F.desc("monetary"), "customer_id")
+    return rfm.rfm_report(read_store(spark, dataset))
 
 
 def rfm_features(spark: SparkSession, dataset: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tillwise.plans import ask, load
 from tillwise.queries.inputs import read_feed, temporary_outputs
 from tillwise.sources.dataset import read_store, read_table, table_path
 from tillwise.sources.exports import read_export_lines
-from tillwise.sources.written_store import open_store, write_store
+from tillwise.sources.written_store import write_store
 from tillwise.workspace import stage
 
 LOYALTY_QUESTION = """
@@ -42,7 +42,7 @@ def load_store(spark: SparkSession, dataset: str) -> DataFrame:
     """Load the CSV exports into a store, and read back each item with all that it refers to."""
     outputs = temporary_outputs(spark)
     load.load_store(table_path(dataset, "export_lines"), outputs)
-    store = open_store(spark, outputs.store_folder)
+    store = outputs.open_store()
     orders = store.orders.join(store.customers, "customer_id")
     return (
         sales.product_lines(store)

@@ -66,8 +66,7 @@ def monthly_revenue(spark: SparkSession, dataset: str) -> DataFrame:
 
 def mom_growth(spark: SparkSession, dataset: str) -> DataFrame:
     """Monthly revenue with its percent change from the previous month that had sales."""
-    orders = sales.order_totals(read_store(spark, dataset))
-    return series.growth_over_previous_row(series.monthly_revenue(orders))
+    return reports.mom_growth(read_store(spark, dataset))
 
 
 def mom_growth_calendar(spark: SparkSession, dataset: str) -> DataFrame:

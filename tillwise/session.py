@@ -1,5 +1,6 @@
 """Spark settings that suit the jobs, and helpers for working with a session."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -23,6 +24,9 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
+# Settings belong to the whole session, so only one thread at a time may borrow them.
+_BORROWED_SETTINGS = threading.RLock()
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. SQL settings made by the cluster or the caller win over the defaults."""
@@ -35,12 +39,13 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, within the block, those of the settings that the session leaves unset."""
-    applied = _set_missing(spark, settings)
-    try:
-        yield
-    finally:
-        for key in applied:
-            spark.conf.unset(key)
+    with _BORROWED_SETTINGS:
+        applied = _set_missing(spark, settings)
+        try:
+            yield
+        finally:
+            for key in applied:
+                spark.conf.unset(key)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
