@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tillwise import schemas
 from tillwise.errors import MissingDataError, NotEnoughDataError, TillwiseError
-from tillwise.operators import holt_winters, kmeans, quality, reports, rfm
+from tillwise.operators import cube, holt_winters, kmeans, quality, reports, rfm
 from tillwise.plans import ask, build, forecast, load, merge, publish, segment
 from tillwise.plans.outputs import Outputs
 from tillwise.plans.reporting import logger
@@ -32,7 +32,7 @@ REPORTS = {
     "rfm": rfm.rfm_report,
     "discounts": reports.discount_by_category,
     "matrix": reports.category_product_matrix,
-    "cube": reports.measure_cube,
+    "cube": cube.measure_cube,
     "orphans": quality.orphan_rows,
 }
 

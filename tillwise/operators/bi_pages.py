@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import ColumnOrName, as_column
 from tillwise.functions.dates import month_label
-from tillwise.functions.money import ratio, total
+from tillwise.functions.money import ratio
 from tillwise.operators import forecasts, measures, segment_reports, series
 from tillwise.operators.dashboard import FilterSummary
 from tillwise.operators.filters import for_every_filter, match_filters, match_regions
@@ -22,39 +22,37 @@ from tillwise.operators.reports import best_sellers
 from tillwise.operators.segments import CHAMPIONS
 from tillwise.workspace import materialize
 
+# What the pages need summed besides the net amount.
+SUMMED = ("quantity", "gross_amount", "discount_amount")
+
+# The names under which the report shows summed columns.
+_SHOWN_AS = {"net_amount": "total_revenue", "quantity": "units_sold"}
+
 
 def overview_page(summary: FilterSummary, daily_cells: DataFrame, filters: DataFrame) -> DataFrame:
     """The KPI cards, monthly revenue with its growth, and revenue by region."""
-    cards = for_every_filter(summary.overall.select("filter_id", *measures.KPIS), filters)
-    months = series.fill_months(_summed(summary.cells, "month"), ["filter_id"])
+    months = series.fill_months(summary.per("month"), ["filter_id"])
     prior = _revenue_a_month_earlier(daily_cells, filters)
-    growth = ratio(F.col("total_revenue") - F.col("revenue"), "revenue")
-    trend = lookup(months, prior, ["filter_id", "month"], ["revenue"])
+    trend = lookup(months, prior, ["filter_id", "month"], {"revenue": "prior"}).withColumn(
+        "revenue_mom", ratio(F.col("net_amount") - F.col("prior"), "prior")
+    )
     return _page(
         "overview",
-        _visual("kpi_cards", cards, measures.KPIS),
-        _visual(
-            "monthly_revenue",
-            trend.withColumn("revenue_mom", growth),
-            ["total_revenue", "revenue_mom"],
-            label=month_label("month"),
-        ),
-        _visual("regions", _summed(summary.cells, "region"), ["total_revenue"], label="region"),
+        _visual("kpi_cards", for_every_filter(summary.kpis, filters), measures.KPIS),
+        _visual("monthly_revenue", trend, ["net_amount", "revenue_mom"], label=month_label("month")),
+        _visual("regions", summary.per("region"), ["net_amount"], label="region"),
     )
 
 
 def products_page(summary: FilterSummary) -> DataFrame:
     """Each category's best products above its subtotal, which has no label, and its discounts."""
-    products = summary.products.withColumn("revenue", F.col("total_revenue"))
-    categories = _summed(summary.cells, "category").withColumn(
-        "discount_rate", ratio("total_discount_given", "gross_revenue")
-    )
+    products = summary.products.withColumn("revenue", F.col("net_amount"))
+    categories = summary.per("category").select("*", *measures.discounts())
     matrix = union_all([best_sellers(products, "filter_id", "category"), categories])
-    discounts = ["gross_revenue", "total_discount_given", "discount_rate"]
     return _page(
         "products",
-        _visual("matrix", matrix, ["total_revenue", "units_sold"], "category", "product_name"),
-        _visual("discounts", categories, discounts, label="category"),
+        _visual("matrix", matrix, ["net_amount", "quantity"], "category", "product_name"),
+        _visual("discounts", categories, measures.DISCOUNTS, label="category"),
     )
 
 
@@ -118,13 +116,6 @@ def _revenue_a_month_earlier(daily_cells: DataFrame, filters: DataFrame) -> Data
     return monthly.withColumn("month", F.add_months("month", 1))
 
 
-def _summed(cells: DataFrame, by: str) -> DataFrame:
-    amounts = ["total_revenue", "gross_revenue", "total_discount_given"]
-    return cells.groupBy("filter_id", by).agg(
-        F.sum("units_sold").alias("units_sold"), *[total(name).alias(name) for name in amounts]
-    )
-
-
 def _visual(
     name: str,
     rows: DataFrame,
@@ -135,12 +126,16 @@ def _visual(
     def text(value: ColumnOrName | None) -> Column:
         return (F.lit(None) if value is None else as_column(value)).cast("string")
 
+    def measure(column: str) -> Column:
+        shown_as = F.lit(_SHOWN_AS.get(column, column))
+        return record(measure=shown_as, value=F.col(column).cast("double"))
+
     return rows.select(
         "filter_id",
         F.lit(name).alias("visual"),
         text(split_by).alias("series"),
         text(label).alias("label"),
-        one_row_each(record(measure=F.lit(m), value=F.col(m).cast("double")) for m in shown),
+        one_row_each(map(measure, shown)),
     )
 
 

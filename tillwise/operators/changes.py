@@ -4,21 +4,16 @@ The functions take complete lines with unique ``line_id`` values and return only
 the store. Once a result is applied it comes out empty, so a merge can simply be run again.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise import schemas
-from tillwise.operators import normalize, sales
-from tillwise.operators.frames import first_values, overall, union_all
+from tillwise.operators import normalize
+from tillwise.operators.frames import overall
 from tillwise.operators.quality import compare_lines
 from tillwise.store import Store
 from tillwise.workspace import stage
 
-# Up to this many order ids are broadcast to pick out their items before any shuffle.
-MAX_BROADCAST_ORDERS = 1_000_000
-
 
 def changed_customers(customers: DataFrame, lines: DataFrame) -> DataFrame:
     """New customers, and stored ones whose lines show an earlier ``acquired_date``.
@@ -60,42 +55,5 @@ def changed_items(store: Store, lines: DataFrame) -> DataFrame:
     return normalize.extract_order_items(their_lines, store.products, after_id)
 
 
-def sent_orders(lines: DataFrame) -> DataFrame:
-    """The lines as whole orders, in the form of `sales.order_totals`."""
-    header = first_values("line_id", "customer_id", "order_date").alias("header")
-    totals = lines.groupBy("order_id").agg(
-        header, F.count("*").alias("n_items"), *sales.summed_values()
-    )
-    return totals.select("*", "header.*").drop("header")
-
-
-def orders_after(orders: DataFrame, sent: DataFrame) -> DataFrame:
-    """The order table as it is once the sent orders have replaced or joined the stored ones."""
-    kept = orders.join(sent, "order_id", "left_anti")
-    return kept.unionByName(sent.select(orders.columns))
-
-
-def touched_groups(store: Store, sent: DataFrame, group: Column) -> tuple[DataFrame, DataFrame]:
-    """Find the part of a summary of orders, say by month, that the sent orders make stale.
-
-    A group is touched if a sent order falls in it, or if the stored version of one did.
-
-    Returns the touched groups, and all order totals of those groups as they are after the change.
-    """
-    replaced = store.orders.join(sent, "order_id", "left_semi")
-    touched = stage(union_all([sent.select(group), replaced.select(group)]).distinct())
-    kept = stage(
-        store.orders.withColumn("_group", group)
-        .join(touched.toDF("_group"), "_group", "left_semi")
-        .join(sent, "order_id", "left_anti")
-        .drop("_group")
-    )
-    items = store.order_items
-    if kept.count() <= MAX_BROADCAST_ORDERS:
-        items = items.join(F.broadcast(kept.select("order_id")), "order_id", "left_semi")
-    kept_totals = sales.order_totals(replace(store, orders=kept, order_items=items))
-    return touched, kept_totals.unionByName(sent)
-
-
 def _highest(table: DataFrame, id_column: str) -> Column:
     return overall(table, F.zeroifnull(F.max(id_column)))

@@ -1,5 +1,6 @@
 """The data behind the dashboard's sales panels, for all saved filters in one pass."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +12,7 @@ from tillwise.operators import measures, sales, series
 from tillwise.operators.filters import for_every_filter, match_filters
 from tillwise.operators.frames import one_row_each, record, union_all
 from tillwise.operators.ranking import share_of_total, top_per_group
-from tillwise.operators.reports import TOP_PRODUCTS, best_sellers, revenue_and_units
+from tillwise.operators.reports import TOP_PRODUCTS, best_sellers
 from tillwise.operators.timeline import daily_revenue
 from tillwise.schemas import TOTAL
 from tillwise.store import Store
@@ -22,64 +23,71 @@ DIMENSIONS = ("region", "category")
 
 @dataclass(frozen=True)
 class FilterSummary:
-    """The sales measures under each filter, at the three grains that the panels draw on.
+    """The summed sales under each filter, at the three grains that the panels draw on.
 
     Attributes:
-        overall: One row per filter that matches a line, with all measures.
-        cells: Additive measures per filter, month, region and category.
-        products: Additive measures per filter and product.
+        kpis: The four KPIs of each filter that matches a line.
+        cells: Sums per filter, month, region and category.
+        products: Sums per filter, product name and category.
     """
 
-    overall: DataFrame
+    kpis: DataFrame
     cells: DataFrame
     products: DataFrame
 
+    def per(self, column: str) -> DataFrame:
+        """Sums per filter and one of month, region and category."""
+        return sales.sum_by(self.cells, ["filter_id", column])
 
-def summarize_filters(store: Store, filters: DataFrame) -> FilterSummary:
-    """Join the store once and sum it to all three grains together.
 
-    Only the overall grain keeps order and customer ids. The other two have null there, and so
-    pass unchanged through the steps that count orders and customers.
+def summarize_filters(
+    store: Store, filters: DataFrame, also_summed: Sequence[str] = ()
+) -> FilterSummary:
+    """Join the store once and sum its ``net_amount`` to all three grains together.
+
+    Only the KPIs' grain keeps order and customer ids. The other two have null there, and so pass
+    unchanged through the steps that count orders and customers.
+
+    Args:
+        also_summed: The quantity or other amounts, if they are needed. Each widens the shuffles.
     """
-    order = ["customer_id", "order_id", "order_date"]
-    cell = ["month", *DIMENSIONS]
-    product = ["product_name", "category"]
-    by = ["filter_id", *cell, "product_name"]
+    values = ["net_amount", *also_summed]
+    order, cell, product = ["customer_id", "order_id"], ["month", *DIMENSIONS], ["product_id"]
+    by = ["filter_id", *cell, *product]
     grains = [["filter_id", *grain] for grain in (order, cell, product)]
 
-    matched = match_filters(sales.with_month(sales.sales_wide(store)), filters)
-    summed = matched.groupingSets(grains, *by, *order).agg(*sales.summed_values())
-    customers = measures.customers_of_orders(summed, by)
-    summary = materialize(measures.measures_of_customers(customers, by))
+    lines = sales.with_month(sales.described_lines(store))
+    matched = match_filters(lines, filters).select(*by, *order, *values)
+    summed = matched.groupingSets(grains, *by, *order).agg(*sales.summed_values(matched))
+    summary = materialize(measures.per_group(measures.per_customer(summed, by), by))
 
-    additive = ["total_revenue", "units_sold", "gross_revenue", "total_discount_given"]
+    is_cell, is_product = F.isnotnull("month"), F.isnotnull("product_id")
+    products = summary.where(is_product).select("filter_id", *product, *values)
     return FilterSummary(
-        overall=summary.where(F.isnull("category")).drop(*cell, *product),
-        cells=summary.where(F.isnotnull("month")).select("filter_id", *cell, *additive),
-        products=summary.where(F.isnotnull("product_name")).select("filter_id", *product, *additive),
+        kpis=summary.where(~is_cell & ~is_product).select("filter_id", *measures.kpis()),
+        cells=summary.where(is_cell).select("filter_id", *cell, *values),
+        products=sales.by_product_name(products, store, ["filter_id"]),
     )
 
 
 def panels(summary: FilterSummary, n_products: int = TOP_PRODUCTS) -> DataFrame:
     """All five panels as ``(filter_id, panel, label, value)``."""
 
-    def revenue_by(rows: DataFrame, label: str) -> DataFrame:
-        return rows.groupBy("filter_id", label).agg(total("total_revenue").alias("value"))
-
-    def panel(name: str, rows: DataFrame, label: Column) -> DataFrame:
-        return rows.select("filter_id", F.lit(name).alias("panel"), label.alias("label"), "value")
+    def panel(name: str, rows: DataFrame, label: Column, value: str = "net_amount") -> DataFrame:
+        shown = rows.select("filter_id", F.lit(name), label, value)
+        return shown.toDF("filter_id", "panel", "label", "value")
 
     cards = one_row_each(
-        record(kpi=F.lit(name), value=F.col(name).cast(TOTAL)) for name in measures.KPIS
+        record(kpi=F.lit(name), figure=F.col(name).cast(TOTAL)) for name in measures.KPIS
     )
-    trend = series.fill_months(revenue_by(summary.cells, "month"), ["filter_id"])
-    products = revenue_by(summary.products, "product_name")
-    best = top_per_group(products, ["filter_id"], [F.desc("value"), "product_name"], n_products)
+    trend = series.fill_months(summary.per("month"), ["filter_id"])
+    names = sales.sum_by(summary.products, ["filter_id", "product_name"])
+    best = top_per_group(names, ["filter_id"], [F.desc("net_amount"), "product_name"], n_products)
     return union_all(
         [
-            panel("kpi", summary.overall.select("filter_id", cards), F.col("kpi")),
+            panel("kpi", summary.kpis.select("filter_id", cards), F.col("kpi"), "figure"),
             panel("trend", trend, month_label("month")),
-            *[panel(name, revenue_by(summary.cells, name), F.col(name)) for name in DIMENSIONS],
+            *[panel(name, summary.per(name), F.col(name)) for name in DIMENSIONS],
             panel("top_products", best, F.col("product_name")),
         ]
     )
@@ -93,7 +101,7 @@ def daily_cells(store: Store) -> DataFrame:
 def filtered_kpis(store: Store, filters: DataFrame) -> DataFrame:
     """The four KPI cards of every filter as numbers and as text; zeros if nothing matches."""
     matched = match_filters(sales.category_baskets(store), filters)
-    kpis = measures.sales_measures(matched, ["filter_id"]).select("filter_id", *measures.KPIS)
+    kpis = measures.sales_kpis(matched, ["filter_id"])
     return measures.format_kpis(for_every_filter(kpis, filters))
 
 
@@ -118,8 +126,8 @@ def filtered_revenue_shares(store: Store, filters: DataFrame) -> DataFrame:
 
 def filtered_top_products(store: Store, filters: DataFrame, n: int = TOP_PRODUCTS) -> DataFrame:
     """Each filter's ``n`` products with most revenue."""
-    matched = match_filters(sales.sales_wide(store), filters)
-    products = revenue_and_units(matched, "filter_id", "product_name", "category")
-    return best_sellers(products, "filter_id", n=n).select(
-        "filter_id", "position", "product_name", "category", "revenue"
-    )
+    matched = match_filters(sales.described_lines(store), filters)
+    totals = sales.sum_by(matched, ["filter_id", "product_id"])
+    products = sales.by_product_name(totals, store, ["filter_id"])
+    best = best_sellers(products.withColumnRenamed("net_amount", "revenue"), "filter_id", n=n)
+    return best.select("filter_id", "position", "product_name", "category", "revenue")

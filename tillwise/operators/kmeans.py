@@ -21,7 +21,7 @@ from tillwise.operators import kmeans_tasks
 from tillwise.operators.frames import local_frame, union_all
 from tillwise.schemas import DOUBLE, INT, LONG, VECTOR, schema
 from tillwise.session import shuffle_partitions
-from tillwise.workspace import materialize
+from tillwise.workspace import cached, materialize
 
 cloudpickle.register_pickle_by_value(kmeans_tasks)
 
@@ -70,7 +70,7 @@ class Clustering:
             self.means[row.cluster] = np.array(row.sums) / row.size
             self.sizes[row.cluster] = row.size
             self.costs[row.cluster] = row.cost
-        self.outlier = max(row.farthest for row in clusters)[1:] if clusters else None
+        self.outlier = max(row.outlier for row in clusters)[1:] if clusters else None
 
     def next_centroids(self, tolerance: float, refill_empty: bool) -> np.ndarray | None:
         """Where the next pass should start, or None if the model has settled."""
@@ -105,7 +105,7 @@ def fit(
     seed: int = SEED,
     every_restart: bool = False,
 ) -> DataFrame:
-    """Fit standardized features; the rows are read several times and should be materialized.
+    """Cluster rows by their standardized features.
 
     Returns one row of ``(population, k, restart, cluster, *features, size, cost)`` per cluster,
     numbered by the rising last feature. A population with under ``k`` distinct points has none.
@@ -115,18 +115,18 @@ def fit(
             population 0.
         every_restart: Finish and return all starts, not only the one that did best on the grid.
     """
-    points = _points(rows, features, population)
-    starts = _starts(points, features, cluster_counts, restarts, seed, every_restart)
     centroid = dict.fromkeys(features, DOUBLE)
     columns = schema(
         population=LONG, k=INT, restart=INT, cluster=INT, **centroid, size=LONG, cost=DOUBLE
     )
     fitted = []
-    for models in batched(starts, _MODELS_PER_PASS):
-        _settle(points, features, models, FIT_TOLERANCE, MAX_PASSES, refill_empty=True)
-        clusters = [row for model in models for row in _cluster_rows(model)]
-        frame = local_frame(rows.sparkSession, clusters, columns)
-        fitted.append(materialize(frame) if len(models) == _MODELS_PER_PASS else frame)
+    with cached(_points(rows, features, population)) as points:
+        starts = _starts(points, features, cluster_counts, restarts, seed, every_restart)
+        for models in batched(starts, _MODELS_PER_PASS):
+            _settle(points, features, models, FIT_TOLERANCE, MAX_PASSES, refill_empty=True)
+            clusters = [row for model in models for row in _cluster_rows(model)]
+            frame = local_frame(rows.sparkSession, clusters, columns)
+            fitted.append(materialize(frame) if len(models) == _MODELS_PER_PASS else frame)
     return union_all(fitted) if fitted else local_frame(rows.sparkSession, [], columns)
 
 
@@ -139,7 +139,8 @@ def refine(
 ) -> Clustering:
     """Run Lloyd's algorithm from given centroids. Clusters keep their numbers, even empty ones."""
     model = Clustering(np.array(centroids, dtype=float))
-    _settle(_points(rows, features), features, [model], tolerance, max_passes, refill_empty=False)
+    with cached(_points(rows, features)) as points:
+        _settle(points, features, [model], tolerance, max_passes, refill_empty=False)
     return model
 
 
@@ -178,14 +179,16 @@ def _starts(
     def choose(cells: pd.DataFrame) -> pd.DataFrame:
         return kmeans_tasks.choose_starts(cells, features, restarts, seed, keep)
 
-    starts = materialize(
+    # Grids are small but slow to cluster, so they are spread out; their results are merged again.
+    starts = (
         _grid_cells(points, features)
         .withColumn("k", F.explode(F.lit(list(cluster_counts)).cast("array<int>")))
         .repartition(shuffle_partitions(points.sparkSession), "population", "k")
         .groupBy("population", "k")
         .applyInPandas(choose, schema(population=LONG, k=INT, restart=INT, centroids=VECTOR))
+        .repartition("population")
     )
-    for start in starts.toLocalIterator(prefetchPartitions=True):
+    for start in materialize(starts).toLocalIterator():
         centroids = np.array(start.centroids).reshape(start.k, len(features))
         yield Clustering(centroids, start.population, start.restart)
 
@@ -215,18 +218,18 @@ def _one_pass(points: DataFrame, features: Sequence[str], models: Sequence[Clust
     by_population = defaultdict(dict)
     for number, model in enumerate(models):
         by_population[model.population][number] = model.centroids
-    summed = dict.fromkeys(features, DOUBLE)
-    columns = schema(model=INT, cluster=INT, size=LONG, cost=DOUBLE, farthest=VECTOR, **summed)
+    size, cost, *coordinates = (F.sum(F.col("sums")[index]) for index in range(2 + len(features)))
     sums = (
-        points.mapInPandas(
-            lambda batches: kmeans_tasks.sum_clusters(batches, features, by_population), columns
+        points.mapInArrow(
+            lambda batches: kmeans_tasks.sum_clusters(batches, by_population),
+            schema(model=LONG, cluster=LONG, outlier=VECTOR, sums=VECTOR),
         )
         .groupBy("model", "cluster")
         .agg(
-            F.sum("size").alias("size"),
-            F.sum("cost").alias("cost"),
-            F.max("farthest").alias("farthest"),
-            F.array(*map(F.sum, features)).alias("sums"),
+            size.cast("long").alias("size"),
+            cost.alias("cost"),
+            F.array(*coordinates).alias("sums"),
+            F.max("outlier").alias("outlier"),
         )
     )
     clusters = defaultdict(list)

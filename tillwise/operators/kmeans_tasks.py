@@ -3,10 +3,12 @@
 This module is sent to the executors along with each task, so it imports nothing from the package.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 _MAX_ITERATIONS = 300
 
@@ -29,30 +31,41 @@ def choose_starts(
 
 
 def sum_clusters(
-    batches: Iterable[pd.DataFrame],
-    features: Sequence[str],
-    models: Mapping[int, Mapping[int, np.ndarray]],
-) -> Iterator[pd.DataFrame]:
-    """Assign points under every model of their population, and sum up each cluster's members.
+    batches: Iterable[pa.RecordBatch], models: Mapping[int, Mapping[int, np.ndarray]]
+) -> Iterator[pa.RecordBatch]:
+    """Assign a task's points under every model of their population, and sum up each cluster.
+
+    Gives one row of ``(model, cluster, outlier, sums)`` for each cluster with members. The sums
+    are their number, their squared distances and their coordinates. The outlier is the squared
+    distance and the coordinates of the model's worst-fitting point.
 
     Args:
+        batches: A population column followed by the features.
         models: For each population, the centroids of each of its models by model number.
     """
+    sums, outliers = defaultdict(float), defaultdict(list)
     for batch in batches:
-        sums = []
-        for population, members in batch.groupby("population"):
-            points = members[list(features)].to_numpy().T
+        populations, *axes = (column.to_numpy() for column in batch.columns)
+        for population in models.keys() & np.unique(populations).tolist():
+            points = np.array([axis[populations == population] for axis in axes])
             for model, centroids in models[population].items():
                 clusters, distances = _nearest(points, centroids)
-                for cluster in np.flatnonzero(np.bincount(clusters)):
-                    inside = np.flatnonzero(clusters == cluster)
-                    own, spread = points[:, inside], distances[inside]
-                    farthest = [spread.max(), *own[:, spread.argmax()]]
-                    sums.append((model, cluster, len(inside), spread.sum(), farthest, *own.sum(1)))
-        if sums:
-            yield pd.DataFrame(
-                sums, columns=["model", "cluster", "size", "cost", "farthest", *features]
-            )
+                summed = [np.ones_like(distances), distances, *points]
+                sums[model] += _sums_by_cluster(clusters, summed, len(centroids))
+                worst = distances.argmax()
+                outliers[model] = max(outliers[model], [distances[worst], *points[:, worst]])
+    rows = [
+        {"model": model, "cluster": cluster, "outlier": outliers[model], "sums": cluster_sums}
+        for model, model_sums in sums.items()
+        for cluster, cluster_sums in enumerate(model_sums)
+        if cluster_sums[0]
+    ]
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows)
+
+
+def _sums_by_cluster(clusters: np.ndarray, values: Iterable[np.ndarray], k: int) -> np.ndarray:
+    return np.column_stack([np.bincount(clusters, value, k) for value in values])
 
 
 def _squared_distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -90,7 +103,7 @@ def _converge(
     for _ in range(_MAX_ITERATIONS):
         clusters, distances = _nearest(points, centroids)
         sizes = np.bincount(clusters, weights, k)[:, None]
-        sums = np.column_stack([np.bincount(clusters, axis * weights, k) for axis in points])
+        sums = _sums_by_cluster(clusters, points * weights, k)
         means = np.divide(sums, sizes, out=centroids.copy(), where=sizes > 0)
         if np.array_equal(means, centroids):
             break

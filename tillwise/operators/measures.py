@@ -5,93 +5,62 @@ copy every row three times, sales are summed to orders, then to customers, then
 groups, and each step counts the rows of the step before.
 """
 
-from collections.abc import Collection, Sequence
-from itertools import combinations
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.display import count_text, dollar_text
 from tillwise.functions.money import ratio, rounded_ratio
-from tillwise.operators.sales import summed_values
+from tillwise.operators.sales import sum_by
 
 KPIS = ("total_revenue", "total_orders", "avg_order_value", "unique_customers")
+DISCOUNTS = ("gross_revenue", "total_discount_given", "discount_rate")
 
-# Columns that have one value for a whole order, and for a whole customer. Counts add up across
-# them, so their subtotals can wait for a later step that has fewer rows to copy.
-_ORDER_COLUMNS = frozenset({"order_date", "month"})
-_CUSTOMER_COLUMNS = frozenset({"region", "segment"})
 
+def per_order(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Lines or baskets summed to one row per group and order."""
+    return sum_by(sales, [*by, "customer_id", "order_id", "order_date"])
 
-def sales_measures(
-    sales: DataFrame, by: Sequence[str] = (), subtotals: Collection[str] = ()
-) -> DataFrame:
-    """The four KPIs, units sold and the three discount measures of lines or baskets, per group.
 
-    Args:
-        subtotals: Columns of ``by`` that also get a row, with null, for all their values together.
-    """
-    return measures_of_customers(customer_sales(sales, by, subtotals), by, subtotals)
+def per_customer(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """From one row per group and order to one per group and customer, with its ``orders``."""
+    return sum_by(orders, [*by, "customer_id"], F.count("*").alias("orders"))
 
 
-def customer_sales(
-    sales: DataFrame, by: Sequence[str] = (), subtotals: Collection[str] = ()
-) -> DataFrame:
-    """One row per group and customer, with its ``orders``, last order date and summed values."""
-    within_orders = set(subtotals) - _ORDER_COLUMNS - _CUSTOMER_COLUMNS
-    order_key = list(dict.fromkeys([*by, "customer_id", "order_id", "order_date"]))
-    orders = _grouped(sales, order_key, within_orders).agg(*summed_values())
-    return customers_of_orders(orders, by, subtotals)
+def per_group(customers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """From the rows of `per_customer` to one per group, with its ``orders`` and ``customers``."""
+    counts = [F.zeroifnull(F.sum("orders")).alias("orders"), F.count("*").alias("customers")]
+    return sum_by(customers, by, *counts)
 
 
-def customers_of_orders(
-    orders: DataFrame, by: Sequence[str] = (), subtotals: Collection[str] = ()
-) -> DataFrame:
-    """`customer_sales` for input that already has one row per group and order."""
-    return _grouped(orders, [*by, "customer_id"], _ORDER_COLUMNS.intersection(subtotals)).agg(
-        F.count("*").alias("orders"), F.max("order_date").alias("last_order_date"), *summed_values()
-    )
+def kpis() -> list[Column]:
+    """The four KPIs of a row of `per_group`."""
+    average = rounded_ratio("net_amount", "orders")
+    values = [F.col("net_amount"), F.col("orders"), average, F.col("customers")]
+    return [value.alias(name) for name, value in zip(KPIS, values)]
 
 
-def measures_of_customers(
-    customers: DataFrame, by: Sequence[str] = (), subtotals: Collection[str] = ()
-) -> DataFrame:
-    """Finish `sales_measures` from the rows of `customer_sales`."""
-    groups = _grouped(customers, by, _CUSTOMER_COLUMNS.intersection(subtotals)).agg(
-        F.zeroifnull(F.sum("orders")).alias("orders"),
-        F.count("*").alias("customers"),
-        *summed_values(),
-    )
-    return groups.select(
-        *by,
-        F.col("net_amount").alias("total_revenue"),
-        F.col("orders").alias("total_orders"),
-        rounded_ratio("net_amount", "orders").alias("avg_order_value"),
-        F.col("customers").alias("unique_customers"),
-        F.col("quantity").alias("units_sold"),
-        F.col("gross_amount").alias("gross_revenue"),
-        F.col("discount_amount").alias("total_discount_given"),
-        ratio("discount_amount", "gross_amount").alias("discount_rate"),
-    )
+def discounts() -> list[Column]:
+    """The three discount measures of a row of summed amounts. The rate is weighted by value."""
+    gross, given = F.col("gross_amount"), F.col("discount_amount")
+    return [value.alias(name) for name, value in zip(DISCOUNTS, [gross, given, ratio(given, gross)])]
+
+
+def sales_kpis(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The four KPIs of lines or baskets, per group."""
+    return per_group(per_customer(per_order(sales, by), by), by).select(*by, *kpis())
 
 
 def discount_rate(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The value-weighted discount rate: all discount given over all gross revenue."""
-    return (
-        sales.groupBy(*by)
-        .agg(*summed_values())
-        .select(
-            *by,
-            F.col("discount_amount").alias("total_discount_given"),
-            F.col("gross_amount").alias("gross_revenue"),
-            ratio("discount_amount", "gross_amount").alias("discount_rate"),
-        )
-    )
+    """The discount given, gross revenue and their ratio, per group."""
+    gross, given, rate = discounts()
+    return sum_by(sales, by).select(*by, given, gross, rate)
 
 
-def format_kpis(kpis: DataFrame) -> DataFrame:
+def format_kpis(cards: DataFrame) -> DataFrame:
     """Add the text that each of the four KPI cards shows."""
-    return kpis.withColumns(
+    return cards.withColumns(
         {
             "revenue_text": dollar_text("total_revenue", places=0),
             "orders_text": count_text("total_orders"),
@@ -99,14 +68,3 @@ def format_kpis(kpis: DataFrame) -> DataFrame:
             "customers_text": count_text("unique_customers"),
         }
     )
-
-
-def _grouped(rows: DataFrame, by: Sequence[str], optional: Collection[str]) -> GroupedData:
-    """Group by the columns, and again without each subset of the optional ones."""
-    if not optional:
-        return rows.groupBy(*by)
-    left_out = [
-        subset for size in range(len(optional) + 1) for subset in combinations(optional, size)
-    ]
-    sets = [[name for name in by if name not in subset] for subset in left_out]
-    return rows.groupingSets(sets, *by)

@@ -5,6 +5,8 @@ quotes, reads ``41,30`` as 4130 and rounds extra decimals. Here each line is jud
 with built-in expressions, and a rejected line gets its reason.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, IntegerType
@@ -23,14 +25,15 @@ BAD_TYPE = "type"
 
 # A field is either quoted, with inner quotes doubled, or any text up to the next comma that does
 # not open with a quote. Possessive quantifiers keep the match linear on lines of any length.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+'
-_WELL_SHAPED = rf"\A(?:(?:{_FIELD}),){{{len(ORDER_FIELDS) - 1}}}(?:{_FIELD})\z"
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_ANY_FIELD = rf'{_QUOTED}|(?!")[^,]*+'
+_FILLED_FIELD = rf'[^",][^,]*+|(?!""(?!")){_QUOTED}'
 
 # The only spellings of a typed value that an export may use.
 _SPELLINGS = {
-    DateType: r"\A(?!0000)\d{4}-\d\d-\d\d\z",
-    IntegerType: r"\A-?\d++\z",
-    DecimalType: r"\A-?\d++(?:\.\d\d?)?\z",
+    DateType: r"(?!0000)\d{4}-\d\d-\d\d",
+    IntegerType: r"-?\d++",
+    DecimalType: r"-?\d++(?:\.\d\d?+)?+",
 }
 
 
@@ -38,25 +41,27 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each ``line_text``'s ``status`` and its twelve fields, which are null unless it is ok.
 
     Empty lines and headers, wherever they stand, are ``skipped``. Only a rejected line keeps its
-    text. It works on streams too.
+    text. A good line is matched against one pattern; only the others are searched for a reason.
+    It works on streams too.
     """
-    text, fields = F.col("line_text"), F.col("_fields")
+    text = F.col("line_text")
+    well_spelt = text.rlike(_line_of(_spelling(field.dataType) for field in SALES_LINE))
     typed = [
-        _typed(_unquoted(F.get(fields, index)), field.dataType).alias(field.name)
+        F.get("_fields", index).try_cast(field.dataType).alias(field.name)
         for index, field in enumerate(SALES_LINE)
     ]
     status = (
-        F.when(text.isin("", HEADER), SKIPPED)
-        .when(~F.array_size(fields).eqNullSafe(len(ORDER_FIELDS)), BAD_SHAPE)
-        .when(F.array_contains(fields, "") | F.array_contains(fields, '""'), MISSING_FIELD)
-        .when(F.greatest(*map(F.isnull, ORDER_FIELDS)), BAD_TYPE)
-        .otherwise(OK)
+        F.when(F.least(*map(F.isnotnull, ORDER_FIELDS)), OK)
+        .when(text.isin("", HEADER), SKIPPED)
+        .when(~text.rlike(_line_of(_ANY_FIELD for _ in ORDER_FIELDS)), BAD_SHAPE)
+        .when(~text.rlike(_line_of(_FILLED_FIELD for _ in ORDER_FIELDS)), MISSING_FIELD)
+        .otherwise(BAD_TYPE)
     )
     # Exploding a single element evaluates it once. A plain column would be parsed all over again
     # by every filter that Spark pushes below it.
     parsed = (
-        lines.select("*", F.explode(F.array(_split(text))).alias("_fields"))
-        .select("*", F.inline(F.array(F.struct(*typed))))
+        lines.withColumn("_fields", F.when(well_spelt, _split(text)))
+        .select(*lines.columns, F.inline(F.array(F.struct(*typed))))
         .withColumn("status", status)
     )
     values = [F.when(is_loadable(), F.col(name)).alias(name) for name in ORDER_FIELDS]
@@ -88,18 +93,22 @@ def unexpected_headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def _line_of(fields: Iterable[str]) -> str:
+    """The pattern of a whole line, given the pattern of each of its fields."""
+    return r"\A" + ",".join(f"(?:{field})" for field in fields) + r"\z"
+
+
+def _spelling(kind: DataType) -> str:
+    value = _SPELLINGS.get(type(kind))
+    return f'{value}|"{value}"' if value else _FILLED_FIELD
+
+
 def _split(text: Column) -> Column:
-    """A line's fields, still quoted, or null if its quoting is broken."""
-    quoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~text.contains('"'), F.split(text, ",")).when(text.rlike(_WELL_SHAPED), quoted)
+    """The unquoted fields of a well-shaped line."""
+    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_ANY_FIELD}),"), 1)
+    return F.when(text.contains('"'), F.transform(fields, _unquoted)).otherwise(F.split(text, ","))
 
 
 def _unquoted(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)
-
-
-def _typed(value: Column, kind: DataType) -> Column:
-    """The value in its column's type, or null if it is misspelt, impossible or too large."""
-    spelling = _SPELLINGS.get(type(kind))
-    return F.when(value.rlike(spelling), value.try_cast(kind)) if spelling else value

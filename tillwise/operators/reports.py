@@ -15,13 +15,13 @@ TOP_PRODUCTS = 10
 
 def headline_kpis(store: Store) -> DataFrame:
     """Total revenue, orders, average order value and buying customers, in one row."""
-    customers = measures.customers_of_orders(sales.order_totals(store))
-    return measures.measures_of_customers(customers).select(*measures.KPIS)
+    customers = measures.per_customer(sales.order_totals(store))
+    return measures.per_group(customers).select(*measures.kpis())
 
 
 def revenue_by_region(store: Store) -> DataFrame:
     """Revenue and orders for each customer region, highest revenue first."""
-    customers = measures.customers_of_orders(sales.order_totals(store))
+    customers = measures.per_customer(sales.order_totals(store))
     return (
         sales.with_region(customers, store)
         .groupBy("region")
@@ -89,16 +89,5 @@ def category_product_matrix(store: Store, n: int = TOP_PRODUCTS) -> DataFrame:
     )
 
 
-def measure_cube(store: Store) -> DataFrame:
-    """The sales and discount measures for every combination of region, category and month."""
-    slicers = ["region", "category", "month"]
-    baskets = sales.with_month(sales.category_baskets(store))
-    return (
-        measures.sales_measures(baskets, by=slicers, subtotals=slicers)
-        .withColumn("avg_order_value", ratio("total_revenue", "total_orders"))
-        .drop("units_sold")
-    )
-
-
 def _product_revenue(store: Store) -> DataFrame:
     return revenue_and_units(sales.product_totals(store), "product_name", "category")

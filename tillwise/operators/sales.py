@@ -8,6 +8,8 @@ otherwise splits the shuffle partitions of a hot product, customer or order. To
 join here has either plain shuffles on both sides or a side already summed to the key.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +21,18 @@ from tillwise.store import Store
 AMOUNTS = ("gross_amount", "discount_amount", "net_amount")
 
 
-def summed_values() -> list[Column]:
-    """Sums of the quantity and amounts under their own names. Spark skips those left unused."""
-    return [F.sum("quantity").alias("quantity"), *[total(name).alias(name) for name in AMOUNTS]]
+def summed_values(sales: DataFrame) -> list[Column]:
+    """Sums, under their own names, of the quantity and the amounts that the rows have.
+
+    Spark skips those that a report leaves unused.
+    """
+    sums = {"quantity": F.sum, **dict.fromkeys(AMOUNTS, total)}
+    return [sums[name](name).alias(name) for name in sales.columns if name in sums]
+
+
+def sum_by(sales: DataFrame, by: Sequence[str], *also: Column) -> DataFrame:
+    """`summed_values` for each group, after any further aggregates."""
+    return sales.groupBy(*by).agg(*also, *summed_values(sales))
 
 
 def with_month(sales: DataFrame) -> DataFrame:
@@ -44,13 +55,27 @@ def with_region(sales: DataFrame, store: Store) -> DataFrame:
     return sales.join(store.customers.select("customer_id", "region"), "customer_id")
 
 
-def sales_wide(store: Store) -> DataFrame:
-    """Every item with its order, its customer's region and its product.
+def regional_lines(store: Store) -> DataFrame:
+    """`dated_lines` with the customer's region.
 
     Orders meet their customers first, so the items are never shuffled by customer.
     """
-    lines = product_lines(store).join(with_region(store.orders, store), "order_id")
-    return lines.select(
+    return store.order_items.join(with_region(store.orders, store), "order_id")
+
+
+def described_lines(store: Store) -> DataFrame:
+    """`regional_lines` with all columns of the product."""
+    return product_lines(store).join(with_region(store.orders, store), "order_id")
+
+
+def by_product_name(totals: DataFrame, store: Store, by: Sequence[str] = ()) -> DataFrame:
+    """Turn sums per ``product_id``, which is cheaper to group lines by, into sums per name."""
+    return sum_by(totals.join(store.products, "product_id"), [*by, "product_name", "category"])
+
+
+def sales_wide(store: Store) -> DataFrame:
+    """The view for analysis: every item with its order, its customer's region and its product."""
+    return described_lines(store).select(
         "order_item_id",
         "order_id",
         "order_date",
@@ -64,7 +89,7 @@ def sales_wide(store: Store) -> DataFrame:
 
 def item_totals(items: DataFrame, *by: str) -> DataFrame:
     """Items summed to the given columns, with their number in ``n_items``."""
-    return items.groupBy(*by).agg(F.count("*").alias("n_items"), *summed_values())
+    return sum_by(items, by, F.count("*").alias("n_items"))
 
 
 def order_totals(store: Store) -> DataFrame:
@@ -96,7 +121,5 @@ def category_baskets(store: Store) -> DataFrame:
 
 def product_totals(store: Store) -> DataFrame:
     """One row per sold product with its summed values and its summed ``discount_pct``."""
-    totals = store.order_items.groupBy("product_id").agg(
-        F.count("*").alias("n_items"), F.sum("discount_pct").alias("discount_pct"), *summed_values()
-    )
-    return totals.join(store.products, "product_id")
+    also = [F.count("*").alias("n_items"), F.sum("discount_pct").alias("discount_pct")]
+    return sum_by(store.order_items, ["product_id"], *also).join(store.products, "product_id")

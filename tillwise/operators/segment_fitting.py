@@ -99,7 +99,7 @@ def segment_within_filters(store: Store, filters: DataFrame, seed: int = kmeans.
     """
     by = ["filter_id"]
     matched = match_filters(sales.category_baskets(store), filters)
-    totals = materialize(rfm.as_customer_totals(measures.customer_sales(matched, by), by))
+    totals = materialize(rfm.customer_totals(measures.per_order(matched, by), by))
     latest = stage(totals.groupBy(*by).agg(F.max("last_order_date").alias("latest")))
     figures = (
         totals.join(latest, by)

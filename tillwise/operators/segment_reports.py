@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.money import power_of_two_floor, ratio, rounded_ratio, total
-from tillwise.operators import measures, rfm, sales, series
-from tillwise.operators.frames import lookup
+from tillwise.operators import measures, rfm, sales
+from tillwise.operators.frames import lookup, with_subtotal
 from tillwise.operators.ranking import share_of_total, top_per_group
 from tillwise.operators.segments import AT_RISK, CHAMPIONS
 from tillwise.store import Store
@@ -82,20 +82,11 @@ def sales_by_segment(store: Store, segments: DataFrame) -> DataFrame:
     Sales are summed to the customer before they meet its segment, so a large account joins as a
     few rows.
     """
-    customers = measures.customer_sales(sales.category_baskets(store), ["category"], ["category"])
+    baskets = with_subtotal(sales.category_baskets(store), "category")
+    customers = measures.per_customer(measures.per_order(baskets, ["category"]), ["category"])
     by = ["segment", "category"]
     segmented = customers.join(segments.select("customer_id", "segment"), "customer_id")
-    return measures.measures_of_customers(segmented, by).select(*by, *measures.KPIS)
-
-
-def monthly_revenue_by_segment(store: Store, segments: DataFrame) -> DataFrame:
-    """The monthly revenue that each segment's present members have brought."""
-    return (
-        series.monthly_revenue(sales.order_totals(store), ["customer_id"])
-        .join(segments.select("customer_id", "segment"), "customer_id")
-        .groupBy("segment", "month")
-        .agg(total("revenue").alias("revenue"))
-    )
+    return measures.per_group(segmented, by).select(*by, *measures.kpis())
 
 
 def win_back_list(store: Store, segments: DataFrame) -> DataFrame:

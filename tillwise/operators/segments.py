@@ -73,6 +73,10 @@ class Buyers:
         scaler = Scaler.fit(kept, features())
         return cls(scaler.transform(kept, features()), figures.where(~can_be_scored()), scaler)
 
+    def assign(self, centroids: NamedCentroids = STANDARD_CENTROIDS) -> DataFrame:
+        """The scored buyers, each with the nearest of the given segments."""
+        return with_nearest_segment(self.scored, centroids).select(schemas.CUSTOMER_SEGMENTS.names)
+
 
 @dataclass(frozen=True)
 class SegmentModel:
@@ -100,8 +104,7 @@ def assign_clusters(scored: DataFrame, centroids: Sequence[Sequence[float] | Col
 
 def assign_segments(store: Store, centroids: NamedCentroids = STANDARD_CENTROIDS) -> DataFrame:
     """Score today's buyers against each other and give each the nearest of the given segments."""
-    assigned = with_nearest_segment(Buyers.of(store).scored, centroids)
-    return assigned.select(schemas.CUSTOMER_SEGMENTS.names)
+    return Buyers.of(store).assign(centroids)
 
 
 def cluster_profile(clustered: DataFrame, by: Sequence[str] = ()) -> DataFrame:

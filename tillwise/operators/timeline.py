@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from tillwise.functions.dates import MONTHS_PER_YEAR, days_through, year_end
 from tillwise.functions.money import total
 from tillwise.operators.frames import lookup, overall
-from tillwise.operators.reports import TOP_PRODUCTS, best_sellers
+from tillwise.operators.ranking import top_per_group
+from tillwise.operators.reports import TOP_PRODUCTS
+from tillwise.operators.sales import regional_lines
 from tillwise.operators.series import monthly_revenue
 from tillwise.schemas import TOTAL
-from tillwise.workspace import materialize
+from tillwise.store import Store
+from tillwise.workspace import materialize, stage
 
 
 def daily_revenue(sales: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -67,31 +70,30 @@ def revenue_to_date(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
     ).select(*to_date.columns, "prior_year_to_date")
 
 
-def monthly_top_products(lines: DataFrame, keys: Sequence[str], n: int = TOP_PRODUCTS) -> DataFrame:
-    """Each key's and month's best products, with their place in the month before, however low.
+def monthly_top_products(store: Store, n: int = TOP_PRODUCTS) -> DataFrame:
+    """Each region's and month's best products, with their place in the month before, however low.
 
     Ranking every product of a month would sort them in one task. A leader's earlier place is
     found by counting the products that were level with or ahead of it, which compares each
     product with at most ``n`` leaders and sums up in parallel.
     """
-    chart = [*keys, "month"]
-    product = ["product_name", "category"]
-    totals = materialize(monthly_revenue(lines, [*keys, *product]))
-    leaders = materialize(best_sellers(totals, *chart, n=n))
-
-    month_before = totals.select(
-        *keys,
-        F.add_months("month", 1).alias("month"),
-        *product,
-        F.struct((-F.col("revenue")).alias("behind"), *product).alias("standing"),
+    chart = ["region", "month"]
+    sold = monthly_revenue(regional_lines(store), ["region", "product_id"])
+    totals = stage(sold.join(store.products.drop("unit_price"), "product_id"))
+    best_first = [-F.col("revenue"), F.col("product_name"), F.col("product_id")]
+    leaders = stage(top_per_group(totals, chart, best_first, n))
+
+    month_before = totals.withColumns(
+        {"month": F.add_months("month", 1), "standing": F.struct(*best_first)}
     )
-    returning = leaders.join(month_before, [*chart, *product]).select(
+    returning = leaders.join(month_before, [*chart, "product_id"]).select(
         *chart, "position", F.col("standing").alias("leader_standing")
     )
     places = (
-        month_before.join(returning, chart)
+        month_before.join(stage(returning), chart)
         .where(F.col("standing") <= F.col("leader_standing"))
         .groupBy(*chart, "position")
         .agg(F.count("*").cast("int").alias("previous_position"))
     )
-    return lookup(leaders, places, [*chart, "position"], ["previous_position"])
+    shown = leaders.select(*chart, "position", "product_name", "category", "revenue")
+    return lookup(shown, places, [*chart, "position"], ["previous_position"])

@@ -2,14 +2,17 @@
 
 from dataclasses import dataclass
 
-from tillwise.plans.forecast import forecast_revenue
+from tillwise.operators.rfm import MonthlyActivity
+from tillwise.operators.segments import Buyers
+from tillwise.plans.forecast import save_forecast
 from tillwise.plans.load import load_store
 from tillwise.plans.outputs import Outputs
 from tillwise.plans.reporting import logger, report_row_counts
-from tillwise.plans.segment import segment_customers
+from tillwise.plans.segment import save_segments
 from tillwise.session import run_together
 from tillwise.sources.versions import Versions
 from tillwise.sources.written_store import is_store_finished
+from tillwise.store import Store
 
 
 @dataclass(frozen=True)
@@ -31,12 +34,7 @@ def build_outputs(source: str, outputs: Outputs, force: bool = False) -> BuildRe
     if rebuild:
         with _builds(outputs).publish():
             load_store(source, outputs)
-            store = outputs.open_store()
-            run_together(
-                outputs.spark,
-                lambda: forecast_revenue(store, outputs),
-                lambda: segment_customers(store, outputs),
-            )
+            refit_models(outputs.open_store(), outputs)
     else:
         logger.info("All outputs in %s are complete", outputs.folder)
     written = {
@@ -47,6 +45,16 @@ def build_outputs(source: str, outputs: Outputs, force: bool = False) -> BuildRe
     return BuildReport(rebuild, report_row_counts(written))
 
 
+def refit_models(store: Store, outputs: Outputs) -> None:
+    """Fit and save both the revenue forecast and the customer segments, from one pass."""
+    activity = MonthlyActivity.of(store)
+    run_together(
+        outputs.spark,
+        lambda: save_forecast(activity.revenue(), outputs),
+        lambda: save_segments(Buyers.from_figures(activity.figures()), outputs),
+    )
+
+
 def is_complete(outputs: Outputs) -> bool:
     """Whether every output is finished, and so is the build as a whole.
 

@@ -33,14 +33,24 @@ class ForecastReport:
 def forecast_revenue(
     store: Store, outputs: Outputs, horizon: int = holt_winters.HORIZON, fill_gaps: bool = False
 ) -> ForecastReport:
-    """Fit a seasonal model to total monthly revenue and save the history with its forecast.
+    """Fit a seasonal model to total monthly revenue and save the history with its forecast."""
+    monthly = series.monthly_revenue(sales.order_totals(store))
+    return save_forecast(monthly, outputs, horizon, fill_gaps)
+
+
+def save_forecast(
+    monthly: DataFrame,
+    outputs: Outputs,
+    horizon: int = holt_winters.HORIZON,
+    fill_gaps: bool = False,
+) -> ForecastReport:
+    """`forecast_revenue` for a series of ``(month, revenue)`` that is at hand.
 
     A refused series still replaces the earlier result, which no longer describes the store.
 
     Args:
         fill_gaps: Count a month without sales as zero. By default it is taken for missing data.
     """
-    monthly = series.monthly_revenue(sales.order_totals(store))
     monthly = materialize(series.fill_months(monthly) if fill_gaps else monthly)
     span = series.series_gaps(monthly).first()
     refusal = _reason_to_refuse(span.n_months, span.missing_months)

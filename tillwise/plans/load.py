@@ -30,20 +30,17 @@ class LoadReport:
 
 
 def read_sales(lines: DataFrame, strict: bool = False) -> DataFrame:
-    """Parse export lines once, and warn about files that start with another header.
+    """Parse export lines, and warn about files that start with another header.
 
     Returns every data line with its status and fields; only a rejected one keeps its ``line_text``.
 
     Args:
         strict: Raise `MalformedLinesError` if any line is rejected.
     """
-    parsed, _ = run_together(
-        lines.sparkSession,
-        lambda: stage(parsing.parse_lines(lines).where(~parsing.is_skipped())),
-        lambda: warn_about(parsing.unexpected_headers(lines), "Files with an unexpected header"),
-    )
+    warn_about(parsing.unexpected_headers(lines), "Files with an unexpected header")
+    parsed = parsing.parse_lines(lines).where(~parsing.is_skipped())
     if strict:
-        _stop_if_any(parsed.where(parsing.is_rejected()))
+        _stop_if_any_rejected(parsed)
     return parsed
 
 
@@ -56,7 +53,9 @@ def load_store(source: str, outputs: Outputs, strict: bool = False) -> LoadRepor
         source: A CSV file, a folder of them, or a Parquet archive of their lines.
         strict: Stop before writing anything if any line is malformed.
     """
-    parsed = read_sales(read_export_lines(outputs.spark, source), strict)
+    parsed = stage(read_sales(read_export_lines(outputs.spark, source)))
+    if strict:
+        _stop_if_any_rejected(parsed)
     rejected = parsed.where(parsing.is_rejected()).select(
         "line_id", "file_name", F.col("status").alias("reason"), "line_text"
     )
@@ -116,9 +115,9 @@ def export_sales(lines: DataFrame, outputs: Outputs) -> Row:
     return profile
 
 
-def _stop_if_any(rejected: DataFrame) -> None:
+def _stop_if_any_rejected(parsed: DataFrame) -> None:
     earliest = first_values("line_id", "line_id", "file_name", "status")
-    count, first = rejected.agg(F.count("*"), earliest).first()
+    count, first = parsed.where(parsing.is_rejected()).agg(F.count("*"), earliest).first()
     if count:
         raise MalformedLinesError(
             f"Malformed lines: {count}. The first is line {first.line_id} of the export, "

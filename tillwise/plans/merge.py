@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from tillwise import schemas
 from tillwise.operators import changes, constraints
 from tillwise.operators.feed import incomplete_lines, usable_lines
+from tillwise.operators.increments import OrderChanges
 from tillwise.plans import refresh
 from tillwise.plans.outputs import Outputs
 from tillwise.plans.reporting import report_row_counts
@@ -69,18 +70,30 @@ def upsert_orders(tables: StoreTables, lines: DataFrame) -> None:
 def apply_feed(feed: DataFrame, outputs: Outputs) -> dict[str, int]:
     """Bring the store and the saved totals up to date with a feed; return the store's row counts.
 
-    The totals go first, while the store still shows which month and customer an order is leaving.
-    They lie beside the tables that they describe, so a new full load starts them afresh.
+    The totals lie beside the tables that they describe, so a new full load starts them afresh.
+    They can be adjusted only if the last merge finished. Otherwise they are first built again.
     """
     spark = outputs.spark
     current = Versions(spark, outputs.store_folder).current().path
-    tables = StoreTables.at(spark, current)
+    tables, merges = StoreTables.at(spark, current), Versions(spark, f"{current}/merges")
+    totals_match_store = merges.is_finished()
     lines = accept_feed(feed, outputs)
-    store, sent = tables.read(), refresh.stage_sent_orders(lines)
-    refreshes = [
-        partial(summary.refresh, summary.table(spark, current), store, sent)
-        for summary in (refresh.MONTHLY_TOTALS, refresh.CUSTOMER_TOTALS)
-    ]
-    run_together(spark, *refreshes, partial(merge_customers, tables.customers, lines))
-    upsert_orders(tables, lines)
+    order_changes = OrderChanges.of(tables.read(), lines)
+
+    def update(summary: refresh.OrderSummary) -> None:
+        table = summary.table(spark, current)
+        if not totals_match_store:
+            summary.rebuild(table, order_changes.store)
+        summary.refresh(table, order_changes)
+
+    with merges.publish():
+        updates = [partial(update, summary) for summary in refresh.SUMMARIES]
+        run_together(spark, *updates, partial(merge_customers, tables.customers, lines))
+        upsert_orders(tables, lines)
     return report_row_counts(tables.read().tables())
+
+
+def saved_totals(outputs: Outputs, summary: refresh.OrderSummary) -> DataFrame:
+    """One of the summaries that `apply_feed` keeps up to date."""
+    current = Versions(outputs.spark, outputs.store_folder).current().path
+    return summary.table(outputs.spark, current).read()

@@ -9,10 +9,9 @@ from tillwise.operators.filters import filters_without
 from tillwise.operators.frames import union_all
 from tillwise.operators.quality import orphan_rows
 from tillwise.operators.timeline import calendar_orders
-from tillwise.plans.forecast import forecast_revenue
+from tillwise.plans.build import refit_models
 from tillwise.plans.outputs import Outputs
 from tillwise.plans.reporting import report_row_counts, warn_about
-from tillwise.plans.segment import segment_customers
 from tillwise.session import run_together
 from tillwise.sources.csv_tables import CsvTable
 from tillwise.sources.tables import save_table
@@ -51,7 +50,7 @@ def export_bi_extracts(outputs: Outputs) -> dict[str, int]:
 def dashboard_panels(store: Store, filters: DataFrame) -> DataFrame:
     """The sales panels of every saved filter. Warns about the filters that match no line."""
     summary = dashboard.summarize_filters(store, filters)
-    warn_about(filters_without(summary.overall, filters), "Filters that match no line")
+    warn_about(filters_without(summary.kpis, filters), "Filters that match no line")
     return dashboard.panels(summary)
 
 
@@ -74,12 +73,11 @@ def refresh_bi_report(store: Store, filters: DataFrame, outputs: Outputs) -> Dat
 
     summary, daily_cells, *_ = run_together(
         spark,
-        lambda: dashboard.summarize_filters(store, filters),
+        lambda: dashboard.summarize_filters(store, filters, bi_pages.SUMMED),
         lambda: save("daily_sales", dashboard.daily_cells(store)),
         lambda: save("dates", calendar_orders(store.orders)),
         lambda: save("orphans", orphan_rows(store)),
-        lambda: forecast_revenue(store, outputs),
-        lambda: segment_customers(store, outputs),
+        lambda: refit_models(store, outputs),
     )
     pages = [
         bi_pages.overview_page(summary, daily_cells, filters),

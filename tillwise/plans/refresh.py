@@ -1,39 +1,35 @@
-"""Keeping saved totals up to date with new, late and corrected orders.
-
-Only the groups that a feed touches are written. They are computed afresh rather than adjusted by
-a difference, so a refresh that is repeated, in whole or in part, cannot count anything twice.
-"""
+"""Keeping saved totals up to date with new, late and corrected orders."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise import schemas
-from tillwise.functions.dates import month_start
-from tillwise.functions.money import total
-from tillwise.operators import changes, rfm, sales
+from tillwise.operators import increments, rfm, sales
+from tillwise.operators.increments import OrderChanges
 from tillwise.sources.tables import Table
 from tillwise.store import Store
-from tillwise.workspace import stage
 
 
 @dataclass(frozen=True)
 class OrderSummary:
-    """A summary in which every order belongs to exactly one row.
+    """A summary in which every order with lines belongs to exactly one row.
 
     Attributes:
         schema: The summary's columns, of which the first is its key.
-        group: Gives the key of an order's row, under the key column's name.
+        order_count: The column that counts a row's orders.
         summarize: Turns order totals into the summary's rows.
+        changed_rows: Gives, from the saved rows, the new value of each row that a feed touches.
     """
 
     name: str
     schema: StructType
-    group: Callable[[], Column]
+    order_count: str
     summarize: Callable[[DataFrame], DataFrame]
+    changed_rows: Callable[[DataFrame, OrderChanges], DataFrame]
 
     def table(self, spark: SparkSession, folder: str) -> Table:
         """The summary's table within a folder."""
@@ -43,38 +39,31 @@ class OrderSummary:
         """Write the summary of the whole store."""
         table.replace(self.summarize(sales.order_totals(store)))
 
-    def refresh(self, table: Table, store: Store, sent: DataFrame) -> None:
-        """Apply sent orders to the summary, which is first built if it does not exist.
-
-        A group that is left without orders is removed.
+    def refresh(self, table: Table, changes: OrderChanges) -> None:
+        """Apply a feed to the summary of the store that it changes; write only the touched rows.
 
-        Args:
-            store: The store before the sent orders are merged into it.
+        A row that is left without orders is removed. The table remembers the last feed it took
+        in, so a refresh that is repeated does nothing.
         """
-        if not table.exists():
-            self.rebuild(table, store)
-        touched, orders = changes.touched_groups(store, sent, self.group())
-        table.upsert(self.summarize(orders), removed=touched)
-
-
-def stage_sent_orders(lines: DataFrame) -> DataFrame:
-    """Assemble accepted feed lines into orders once, for any number of refreshes."""
-    return stage(changes.sent_orders(lines))
-
-
-def _order_month() -> Column:
-    return month_start("order_date").alias("month")
-
-
-def _monthly_totals(orders: DataFrame) -> DataFrame:
-    return orders.groupBy(_order_month()).agg(
-        total("net_amount").alias("revenue"), F.count("*").alias("orders")
-    )
+        table.upsert(
+            self.changed_rows(table.read(), changes),
+            remove_if=F.col(self.order_count) == 0,
+            batch_id=changes.fingerprint(),
+        )
 
 
 MONTHLY_TOTALS = OrderSummary(
-    "monthly_totals", schemas.MONTHLY_TOTALS, _order_month, _monthly_totals
+    name="monthly_totals",
+    schema=schemas.MONTHLY_TOTALS,
+    order_count="orders",
+    summarize=increments.monthly_totals,
+    changed_rows=increments.changed_months,
 )
 CUSTOMER_TOTALS = OrderSummary(
-    "customer_totals", schemas.CUSTOMER_TOTALS, lambda: F.col("customer_id"), rfm.customer_totals
+    name="customer_totals",
+    schema=schemas.CUSTOMER_TOTALS,
+    order_count="frequency",
+    summarize=rfm.customer_totals,
+    changed_rows=increments.changed_customer_totals,
 )
+SUMMARIES = (MONTHLY_TOTALS, CUSTOMER_TOTALS)

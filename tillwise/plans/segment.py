@@ -39,20 +39,24 @@ class SegmentReport:
 
 
 def segment_customers(store: Store, outputs: Outputs, seed: int = kmeans.SEED) -> SegmentReport:
-    """Cluster the buyers into four named segments and save each customer's segment.
+    """Cluster the buyers into four named segments and save each customer's segment."""
+    return save_segments(Buyers.of(store), outputs, seed)
+
+
+def save_segments(buyers: Buyers, outputs: Outputs, seed: int = kmeans.SEED) -> SegmentReport:
+    """`segment_customers` for buyers that are at hand.
 
     A refused fit still replaces the earlier result, which no longer describes the store.
     """
-    buyers = Buyers.of(store)
     (segments, refusal), unscored = run_together(
-        store.spark,
+        outputs.spark,
         lambda: _fitted_segments(buyers, seed),
         lambda: set_aside(
             buyers.set_aside, outputs.path("unscored_customers"), "Customers who spent -1 or less"
         ),
     )
     folder, summary = run_together(
-        store.spark,
+        outputs.spark,
         lambda: outputs.segments.replace(segments),
         lambda: segment_reports.segment_summary(segments).collect(),
     )

@@ -39,9 +39,7 @@ def approx_rfm_scores(spark: SparkSession, dataset: str) -> DataFrame:
 
 def approx_frequent_products(spark: SparkSession, dataset: str) -> DataFrame:
     """The products on at least half a percent of a region's order lines."""
-    store = read_store(spark, dataset)
-    lines = store.order_items.join(sales.with_region(store.orders, store), "order_id")
-    return sketches.frequent_products(lines)
+    return sketches.frequent_products(sales.regional_lines(read_store(spark, dataset)))
 
 
 def sampled_revenue_estimate(spark: SparkSession, dataset: str) -> DataFrame:

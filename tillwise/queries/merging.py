@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators import changes, rfm, sales
+from tillwise.operators import rfm, sales
 from tillwise.operators.feed import usable_lines
 from tillwise.operators.frames import lookup, overall
+from tillwise.operators.increments import OrderChanges
 from tillwise.plans import merge, refresh
 from tillwise.queries.inputs import read_feed, temporary_outputs
-from tillwise.schemas import ITEM_VALUES, ORDERS
+from tillwise.schemas import ORDERS
 from tillwise.session import run_together
 from tillwise.sources.dataset import read_store, read_table
 from tillwise.sources.written_store import StoreTables, write_store
@@ -91,21 +92,20 @@ def refresh_monthly_revenue(spark: SparkSession, dataset: str) -> DataFrame:
 def refresh_rfm(spark: SparkSession, dataset: str) -> DataFrame:
     """The saved customer figures after the feed."""
     store = read_store(spark, dataset)
-    _, totals, sent = _refresh(refresh.CUSTOMER_TOTALS, store, read_feed(spark, dataset))
-    latest = overall(changes.orders_after(store.orders, sent), F.max("order_date"))
-    return rfm.with_recency(totals, latest)
+    _, totals, changes = _refresh(refresh.CUSTOMER_TOTALS, store, read_feed(spark, dataset))
+    return rfm.with_recency(totals, overall(changes.orders_after(), F.max("order_date")))
 
 
 def _refresh(
     summary: refresh.OrderSummary, store: Store, feed: DataFrame
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Write a summary and apply the feed; returns it before and after, and the feed's orders."""
+) -> tuple[DataFrame, DataFrame, OrderChanges]:
+    """Write a summary and apply the feed; returns it before and after, and the feed's changes."""
     table = summary.table(store.spark, temporary_outputs(store.spark).folder)
-    _, sent = run_together(
+    _, changes = run_together(
         store.spark,
         lambda: summary.rebuild(table, store),
-        lambda: refresh.stage_sent_orders(usable_lines(feed, [*ORDERS.names, *ITEM_VALUES])),
+        lambda: OrderChanges.of(store, usable_lines(feed, [*ORDERS.names, "net_amount"])),
     )
     before = table.read()
-    summary.refresh(table, store, sent)
-    return before, table.read(), sent
+    summary.refresh(table, changes)
+    return before, table.read(), changes

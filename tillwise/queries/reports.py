@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import measures, reports, sales, series, timeline
+from tillwise.operators import cube, measures, reports, sales, series, timeline
 from tillwise.sources.dataset import read_store, read_table
 from tillwise.sources.warehouse import read_warehouse
 
@@ -51,7 +51,7 @@ def category_product_matrix(spark: SparkSession, dataset: str) -> DataFrame:
 
 def bi_measure_cube(spark: SparkSession, dataset: str) -> DataFrame:
     """The sales and discount measures for every combination of region, category and month."""
-    return reports.measure_cube(read_store(spark, dataset))
+    return cube.measure_cube(read_store(spark, dataset))
 
 
 def sales_wide(spark: SparkSession, dataset: str) -> DataFrame:
@@ -86,4 +86,4 @@ def revenue_to_date(spark: SparkSession, dataset: str) -> DataFrame:
 
 def monthly_top_products(spark: SparkSession, dataset: str) -> DataFrame:
     """The ten best products of every region and month, with their place in the month before."""
-    return timeline.monthly_top_products(sales_wide(spark, dataset), ["region"])
+    return timeline.monthly_top_products(read_store(spark, dataset))

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
@@ -70,25 +70,23 @@ class Table:
         self._publish(rows.to(self.schema))
 
     def upsert(
-        self, rows: DataFrame, removed: DataFrame | None = None, batch_id: int | None = None
+        self, rows: DataFrame, remove_if: Column | None = None, batch_id: int | None = None
     ) -> None:
         """Replace everything stored under the rows' keys by the rows.
 
         Args:
-            removed: Further keys whose stored rows go, whether or not ``rows`` has new ones.
-            batch_id: The stream batch that the rows come from. A replayed batch is skipped.
+            remove_if: Holds for those of the rows that only remove what is stored under their key.
+            batch_id: Identifies the input behind the rows. A repeat of the last one is skipped.
         """
         live = self._live_versions()
         tags = _batch_tags(batch_id)
+        removed = F.lit(False) if remove_if is None else remove_if
         if live and _holds_batch(live[0], batch_id):
             return
         if not live:
-            self._publish(rows.to(self.schema), *tags)
+            self._publish(rows.to(self.schema).where(~removed), *tags)
             return
-        changes = rows.to(self.schema).withColumn("_removed", F.lit(False))
-        if removed is not None:
-            removals = removed.select(*self.key, F.lit(True).alias("_removed"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
+        changes = rows.to(self.schema).withColumn("_removed", removed)
         self._publish(changes.withColumn("_change_set", F.lit(len(live))), _CHANGES, *tags)
         if len(live) >= self.max_change_sets:
             self._publish(self.read(), *tags)

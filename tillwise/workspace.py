@@ -53,6 +53,16 @@ def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         yield _write_and_reopen(spark, rows, folder.path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for a block that loops over them. Lost parts are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def _write_and_reopen(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
