@@ -4,8 +4,10 @@ from collections.abc import Sequence
 from functools import cache
 
 import numpy as np
+import pandas as pd
 
 PERIOD = 12
+HORIZON = 6
 
 
 def smooth(
@@ -43,6 +45,16 @@ def least_error_in_tenths(values: Sequence[float]) -> float:
     )
 
 
+def assert_least_squares_fit(rows: pd.DataFrame, values: Sequence[float]) -> None:
+    """Assert that a series' predictions, in month order, are those of the best allowed model."""
+    ((alpha, beta, gamma),) = set(zip(rows.alpha, rows.beta, rows.gamma))
+    assert 0 <= beta <= alpha <= 1 and 0 <= gamma <= 1 - alpha
+    expected = best_predictions(values, (alpha, beta, gamma), HORIZON)
+    np.testing.assert_allclose(rows.predicted, expected, atol=1e-7 * (1 + np.abs(values).max()))
+    error = np.square(rows.predicted.to_numpy()[:-HORIZON] - values).sum()
+    assert error <= least_error_in_tenths(values) * (1 + 1e-9) + 1e-6
+
+
 @cache
 def _effects_of_start(months: int, weights: tuple) -> np.ndarray:
     units = np.eye(PERIOD + 2).tolist()

@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -17,6 +18,11 @@ def run_sql(dataset: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_frame(dataset: str, sql: str) -> pd.DataFrame:
+    """`run_sql` for pandas. Amounts stay exact."""
+    return run_sql(dataset, sql).to_pandas()
+
+
 def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     """A result's rows as plain tuples, in the order they come."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
@@ -48,3 +54,13 @@ def _same_value(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-7)
     return type(got) is type(wanted) and got == wanted
+
+
+def texts(result: DataFrame, ordered: bool = False) -> list[str]:
+    """A result's rows as text such as ``East 159.49 3``, which shows an amount's decimals too."""
+    rows = tuples(result) if ordered else sorted_tuples(result)
+    return [" ".join(_text(value) for value in row) for row in rows]
+
+
+def _text(value: object) -> str:
+    return f"{value:.6g}" if isinstance(value, float) else str(value)

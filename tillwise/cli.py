@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillwise import schemas
-from tillwise.errors import MissingDataError, NotEnoughDataError, TillwiseError
+from tillwise.errors import NotEnoughDataError, TillwiseError
 from tillwise.operators import cube, holt_winters, kmeans, quality, reports, rfm
 from tillwise.plans import ask, build, forecast, load, merge, publish, segment
 from tillwise.plans.outputs import Outputs
@@ -118,7 +118,8 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 @_command("import", "--dataset", "--output")
 def _import(spark: SparkSession, args: Namespace) -> None:
     """Replace the store by the four tables of a dataset."""
-    load.import_store(read_store(spark, args.dataset), Outputs(spark, args.output))
+    store = read_store(spark, files.existing(spark, args.dataset))
+    load.import_store(store, Outputs(spark, args.output))
 
 
 @_command("check", "--feed", "--strict", *_RESULT)
@@ -222,7 +223,7 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 @_command("query", "query", "--dataset", *_RESULT)
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a dataset."""
-    _present(named_queries()[args.query](spark, args.dataset), args)
+    _present(named_queries()[args.query](spark, files.existing(spark, args.dataset)), args)
 
 
 @_command("stream", "table", "--feed", "--output", "--every")
@@ -261,9 +262,7 @@ def _stream_segments(spark: SparkSession, args: Namespace) -> None:
 
 
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    if not files.exists(spark, path):
-        raise MissingDataError(f"Nothing found at {path}")
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(files.existing(spark, path))
 
 
 def _present(result: DataFrame, args: Namespace) -> None:

@@ -39,7 +39,7 @@ def overview_page(summary: FilterSummary, daily_cells: DataFrame, filters: DataF
     return _page(
         "overview",
         _visual("kpi_cards", for_every_filter(summary.kpis, filters), measures.KPIS),
-        _visual("monthly_revenue", trend, ["net_amount", "revenue_mom"], label=month_label("month")),
+        _visual("trend", trend, ["net_amount", "revenue_mom"], label=month_label("month")),
         _visual("regions", summary.per("region"), ["net_amount"], label="region"),
     )
 

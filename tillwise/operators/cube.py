@@ -23,15 +23,15 @@ def measure_cube(store: Store) -> DataFrame:
     purchases = sum_by(
         baskets, ["customer_id", *SLICERS], F.count("*").alias("baskets"), _sum("whole_orders")
     )
-    # The first of these windows shuffles by customer, which serves the other two as well.
-    marked = (
-        purchases.withColumn("buyers", _once_per("customer_id"))
-        .withColumn("category_buyers", _once_per("customer_id", "category"))
-        .withColumn("month_buyers", _once_per("customer_id", "month"))
-        .withColumn("cell_buyers", F.lit(1))
-    )
-    counted = ["baskets", "whole_orders", "buyers", "category_buyers", "month_buyers", "cell_buyers"]
-    cells = sum_by(marked, SLICERS, *map(_sum, counted))
+    marks = {
+        "buyers": _once_per("customer_id"),
+        "category_buyers": _once_per("customer_id", "category"),
+        "month_buyers": _once_per("customer_id", "month"),
+        "cell_buyers": F.lit(1),
+    }
+    # One shuffle by customer serves all three windows.
+    marked = purchases.repartition("customer_id").withColumns(marks)
+    cells = sum_by(marked, SLICERS, *map(_sum, ["baskets", "whole_orders", *marks]))
 
     all_categories, all_months = F.grouping("category") == 1, F.grouping("month") == 1
     orders = F.when(all_categories, F.sum("whole_orders")).otherwise(F.sum("baskets"))

@@ -92,7 +92,8 @@ def changed_customer_totals(saved: DataFrame, changes: OrderChanges) -> DataFram
 
     leaving = _negated(rfm.customer_totals(changes.replaced), "frequency", "monetary")
     moved = union_all([rfm.customer_totals(changes.sent), leaving.drop("last_order_date")])
-    others = saved.join(moved, "customer_id", "left_semi").join(set_back, "customer_id", "left_anti")
+    touched = saved.join(moved, "customer_id", "left_semi")
+    others = touched.join(set_back, "customer_id", "left_anti")
     return rfm.combine_totals(union_all([others, set_back.drop("last_order_date"), earlier, moved]))
 
 

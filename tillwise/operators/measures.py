@@ -44,7 +44,8 @@ def kpis() -> list[Column]:
 def discounts() -> list[Column]:
     """The three discount measures of a row of summed amounts. The rate is weighted by value."""
     gross, given = F.col("gross_amount"), F.col("discount_amount")
-    return [value.alias(name) for name, value in zip(DISCOUNTS, [gross, given, ratio(given, gross)])]
+    values = [gross, given, ratio(given, gross)]
+    return [value.alias(name) for name, value in zip(DISCOUNTS, values)]
 
 
 def sales_kpis(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.money import ratio, rounded_ratio, total
+from tillwise.functions.money import rounded_ratio, total
 from tillwise.operators import measures, sales, series
 from tillwise.operators.frames import union_all
 from tillwise.operators.ranking import top_per_group

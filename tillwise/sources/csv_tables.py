@@ -13,6 +13,7 @@ from tillwise.sources.versions import Versions
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "dateFormat": ISO_DATE,
     "ignoreLeadingWhiteSpace": False,

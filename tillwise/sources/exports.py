@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwise import schemas
 from tillwise.operators.ranking import running_total
+from tillwise.sources import files
 from tillwise.workspace import stage
 
 
@@ -25,9 +26,10 @@ def source_file_name() -> Column:
 
 def read_export_lines(spark: SparkSession, source: str) -> DataFrame:
     """Read ``(line_id, file_name, line_text)`` from a CSV file, a folder of them, or an archive."""
-    if is_archive(source):
-        return spark.read.schema(schemas.EXPORT_LINES).parquet(source)
-    return _numbered_lines(spark.read.text(source))
+    path = files.existing(spark, source)
+    if is_archive(path):
+        return spark.read.schema(schemas.EXPORT_LINES).parquet(path)
+    return _numbered_lines(spark.read.text(path))
 
 
 def _numbered_lines(text: DataFrame) -> DataFrame:

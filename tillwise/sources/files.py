@@ -2,8 +2,11 @@
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from tillwise.errors import MissingDataError
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
@@ -11,6 +14,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def existing(spark: SparkSession, path: str) -> str:
+    """The path or pattern itself. Raises `MissingDataError` if nothing is there."""
+    file_system, location = _locate(spark, path)
+    if not file_system.globStatus(location):
+        raise MissingDataError(f"Nothing found at {path}")
+    return path
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names a single file."""
     file_system, location = _locate(spark, path)
@@ -48,6 +59,7 @@ class TemporaryFolder:
         self._file_system.delete(self._location, recursive)
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects. PySpark has no file interface of its own."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -54,10 +54,12 @@ class Table:
             return rows
         bookkeeping = schemas.schema(_removed=BooleanType(), _change_set=schemas.INT)
         changes = _scan(self.spark, change_sets, StructType([*self.schema, *bookkeeping]))
+        # Spark can split only the left side of an anti-join, so repeats of a key are dropped here.
+        keys = changes.select(*self.key, "_change_set").distinct()
         if len(change_sets) > 1:
-            newest = changes.groupBy(*self.key).agg(F.max("_change_set").alias("_change_set"))
+            newest = keys.groupBy(*self.key).agg(F.max("_change_set").alias("_change_set"))
             changes = changes.join(newest, newest.columns, "left_semi")
-        untouched = rows.join(changes.select(*self.key), list(self.key), "left_anti")
+        untouched = rows.join(keys, list(self.key), "left_anti")
         changed = changes.where(~F.col("_removed"))
         return untouched.select(self.schema.names).unionByName(changed.select(self.schema.names))
 
@@ -138,6 +140,11 @@ def save_table(rows: DataFrame, folder: str, dated_by: str | None = None) -> Dat
     return table.read()
 
 
+def load_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that `save_table` last saved in a folder."""
+    return spark.read.parquet(Versions(spark, folder).current().path, recursiveFileLookup=True)
+
+
 def _scan(spark: SparkSession, versions: list[Version], schema: StructType) -> DataFrame:
     paths = [version.path for version in versions]
     return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
