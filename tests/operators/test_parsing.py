@@ -153,4 +153,4 @@ def test_files_that_start_with_another_header_are_found(spark):
         (3, "odd.csv", "id,date"),
     ]
     found = parsing.unexpected_headers(local_frame(spark, rows, schemas.EXPORT_LINES))
-    assert sorted_tuples(found) == [("odd.csv", "id,date")]
+    assert sorted_tuples(found) == [("odd.csv", 3)]

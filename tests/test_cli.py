@@ -37,7 +37,6 @@ def shop(spark, awkward, tmp_path_factory) -> Outputs:
         ("stream-exports --exports {exports}", "live/exports/ledger"),
         ("stream-trend --feed {feed} --filters {filters}", "live/trend/table"),
         ("stream-segments --feed {feed}", "live/segments/table"),
-        ("merge --feed {feed}", "feed_quarantine"),
     ],
 )
 def test_command_writes_its_result(spark, awkward, shop, command, written):
@@ -48,6 +47,14 @@ def test_command_writes_its_result(spark, awkward, shop, command, written):
     assert Versions(spark, shop.path(written)).is_finished()
 
 
+def test_a_merge_leaves_totals_and_a_rescore_leaves_an_old_version(awkward, shop, capsys):
+    feed = f"{awkward}/order_feed.parquet"
+    for command in (["merge", "--feed", feed], ["totals", "months"], ["score"], ["superseded"]):
+        assert cli.main([*command, "--output", shop.folder]) == 0
+    printed = capsys.readouterr().out
+    assert "2026-01-01" in printed and "customer_segments/v00000001" in printed
+
+
 def test_from_a_csv_file_to_an_answer_and_a_refused_forecast(outputs, tmp_path, capsys, caplog):
     export = tmp_path / "sales.csv"
     export.write_text(tiny_shop.csv_text())

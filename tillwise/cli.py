@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tillwise import schemas
 from tillwise.errors import NotEnoughDataError, TillwiseError
 from tillwise.operators import cube, holt_winters, kmeans, quality, reports, rfm
-from tillwise.plans import ask, build, forecast, load, merge, publish, segment
+from tillwise.plans import ask, build, forecast, load, merge, publish, refresh, retention, segment
 from tillwise.plans.outputs import Outputs
 from tillwise.plans.reporting import logger
 from tillwise.queries.catalog import named_queries
@@ -45,7 +45,10 @@ FEED_STREAMS = {
     "rfm": live_tables.customer_rfm,
 }
 
+SAVED_TOTALS = {"months": refresh.MONTHLY_TOTALS, "customers": refresh.CUSTOMER_TOTALS}
+
 _ARGUMENTS = {
+    "totals": {"choices": SAVED_TOTALS},
     "report": {"choices": REPORTS},
     "table": {"choices": FEED_STREAMS},
     "query": {"choices": named_queries(), "metavar": "query", "help": "one of: %(choices)s"},
@@ -134,6 +137,12 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     merge.apply_feed(_read(spark, args.feed, schemas.ORDER_FEED), Outputs(spark, args.output))
 
 
+@_command("totals", "totals", "--output", *_RESULT)
+def _totals(spark: SparkSession, args: Namespace) -> None:
+    """Show the saved totals that merges keep up to date."""
+    _present(merge.saved_totals(Outputs(spark, args.output), SAVED_TOTALS[args.totals]), args)
+
+
 @_command("export-sales", "--feed", "--output")
 def _export_sales(spark: SparkSession, args: Namespace) -> None:
     """Write feed lines as CSV in date order."""
@@ -261,6 +270,13 @@ def _stream_segments(spark: SparkSession, args: Namespace) -> None:
     _keep_running(job, args)
 
 
+@_command("superseded", "--output")
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the old versions that may be removed once their readers have finished."""
+    for folder in retention.superseded_folders(Outputs(spark, args.output)):
+        print(folder)
+
+
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(files.existing(spark, path))
 

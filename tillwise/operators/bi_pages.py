@@ -22,9 +22,6 @@ from tillwise.operators.reports import best_sellers
 from tillwise.operators.segments import CHAMPIONS
 from tillwise.workspace import materialize
 
-# What the pages need summed besides the net amount.
-SUMMED = ("quantity", "gross_amount", "discount_amount")
-
 # The names under which the report shows summed columns.
 _SHOWN_AS = {"net_amount": "total_revenue", "quantity": "units_sold"}
 
@@ -44,15 +41,16 @@ def overview_page(summary: FilterSummary, daily_cells: DataFrame, filters: DataF
     )
 
 
-def products_page(summary: FilterSummary) -> DataFrame:
+def products_page(summary: FilterSummary, daily_cells: DataFrame, filters: DataFrame) -> DataFrame:
     """Each category's best products above its subtotal, which has no label, and its discounts."""
+    by = ["filter_id", "category"]
     products = summary.products.withColumn("revenue", F.col("net_amount"))
-    categories = summary.per("category").select("*", *measures.discounts())
-    matrix = union_all([best_sellers(products, "filter_id", "category"), categories])
+    matrix = union_all([best_sellers(products, *by), summary.per("category")])
+    discounts = measures.discount_rate(match_filters(daily_cells, filters), by)
     return _page(
         "products",
         _visual("matrix", matrix, ["net_amount", "quantity"], "category", "product_name"),
-        _visual("discounts", categories, measures.DISCOUNTS, label="category"),
+        _visual("discounts", discounts, measures.DISCOUNTS, label="category"),
     )
 
 

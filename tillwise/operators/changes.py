@@ -1,7 +1,7 @@
 """What a feed of order lines changes in the store.
 
-The functions take complete lines with unique ``line_id`` values and return only what differs from
-the store. Once a result is applied it comes out empty, so a merge can simply be run again.
+The functions take complete lines and return only what differs from the store. Once a result is
+applied it comes out empty, so a merge can simply be run again.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -47,7 +47,7 @@ def changed_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
 def changed_items(store: Store, lines: DataFrame) -> DataFrame:
     """All lines, as items with unused ids, of each order whose lines differ from its stored items.
 
-    The store's catalogue must already hold the lines' products.
+    Each ``line_id`` must stand once, and the store's catalogue must already hold the products.
     """
     differing = compare_lines(store, lines, schemas.ITEM_VALUES).where("lines_changed")
     their_lines = lines.join(stage(differing.select("order_id")), "order_id", "left_semi")

@@ -1,6 +1,5 @@
 """The data behind the dashboard's sales panels, for all saved filters in one pass."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +12,6 @@ from tillwise.operators.filters import for_every_filter, match_filters
 from tillwise.operators.frames import one_row_each, record, union_all
 from tillwise.operators.ranking import share_of_total, top_per_group
 from tillwise.operators.reports import TOP_PRODUCTS, best_sellers
-from tillwise.operators.timeline import daily_revenue
 from tillwise.schemas import TOTAL
 from tillwise.store import Store
 from tillwise.workspace import materialize
@@ -40,18 +38,13 @@ class FilterSummary:
         return sales.sum_by(self.cells, ["filter_id", column])
 
 
-def summarize_filters(
-    store: Store, filters: DataFrame, also_summed: Sequence[str] = ()
-) -> FilterSummary:
-    """Join the store once and sum its ``net_amount`` to all three grains together.
+def summarize_filters(store: Store, filters: DataFrame) -> FilterSummary:
+    """Join the store once, and sum ``net_amount`` and ``quantity`` to all three grains together.
 
     Only the KPIs' grain keeps order and customer ids. The other two have null there, and so pass
     unchanged through the steps that count orders and customers.
-
-    Args:
-        also_summed: The quantity or other amounts, if they are needed. Each widens the shuffles.
     """
-    values = ["net_amount", *also_summed]
+    values = ["net_amount", "quantity"]
     order, cell, product = ["customer_id", "order_id"], ["month", *DIMENSIONS], ["product_id"]
     by = ["filter_id", *cell, *product]
     grains = [["filter_id", *grain] for grain in (order, cell, product)]
@@ -94,8 +87,8 @@ def panels(summary: FilterSummary, n_products: int = TOP_PRODUCTS) -> DataFrame:
 
 
 def daily_cells(store: Store) -> DataFrame:
-    """Revenue per day, region and category: all that a filter needs for a sum of revenue."""
-    return daily_revenue(sales.sales_wide(store), DIMENSIONS)
+    """Sales summed per day, region and category: all that a filter needs for a plain sum."""
+    return sales.sum_by(sales.sales_wide(store), ["order_date", *DIMENSIONS])
 
 
 def filtered_kpis(store: Store, filters: DataFrame) -> DataFrame:

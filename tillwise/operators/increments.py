@@ -1,7 +1,7 @@
 """The rows of saved totals that change when orders are added or replaced.
 
 The sent orders are added to the saved figures, and the stored orders that they replace are taken
-off. The store is only searched for those orders, so the shuffles follow the size of the feed.
+off. The items are only searched for those orders; they are not shuffled while the orders are few.
 A row whose count comes out as zero is to be removed.
 """
 
@@ -28,11 +28,13 @@ class OrderChanges:
     Attributes:
         store: The store before the feed is merged into it.
         sent: The feed's orders with their customer, date and ``net_amount``.
-        replaced: The same for the stored versions of those orders, if they have lines.
+        resent: The stored versions of those orders.
+        replaced: Those stored versions that have lines, with their ``net_amount``.
     """
 
     store: Store
     sent: DataFrame
+    resent: DataFrame
     replaced: DataFrame
 
     @classmethod
@@ -41,12 +43,12 @@ class OrderChanges:
         header = first_values("line_id", "customer_id", "order_date").alias("header")
         totals = lines.groupBy("order_id").agg(header, total("net_amount").alias("net_amount"))
         sent = stage(totals.select("order_id", "header.*", "net_amount"))
-        resent = store.orders.join(sent, "order_id", "left_semi")
-        return cls(store, sent, stage(_with_revenue(resent, store)))
+        resent = stage(store.orders.join(sent, "order_id", "left_semi"))
+        return cls(store, sent, resent, stage(_with_revenue(resent, store)))
 
     def orders_after(self) -> DataFrame:
         """The order table once the sent orders have replaced or joined the stored ones."""
-        kept = self.store.orders.join(self.sent, "order_id", "left_anti")
+        kept = self.store.orders.join(self.resent, "order_id", "left_anti")
         return kept.unionByName(self.sent.select(ORDERS.names))
 
     def fingerprint(self) -> int:
@@ -85,10 +87,9 @@ def changed_customer_totals(saved: DataFrame, changes: OrderChanges) -> DataFram
     vacated = changes.replaced.join(changes.sent, day, "left_anti").select(*day)
     latest = ["customer_id", "last_order_date"]
     set_back = stage(saved.join(vacated.toDF(*latest), latest, "left_semi"))
-    their_other_orders = changes.store.orders.join(set_back, "customer_id", "left_semi").join(
-        changes.replaced, "order_id", "left_anti"
-    )
-    earlier = rfm.customer_totals(_with_revenue(their_other_orders, changes.store)).select(*latest)
+    their_orders = changes.store.orders.join(set_back, "customer_id", "left_semi")
+    remaining = stage(their_orders.join(changes.resent, "order_id", "left_anti"))
+    earlier = rfm.customer_totals(_with_revenue(remaining, changes.store)).select(*latest)
 
     leaving = _negated(rfm.customer_totals(changes.replaced), "frequency", "monetary")
     moved = union_all([rfm.customer_totals(changes.sent), leaving.drop("last_order_date")])
@@ -98,8 +99,8 @@ def changed_customer_totals(saved: DataFrame, changes: OrderChanges) -> DataFram
 
 
 def _with_revenue(orders: DataFrame, store: Store) -> DataFrame:
-    """Those of some stored orders that have lines, with their ``net_amount``."""
-    orders, items = stage(orders), store.order_items
+    """Those of some staged orders that have stored lines, with their ``net_amount``."""
+    items = store.order_items
     if orders.count() <= MAX_BROADCAST_ORDERS:
         items = items.join(F.broadcast(orders.select("order_id")), "order_id", "left_semi")
     totals = sales.order_totals(replace(store, orders=orders, order_items=items))

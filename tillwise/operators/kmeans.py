@@ -9,7 +9,9 @@ pass. That usually takes a handful of passes, and the sizes and costs it reports
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import batched
+from functools import reduce
+from itertools import batched, starmap
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwise.operators import kmeans_tasks
-from tillwise.operators.frames import local_frame, union_all
+from tillwise.operators.frames import local_frame, record, union_all
 from tillwise.schemas import DOUBLE, INT, LONG, VECTOR, schema
 from tillwise.session import shuffle_partitions
 from tillwise.workspace import cached, materialize
@@ -67,9 +69,9 @@ class Clustering:
         self.sizes = np.zeros(len(self.centroids), dtype=np.int64)
         self.costs = np.zeros(len(self.centroids))
         for row in clusters:
-            self.means[row.cluster] = np.array(row.sums) / row.size
-            self.sizes[row.cluster] = row.size
-            self.costs[row.cluster] = row.cost
+            size, cost, *coordinates = row.sums
+            self.means[row.cluster] = np.array(coordinates) / size
+            self.sizes[row.cluster], self.costs[row.cluster] = size, cost
         self.outlier = max(row.outlier for row in clusters)[1:] if clusters else None
 
     def next_centroids(self, tolerance: float, refill_empty: bool) -> np.ndarray | None:
@@ -87,13 +89,11 @@ def nearest_cluster(
 ) -> Column:
     """The index of the centroid nearest a row, the lowest on ties. It needs no shuffle."""
 
-    def squared_distance(centroid: Sequence[float] | Column) -> Column:
-        gaps = [F.col(name) - centroid[axis] for axis, name in enumerate(features)]
-        first, *others = [gap * gap for gap in gaps]
-        return sum(others, first)
+    def candidate(index: int, centroid: Sequence[float] | Column) -> Column:
+        squares = [F.pow(F.col(name) - centroid[axis], 2) for axis, name in enumerate(features)]
+        return record(distance=reduce(add, squares), cluster=F.lit(index))
 
-    distances = F.array(*map(squared_distance, centroids))
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    return F.array_min(F.array(*starmap(candidate, enumerate(centroids))))["cluster"]
 
 
 def fit(
@@ -202,10 +202,16 @@ def _settle(
     refill_empty: bool,
 ) -> None:
     """Advance the models in shared passes until no centroid moves farther than the tolerance."""
+    sums = F.array(*[F.sum(F.col("sums")[index]) for index in range(2 + len(features))])
+    combined = [sums.alias("sums"), F.max("outlier").alias("outlier")]
     while models:
-        _one_pass(points, features, models)
+        one_row_per_cluster = _task_sums(points, models).groupBy("model", "cluster").agg(*combined)
+        clusters = defaultdict(list)
+        for row in one_row_per_cluster.collect():
+            clusters[row.model].append(row)
         unsettled = []
-        for model in models:
+        for number, model in enumerate(models):
+            model.record_pass(clusters[number])
             centroids = model.next_centroids(tolerance, refill_empty)
             if centroids is not None and model.passes < max_passes:
                 model.centroids = centroids
@@ -213,30 +219,15 @@ def _settle(
         models = unsettled
 
 
-def _one_pass(points: DataFrame, features: Sequence[str], models: Sequence[Clustering]) -> None:
-    """Assign all points under all models. Only one row per cluster is collected."""
+def _task_sums(points: DataFrame, models: Sequence[Clustering]) -> DataFrame:
+    """Assign all points under all models, and sum up each cluster within each task."""
     by_population = defaultdict(dict)
     for number, model in enumerate(models):
         by_population[model.population][number] = model.centroids
-    size, cost, *coordinates = (F.sum(F.col("sums")[index]) for index in range(2 + len(features)))
-    sums = (
-        points.mapInArrow(
-            lambda batches: kmeans_tasks.sum_clusters(batches, by_population),
-            schema(model=LONG, cluster=LONG, outlier=VECTOR, sums=VECTOR),
-        )
-        .groupBy("model", "cluster")
-        .agg(
-            size.cast("long").alias("size"),
-            cost.alias("cost"),
-            F.array(*coordinates).alias("sums"),
-            F.max("outlier").alias("outlier"),
-        )
+    return points.mapInArrow(
+        lambda batches: kmeans_tasks.sum_clusters(batches, by_population),
+        schema(model=LONG, cluster=LONG, outlier=VECTOR, sums=VECTOR),
     )
-    clusters = defaultdict(list)
-    for row in sums.collect():
-        clusters[row.model].append(row)
-    for number, model in enumerate(models):
-        model.record_pass(clusters[number])
 
 
 def _cluster_rows(model: Clustering) -> Iterator[tuple]:

@@ -2,7 +2,8 @@
 
 Lines may disagree about a customer, a product or an order. The value on the lowest ``line_id``
 wins, whatever order the rows lie in. Each table is a grouped aggregate, so a hot key is reduced
-within every task before anything is shuffled.
+within every task before anything is shuffled. Picking a first value makes Spark sort its input, so
+customers and products are hashed down to their distinct values before that.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -31,7 +32,8 @@ def extract_customers(lines: DataFrame) -> DataFrame:
 
     Lines carry no name or address, so the id stands in for the name and the email is null.
     """
-    customers = lines.groupBy("customer_id").agg(
+    regions = lines.groupBy("customer_id", "region").agg(_lowest("line_id"), _lowest("order_date"))
+    customers = regions.groupBy("customer_id").agg(
         first_values("line_id", "region").alias("first"), F.min("order_date").alias("acquired_date")
     )
     return customers.select(
@@ -50,8 +52,9 @@ def extract_products(lines: DataFrame) -> DataFrame:
 
 def first_sightings(lines: DataFrame) -> DataFrame:
     """Each product name with the ``line_id``, category and price of its first line."""
-    first = first_values("line_id", "line_id", "category", "unit_price")
-    return lines.groupBy("product_name").agg(first.alias("first")).select("product_name", "first.*")
+    offers = lines.groupBy("product_name", "category", "unit_price").agg(_lowest("line_id"))
+    first = first_values("line_id", "line_id", "category", "unit_price").alias("first")
+    return offers.groupBy("product_name").agg(first).select("product_name", "first.*")
 
 
 def number_products(sightings: DataFrame, after_id: Column | int = 0) -> DataFrame:
@@ -95,3 +98,7 @@ def candidate_items(lines: DataFrame) -> DataFrame:
         .select("line_id", *required)
         .withColumn("loadable", F.least(*map(F.isnotnull, required)))
     )
+
+
+def _lowest(column: str) -> Column:
+    return F.min(column).alias(column)

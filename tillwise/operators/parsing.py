@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, IntegerType
 
-from tillwise.operators.frames import first_values
 from tillwise.schemas import ORDER_FIELDS, SALES_LINE
 
 HEADER = ",".join(ORDER_FIELDS)
@@ -85,11 +84,13 @@ def is_rejected() -> Column:
 
 
 def unexpected_headers(lines: DataFrame) -> DataFrame:
-    """The files that do not start with the declared header, and their ``first_line``."""
+    """The files that do not start with the declared header, and the id of their first line."""
+    first_header = F.min(F.when(F.col("line_text") == HEADER, F.col("line_id")))
     return (
         lines.groupBy("file_name")
-        .agg(first_values("line_id", "line_text")["line_text"].alias("first_line"))
-        .where(F.col("first_line") != HEADER)
+        .agg(F.min("line_id").alias("line_id"), first_header.alias("header_id"))
+        .where(~F.col("line_id").eqNullSafe(F.col("header_id")))
+        .drop("header_id")
     )
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.money import total
 from tillwise.operators.frames import first_values, lookup, one_row_each, record, union_all
-from tillwise.operators.normalize import extract_orders
-from tillwise.operators.sales import item_totals
+from tillwise.operators.sales import item_totals, sum_by
 from tillwise.store import Store
+from tillwise.workspace import stage
 
 # For each thing that flat lines describe: its key, and the fields that the key should determine.
 _ENTITIES = {
@@ -45,15 +45,17 @@ def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def orphan_rows(store: Store) -> DataFrame:
     """For each foreign key: the rows that break it, their distinct keys and their revenue."""
-    by_order = item_totals(store.order_items, "order_id")
-    by_product = item_totals(store.order_items, "product_id")
-    stray_orders = store.orders.join(store.customers, "customer_id", "left_anti")
-    by_customer = (
-        lookup(stray_orders, by_order, ["order_id"], ["net_amount"])
-        .groupBy("customer_id")
-        .agg(F.count("*").alias("n_orders"), total("net_amount").alias("net_amount"))
+    stray_orders = stage(store.orders.join(store.customers, "customer_id", "left_anti"))
+    their_items = store.order_items.join(stray_orders, "order_id")
+    unknown_customers = sum_by(
+        union_all([stray_orders, their_items.select("customer_id", "net_amount")]),
+        ["customer_id"],
+        F.count("order_id").alias("n_orders"),
     )
 
+    def unknown(parents: DataFrame, key: str) -> DataFrame:
+        return item_totals(store.order_items, key).join(parents, key, "left_anti")
+
     def summary(relationship: str, missing_keys: DataFrame, rows: str) -> DataFrame:
         return missing_keys.agg(
             F.lit(relationship).alias("relationship"),
@@ -62,13 +64,11 @@ def orphan_rows(store: Store) -> DataFrame:
             F.zeroifnull(total("net_amount")).alias("revenue"),
         )
 
-    unknown_orders = by_order.join(store.orders, "order_id", "left_anti")
-    unknown_products = by_product.join(store.products, "product_id", "left_anti")
     return union_all(
         [
-            summary("orders_to_customers", by_customer, "n_orders"),
-            summary("items_to_orders", unknown_orders, "n_items"),
-            summary("items_to_products", unknown_products, "n_items"),
+            summary("orders_to_customers", unknown_customers, "n_orders"),
+            summary("items_to_orders", unknown(store.orders, "order_id"), "n_items"),
+            summary("items_to_products", unknown(store.products, "product_id"), "n_items"),
         ]
     )
 
@@ -109,7 +109,7 @@ def compare_lines(store: Store, lines: DataFrame, values: Sequence[str]) -> Data
     Equal lines are counted on both sides rather than paired, so an order of any size stays a
     plain aggregate. A stored item of an unknown product has no name, and so equals no line.
     """
-    orders = lines.select("order_id").distinct()
+    orders = stage(lines.select("order_id").distinct())
     items = store.order_items.join(orders, "order_id", "left_semi")
     named_items = lookup(items, store.products, ["product_id"], ["product_name"])
     line = list(dict.fromkeys(["order_id", "product_name", "net_amount", *values]))
@@ -130,11 +130,12 @@ def compare_lines(store: Store, lines: DataFrame, values: Sequence[str]) -> Data
 
 
 def reconcile_resent_orders(store: Store, lines: DataFrame) -> DataFrame:
-    """For each stored order that the lines send again: what differs, and both sides' totals."""
+    """For each stored order that the lines send again: what differs, and both sides' totals.
+
+    Most orders in a feed are new, so the few others are picked out before their items are sought.
+    """
     header = F.struct("customer_id", "order_date")
-    sent = extract_orders(lines).select("order_id", header.alias("sent"))
-    stored = store.orders.select("order_id", header.alias("stored"))
-    resent = sent.join(stored, "order_id").select(
-        "order_id", (F.col("sent") != F.col("stored")).alias("header_changed")
-    )
-    return resent.join(compare_lines(store, lines, ["quantity", "net_amount"]), "order_id")
+    resent = stage(lines.join(store.orders.select("order_id", header.alias("stored")), "order_id"))
+    differs = F.min_by(header != F.col("stored"), "line_id")
+    headers = resent.groupBy("order_id").agg(differs.alias("header_changed"))
+    return headers.join(compare_lines(store, resent, ["quantity", "net_amount"]), "order_id")

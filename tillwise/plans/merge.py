@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tillwise import schemas
 from tillwise.operators import changes, constraints
-from tillwise.operators.feed import incomplete_lines, usable_lines
+from tillwise.operators.feed import complete_lines, incomplete_lines, usable_lines
 from tillwise.operators.increments import OrderChanges
 from tillwise.plans import refresh
 from tillwise.plans.outputs import Outputs
@@ -29,13 +29,12 @@ def quarantine(outputs: Outputs) -> Table:
 
 
 def accept_feed(feed: DataFrame, outputs: Outputs) -> DataFrame:
-    """Quarantine the feed's incomplete lines, and return each complete one once."""
-    lines, _ = run_together(
-        outputs.spark,
-        lambda: stage(usable_lines(feed)),
-        lambda: quarantine(outputs).upsert(incomplete_lines(feed)),
-    )
-    return lines
+    """Quarantine the feed's incomplete lines, and return the complete ones, copies included.
+
+    Copies cannot change a customer or a product, so those two merges need not shuffle the feed.
+    """
+    quarantine(outputs).upsert(incomplete_lines(feed))
+    return complete_lines(feed)
 
 
 def merge_customers(customers: Table, lines: DataFrame) -> None:
@@ -54,7 +53,7 @@ def merge_products(products: Table, lines: DataFrame) -> None:
 def upsert_orders(tables: StoreTables, lines: DataFrame) -> None:
     """Make each order in the accepted lines, with exactly those lines, the stored version of it.
 
-    Products go in before the items that refer to them.
+    Each ``line_id`` must stand once. Products go in before the items that refer to them.
     """
 
     def upsert_items() -> None:
@@ -77,7 +76,7 @@ def apply_feed(feed: DataFrame, outputs: Outputs) -> dict[str, int]:
     current = Versions(spark, outputs.store_folder).current().path
     tables, merges = StoreTables.at(spark, current), Versions(spark, f"{current}/merges")
     totals_match_store = merges.is_finished()
-    lines = accept_feed(feed, outputs)
+    lines = stage(usable_lines(accept_feed(feed, outputs)))
     order_changes = OrderChanges.of(tables.read(), lines)
 
     def update(summary: refresh.OrderSummary) -> None:

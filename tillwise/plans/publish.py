@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from tillwise.operators import bi_pages, dashboard, sales, sketches
 from tillwise.operators.filters import filters_without
 from tillwise.operators.frames import union_all
-from tillwise.operators.quality import orphan_rows
 from tillwise.operators.timeline import calendar_orders
 from tillwise.plans.build import refit_models
 from tillwise.plans.outputs import Outputs
@@ -64,7 +63,7 @@ def refresh_bi_report(store: Store, filters: DataFrame, outputs: Outputs) -> Dat
     """Refresh everything that the BI report shows, and return its pages as saved.
 
     It refits the forecast and the segments and publishes their extracts. Beside them it saves the
-    date table, the daily sales and, for each relationship, the rows that fall outside it.
+    date table and the daily sales, from which a BI tool can sum any other selection.
     """
     spark = store.spark
 
@@ -73,15 +72,14 @@ def refresh_bi_report(store: Store, filters: DataFrame, outputs: Outputs) -> Dat
 
     summary, daily_cells, *_ = run_together(
         spark,
-        lambda: dashboard.summarize_filters(store, filters, bi_pages.SUMMED),
+        lambda: dashboard.summarize_filters(store, filters),
         lambda: save("daily_sales", dashboard.daily_cells(store)),
         lambda: save("dates", calendar_orders(store.orders)),
-        lambda: save("orphans", orphan_rows(store)),
         lambda: refit_models(store, outputs),
     )
     pages = [
         bi_pages.overview_page(summary, daily_cells, filters),
-        bi_pages.products_page(summary),
+        bi_pages.products_page(summary, daily_cells, filters),
         bi_pages.forecast_page(outputs.forecast.read(), filters),
         bi_pages.segments_page(outputs.segments.read(), store.customers, filters),
     ]

@@ -14,6 +14,7 @@ from tillwise.session import run_together
 from tillwise.sources.dataset import read_store, read_table
 from tillwise.sources.written_store import StoreTables, write_store
 from tillwise.store import Store
+from tillwise.workspace import stage
 
 
 def merge_customers(spark: SparkSession, dataset: str) -> DataFrame:
@@ -58,7 +59,7 @@ def upsert_orders(spark: SparkSession, dataset: str) -> DataFrame:
     tables, lines = run_together(
         spark,
         lambda: write_store(original, outputs.store_folder),
-        lambda: merge.accept_feed(read_feed(spark, dataset), outputs),
+        lambda: stage(usable_lines(merge.accept_feed(read_feed(spark, dataset), outputs))),
     )
     merge.upsert_orders(tables, lines)
 

@@ -8,9 +8,7 @@ from pyspark.sql.types import BooleanType, StructType
 
 from tillwise import schemas
 from tillwise.errors import MissingDataError
-from tillwise.sources.versions import Version, Versions
-
-_CHANGES = "changes"
+from tillwise.sources.versions import CHANGES, Version, Versions
 
 
 @dataclass(frozen=True)
@@ -45,7 +43,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned DataFrame."""
-        live = self._live_versions()
+        live = self.versions.live()
         if not live:
             raise MissingDataError(f"No finished table in {self.folder}")
         *change_sets, full = live
@@ -80,7 +78,7 @@ class Table:
             remove_if: Holds for those of the rows that only remove what is stored under their key.
             batch_id: Identifies the input behind the rows. A repeat of the last one is skipped.
         """
-        live = self._live_versions()
+        live = self.versions.live()
         tags = _batch_tags(batch_id)
         removed = F.lit(False) if remove_if is None else remove_if
         if live and _holds_batch(live[0], batch_id):
@@ -89,19 +87,10 @@ class Table:
             self._publish(rows.to(self.schema).where(~removed), *tags)
             return
         changes = rows.to(self.schema).withColumn("_removed", removed)
-        self._publish(changes.withColumn("_change_set", F.lit(len(live))), _CHANGES, *tags)
+        self._publish(changes.withColumn("_change_set", F.lit(len(live))), CHANGES, *tags)
         if len(live) >= self.max_change_sets:
             self._publish(self.read(), *tags)
 
-    def _live_versions(self) -> list[Version]:
-        """The change sets in force, newest first, followed by the full version under them."""
-        live = []
-        for version in self.versions.published():
-            live.append(version)
-            if _CHANGES not in version.tags:
-                break
-        return live
-
     def _publish(self, rows: DataFrame, *tags: str) -> None:
         writer = rows.write
         if self.dated_by:
@@ -125,12 +114,12 @@ class AppendTable:
         newest = next(versions.published(), None)
         if newest and _holds_batch(newest, batch_id):
             return
-        with versions.publish(*_batch_tags(batch_id)) as path:
+        with versions.publish(CHANGES, *_batch_tags(batch_id)) as path:
             rows.to(self.schema).write.mode("append").parquet(path)
 
     def read(self) -> DataFrame:
         """The rows of all batches added so far."""
-        return _scan(self.spark, list(Versions(self.spark, self.folder).published()), self.schema)
+        return _scan(self.spark, Versions(self.spark, self.folder).live(), self.schema)
 
 
 def save_table(rows: DataFrame, folder: str, dated_by: str | None = None) -> DataFrame:

@@ -4,8 +4,8 @@ Overwriting a folder destroys the old data before the new data exists. Instead,
 a new numbered subfolder and ends by creating a marker file. Readers see only marked versions, so
 a job that stops halfway changes nothing, and a job can read a table while writing its successor.
 
-An output has one writer at a time. Old versions are never deleted here: how long readers may
-still need them is a matter for the storage's retention rules.
+An output has one writer at a time. Superseded versions are listed but never deleted here, as only
+whoever runs the jobs knows when their last readers have finished.
 """
 
 import re
@@ -18,6 +18,9 @@ from pyspark.sql import SparkSession
 from tillwise.errors import MissingDataError
 from tillwise.sources import files
 
+# The tag of a version that adds to those before it instead of replacing them.
+CHANGES = "changes"
+
 _STARTED = "_STARTED"
 _PUBLISHED = "_PUBLISHED"
 _VERSION_NAME = re.compile(r"v(\d+)((?:-\w+)*)")
@@ -41,7 +44,7 @@ class Versions:
 
     def begin(self, *tags: str) -> Version:
         """Claim the next version. Readers ignore it, and the output counts as unfinished."""
-        number = max((version.number for version in self._started()), default=0) + 1
+        number = max((version.number for version in self.started()), default=0) + 1
         path = f"{self.folder}/" + "-".join([f"v{number:08d}", *tags])
         files.create_marker(self.spark, f"{path}/{_STARTED}")
         return Version(path, number, tags)
@@ -55,7 +58,7 @@ class Versions:
 
     def published(self) -> Iterator[Version]:
         """The published versions, newest first."""
-        return filter(self._is_published, self._started())
+        return filter(self._is_published, self.started())
 
     def current(self) -> Version:
         """The newest published version."""
@@ -63,11 +66,27 @@ class Versions:
             return version
         raise MissingDataError(f"No finished output in {self.folder}")
 
+    def live(self) -> list[Version]:
+        """The versions that make up the output, newest first, down to the last full one."""
+        live = []
+        for version in self.published():
+            live.append(version)
+            if CHANGES not in version.tags:
+                break
+        return live
+
+    def superseded(self) -> list[Version]:
+        """The replaced and the abandoned versions. One that may still be written is neither."""
+        live = {version.number for version in self.live()}
+        older = set(range(max(live, default=0))) - live
+        return [version for version in self.started() if version.number in older]
+
     def is_finished(self) -> bool:
         """Whether the output has been written and the latest attempt to write it succeeded."""
-        return any(self._is_published(version) for version in self._started()[:1])
+        return any(self._is_published(version) for version in self.started()[:1])
 
-    def _started(self) -> list[Version]:
+    def started(self) -> list[Version]:
+        """All versions, published or not, newest first."""
         matches = map(_VERSION_NAME.fullmatch, files.child_names(self.spark, self.folder))
         versions = [
             Version(f"{self.folder}/{name[0]}", int(name[1]), tuple(name[2].split("-")[1:]))

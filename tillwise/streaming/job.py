@@ -18,6 +18,9 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# The subfolder in which Spark keeps a job's progress and state.
+CHECKPOINT = "checkpoint"
+
 # Writes one batch, given its rows and its id. It must be safe to call twice for the same batch.
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -45,7 +48,7 @@ class StreamJob:
         writer = (
             self.updates.writeStream.outputMode("update")
             .foreachBatch(self.write_batch)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", f"{self.folder}/{CHECKPOINT}")
         )
         trigger = {"processingTime": every} if every else {"availableNow": True}
         with default_settings(self.updates.sparkSession, STATE_DEFAULTS):
