@@ -113,6 +113,7 @@ def test_a_fit_does_not_depend_on_partitions_or_on_models_taking_turns(spark, mo
     _, rows = cloud(spark, shops=3)
     together = kmeans.fit(rows.coalesce(1), AXES, [3], population="shop")
     monkeypatch.setattr(kmeans, "_MODELS_PER_PASS", 2)
+    monkeypatch.setattr(kmeans, "_MAX_COLLECTED_SUMS", 0)
     in_turns = kmeans.fit(rows.repartition(5), AXES, [3], population="shop")
     assert together.count() == 9
     assert_same_rows(in_turns, together)

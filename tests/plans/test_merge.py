@@ -6,10 +6,10 @@ from decimal import Decimal
 import pytest
 
 from tests.support.compare import assert_same_rows, texts
-from tests.support.datasets import feed_line
+from tests.support.datasets import feed_line, settings
 from tests.support.failures import stopped_before_publishing
 from tillwise import schemas
-from tillwise.operators import increments, sales
+from tillwise.operators import sales
 from tillwise.operators.feed import usable_lines
 from tillwise.operators.frames import local_frame
 from tillwise.operators.increments import OrderChanges
@@ -97,17 +97,18 @@ def test_a_refresh_writes_only_the_months_that_orders_enter_or_leave(spark, tiny
     assert texts(table.read()) == sorted([*touched, "2024-02-01 87.00 2"])
 
 
-@pytest.mark.parametrize("broadcast_limit", [increments.MAX_BROADCAST_ORDERS, -1])
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
 def test_a_customer_who_loses_its_latest_order_falls_back_on_the_one_before(
-    tiny_store, tmp_path, monkeypatch, broadcast_limit
+    spark, tiny_store, tmp_path, broadcast_limit
 ):
-    monkeypatch.setattr(increments, "MAX_BROADCAST_ORDERS", broadcast_limit)
     moves = [
         feed_line(1, order_id="O5", customer_id="C2", order_date=date(2024, 4, 10)),
         feed_line(2, order_id="O4", customer_id="C3", order_date=date(2023, 1, 1)),
         feed_line(3, order_id="O6", customer_id="C2", order_date=date(2024, 1, 1)),
     ]
-    assert texts(refreshed(refresh.CUSTOMER_TOTALS, tiny_store, moves, tmp_path).read()) == [
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        table = refreshed(refresh.CUSTOMER_TOTALS, tiny_store, moves, tmp_path)
+    assert texts(table.read()) == [
         "C1 2024-01-31 1 36.00",
         "C2 2024-04-10 3 140.00",
         "C3 2024-01-05 2 143.65",

@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import replace
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -26,6 +27,12 @@ def test_the_saved_forecast_is_the_history_and_its_projection_in_cents(awkward_s
     ]
 
 
+def test_later_orders_can_be_left_out_of_the_forecast(awkward_store, outputs):
+    forecast.forecast_revenue(awkward_store, outputs, horizon=1, through=date(2025, 10, 31))
+    last_months = texts(outputs.forecast.read().drop("revenue"))[-2:]
+    assert last_months == ["2025-10-01 actual", "2025-11-01 forecast"]
+
+
 def test_a_gap_is_refused_unless_it_is_to_be_filled(awkward_store, outputs, caplog):
     open_months = awkward_store.orders.where("trunc(order_date, 'month') != '2023-07-01'")
     store = replace(awkward_store, orders=open_months)

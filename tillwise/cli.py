@@ -4,6 +4,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -62,6 +63,7 @@ _ARGUMENTS = {
     "--force": {"action": "store_true", "help": "rebuild even if everything is complete"},
     "--fill-gaps": {"action": "store_true", "help": "count a month without sales as zero"},
     "--horizon": {"type": int, "default": holt_winters.HORIZON, "help": "months to forecast"},
+    "--through": {"type": date.fromisoformat, "help": "the last order date to use, as yyyy-mm-dd"},
     "--seed": {"type": int, "default": kmeans.SEED, "help": "seed of the k-means starts"},
     "--every": {"help": "keep running and look for new data this often, such as '1 minute'"},
     "--save": {"help": "write the whole result as a table in this folder"},
@@ -149,11 +151,13 @@ def _export_sales(spark: SparkSession, args: Namespace) -> None:
     load.export_sales(_read(spark, args.feed, schemas.ORDER_FEED), Outputs(spark, args.output))
 
 
-@_command("forecast", "--output", "--horizon", "--fill-gaps")
+@_command("forecast", "--output", "--horizon", "--fill-gaps", "--through")
 def _forecast(spark: SparkSession, args: Namespace) -> None:
     """Fit and save the forecast of total monthly revenue."""
     outputs = Outputs(spark, args.output)
-    report = forecast.forecast_revenue(outputs.open_store(), outputs, args.horizon, args.fill_gaps)
+    report = forecast.forecast_revenue(
+        outputs.open_store(), outputs, args.horizon, args.fill_gaps, args.through
+    )
     if report.refusal:
         raise NotEnoughDataError(report.refusal)
 

@@ -40,8 +40,12 @@ def new_products(products: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def changed_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """The orders that are new, or whose first line gives another customer or date."""
-    return normalize.extract_orders(lines).join(orders, schemas.ORDERS.names, "left_anti")
+    """The orders that are new, or whose first line gives another customer or date.
+
+    The stored versions are picked out first, which needs no shuffle while the feed is small.
+    """
+    stored = orders.join(lines.select("order_id").distinct(), "order_id", "left_semi")
+    return normalize.extract_orders(lines).join(stored, schemas.ORDERS.names, "left_anti")
 
 
 def changed_items(store: Store, lines: DataFrame) -> DataFrame:

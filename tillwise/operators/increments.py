@@ -1,11 +1,11 @@
 """The rows of saved totals that change when orders are added or replaced.
 
 The sent orders are added to the saved figures, and the stored orders that they replace are taken
-off. The items are only searched for those orders; they are not shuffled while the orders are few.
-A row whose count comes out as zero is to be removed.
+off. A row whose count comes out as zero is to be removed. The replaced orders are staged, so Spark
+knows their size: while they can be broadcast, the items are searched but not shuffled.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +17,6 @@ from tillwise.schemas import ORDERS
 from tillwise.store import Store
 from tillwise.workspace import stage
 
-# Up to this many order ids are broadcast to pick out their items before any shuffle.
-MAX_BROADCAST_ORDERS = 1_000_000
-
 
 @dataclass(frozen=True)
 class OrderChanges:
@@ -44,7 +41,8 @@ class OrderChanges:
         totals = lines.groupBy("order_id").agg(header, total("net_amount").alias("net_amount"))
         sent = stage(totals.select("order_id", "header.*", "net_amount"))
         resent = stage(store.orders.join(sent, "order_id", "left_semi"))
-        return cls(store, sent, resent, stage(_with_revenue(resent, store)))
+        their_items = store.order_items.select("order_id", "net_amount").join(resent, "order_id")
+        return cls(store, sent, resent, sales.sum_by(stage(their_items), ORDERS.names))
 
     def orders_after(self) -> DataFrame:
         """The order table once the sent orders have replaced or joined the stored ones."""
@@ -89,7 +87,11 @@ def changed_customer_totals(saved: DataFrame, changes: OrderChanges) -> DataFram
     set_back = stage(saved.join(vacated.toDF(*latest), latest, "left_semi"))
     their_orders = changes.store.orders.join(set_back, "customer_id", "left_semi")
     remaining = stage(their_orders.join(changes.resent, "order_id", "left_anti"))
-    earlier = rfm.customer_totals(_with_revenue(remaining, changes.store)).select(*latest)
+    earlier = (
+        changes.store.order_items.join(remaining, "order_id")
+        .groupBy("customer_id")
+        .agg(F.max("order_date").alias("last_order_date"))
+    )
 
     leaving = _negated(rfm.customer_totals(changes.replaced), "frequency", "monetary")
     moved = union_all([rfm.customer_totals(changes.sent), leaving.drop("last_order_date")])
@@ -98,14 +100,5 @@ def changed_customer_totals(saved: DataFrame, changes: OrderChanges) -> DataFram
     return rfm.combine_totals(union_all([others, set_back.drop("last_order_date"), earlier, moved]))
 
 
-def _with_revenue(orders: DataFrame, store: Store) -> DataFrame:
-    """Those of some staged orders that have stored lines, with their ``net_amount``."""
-    items = store.order_items
-    if orders.count() <= MAX_BROADCAST_ORDERS:
-        items = items.join(F.broadcast(orders.select("order_id")), "order_id", "left_semi")
-    totals = sales.order_totals(replace(store, orders=orders, order_items=items))
-    return totals.select(*ORDERS.names, "net_amount")
-
-
 def _negated(totals: DataFrame, *columns: str) -> DataFrame:
     return totals.withColumns({name: -F.col(name) for name in columns})

@@ -40,6 +40,9 @@ _OUTERMOST_CELL = 24
 # At most this many models share a pass and are held in memory together; more take turns.
 _MODELS_PER_PASS = 5_000
 
+# Beyond this many, the tasks' cluster sums are combined in a shuffle before they are collected.
+_MAX_COLLECTED_SUMS = 20_000
+
 
 @dataclass
 class Clustering:
@@ -63,15 +66,15 @@ class Clustering:
     outlier: Sequence[float] | None = field(init=False)
 
     def record_pass(self, clusters: Sequence[Row]) -> None:
-        """Take in the sums of the clusters that had members."""
-        self.passes += 1
-        self.means = self.centroids.copy()
-        self.sizes = np.zeros(len(self.centroids), dtype=np.int64)
-        self.costs = np.zeros(len(self.centroids))
+        """Take in the sums of the clusters that had members, each in one row or several."""
+        k, n_features = self.centroids.shape
+        totals = np.zeros((k, 2 + n_features))
         for row in clusters:
-            size, cost, *coordinates = row.sums
-            self.means[row.cluster] = np.array(coordinates) / size
-            self.sizes[row.cluster], self.costs[row.cluster] = size, cost
+            totals[row.cluster] += row.sums
+        sizes, costs, coordinates = np.split(totals, [1, 2], axis=1)
+        self.passes += 1
+        self.means = np.divide(coordinates, sizes, out=self.centroids.copy(), where=sizes > 0)
+        self.sizes, self.costs = sizes.ravel().astype(np.int64), costs.ravel()
         self.outlier = max(row.outlier for row in clusters)[1:] if clusters else None
 
     def next_centroids(self, tolerance: float, refill_empty: bool) -> np.ndarray | None:
@@ -202,12 +205,13 @@ def _settle(
     refill_empty: bool,
 ) -> None:
     """Advance the models in shared passes until no centroid moves farther than the tolerance."""
-    sums = F.array(*[F.sum(F.col("sums")[index]) for index in range(2 + len(features))])
-    combined = [sums.alias("sums"), F.max("outlier").alias("outlier")]
+    tasks = points.rdd.getNumPartitions()
     while models:
-        one_row_per_cluster = _task_sums(points, models).groupBy("model", "cluster").agg(*combined)
+        sums = _task_sums(points, models)
+        if tasks * sum(len(model.centroids) for model in models) > _MAX_COLLECTED_SUMS:
+            sums = _one_row_per_cluster(sums, len(features))
         clusters = defaultdict(list)
-        for row in one_row_per_cluster.collect():
+        for row in sums.collect():
             clusters[row.model].append(row)
         unsettled = []
         for number, model in enumerate(models):
@@ -230,6 +234,13 @@ def _task_sums(points: DataFrame, models: Sequence[Clustering]) -> DataFrame:
     )
 
 
+def _one_row_per_cluster(task_sums: DataFrame, n_features: int) -> DataFrame:
+    sums = F.array(*[F.sum(F.col("sums")[index]) for index in range(2 + n_features)])
+    return task_sums.groupBy("model", "cluster").agg(
+        sums.alias("sums"), F.max("outlier").alias("outlier")
+    )
+
+
 def _cluster_rows(model: Clustering) -> Iterator[tuple]:
     name = (model.population, len(model.centroids), model.restart)
     for cluster, index in enumerate(np.lexsort(model.centroids.T)):

@@ -1,12 +1,13 @@
 """The forecasting jobs: total revenue, every established product, and every saved filter."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators import dashboard, forecasts, holt_winters, sales, series
-from tillwise.operators.filters import filters_without
+from tillwise.operators.filters import filter_sales, filters_without
 from tillwise.plans.outputs import Outputs
 from tillwise.plans.reporting import logger, set_aside, warn_about
 from tillwise.session import run_together
@@ -31,11 +32,20 @@ class ForecastReport:
 
 
 def forecast_revenue(
-    store: Store, outputs: Outputs, horizon: int = holt_winters.HORIZON, fill_gaps: bool = False
+    store: Store,
+    outputs: Outputs,
+    horizon: int = holt_winters.HORIZON,
+    fill_gaps: bool = False,
+    through: date | None = None,
 ) -> ForecastReport:
-    """Fit a seasonal model to total monthly revenue and save the history with its forecast."""
-    monthly = series.monthly_revenue(sales.order_totals(store))
-    return save_forecast(monthly, outputs, horizon, fill_gaps)
+    """Fit a seasonal model to total monthly revenue and save the history with its forecast.
+
+    Args:
+        fill_gaps: Count a month without sales as zero. By default it is taken for missing data.
+        through: The last order date to use. A month that has only begun would look like a slump.
+    """
+    orders = filter_sales(sales.order_totals(store), end=through)
+    return save_forecast(series.monthly_revenue(orders), outputs, horizon, fill_gaps)
 
 
 def save_forecast(
@@ -47,9 +57,6 @@ def save_forecast(
     """`forecast_revenue` for a series of ``(month, revenue)`` that is at hand.
 
     A refused series still replaces the earlier result, which no longer describes the store.
-
-    Args:
-        fill_gaps: Count a month without sales as zero. By default it is taken for missing data.
     """
     monthly = materialize(series.fill_months(monthly) if fill_gaps else monthly)
     span = series.series_gaps(monthly).first()

@@ -90,7 +90,7 @@ def score_customers(store: Store, outputs: Outputs) -> DataFrame:
 
 def segment_filters(store: Store, filters: DataFrame) -> DataFrame:
     """Segment customers within each saved filter, and warn where they are too few."""
-    segments = materialize(segment_fitting.segment_within_filters(store, filters))
+    segments = segment_fitting.segment_within_filters(store, filters)
     warn_about(filters_without(segments, filters), "Filters with too few customers")
     return segments
 
