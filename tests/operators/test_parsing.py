@@ -72,7 +72,7 @@ def test_a_line_gets_the_first_status_that_applies(judged, case):
     (text, status), row = STATUSES[case], judged[case]
     assert row.status == status
     assert {row[name] is not None for name in ORDER_FIELDS} == {status == "ok"}
-    assert row.line_text == (None if status in ("ok", "skipped") else text)
+    assert row.line_text == (None if status == "ok" else text)
 
 
 def test_text_is_unquoted_and_otherwise_untouched(spark):

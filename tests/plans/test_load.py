@@ -50,6 +50,13 @@ def test_a_strict_load_stops_before_writing_anything(outputs, export):
     assert not Path(outputs.folder).exists()
 
 
+def test_a_file_without_its_header_is_loaded_with_a_warning(outputs, export, caplog):
+    folder = export(LINES[:4])
+    Path(folder, "sales2.csv").write_text("\n".join(LINES[4:]))
+    assert load.load_store(folder, outputs).row_counts["order_items"] == 8
+    assert "Files with an unexpected header (1): ('sales2.csv', 6)" in caplog.text
+
+
 def test_strict_reading_stops_and_files_without_the_header_are_reported(spark, awkward, caplog):
     with pytest.raises(MalformedLinesError):
         load.read_sales(read_table(spark, awkward, "export_lines"), strict=True)

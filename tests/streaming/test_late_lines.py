@@ -69,6 +69,14 @@ def test_a_batch_written_but_not_acknowledged_is_not_added_twice(spark, feed, se
     assert texts(job.catch_up()) == ["At Risk 2024-05-01 1 80.00", "Unsegmented 2024-05-01 1 40.00"]
 
 
+def test_a_resumed_job_keeps_the_segments_that_it_started_with(spark, feed, send, folder):
+    for line_id, segment in enumerate(["At Risk", "Champions"]):
+        send(feed_line(line_id))
+        segments = frame(spark, "customer_id string, segment string", [("C1", segment)])
+        result = enriched_tables.segment_sales(feed, segments, folder).catch_up()
+    assert texts(result) == ["At Risk 2024-05-01 1 80.00"]
+
+
 def test_a_job_that_keeps_running_works_off_a_backlog_file_by_file(feed, send, folder):
     send(feed_line(1))
     send(feed_line(2), feed_line(3, order_id="N2"))

@@ -88,6 +88,13 @@ def test_a_problem_with_the_data_ends_with_a_message(outputs, awkward, caplog, c
     assert caplog.messages[-1].startswith(message)
 
 
+@pytest.mark.parametrize("option", ["--horizon=0", "--through=soon", "--conf=fast"])
+def test_a_senseless_option_is_refused_with_the_usage(capsys, option):
+    with pytest.raises(SystemExit, match="2"):
+        cli.main(["forecast", "--output", "unused", option])
+    assert "usage: tillwise forecast" in capsys.readouterr().err
+
+
 def test_every_ready_made_query_is_documented():
     listing = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
     assert [name for name in named_queries() if f"`{name}`" not in listing] == []

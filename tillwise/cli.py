@@ -2,7 +2,7 @@
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -48,6 +48,20 @@ FEED_STREAMS = {
 
 SAVED_TOTALS = {"months": refresh.MONTHLY_TOTALS, "customers": refresh.CUSTOMER_TOTALS}
 
+
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise ArgumentTypeError(f"expected a whole number above zero, not {text}")
+    return int(text)
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"expected key=value, not {text}")
+    return key, value
+
+
 _ARGUMENTS = {
     "totals": {"choices": SAVED_TOTALS},
     "report": {"choices": REPORTS},
@@ -62,12 +76,13 @@ _ARGUMENTS = {
     "--strict": {"action": "store_true", "help": "stop at any line that breaks a rule"},
     "--force": {"action": "store_true", "help": "rebuild even if everything is complete"},
     "--fill-gaps": {"action": "store_true", "help": "count a month without sales as zero"},
-    "--horizon": {"type": int, "default": holt_winters.HORIZON, "help": "months to forecast"},
+    "--horizon": {"type": _positive, "default": holt_winters.HORIZON, "help": "months to forecast"},
     "--through": {"type": date.fromisoformat, "help": "the last order date to use, as yyyy-mm-dd"},
     "--seed": {"type": int, "default": kmeans.SEED, "help": "seed of the k-means starts"},
     "--every": {"help": "keep running and look for new data this often, such as '1 minute'"},
     "--save": {"help": "write the whole result as a table in this folder"},
     "--show": {"type": int, "default": 40, "help": "rows to print (default: %(default)s)"},
+    "--conf": {"type": _setting, "action": "append", "help": "a Spark setting, as key=value"},
 }
 _RESULT = ("--save", "--show")
 
@@ -81,7 +96,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     try:
-        args.run(build_session("tillwise"), args)
+        args.run(build_session("tillwise", dict(args.conf or [])), args)
     except TillwiseError as error:
         logger.error("%s", error)
         return 1
@@ -95,7 +110,7 @@ def _parser() -> ArgumentParser:
         purpose = inspect.getdoc(run)
         command = commands.add_parser(name, help=purpose, description=purpose)
         command.set_defaults(run=run)
-        for argument in arguments:
+        for argument in (*arguments, "--conf"):
             command.add_argument(argument, **_ARGUMENTS[argument])
     return parser
 

@@ -39,9 +39,8 @@ _SPELLINGS = {
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each ``line_text``'s ``status`` and its twelve fields, which are null unless it is ok.
 
-    Empty lines and headers, wherever they stand, are ``skipped``. Only a rejected line keeps its
-    text. A good line is matched against one pattern; only the others are searched for a reason.
-    It works on streams too.
+    Empty lines and headers, wherever they stand, are ``skipped``. A good line is matched against
+    one pattern and loses its text; only the others are searched for a reason. It works on streams.
     """
     text = F.col("line_text")
     well_spelt = text.rlike(_line_of(_spelling(field.dataType) for field in SALES_LINE))
@@ -64,7 +63,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .withColumn("status", status)
     )
     values = [F.when(is_loadable(), F.col(name)).alias(name) for name in ORDER_FIELDS]
-    evidence = F.when(is_rejected(), text)
+    evidence = F.when(~is_loadable(), text)
     return parsed.withColumn("line_text", evidence).select(*lines.columns, "status", *values)
 
 

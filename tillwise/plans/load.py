@@ -15,10 +15,9 @@ from tillwise.plans.outputs import Outputs
 from tillwise.plans.reporting import logger, report_row_counts, set_aside, warn_about
 from tillwise.session import run_together
 from tillwise.sources.csv_tables import CsvTable
-from tillwise.sources.exports import read_export_lines
+from tillwise.sources.exports import stage_parsed_lines
 from tillwise.sources.written_store import write_store
 from tillwise.store import Store
-from tillwise.workspace import stage
 
 
 @dataclass(frozen=True)
@@ -37,11 +36,8 @@ def read_sales(lines: DataFrame, strict: bool = False) -> DataFrame:
     Args:
         strict: Raise `MalformedLinesError` if any line is rejected.
     """
-    warn_about(parsing.unexpected_headers(lines), "Files with an unexpected header")
-    parsed = parsing.parse_lines(lines).where(~parsing.is_skipped())
-    if strict:
-        _stop_if_any_rejected(parsed)
-    return parsed
+    _check_headers(lines)
+    return _data_lines(parsing.parse_lines(lines), strict)
 
 
 def load_store(source: str, outputs: Outputs, strict: bool = False) -> LoadReport:
@@ -53,9 +49,9 @@ def load_store(source: str, outputs: Outputs, strict: bool = False) -> LoadRepor
         source: A CSV file, a folder of them, or a Parquet archive of their lines.
         strict: Stop before writing anything if any line is malformed.
     """
-    parsed = stage(read_sales(read_export_lines(outputs.spark, source)))
-    if strict:
-        _stop_if_any_rejected(parsed)
+    lines = stage_parsed_lines(outputs.spark, source)
+    _check_headers(lines)
+    parsed = _data_lines(lines, strict)
     rejected = parsed.where(parsing.is_rejected()).select(
         "line_id", "file_name", F.col("status").alias("reason"), "line_text"
     )
@@ -115,9 +111,19 @@ def export_sales(lines: DataFrame, outputs: Outputs) -> Row:
     return profile
 
 
-def _stop_if_any_rejected(parsed: DataFrame) -> None:
+def _check_headers(lines: DataFrame) -> None:
+    warn_about(parsing.unexpected_headers(lines), "Files with an unexpected header")
+
+
+def _data_lines(parsed: DataFrame, strict: bool) -> DataFrame:
+    if strict:
+        _stop_if_any(parsed.where(parsing.is_rejected()))
+    return parsed.where(~parsing.is_skipped())
+
+
+def _stop_if_any(rejected: DataFrame) -> None:
     earliest = first_values("line_id", "line_id", "file_name", "status")
-    count, first = parsed.where(parsing.is_rejected()).agg(F.count("*"), earliest).first()
+    count, first = rejected.agg(F.count("*"), earliest).first()
     if count:
         raise MalformedLinesError(
             f"Malformed lines: {count}. The first is line {first.line_id} of the export, "

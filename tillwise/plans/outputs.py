@@ -1,5 +1,6 @@
 """Where the jobs put their results within one output folder."""
 
+import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -19,7 +20,7 @@ class Outputs:
 
     def path(self, name: str) -> str:
         """The folder of the result with that name."""
-        return f"{self.folder}/{name}"
+        return posixpath.join(self.folder, name)
 
     @property
     def store_folder(self) -> str:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise import schemas
+from tillwise.operators.parsing import parse_lines
 from tillwise.operators.ranking import running_total
 from tillwise.sources import files
 from tillwise.workspace import stage
@@ -26,35 +27,43 @@ def source_file_name() -> Column:
 
 def read_export_lines(spark: SparkSession, source: str) -> DataFrame:
     """Read ``(line_id, file_name, line_text)`` from a CSV file, a folder of them, or an archive."""
-    path = files.existing(spark, source)
-    if is_archive(path):
-        return spark.read.schema(schemas.EXPORT_LINES).parquet(path)
-    return _numbered_lines(spark.read.text(path))
+    if is_archive(source):
+        return spark.read.schema(schemas.EXPORT_LINES).parquet(files.existing(spark, source))
+    return _numbered(_scanned_lines(spark, source))
 
 
-def _numbered_lines(text: DataFrame) -> DataFrame:
-    """Number lines from 1 through the files in name order, without sorting the text.
+def stage_parsed_lines(spark: SparkSession, source: str) -> DataFrame:
+    """`read_export_lines`, parsed and staged in a single pass over the text."""
+    if is_archive(source):
+        return stage(parse_lines(read_export_lines(spark, source)))
+    return _numbered(parse_lines(_scanned_lines(spark, source)))
+
+
+def _scanned_lines(spark: SparkSession, source: str) -> DataFrame:
+    """The lines of CSV files, each with the split of its file and its position in the scan."""
+    return spark.read.text(files.existing(spark, source)).select(
+        source_file_name().alias("file_name"),
+        F.col("value").alias("line_text"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("scan_position"),
+    )
+
+
+def _numbered(scanned: DataFrame) -> DataFrame:
+    """Number lines from 1 through the files in name order, without sorting them.
 
     A task reads each split of a file in order, so a line's number is its place in its split plus
     the lines of all earlier splits. Staging fixes the splits, which Spark could otherwise cut
     differently each time it scans.
     """
-    split = ["path", "split_start"]
-    lines = stage(
-        text.select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("scan_position"),
-            source_file_name().alias("file_name"),
-            F.col("value").alias("line_text"),
-        )
-    )
+    lines, split = stage(scanned), ["path", "split_start"]
     splits = lines.groupBy("file_name", *split).agg(
         F.count("*").alias("lines"), F.max("scan_position").alias("last_position")
     )
     offsets = running_total(splits, ["file_name", *split], "lines").select(
         *split, (F.col("running_total") - F.col("last_position")).alias("offset")
     )
-    return lines.join(stage(offsets), split).select(
-        (F.col("scan_position") + F.col("offset")).alias("line_id"), "file_name", "line_text"
-    )
+    line_id = (F.col("scan_position") + F.col("offset")).alias("line_id")
+    content = lines.drop(*split, "scan_position").columns
+    return lines.join(stage(offsets), split).select(line_id, *content)

@@ -24,6 +24,7 @@ from tillwise.streaming.dedup import new_facts, new_lines
 from tillwise.streaming.job import StreamJob, on_staged_batch
 
 _FILTERED_TREND = schemas.schema(filter_id=LONG, month=DATE, n_lines=LONG, revenue=TOTAL)
+_MEMBERS = schemas.schema(customer_id=TEXT, segment=TEXT)
 _SEGMENT_SALES = schemas.schema(segment=TEXT, month=DATE, buyers=LONG, revenue=TOTAL)
 
 
@@ -31,6 +32,7 @@ def filtered_trend(feed: DataFrame, store: Store, filters: DataFrame, folder: st
     """Every saved filter's monthly revenue.
 
     A line's region and category come from the store; its own stand where the store has none.
+    Each line is matched once, so a filter that is added later counts only the lines after that.
     """
     described = ["order_date", "customer_id", "region", "product_name", "category"]
 
@@ -51,15 +53,19 @@ def filtered_trend(feed: DataFrame, store: Store, filters: DataFrame, folder: st
 def segment_sales(feed: DataFrame, segments: DataFrame, folder: str) -> StreamJob:
     """Distinct buyers and revenue per stored segment and month.
 
-    The segments must stay the same for as long as the folder is used.
+    The job keeps the segments that it was first given, so that a later refit cannot split one
+    buyer's month between two segments. Start it in a new folder to watch new segments.
     """
+    members = Table(feed.sparkSession, f"{folder}/members", _MEMBERS)
+    if not members.exists():
+        members.replace(segments)
     buyer = ["customer_id", "month"]
 
     def additions(facts: DataFrame) -> DataFrame:
         customers = facts.groupBy(*buyer).agg(
             F.sum("buyers").alias("buyers"), total("net_amount").alias("revenue")
         )
-        segmented = lookup(customers, segments, ["customer_id"], ["segment"])
+        segmented = lookup(customers, members.read(), ["customer_id"], ["segment"])
         return segmented.fillna({"segment": UNSEGMENTED})
 
     facts = new_facts(with_month(feed), buyer, {"buyers": "customer_id"})
