@@ -13,7 +13,7 @@ from tests.support.datasets import frame
 from tillwise.errors import NotEnoughDataError
 from tillwise.operators import kmeans, segment_fitting, segments
 from tillwise.operators.scaling import Scaler, standardize_within
-from tillwise.operators.segments import SEGMENT_NAMES, Buyers
+from tillwise.operators.segments import SCORES, SEGMENT_NAMES, Buyers
 
 FIGURES = "customer_id string, recency_days int, frequency long, monetary decimal(22,2)"
 PROFILE = "cluster int, avg_recency_days double, avg_frequency double, avg_monetary double"
@@ -77,6 +77,21 @@ def test_well_separated_groups_are_found_and_named(spark):
     assert texts(population.set_aside) == ["C100 5 1 -1.00"]
 
 
+@pytest.mark.parametrize("max_cells", [kmeans._MAX_CELLS, 150])
+def test_buyers_squeezed_together_by_one_huge_account_are_still_clustered_well(
+    spark, monkeypatch, max_cells
+):
+    monkeypatch.setattr(kmeans, "_MAX_CELLS", max_cells)
+    random = np.random.default_rng(4)
+    alike = [(int(random.integers(5)), 1, random.normal(50, 1)) for _ in range(200)]
+    scored = buyers(spark, [*alike, (1400, 7000, 1e6)]).scored
+    points = np.array(tuples(scored.select(*SCORES)))
+    costs = kmeans.fit(scored, SCORES, [4, 8]).groupBy("k").sum("cost").collect()
+    assert len(costs) == 2
+    for k, cost in costs:
+        assert cost <= 1.05 * brute_force.least_scatter(points, k)
+
+
 def test_four_distinct_points_get_four_segments_however_close_they_lie(spark):
     population = buyers(spark, [(9, 2, 50.00), (9, 2, 50.01), (9, 2, 50.02)] + [(1, 9, 9000)] * 50)
     assigned = segment_fitting.fit_model(population).assign(population.scored)
@@ -110,6 +125,7 @@ def test_refining_stops_at_the_last_allowed_pass(spark):
 
 
 def test_a_fit_does_not_depend_on_partitions_or_on_models_taking_turns(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "_MAX_CELLS", 100)
     _, rows = cloud(spark, shops=3)
     together = kmeans.fit(rows.coalesce(1), AXES, [3], population="shop")
     monkeypatch.setattr(kmeans, "_MODELS_PER_PASS", 2)

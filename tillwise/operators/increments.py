@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.money import total
 from tillwise.operators import rfm, sales
-from tillwise.operators.frames import first_values, union_all
+from tillwise.operators.frames import first_values, lookup, union_all
 from tillwise.schemas import ORDERS
 from tillwise.store import Store
 from tillwise.workspace import stage
@@ -79,25 +79,31 @@ def changed_customer_totals(saved: DataFrame, changes: OrderChanges) -> DataFram
     """The new `rfm.customer_totals` of the customers who gain or lose an order.
 
     A latest date cannot be taken off like a sum. It is looked up again, but only for a customer
-    whose latest order is replaced by none on the same day.
+    who is set back: its latest order is replaced, and none as late arrives.
     """
-    day = ["customer_id", "order_date"]
-    vacated = changes.replaced.join(changes.sent, day, "left_anti").select(*day)
-    latest = ["customer_id", "last_order_date"]
-    set_back = stage(saved.join(vacated.toDF(*latest), latest, "left_semi"))
-    their_orders = changes.store.orders.join(set_back, "customer_id", "left_semi")
-    remaining = stage(their_orders.join(changes.resent, "order_id", "left_anti"))
-    earlier = (
-        changes.store.order_items.join(remaining, "order_id")
-        .groupBy("customer_id")
-        .agg(F.max("order_date").alias("last_order_date"))
+    arriving, leaving = rfm.customer_totals(changes.sent), rfm.customer_totals(changes.replaced)
+    lose_latest = saved.join(leaving, ["customer_id", "last_order_date"], "left_semi")
+    set_back = stage(
+        lookup(lose_latest, arriving, ["customer_id"], {"last_order_date": "arriving_date"})
+        .where(F.isnull("arriving_date") | (F.col("arriving_date") < F.col("last_order_date")))
+        .select("customer_id", "frequency", "monetary")
     )
-
-    leaving = _negated(rfm.customer_totals(changes.replaced), "frequency", "monetary")
-    moved = union_all([rfm.customer_totals(changes.sent), leaving.drop("last_order_date")])
+    taken_off = _negated(leaving, "frequency", "monetary").drop("last_order_date")
+    moved = union_all([arriving, taken_off])
     touched = saved.join(moved, "customer_id", "left_semi")
     others = touched.join(set_back, "customer_id", "left_anti")
-    return rfm.combine_totals(union_all([others, set_back.drop("last_order_date"), earlier, moved]))
+    return rfm.combine_totals(union_all([others, set_back, _latest_kept(set_back, changes), moved]))
+
+
+def _latest_kept(customers: DataFrame, changes: OrderChanges) -> DataFrame:
+    """The date of each customer's latest stored order that has lines and is not replaced."""
+    their_orders = changes.store.orders.join(customers, "customer_id", "left_semi")
+    kept = stage(their_orders.join(changes.resent, "order_id", "left_anti"))
+    return (
+        changes.store.order_items.join(kept, "order_id")
+        .groupBy("customer_id")
+        .agg(F.max("order_date").alias("last_order_date"))
+    )
 
 
 def _negated(totals: DataFrame, *columns: str) -> DataFrame:

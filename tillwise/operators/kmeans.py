@@ -7,7 +7,7 @@ pass. That usually takes a handful of passes, and the sizes and costs it reports
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from itertools import batched, starmap
@@ -23,19 +23,22 @@ from tillwise.operators import kmeans_tasks
 from tillwise.operators.frames import local_frame, record, union_all
 from tillwise.schemas import DOUBLE, INT, LONG, VECTOR, schema
 from tillwise.session import shuffle_partitions
-from tillwise.workspace import cached, materialize
+from tillwise.workspace import cached, materialize, stage
 
 cloudpickle.register_pickle_by_value(kmeans_tasks)
 
 RESTARTS = 10
 SEED = 42
 MAX_PASSES = 300
+
+# A fit has settled when no centroid moves by more than this share of the clusters' radius.
 FIT_TOLERANCE = 0.003
+_ROUNDING_ERROR = 1e-12
 
-# The grid suits standard scores. Its cells are an eighth wide at the mean and wider further out,
-# and an axis has at most 49 of them, so three features give a task at most 117,649 rows.
-_CELLS_PER_UNIT = 8
-_OUTERMOST_CELL = 24
+# A population gets the finest of these grids, in cells per unit, that it fills about so many cells
+# of. The last is fine enough to give each distinct point a cell of its own.
+_RESOLUTIONS = (0, 2, 4, 8, 16, 64, 256, 4_096, 2**60)
+_MAX_CELLS = 5_000
 
 # At most this many models share a pass and are held in memory together; more take turns.
 _MODELS_PER_PASS = 5_000
@@ -77,14 +80,19 @@ class Clustering:
         self.sizes, self.costs = sizes.ravel().astype(np.int64), costs.ravel()
         self.outlier = max(row.outlier for row in clusters)[1:] if clusters else None
 
-    def next_centroids(self, tolerance: float, refill_empty: bool) -> np.ndarray | None:
-        """Where the next pass should start, or None if the model has settled."""
-        if refill_empty and not self.sizes.all():
+    def moved_centroids(self, tolerance: float) -> np.ndarray | None:
+        """The means, or None if all lie within the tolerance of their centroids."""
+        moved = np.linalg.norm(self.means - self.centroids, axis=1).max()
+        return self.means if moved > tolerance else None
+
+    def improved_centroids(self) -> np.ndarray | None:
+        """The next step of a fit, in which an empty cluster starts again at the outlier."""
+        if not self.sizes.all():
             refilled = self.means.copy()
             refilled[self.sizes.argmin()] = self.outlier
             return refilled
-        moved = np.linalg.norm(self.means - self.centroids, axis=1).max()
-        return self.means if moved > tolerance else None
+        radius = np.sqrt(self.costs.sum() / self.sizes.sum())
+        return self.moved_centroids(FIT_TOLERANCE * radius + _ROUNDING_ERROR)
 
 
 def nearest_cluster(
@@ -126,7 +134,7 @@ def fit(
     with cached(_points(rows, features, population)) as points:
         starts = _starts(points, features, cluster_counts, restarts, seed, every_restart)
         for models in batched(starts, _MODELS_PER_PASS):
-            _settle(points, features, models, FIT_TOLERANCE, MAX_PASSES, refill_empty=True)
+            _settle(points, models, Clustering.improved_centroids, MAX_PASSES)
             clusters = [row for model in models for row in _cluster_rows(model)]
             frame = local_frame(rows.sparkSession, clusters, columns)
             fitted.append(materialize(frame) if len(models) == _MODELS_PER_PASS else frame)
@@ -143,7 +151,7 @@ def refine(
     """Run Lloyd's algorithm from given centroids. Clusters keep their numbers, even empty ones."""
     model = Clustering(np.array(centroids, dtype=float))
     with cached(_points(rows, features)) as points:
-        _settle(points, features, [model], tolerance, max_passes, refill_empty=False)
+        _settle(points, [model], lambda moving: moving.moved_centroids(tolerance), max_passes)
     return model
 
 
@@ -153,19 +161,25 @@ def _points(rows: DataFrame, features: Sequence[str], population: str | None = N
 
 
 def _grid_cells(points: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Each occupied cell with the mean, number and distinct number of its points."""
-    cell = F.lit(0)
-    for name in features:
-        step = F.rint(F.asinh(name) * _CELLS_PER_UNIT).cast("long")
-        clamped = F.greatest(F.lit(-_OUTERMOST_CELL), F.least(F.lit(_OUTERMOST_CELL), step))
-        cell = cell * (2 * _OUTERMOST_CELL + 1) + clamped
-    copies = F.col("count")
-    means = [(F.sum(F.col(name) * copies) / F.sum(copies)).alias(name) for name in features]
+    """Each occupied cell with the mean and the number of its points.
+
+    Cells grow wider away from the mean. Their size follows the data, so that tight groups are
+    still told apart when an outlier has squeezed their standard scores together.
+    """
+    resolution = F.col("resolution")
+    cell = F.xxhash64(*[F.rint(F.asinh(name) * resolution) for name in features]).alias("cell")
+    finest = (
+        points.withColumn("resolution", F.explode(F.lit(list(_RESOLUTIONS))))
+        .groupBy("population", resolution)
+        .agg(F.approx_count_distinct(cell).alias("cells"))
+        .where(F.col("cells") <= _MAX_CELLS)
+        .groupBy("population")
+        .agg(F.max(resolution).alias("resolution"))
+    )
     return (
-        points.groupBy("population", *features)
-        .count()
-        .groupBy("population", cell.alias("cell"))
-        .agg(F.sum(copies).alias("weight"), F.count("*").alias("distinct_points"), *means)
+        points.join(stage(finest), "population")
+        .groupBy("population", (resolution == _RESOLUTIONS[-1]).alias("is_point"), cell)
+        .agg(F.count("*").alias("weight"), *[F.avg(name).alias(name) for name in features])
     )
 
 
@@ -198,25 +212,23 @@ def _starts(
 
 def _settle(
     points: DataFrame,
-    features: Sequence[str],
     models: Sequence[Clustering],
-    tolerance: float,
+    next_centroids: Callable[[Clustering], np.ndarray | None],
     max_passes: int,
-    refill_empty: bool,
 ) -> None:
-    """Advance the models in shared passes until no centroid moves farther than the tolerance."""
+    """Advance the models in shared passes until none has any next centroids."""
     tasks = points.rdd.getNumPartitions()
     while models:
         sums = _task_sums(points, models)
         if tasks * sum(len(model.centroids) for model in models) > _MAX_COLLECTED_SUMS:
-            sums = _one_row_per_cluster(sums, len(features))
+            sums = _one_row_per_cluster(sums, n_features=len(points.columns) - 1)
         clusters = defaultdict(list)
         for row in sums.collect():
             clusters[row.model].append(row)
         unsettled = []
         for number, model in enumerate(models):
             model.record_pass(clusters[number])
-            centroids = model.next_centroids(tolerance, refill_empty)
+            centroids = next_centroids(model)
             if centroids is not None and model.passes < max_passes:
                 model.centroids = centroids
                 unsettled.append(model)

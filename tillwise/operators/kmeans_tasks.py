@@ -19,7 +19,8 @@ def choose_starts(
     """Cluster one population's grid cells from several starts, and keep the cheapest results."""
     population, k = cells["population"].iloc[0], int(cells["k"].iloc[0])
     fits = []
-    if cells["distinct_points"].sum() >= k:
+    too_few_points = cells["is_point"].all() and len(cells) < k
+    if not too_few_points:
         cells = cells.sort_values("cell")
         points, weights = cells[list(features)].to_numpy().T, cells["weight"].to_numpy(float)
         for restart in range(1, restarts + 1):
