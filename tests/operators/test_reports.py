@@ -9,6 +9,7 @@ import pytest
 from tests.support.compare import texts
 from tillwise import schemas
 from tillwise.operators import cube, dashboard, measures, quality, reports, rfm, sales, series
+from tillwise.operators.activity import CategoryActivity, MonthlyActivity
 from tillwise.operators.filters import filter_sales
 from tillwise.operators.frames import local_frame
 from tillwise.operators.timeline import monthly_top_products
@@ -88,7 +89,8 @@ def test_an_order_without_lines_moves_recency_but_is_not_counted(tiny_store):
     assert texts(reports.headline_kpis(store)) == ["297.64 6 49.61 4"]
     figures = ["C1 30 2 99.49", "C2 99 1 60.00", "C3 71 2 130.65", "C4 10 1 7.50"]
     assert texts(rfm.rfm_metrics(store)) == figures
-    assert texts(rfm.MonthlyActivity.of(store).figures()) == figures
+    for activity in (MonthlyActivity.of(store), CategoryActivity.of(store)):
+        assert texts(activity.buyers().scored.select("customer_id", *rfm.FIGURES)) == figures
 
 
 def test_a_line_of_an_unknown_product_drops_out_only_where_products_are_joined(tiny_store):

@@ -1,9 +1,5 @@
 """Every query whose result SQL can state must return what DuckDB does."""
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
-import pyarrow as pa
 import pytest
 
 from tests.support.compare import assert_same_rows, run_sql
@@ -24,25 +20,7 @@ SORTED = {
 }
 
 
-@pytest.fixture(scope="module")
-def results(spark, request) -> Iterator[dict[tuple[str, str], Future[pa.Table]]]:
-    """The selected cases, started together: a small query spends most of its time waiting."""
-
-    def run(name: str, folder: str) -> pa.Table:
-        return QUERIES[name](spark, folder).toArrow()
-
-    selected = [item for item in request.session.items if item.module is request.module]
-    cases = [(item.callspec.params["name"], item.callspec.params["shop"]) for item in selected]
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        yield {
-            (name, shop): pool.submit(run, name, request.getfixturevalue(shop))
-            for name, shop in cases
-        }
-        pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("shop", ["sample", "awkward", "empty"])
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_returns_what_its_sql_states(results, request, name, shop):
-    expected = run_sql(request.getfixturevalue(shop), sql_of(QUERIES[name]))
-    assert_same_rows(results[name, shop].result(), expected, ordered=name in SORTED)
+@pytest.mark.parametrize("dataset", ["sample", "awkward", "empty"], indirect=True)
+@pytest.mark.parametrize("name", [pytest.param(n, marks=pytest.mark.query(n)) for n in QUERIES])
+def test_query_returns_what_its_sql_states(result, dataset, name):
+    assert_same_rows(result, run_sql(dataset, sql_of(QUERIES[name])), ordered=name in SORTED)

@@ -6,14 +6,21 @@ from tests.support.compare import sorted_tuples
 from tillwise.operators.segments import STANDARD_CENTROIDS
 from tillwise.queries.catalog import named_queries, sql_of
 
-QUERIES = {name: query for name, query in named_queries().items() if not sql_of(query)}
+pytestmark = pytest.mark.parametrize("dataset", ["empty"], indirect=True)
 
+NAMES = [
+    pytest.param(name, marks=pytest.mark.query(name))
+    for name, query in named_queries().items()
+    if not sql_of(query) and name != "refine_centroids"
+]
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - {"refine_centroids"}))
-def test_query_returns_no_rows(spark, empty, name):
-    assert QUERIES[name](spark, empty).collect() == []
 
+@pytest.mark.parametrize("name", NAMES)
+def test_query_returns_no_rows(result, name):
+    assert sorted_tuples(result) == [], name
 
-def test_centroids_without_any_customer_stay_where_they_are(spark, empty):
+
+@pytest.mark.query("refine_centroids")
+def test_centroids_without_any_customer_stay_where_they_are(result):
     unmoved = [(n, *centroid, 0, 1) for n, centroid in enumerate(STANDARD_CENTROIDS.values())]
-    assert sorted_tuples(QUERIES["refine_centroids"](spark, empty)) == unmoved
+    assert sorted_tuples(result) == unmoved

@@ -4,9 +4,10 @@ from decimal import Decimal
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from tests.support.compare import assert_same_rows, run_sql, sql_frame
-from tillwise.queries import customers_sql, dashboards_sql, estimates
+from tillwise.queries import customers_sql, dashboards_sql
 from tillwise.queries.shared_sql import DATED_LINES
 
 REGIONAL_LINES = f"""{DATED_LINES},
@@ -58,37 +59,40 @@ def within(estimate: pd.Series, exact: pd.Series, share: float) -> pd.Series:
     return (estimate - exact).abs() <= np.where(exact == 0, 0, share * exact + 2)
 
 
-def test_kpis_from_daily_summaries(spark, dataset):
-    result = estimates.approx_filtered_kpis(spark, dataset).toPandas()
-    rows = side_by_side(result, sql_frame(dataset, dashboards_sql.FILTERED_KPIS))
+@pytest.mark.query("approx_filtered_kpis")
+def test_kpis_from_daily_summaries(result, dataset):
+    found = result.to_pandas()
+    rows = side_by_side(found, sql_frame(dataset, dashboards_sql.FILTERED_KPIS))
     assert within(rows.approx_orders, rows.total_orders, 0.05).all()
     assert within(rows.approx_customers, rows.unique_customers, 0.05).all()
 
 
-def test_buyers_of_the_trailing_days(spark, dataset):
-    result = estimates.approx_rolling_customers(spark, dataset).toPandas()
-    rows = side_by_side(result, sql_frame(dataset, TRAILING_DAYS))
+@pytest.mark.query("approx_rolling_customers")
+def test_buyers_of_the_trailing_days(result, dataset):
+    found = result.to_pandas()
+    rows = side_by_side(found, sql_frame(dataset, TRAILING_DAYS))
     assert within(rows.approx_customers, rows.customers, 0.05).all()
 
 
-def test_a_quantile_is_an_order_value_of_nearly_that_rank(spark, dataset):
+@pytest.mark.query("approx_order_value_quantiles")
+def test_a_quantile_is_an_order_value_of_nearly_that_rank(result, dataset):
     groups = sql_frame(dataset, ORDER_VALUES).groupby(["region", "order_year"]).value
-    result = estimates.approx_order_value_quantiles(spark, dataset).collect()
+    found = list(result.to_pandas().itertuples(index=False))
     wanted = [(*group, percent) for group in groups.groups for percent in (25, 50, 75, 90, 99)]
-    assert sorted(row[:3] for row in result) == wanted
-    for row in result:
+    assert sorted(row[:3] for row in found) == wanted
+    for row in found:
         values = groups.get_group(row[:2])
         assert row.orders == len(values) and row.order_value in set(values)
         assert 100 * (values < row.order_value).mean() <= row.percentile + 0.5
         assert 100 * (values <= row.order_value).mean() >= row.percentile - 0.5
 
 
-def test_scores_change_at_the_quintiles(spark, dataset):
-    result = estimates.approx_rfm_scores(spark, dataset)
-    figures = result.drop("r_score", "f_score", "m_score")
+@pytest.mark.query("approx_rfm_scores")
+def test_scores_change_at_the_quintiles(result, dataset):
+    figures = result.drop(["r_score", "f_score", "m_score"])
     assert_same_rows(figures, run_sql(dataset, customers_sql.RFM_METRICS))
 
-    rows = result.toPandas()
+    rows = result.to_pandas()
     rising = {"recency_days": 6 - rows.r_score, "frequency": rows.f_score, "monetary": rows.m_score}
     for name, scores in rising.items():
         assert scores.between(1, 5).all()
@@ -99,45 +103,49 @@ def test_scores_change_at_the_quintiles(spark, dataset):
             assert below.mean() - 0.01 <= score / 5 <= up_to.mean() + 0.01
 
 
-def test_frequent_products_are_all_reported_and_rare_ones_never(spark, dataset):
-    result = estimates.approx_frequent_products(spark, dataset).toPandas()
-    rows = sql_frame(dataset, PRODUCT_COUNTS).merge(result, how="left")
+@pytest.mark.query("approx_frequent_products")
+def test_frequent_products_are_all_reported_and_rare_ones_never(result, dataset):
+    found = result.to_pandas()
+    rows = sql_frame(dataset, PRODUCT_COUNTS).merge(found, how="left")
     share, reported = rows.lines / rows.region_lines, rows.approx_lines.notna()
-    assert reported.sum() == len(result)
+    assert reported.sum() == len(found)
     assert reported[share >= 0.005].all() and not reported[share < 0.0025].any()
     assert ((rows.approx_lines - rows.lines).abs() <= 0.0025 * rows.region_lines)[reported].all()
 
 
-def test_a_tenth_of_the_orders_estimates_revenue_within_five_deviations(spark, dataset):
-    result = estimates.sampled_revenue_estimate(spark, dataset).toPandas()
-    rows = side_by_side(result, sql_frame(dataset, BASKETS))
+@pytest.mark.query("sampled_revenue_estimate")
+def test_a_tenth_of_the_orders_estimates_revenue_within_five_deviations(result, dataset):
+    found = result.to_pandas()
+    rows = side_by_side(found, sql_frame(dataset, BASKETS))
     error = rows.estimated_revenue.astype(float) - rows.revenue
     assert ((rows.sampled_orders - rows.orders / 10).abs() <= 1.5 * np.sqrt(rows.orders)).all()
     assert (error.abs() <= 15 * np.sqrt(rows.squares)).all()
 
 
-def test_customers_are_drawn_in_proportion_to_their_spend(spark, dataset):
+@pytest.mark.query("weighted_sample")
+def test_customers_are_drawn_in_proportion_to_their_spend(result, dataset):
     buyers = sql_frame(dataset, customers_sql.RFM_METRICS).set_index("customer_id").monetary
     spend = buyers[buyers > Decimal(0)]
-    result = estimates.weighted_sample(spark, dataset).toPandas()
-    assert sorted(result.draw) == list(range(1, 10_001))
-    assert list(result.monetary) == list(spend[result.customer_id])
+    found = result.to_pandas()
+    assert sorted(found.draw) == list(range(1, 10_001))
+    assert list(found.monetary) == list(spend[found.customer_id])
 
-    drawn = result.customer_id.value_counts(normalize=True).reindex(spend.index, fill_value=0)
+    drawn = found.customer_id.value_counts(normalize=True).reindex(spend.index, fill_value=0)
     excess = drawn - (spend / spend.sum()).astype(float)
     for in_order in (excess, excess.sort_index()):
         assert in_order.cumsum().abs().max() <= 0.025
 
 
-def test_up_to_four_orders_of_each_customer_are_drawn_evenly(spark, dataset):
+@pytest.mark.query("sample_per_group")
+def test_up_to_four_orders_of_each_customer_are_drawn_evenly(result, dataset):
     orders = sql_frame(dataset, "SELECT * FROM shop_orders ORDER BY order_id")
     customers = orders.groupby("customer_id").order_id
     orders["n_orders"] = customers.transform("size")
     orders["place"] = (customers.cumcount() + 0.5) / orders.n_orders
 
-    result = estimates.sample_per_group(spark, dataset).toPandas()
-    drawn = result.merge(orders)
-    assert len(drawn) == len(result) and drawn.order_id.is_unique
+    found = result.to_pandas()
+    drawn = found.merge(orders)
+    assert len(drawn) == len(found) and drawn.order_id.is_unique
     slots = {name: list(range(1, min(size, 4) + 1)) for name, size in customers.size().items()}
     assert dict(drawn.groupby("customer_id").slot.agg(sorted)) == slots
     places = drawn.place[drawn.n_orders > 4]

@@ -7,7 +7,7 @@ import pytest
 from tests.support import brute_force
 from tests.support.brute_force import HORIZON, PERIOD
 from tests.support.compare import sql_frame
-from tillwise.queries import dashboards_sql, forecasting
+from tillwise.queries import dashboards_sql
 from tillwise.queries.shared_sql import DATED_LINES, WIDE, aligned_series
 
 # The exhaustive search is slow, so it is run on about this many series of each result.
@@ -34,35 +34,39 @@ def assert_fitted(result: pd.DataFrame, expected: pd.DataFrame, keys: list[str])
         brute_force.assert_least_squares_fit(fits[key], series[key].revenue.to_numpy(float))
 
 
-def test_total_revenue_is_fitted_and_its_months_are_typed(spark, dataset):
-    result = forecasting.forecast_revenue(spark, dataset).toPandas()
+@pytest.mark.query("forecast_revenue")
+def test_total_revenue_is_fitted_and_its_months_are_typed(result, dataset):
+    found = result.to_pandas()
     totals = f"WITH {DATED_LINES} SELECT month, sum(net_amount) AS revenue FROM dated_lines"
     expected = sql_frame(dataset, f"{totals} GROUP BY month")
-    assert_fitted(result.assign(shop=1), expected.assign(shop=1), ["shop"])
-    assert list(result.type) == ["forecast" if a is None else "actual" for a in result.actual]
+    assert_fitted(found.assign(shop=1), expected.assign(shop=1), ["shop"])
+    assert list(found.type) == ["forecast" if a is None else "actual" for a in found.actual]
 
 
-def test_every_product_sold_in_two_years_of_months_is_fitted(spark, dataset):
+@pytest.mark.query("fit_product_forecasts")
+def test_every_product_sold_in_two_years_of_months_is_fitted(result, dataset):
     established = "product_id IN (SELECT product_id FROM monthly GROUP BY 1 HAVING count(*) >= 24)"
     expected = aligned(dataset, "dated_lines", "product_id", established)
-    result = forecasting.fit_product_forecasts(spark, dataset).toPandas()
-    assert_fitted(result, expected, ["product_id"])
+    found = result.to_pandas()
+    assert_fitted(found, expected, ["product_id"])
 
 
-def test_every_filter_with_enough_history_is_fitted_on_its_own_lines(spark, dataset):
+@pytest.mark.query("refit_filtered_forecasts")
+def test_every_filter_with_enough_history_is_fitted_on_its_own_lines(result, dataset):
     trends = sql_frame(dataset, dashboards_sql.MONTHLY_TREND)
     expected = trends.groupby("filter_id").filter(lambda months: len(months) >= 2 * PERIOD)
-    result = forecasting.refit_filtered_forecasts(spark, dataset).toPandas()
-    assert_fitted(result, expected, ["filter_id"])
+    found = result.to_pandas()
+    assert_fitted(found, expected, ["filter_id"])
 
 
-def test_the_hierarchy_is_fitted_at_the_bottom_and_adds_up(spark, dataset):
+@pytest.mark.query("fit_forecast_hierarchy")
+def test_the_hierarchy_is_fitted_at_the_bottom_and_adds_up(result, dataset):
     keys = ["region", "category"]
-    result = forecasting.fit_forecast_hierarchy(spark, dataset).toPandas()
-    bottom = result.dropna(subset=keys)
+    found = result.to_pandas()
+    bottom = found.dropna(subset=keys)
     assert_fitted(bottom, aligned(dataset, "wide", "region, category", "months >= 24"), keys)
 
-    totals = result.drop(bottom.index)
+    totals = found.drop(bottom.index)
     assert totals[["actual", "alpha", "beta", "gamma"]].isna().all(axis=None)
     for kept in (["region"], ["category"], []):
         level = totals[(totals[keys].notna() == [key in kept for key in keys]).all(axis=1)]
@@ -71,7 +75,8 @@ def test_the_hierarchy_is_fitted_at_the_bottom_and_adds_up(spark, dataset):
         pd.testing.assert_series_equal(shown, sums)
 
 
-def test_each_origin_is_fitted_on_the_months_through_it_alone(spark, dataset):
+@pytest.mark.query("rolling_refit_backtest")
+def test_each_origin_is_fitted_on_the_months_through_it_alone(result, dataset):
     lines = "dated_lines JOIN shop_products USING (product_id)"
     series = by_series(aligned(dataset, lines, "category"), ["category"])
     known = {
@@ -79,8 +84,8 @@ def test_each_origin_is_fitted_on_the_months_through_it_alone(spark, dataset):
         for (category,), months in series.items()
         for length in range(max(2 * PERIOD, len(months) - 17), len(months) - 5)
     }
-    result = forecasting.rolling_refit_backtest(spark, dataset).toPandas()
-    replays = by_series(result, ["category", "origin"], "horizon")
+    found = result.to_pandas()
+    replays = by_series(found, ["category", "origin"], "horizon")
     assert known and replays.keys() == known.keys()
 
     for key, rows in replays.items():
@@ -93,7 +98,9 @@ def test_each_origin_is_fitted_on_the_months_through_it_alone(spark, dataset):
         assert rows.sse.iloc[0] == pytest.approx(np.square(predicted[:length] - past).sum())
 
 
-def test_on_withheld_months_the_fit_beats_repeating_last_year(spark, sample):
-    rows = forecasting.rolling_refit_backtest(spark, sample).toPandas()
+@pytest.mark.query("rolling_refit_backtest")
+@pytest.mark.parametrize("dataset", ["sample"], indirect=True)
+def test_on_withheld_months_the_fit_beats_repeating_last_year(result):
+    rows = result.to_pandas()
     actual, year_before = rows.actual.astype(float), rows.year_before.astype(float)
     assert (rows.predicted - actual).abs().sum() < (year_before - actual).abs().sum()

@@ -8,7 +8,7 @@ from tests.support import brute_force
 from tests.support.compare import assert_same_rows, run_sql, sql_frame
 from tillwise.operators.rfm import FIGURES
 from tillwise.operators.segments import SCORES, SEGMENT_NAMES, STANDARD_CENTROIDS
-from tillwise.queries import clustering, shared_sql
+from tillwise.queries import shared_sql
 
 SCORED_BUYERS = f"WITH {shared_sql.FIGURES} SELECT * FROM figures WHERE monetary > -1"
 
@@ -54,54 +54,57 @@ def assert_settled(clusters: pd.DataFrame, points: np.ndarray) -> None:
         assert np.linalg.norm(members.mean(axis=0) - centroid) <= 0.01
 
 
-def test_buyers_are_clustered_well_and_named_by_rank(spark, dataset):
-    result = clustering.segment_customers(spark, dataset)
+@pytest.mark.query("segment_customers")
+def test_buyers_are_clustered_well_and_named_by_rank(result, dataset):
     assert_same_rows(result.drop("segment"), run_sql(dataset, SCORED_BUYERS))
-    assert_well_segmented(result.toPandas())
+    assert_well_segmented(result.to_pandas())
 
 
-def test_each_filter_is_segmented_on_its_own(spark, dataset):
-    result = clustering.refit_filtered_segments(spark, dataset)
+@pytest.mark.query("refit_filtered_segments")
+def test_each_filter_is_segmented_on_its_own(result, dataset):
     assert_same_rows(result.drop("segment"), run_sql(dataset, FILTERED_BUYERS))
-    for _, customers in result.toPandas().groupby("filter_id"):
+    for _, customers in result.to_pandas().groupby("filter_id"):
         assert_well_segmented(customers)
 
 
-def test_every_start_settles_and_the_cheapest_is_chosen(spark, dataset):
+@pytest.mark.query("fit_clusters")
+def test_every_start_settles_and_the_cheapest_is_chosen(result, dataset):
     points = points_of(sql_frame(dataset, SCORED_BUYERS))
-    result = clustering.fit_clusters(spark, dataset).toPandas().sort_values("cluster")
-    for _, clusters in result.groupby("restart"):
+    found = result.to_pandas().sort_values("cluster")
+    for _, clusters in found.groupby("restart"):
         assert_settled(clusters, points)
 
-    costs = result.groupby("restart").cost.sum()
-    (chosen,) = set(result.restart[result.chosen])
+    costs = found.groupby("restart").cost.sum()
+    (chosen,) = set(found.restart[found.chosen])
     assert list(costs.index) == list(range(1, 11))
     assert costs[chosen] == pytest.approx(costs.min(), rel=1e-12)
     assert costs[chosen] <= 1.05 * brute_force.least_scatter(points, 4)
 
 
-def test_the_cluster_count_with_the_best_variance_ratio_is_chosen(spark, dataset):
+@pytest.mark.query("choose_cluster_count")
+def test_the_cluster_count_with_the_best_variance_ratio_is_chosen(result, dataset):
     points = points_of(sql_frame(dataset, SCORED_BUYERS))
     overall = brute_force.scatter(points, np.zeros(len(points)))
-    result = clustering.choose_cluster_count(spark, dataset).toPandas().sort_values("cluster")
-    assert dict(result.k.value_counts()) == {k: k for k in range(2, 9)}
+    found = result.to_pandas().sort_values("cluster")
+    assert dict(found.k.value_counts()) == {k: k for k in range(2, 9)}
 
     ratios = {}
-    for k, clusters in result.groupby("k"):
+    for k, clusters in found.groupby("k"):
         assert_settled(clusters, points)
         within = clusters.cost.sum()
         ratios[k] = (overall - within) / (k - 1) / (within / (len(points) - k))
         assert within <= 1.1 * brute_force.least_scatter(points, k)
         assert list(clusters.variance_ratio) == pytest.approx([ratios[k]] * k)
-    assert set(result.k[result.chosen]) == {max(ratios, key=ratios.get)}
+    assert set(found.k[found.chosen]) == {max(ratios, key=ratios.get)}
 
 
-def test_refined_centroids_are_those_of_plain_lloyd_iterations(spark, dataset):
+@pytest.mark.query("refine_centroids")
+def test_refined_centroids_are_those_of_plain_lloyd_iterations(result, dataset):
     points = points_of(sql_frame(dataset, SCORED_BUYERS))
     start = np.array(list(STANDARD_CENTROIDS.values()))
     centroids, labels, iterations = brute_force.lloyd(points, start, tolerance=0.0001)
 
-    result = clustering.refine_centroids(spark, dataset).toPandas().sort_values("cluster")
-    assert result[list(SCORES)].to_numpy() == pytest.approx(centroids)
-    assert list(result.customers) == list(np.bincount(labels, minlength=4))
-    assert set(result.rounds) == {iterations}
+    found = result.to_pandas().sort_values("cluster")
+    assert found[list(SCORES)].to_numpy() == pytest.approx(centroids)
+    assert list(found.customers) == list(np.bincount(labels, minlength=4))
+    assert set(found.rounds) == {iterations}

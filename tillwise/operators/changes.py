@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwise import schemas
 from tillwise.operators import normalize
 from tillwise.operators.frames import overall
-from tillwise.operators.quality import compare_lines
+from tillwise.operators.quality import compare_lines, stored_items
 from tillwise.store import Store
 from tillwise.workspace import stage
 
@@ -53,8 +53,10 @@ def changed_items(store: Store, lines: DataFrame) -> DataFrame:
 
     Each ``line_id`` must stand once, and the store's catalogue must already hold the products.
     """
-    differing = compare_lines(store, lines, schemas.ITEM_VALUES).where("lines_changed")
-    their_lines = lines.join(stage(differing.select("order_id")), "order_id", "left_semi")
+    items = stage(stored_items(store, lines))
+    resent = lines.join(stage(items.select("order_id").distinct()), "order_id", "left_semi")
+    unchanged = compare_lines(items, resent, schemas.ITEM_VALUES).where(~F.col("lines_changed"))
+    their_lines = lines.join(stage(unchanged.select("order_id")), "order_id", "left_anti")
     after_id = _highest(store.order_items, "order_item_id")
     return normalize.extract_order_items(their_lines, store.products, after_id)
 

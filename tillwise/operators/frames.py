@@ -39,14 +39,6 @@ def one_row_each(records: Iterable[Column]) -> Column:
     return F.inline(F.array(*records))
 
 
-def with_subtotal(rows: DataFrame, column: str) -> DataFrame:
-    """Repeat each row with null in a column, so that grouping also gives a total across it.
-
-    Unlike a rollup it keeps the rows' partitioning, which can spare the grouping a shuffle.
-    """
-    return rows.withColumn(column, F.explode(F.array(F.col(column), F.lit(None))))
-
-
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], columns: Sequence[str] | Mapping[str, str]
 ) -> DataFrame:

@@ -103,19 +103,23 @@ def first_value_conflicts(lines: DataFrame) -> DataFrame:
     )
 
 
-def compare_lines(store: Store, lines: DataFrame, values: Sequence[str]) -> DataFrame:
-    """Compare each order in the lines with its stored items, as multisets of product and values.
+def stored_items(store: Store, lines: DataFrame) -> DataFrame:
+    """The stored items of the lines' orders, with a ``product_name`` if the product is stored."""
+    orders = stage(lines.select("order_id").distinct())
+    items = store.order_items.join(orders, "order_id", "left_semi")
+    return lookup(items, store.products, ["product_id"], ["product_name"])
+
+
+def compare_lines(items: DataFrame, lines: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Compare each order's `stored_items` with its lines, as multisets of product and values.
 
     Equal lines are counted on both sides rather than paired, so an order of any size stays a
-    plain aggregate. A stored item of an unknown product has no name, and so equals no line.
+    plain aggregate. An item without a product name equals no line.
     """
-    orders = stage(lines.select("order_id").distinct())
-    items = store.order_items.join(orders, "order_id", "left_semi")
-    named_items = lookup(items, store.products, ["product_id"], ["product_name"])
     line = list(dict.fromkeys(["order_id", "product_name", "net_amount", *values]))
     both = union_all(
         side.select(*line, F.lit(stored).alias("stored"))
-        for side, stored in ((named_items, True), (lines, False))
+        for side, stored in ((items, True), (lines, False))
     )
     copies = both.groupBy(*line).agg(
         F.count_if("stored").alias("in_store"), F.count_if(~F.col("stored")).alias("in_feed")
@@ -138,4 +142,5 @@ def reconcile_resent_orders(store: Store, lines: DataFrame) -> DataFrame:
     resent = stage(lines.join(store.orders.select("order_id", header.alias("stored")), "order_id"))
     differs = F.min_by(header != F.col("stored"), "line_id")
     headers = resent.groupBy("order_id").agg(differs.alias("header_changed"))
-    return headers.join(compare_lines(store, resent, ["quantity", "net_amount"]), "order_id")
+    compared = compare_lines(stored_items(store, resent), resent, ["quantity", "net_amount"])
+    return headers.join(compared, "order_id")

@@ -1,7 +1,6 @@
 """Recency, frequency and spend ("monetary") of the customers who have bought something."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +9,6 @@ from tillwise.functions.money import total
 from tillwise.operators import sales
 from tillwise.operators.frames import overall
 from tillwise.store import Store
-from tillwise.workspace import materialize
 
 FIGURES = ("recency_days", "frequency", "monetary")
 
@@ -43,54 +41,21 @@ def with_recency(totals: DataFrame, as_of: Column) -> DataFrame:
     return totals.select("customer_id", "last_order_date", recency(as_of), "frequency", "monetary")
 
 
-def rfm_metrics(store: Store) -> DataFrame:
-    """The three figures of every buyer.
+def figures(totals: DataFrame, store: Store) -> DataFrame:
+    """The three figures from `customer_totals`.
 
     Recency runs to the store's latest order, with or without lines, and not to today. So the
     figures of an unchanged store never change.
     """
-    return _figures(customer_totals(sales.order_totals(store)), store)
+    latest = overall(store.orders, F.max("order_date"))
+    return totals.select("customer_id", recency(latest), "frequency", "monetary")
+
+
+def rfm_metrics(store: Store) -> DataFrame:
+    """The three figures of every buyer."""
+    return figures(customer_totals(sales.order_totals(store)), store)
 
 
 def rfm_report(store: Store) -> DataFrame:
     """`rfm_metrics`, highest spend first."""
     return rfm_metrics(store).orderBy(F.desc("monetary"), "customer_id")
-
-
-@dataclass(frozen=True)
-class MonthlyActivity:
-    """Every customer's totals month by month, computed once.
-
-    A job that needs both the customers' figures and monthly revenue takes them from here, and so
-    joins the items to their orders only once.
-    """
-
-    store: Store
-    totals: DataFrame
-
-    @classmethod
-    def of(cls, store: Store) -> "MonthlyActivity":
-        """The activity in a store."""
-        orders = sales.with_month(sales.order_totals(store))
-        return cls(store, materialize(customer_totals(orders, ["month"])))
-
-    def figures(self) -> DataFrame:
-        """The same rows as `rfm_metrics`."""
-        return _figures(combine_totals(self.totals), self.store)
-
-    def revenue(self) -> DataFrame:
-        """Total ``revenue`` for each ``month`` that has lines."""
-        return self.totals.groupBy("month").agg(total("monetary").alias("revenue"))
-
-    def revenue_by_segment(self, segments: DataFrame) -> DataFrame:
-        """The monthly revenue that each segment's present members have brought."""
-        return (
-            self.totals.join(segments.select("customer_id", "segment"), "customer_id")
-            .groupBy("segment", "month")
-            .agg(total("monetary").alias("revenue"))
-        )
-
-
-def _figures(totals: DataFrame, store: Store) -> DataFrame:
-    latest = overall(store.orders, F.max("order_date"))
-    return totals.select("customer_id", recency(latest), "frequency", "monetary")

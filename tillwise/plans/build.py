@@ -2,8 +2,7 @@
 
 from dataclasses import dataclass
 
-from tillwise.operators.rfm import MonthlyActivity
-from tillwise.operators.segments import Buyers
+from tillwise.operators.activity import MonthlyActivity
 from tillwise.plans.forecast import save_forecast
 from tillwise.plans.load import load_store
 from tillwise.plans.outputs import Outputs
@@ -51,7 +50,7 @@ def refit_models(store: Store, outputs: Outputs) -> None:
     run_together(
         outputs.spark,
         lambda: save_forecast(activity.revenue(), outputs),
-        lambda: save_segments(Buyers.from_figures(activity.figures()), outputs),
+        lambda: save_segments(activity.buyers(), outputs),
     )
 
 

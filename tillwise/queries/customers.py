@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import customer_history, rfm, segment_reports, segments
+from tillwise.operators.activity import CategoryActivity
 from tillwise.operators.segments import SCORES, STANDARD_CENTROIDS, Buyers
 from tillwise.plans import segment
 from tillwise.queries.inputs import temporary_outputs
@@ -78,8 +79,8 @@ def champions_by_region(spark: SparkSession, dataset: str) -> DataFrame:
 
 def sales_by_segment(spark: SparkSession, dataset: str) -> DataFrame:
     """The four KPIs for each segment, overall and within each category."""
-    store = read_store(spark, dataset)
-    return segment_reports.sales_by_segment(store, segments.assign_segments(store))
+    activity = CategoryActivity.of(read_store(spark, dataset))
+    return activity.sales_by_segment(activity.buyers().assign())
 
 
 def win_back_list(spark: SparkSession, dataset: str) -> DataFrame:

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import iso_date
 from tillwise.operators import dashboard, filters, forecasts, sales
+from tillwise.operators.activity import MonthlyActivity
 from tillwise.operators.frames import union_all
-from tillwise.operators.rfm import MonthlyActivity
-from tillwise.operators.segments import Buyers
 from tillwise.plans import publish
 from tillwise.queries.inputs import read_filters, temporary_outputs
 from tillwise.sources.dataset import read_store
@@ -67,7 +66,7 @@ def export_bi_extracts(spark: SparkSession, dataset: str) -> DataFrame:
     """Save the standard forecast and segments, publish their extracts and read both back."""
     activity, outputs = MonthlyActivity.of(read_store(spark, dataset)), temporary_outputs(spark)
     forecast = forecasts.smoothed_forecast(activity.revenue())
-    publish.save_results(forecast, Buyers.from_figures(activity.figures()).assign(), outputs)
+    publish.save_results(forecast, activity.buyers().assign(), outputs)
     publish.export_bi_extracts(outputs)
 
     extracts = publish.bi_extracts(outputs)

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators import forecasts, holt_winters, sales, series
+from tillwise.operators.activity import MonthlyActivity
 from tillwise.operators.feed import usable_lines
 from tillwise.operators.holt_winters import HORIZON, PERIOD, WEIGHTS
-from tillwise.operators.rfm import MonthlyActivity
-from tillwise.operators.segments import Buyers
 from tillwise.plans import forecast
 from tillwise.queries.inputs import read_feed, read_filters, temporary_outputs
 from tillwise.sources.dataset import read_store
@@ -75,7 +74,7 @@ def forecast_vs_feed(spark: SparkSession, dataset: str) -> DataFrame:
 def forecast_by_segment(spark: SparkSession, dataset: str) -> DataFrame:
     """Six months of revenue from the present members of each segment."""
     activity = MonthlyActivity.of(read_store(spark, dataset))
-    monthly = activity.revenue_by_segment(Buyers.from_figures(activity.figures()).assign())
+    monthly = activity.revenue_by_segment(activity.buyers().assign())
     models = holt_winters.smooth(forecasts.aligned_histories(monthly, ["segment"]))
     return holt_winters.project(models).select("segment", "month", "forecast")
 
