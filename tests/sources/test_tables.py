@@ -39,6 +39,13 @@ def test_a_table_can_be_replaced_by_a_function_of_itself(table, rows):
     assert (texts(before), texts(table.read())) == (["a 1", "b 2"], ["b 2"])
 
 
+def test_a_folder_may_have_an_odd_name(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path / "Décor, 100% + more"), COLUMNS, key=("key",))
+    table.upsert(rows("a1"))
+    table.upsert(rows("b2"))
+    assert texts(table.read()) == ["a 1", "b 2"]
+
+
 def test_replacing_leaves_other_files_in_the_folder_alone(table, rows):
     table.replace(rows("a1"))
     Path(table.folder, "notes.txt").write_text("keep me")

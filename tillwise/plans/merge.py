@@ -45,7 +45,7 @@ def merge_customers(customers: Table, lines: DataFrame) -> None:
 def merge_products(products: Table, lines: DataFrame) -> None:
     """Add the new products of accepted lines, unless that would repeat an id or a name."""
     stored = products.read()
-    added = changes.new_products(stored, lines)
+    added = stage(changes.new_products(stored, lines))
     constraints.enforce(constraints.count_violations({"products": stored.unionByName(added)}))
     products.upsert(added)
 
@@ -86,9 +86,12 @@ def apply_feed(feed: DataFrame, outputs: Outputs) -> dict[str, int]:
         summary.refresh(table, order_changes)
 
     with merges.publish():
-        updates = [partial(update, summary) for summary in refresh.SUMMARIES]
-        run_together(spark, *updates, partial(merge_customers, tables.customers, lines))
-        upsert_orders(tables, lines)
+        run_together(
+            spark,
+            partial(merge_customers, tables.customers, lines),
+            partial(upsert_orders, tables, lines),
+            *[partial(update, summary) for summary in refresh.SUMMARIES],
+        )
     return report_row_counts(tables.read().tables())
 
 

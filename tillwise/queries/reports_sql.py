@@ -159,14 +159,14 @@ WITH {WIDE},
 ranked AS (
     SELECT region, month,
            CAST(row_number() OVER (
-               PARTITION BY region, month ORDER BY sum(net_amount) DESC, product_name, category
+               PARTITION BY region, month ORDER BY sum(net_amount) DESC, product_name, product_id
            ) AS INTEGER) AS position,
-           product_name, category, sum(net_amount) AS revenue
-    FROM wide GROUP BY region, month, product_name, category
+           product_id, product_name, category, sum(net_amount) AS revenue
+    FROM wide GROUP BY region, month, product_id, product_name, category
 )
-SELECT this.*, earlier.position AS previous_position
+SELECT this.* EXCLUDE (product_id), earlier.position AS previous_position
 FROM ranked this LEFT JOIN ranked earlier
-    ON earlier.region = this.region AND earlier.product_name = this.product_name
-    AND earlier.category = this.category AND earlier.month = this.month - INTERVAL 1 MONTH
+    ON earlier.region = this.region AND earlier.product_id = this.product_id
+    AND earlier.month = this.month - INTERVAL 1 MONTH
 WHERE this.position <= 10
 """

@@ -1,8 +1,9 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+import posixpath
 import uuid
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 from tillwise.errors import MissingDataError
@@ -29,11 +30,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if the folder does not exist."""
+    """The sorted names in a folder; none if the folder does not exist.
+
+    They come from the JVM as one text, since a call for each of thousands would take seconds.
+    """
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    paths = _hadoop(spark, "fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return sorted(posixpath.basename(path) for path in listing.split("\0") if path)
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
@@ -61,5 +67,9 @@ class TemporaryFolder:
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects. PySpark has no file interface of its own."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _hadoop(spark, "fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _hadoop(spark: SparkSession, class_name: str) -> JavaClass:
+    return getattr(spark._jvm, f"org.apache.hadoop.{class_name}")

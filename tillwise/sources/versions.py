@@ -77,9 +77,9 @@ class Versions:
 
     def superseded(self) -> list[Version]:
         """The replaced and the abandoned versions. One that may still be written is neither."""
-        live = {version.number for version in self.live()}
-        older = set(range(max(live, default=0))) - live
-        return [version for version in self.started() if version.number in older]
+        live = set(self.live())
+        newest = max((version.number for version in live), default=0)
+        return [old for old in self.started() if old.number < newest and old not in live]
 
     def is_finished(self) -> bool:
         """Whether the output has been written and the latest attempt to write it succeeded."""
