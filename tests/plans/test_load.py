@@ -76,7 +76,11 @@ def test_tables_that_break_a_rule_never_become_the_store(outputs, tiny_store):
     assert outputs.open_store().orders.count() == 6
 
 
-def test_exported_files_are_in_date_order_with_undated_lines_last(spark, outputs, awkward):
+@pytest.mark.parametrize("most_files", [load.MAX_EXPORT_PARTITIONS, 3])
+def test_exported_files_are_in_date_order_with_undated_lines_last(
+    spark, outputs, awkward, monkeypatch, most_files
+):
+    monkeypatch.setattr(load, "MAX_EXPORT_PARTITIONS", most_files)
     feed = read_table(spark, awkward, "order_feed")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         profile = load.export_sales(feed, outputs)
@@ -86,7 +90,7 @@ def test_exported_files_are_in_date_order_with_undated_lines_last(spark, outputs
     for file in files:
         with file.open(newline="") as text:
             days += [record["order_date"] or "undated" for record in csv.DictReader(text)]
-    assert len(files) > 1 and len(days) == profile.n_rows == feed.count()
+    assert 1 < len(files) <= most_files and len(days) == profile.n_rows == feed.count()
     assert days == sorted(days) and days[-1] == "undated"
 
 

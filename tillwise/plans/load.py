@@ -13,12 +13,15 @@ from tillwise.operators.normalize import normalize
 from tillwise.operators.quality import dataset_profile
 from tillwise.plans.outputs import Outputs
 from tillwise.plans.reporting import logger, report_row_counts, set_aside, warn_about
-from tillwise.session import run_together
+from tillwise.session import run_together, shuffle_partitions
 from tillwise.sources.csv_tables import CsvTable
 from tillwise.sources.exports import stage_parsed_lines
 from tillwise.sources.written_store import write_store
 from tillwise.store import Store
 
+# Spark pads file numbers to five digits, so the files of more partitions would not sort by name.
+MAX_EXPORT_PARTITIONS = 100_000
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -95,13 +98,14 @@ def export_sales(lines: DataFrame, outputs: Outputs) -> Row:
     The sort also goes by the partition that a row comes from, so that one busy date, or the
     lines without a date, can be divided among several files.
     """
-    in_date_order = (
-        lines.select(*schemas.ORDER_FIELDS, F.spark_partition_id().alias("origin"))
-        .orderBy(F.asc_nulls_last("order_date"), "origin", "order_id")
-        .drop("origin")
-    )
+    sourced = lines.select(*schemas.ORDER_FIELDS, F.spark_partition_id().alias("origin"))
+    order = [F.asc_nulls_last("order_date"), "origin", "order_id"]
+    if shuffle_partitions(outputs.spark) > MAX_EXPORT_PARTITIONS:
+        ranges = sourced.repartitionByRange(MAX_EXPORT_PARTITIONS, *order)
+    else:
+        ranges = sourced.repartitionByRange(*order)
     export = sales_export(outputs)
-    folder = export.replace(in_date_order)
+    folder = export.replace(ranges.sortWithinPartitions(*order).drop("origin"))
     profile = dataset_profile(export.read()).first()
     logger.info(
         "Wrote %(n_rows)d lines from %(first_date)s to %(last_date)s, with %(customers)d customers "
