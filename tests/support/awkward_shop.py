@@ -180,7 +180,8 @@ def _export_lines(random: Random) -> list[tuple]:
 def _warehouse() -> dict[str, list[tuple]]:
     day = date(1995, 1, 1)
     prices = [24.9, 1.005, 2.675, -0.125, 9999999999.99, 1e10, float("nan"), float("inf"), None]
-    fractions = [0.05, 0.045, 999.99, 1000.0, float("-inf"), None]
+    prices += [9999999999.994, 9999999999.995, -9999999999.995]
+    fractions = [0.05, 0.045, 999.99, 999.994, 999.995, 1000.0, float("-inf"), None]
     return {
         "region": [(0, "North"), (1, "South"), (2, "Empty")],
         "nation": [(0, 0), (1, 1), (2, 7), (3, None)],

@@ -1,7 +1,8 @@
 """An order warehouse in the TPC-H layout, mapped onto the store so that every report runs on it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tillwise.functions.money import discount_on, less
 from tillwise.schemas import DATE, FRACTION, INT, MONEY, TEXT
@@ -60,14 +61,14 @@ def _orders(orders: DataFrame) -> DataFrame:
 
 def _order_items(lineitem: DataFrame) -> DataFrame:
     """Lines whose price or discount is null, not finite or too large for its type are left out."""
-    usable = lineitem.select(
+    usable = lineitem.where(_fits("l_extendedprice", MONEY) & _fits("l_discount", FRACTION)).select(
         F.lit(None).cast("long").alias("order_item_id"),
         F.col("l_orderkey").alias("order_id"),
         F.col("l_partkey").alias("product_id"),
         F.col("l_quantity").try_cast(INT).alias("quantity"),
         F.col("l_discount").try_cast(FRACTION).alias("discount_pct"),
         F.col("l_extendedprice").try_cast(MONEY).alias("gross_amount"),
-    ).dropna(subset=["discount_pct", "gross_amount"])
+    )
     discount = discount_on("gross_amount", "discount_pct")
     return usable.withColumns(
         {
@@ -75,3 +76,9 @@ def _order_items(lineitem: DataFrame) -> DataFrame:
             "net_amount": less("gross_amount", discount).cast(_LINE_AMOUNT),
         }
     )
+
+
+def _fits(column: str, kind: DecimalType) -> Column:
+    """Whether a double rounds to a value of the type. Comparing is far cheaper than casting."""
+    rounds_too_high = (10**kind.precision - 0.5) / 10**kind.scale
+    return F.abs(column) < rounds_too_high
