@@ -83,19 +83,24 @@ MODEL_VISUALS = {
 VISUALS = {**SALES_VISUALS, **MODEL_VISUALS}
 
 
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def shop(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def report(spark, awkward, tmp_path_factory):
+def report(spark, shop, tmp_path_factory):
     """The refreshed pages, and a folder with the fitted forecast and segments as Parquet."""
     outputs = Outputs(spark, str(tmp_path_factory.mktemp("report")))
-    filters = read_table(spark, awkward, "report_filters")
-    pages = publish.refresh_bi_report(read_store(spark, awkward), filters, outputs)
+    filters = read_table(spark, shop, "report_filters")
+    pages = publish.refresh_bi_report(read_store(spark, shop), filters, outputs)
     for name, extract in publish.bi_extracts(outputs).items():
         extract.read().write.parquet(outputs.path(name))
     return pages, outputs.folder
 
 
 @pytest.mark.parametrize("visual", VISUALS)
-def test_visual_shows_what_its_sql_states(report, awkward, visual):
+def test_visual_shows_what_its_sql_states(report, shop, visual):
     pages, folder = report
     expected = f"""
         WITH {MATCHED},
@@ -115,7 +120,7 @@ def test_visual_shows_what_its_sql_states(report, awkward, visual):
     """
     shown = pages.where(pages.visual == visual).drop("page", "visual")
     assert not shown.isEmpty()
-    assert_same_rows(shown, run_sql(awkward, expected))
+    assert_same_rows(shown, run_sql(shop, expected))
 
 
 def test_the_report_has_four_pages_and_no_other_visuals(report):
