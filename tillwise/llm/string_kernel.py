@@ -15,23 +15,22 @@ from tillwise.llm.batches import ranges, spans_within
 # A subsequence is sorted as one 64-bit number: its word, then its hash, then the letters skipped.
 _GAP_BITS = 4
 _HASH_BITS = 44
-_SIEVE_BITS = 20
+_SIEVE_BITS = 18
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_LETTERS_AT_ONCE = 1 << 12
+_LETTERS_AT_ONCE = 1 << 13
 
 
 @dataclass(frozen=True)
 class SubsequenceKernel:
-    """The cosine of two words' subsequences of ``length`` letters, to the power ``degree``.
+    """The cosine of two words' subsequences of ``length`` letters.
 
     Each skipped letter multiplies a subsequence's weight by ``decay``, and one that skips more
     than ``max_gaps`` weighs nothing. The start and the end of a word count as letters.
     """
 
-    length: int = 3
-    max_gaps: int = 2
+    length: int = 5
+    max_gaps: int = 1
     decay: float = 0.8
-    degree: int = 3
 
     def embed(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each word's unit vector, as entries of word number, subsequence hash and weight."""
@@ -72,12 +71,17 @@ class Landmarks:
 
     def likeness(self, words: Sequence[str]) -> np.ndarray:
         """The words-by-landmarks matrix of kernel values."""
-        blocks = [block.astype(np.float32) for block in self._blocks(words)]
-        return np.vstack([np.empty((0, len(self.words)), np.float32), *blocks])
+        values = np.zeros((len(words), len(self.words)), np.float32)
+        for word, landmark, product in self._shared_subsequences(words):
+            np.add.at(values, (word, landmark), product)
+        return values
 
     def weigh(self, words: Sequence[str], coefficients: np.ndarray) -> np.ndarray:
-        """``likeness(words) @ coefficients``, without ever holding the whole matrix."""
-        return np.concatenate([[], *(block @ coefficients for block in self._blocks(words))])
+        """``likeness(words) @ coefficients``, without ever holding the matrix."""
+        values = np.zeros(len(words))
+        for word, landmark, product in self._shared_subsequences(words):
+            np.add.at(values, word, product * coefficients[landmark])
+        return values
 
     def whitening(self) -> np.ndarray:
         """The Nyström map from kernel values to features (Williams and Seeger, 2001)."""
@@ -85,19 +89,17 @@ class Landmarks:
         stable = strengths > 1e-4
         return (directions[:, stable] / np.sqrt(strengths[stable])).astype(np.float32)
 
-    def _blocks(self, words: Sequence[str]) -> Iterator[np.ndarray]:
-        slots = np.bincount(self._hashes >> (_HASH_BITS - _SIEVE_BITS), minlength=2**_SIEVE_BITS)
-        firsts, is_used = np.cumsum(slots) - slots, slots > 0
+    def _shared_subsequences(self, words: Sequence[str]) -> Iterator[tuple[np.ndarray, ...]]:
+        """The word, the landmark and the product of their weights, wherever both have one."""
+        sizes = np.bincount(self._hashes >> (_HASH_BITS - _SIEVE_BITS), minlength=2**_SIEVE_BITS)
+        firsts, is_used = np.cumsum(sizes) - sizes, sizes > 0
         letters = np.fromiter(map(len, words), np.int64) + 2
         for start, stop in spans_within(letters, _LETTERS_AT_ONCE):
             owners, hashes, weights = self.kernel.embed(words[start:stop])
-            slot = hashes >> (_HASH_BITS - _SIEVE_BITS)
-            hits = np.flatnonzero(is_used[slot])
-            ours = np.repeat(hits, slots[slot[hits]])
-            theirs = ranges(firsts[slot[hits]], slots[slot[hits]])
-            products = weights[ours] * self._weights[theirs] * (hashes[ours] == self._hashes[theirs])
-            cells = owners[ours] * len(self.words) + self._owners[theirs]
-            values = np.zeros((stop - start) * len(self.words))
-            np.add.at(values, cells, products)
-            values[cells] = np.prod([values[cells]] * self.kernel.degree, axis=0)
-            yield values.reshape(stop - start, len(self.words))
+            slots = hashes >> (_HASH_BITS - _SIEVE_BITS)
+            hits = np.flatnonzero(is_used[slots])
+            ours = np.repeat(hits, sizes[slots[hits]])
+            theirs = ranges(firsts[slots[hits]], sizes[slots[hits]])
+            is_same = hashes[ours] == self._hashes[theirs]
+            ours, theirs = ours[is_same], theirs[is_same]
+            yield start + owners[ours], self._owners[theirs], weights[ours] * self._weights[theirs]

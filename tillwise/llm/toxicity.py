@@ -10,6 +10,7 @@ of a toxic text the most suspect one is taken as toxic. Choosing sentences and f
 alternate (Andrews, Tsochantaridis and Hofmann, 2002).
 """
 
+import math
 import random
 import string
 from collections.abc import Iterator
@@ -36,6 +37,7 @@ _SENTENCES_AT_ONCE = 512
 _FAMILY_SHINGLE_WORDS = 3
 _STEM_LETTERS = 5
 _STEMS_PER_LANDMARK = 16
+_MIN_STEM_ODDS = 2
 _LANDMARK_LETTERS = 40
 
 # A made-up misspelling counts for this share of the toxic sentence that it was made from.
@@ -159,13 +161,9 @@ def _choose_landmarks(sample: DataFrame, count: int) -> dict[str, float]:
     Stems let the rare forms of an insult vouch for each other. A third of the landmarks are clean
     words with such stems, which the machine needs in order to tell look-alikes apart.
     """
-    totals = [F.sum(name).alias(name) for name in ("toxic", "clean")]
     counted = sample.mapInArrow(_count_words, "word string, toxic double, clean double")
-    words = stage(counted.groupBy("word").agg(*totals))
-    stemmed = words.withColumn("stem", F.explode(_stems(F.col("word"))))
-    odds = F.round(F.col("toxic") / (F.col("clean") + 1), 6)
-    stems = stemmed.groupBy("stem").agg(*totals).select("stem", odds.alias("stem_odds"))
-    telling = stems.orderBy(F.desc("stem_odds"), "stem").limit(count * _STEMS_PER_LANDMARK)
+    stemmed = _totals(counted, "word").withColumn("stem", F.explode(_stems(F.col("word"))))
+    telling = _telling_stems(_totals(stemmed, "stem"), count * _STEMS_PER_LANDMARK)
     candidates = stage(
         stemmed.join(F.broadcast(telling), "stem")
         .groupBy("word", "toxic", "clean")
@@ -176,11 +174,40 @@ def _choose_landmarks(sample: DataFrame, count: int) -> dict[str, float]:
         ranked = candidates.select("word", F.round(merit, 6).alias("merit")).where("merit > 0")
         return dict(ranked.orderBy(F.desc("merit"), "word").limit(limit).collect())
 
-    insults = best(F.log1p(odds * F.col("stem_odds")), count - count // 3)
-    look_alikes = best(F.when(odds < 1, F.log1p("clean") * F.col("stem_odds")), count // 3)
+    insults = best(F.log1p(_odds() * F.col("stem_odds")), count - count // 3)
+    look_alikes = best(F.when(_odds() < 1, F.log1p("clean") * F.col("stem_odds")), count // 3)
     return dict.fromkeys(look_alikes, 0.0) | insults
 
 
+def _telling_stems(stems: DataFrame, limit: int) -> DataFrame:
+    """The stems of the best odds, among those that lean to toxic texts by more than chance.
+
+    Among so many stems some lean that way by accident, and would let the machine learn wrong labels
+    by heart. Where labels are too few for any stem to be sure, the bars come down to half the best.
+    """
+    toxic, clean = F.col("toxic"), F.col("clean")
+    toxic_share = F.zeroifnull(F.try_divide(F.sum(toxic), F.sum(toxic + clean)))
+    tested, share = stems.agg(F.count("*"), toxic_share).first()
+
+    def surprise(seen: Column, rate: float) -> Column:
+        return F.zeroifnull(seen * F.log(F.try_divide(seen, rate * (toxic + clean))))
+
+    evidence = surprise(toxic, share) + surprise(clean, 1 - share)
+    rated = stems.select("stem", _odds().alias("stem_odds"), F.round(evidence, 6).alias("evidence"))
+    for measure, bar in (("stem_odds", _MIN_STEM_ODDS), ("evidence", math.log(tested + 1))):
+        best = rated.agg(F.zeroifnull(F.max(measure))).first()[0]
+        rated = rated.where(F.col(measure) >= min(bar, best / 2))
+    return rated.orderBy(F.desc("stem_odds"), "stem").limit(limit)
+
+
+def _totals(counts: DataFrame, key: str) -> DataFrame:
+    return stage(counts.groupBy(key).agg(*(F.sum(name).alias(name) for name in ("toxic", "clean"))))
+
+
+def _odds() -> Column:
+    return F.round(F.col("toxic") / (F.col("clean") + 1), 6)
+
+
 def _stems(word: Column) -> Column:
     """Every stretch of five characters of the word between its start and end marks."""
     marked = F.concat(F.lit("^"), word, F.lit("$"))
