@@ -25,7 +25,8 @@ def bounded(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Itera
     for batch in batches:
         values = batch[column]
         measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-        for start, stop in spans_within(measure(values).fill_null(0).to_numpy() + _ROW_BYTES, limit):
+        sizes = measure(values).fill_null(0).to_numpy() + _ROW_BYTES
+        for start, stop in spans_within(sizes, limit):
             yield batch.slice(start, stop - start)
 
 

@@ -73,8 +73,7 @@ class TextIndex:
         directory = self.spark.read.parquet(f"{self.folder}/directory")
         key = _key(F.lit(text), F.col("key_mask"))
         slot = F.call_function("shiftright", key, _KEY_BITS - F.col("depth"))
-        home = directory.select(key.alias("key"), F.get("buckets", slot.cast("int")).alias("bucket"))
-        key, bucket = home.first()
+        key, bucket = directory.select(key, F.get("buckets", slot.cast("int"))).first()
         chain = self._pages().where((F.col("bucket") == bucket) & (F.col("key") == key))
         return chain.where(F.col("text") == text.encode()).select(
             F.explode("doc_ids").alias("doc_id")
@@ -86,7 +85,7 @@ class TextIndex:
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
-    """One row of ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` for each row.
+    """Each row's ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Texts are equal if all their bytes are, however long; null counts as empty. The largest
     ``doc_id`` of equal texts stays. Repeated rows each count and each get their row, with the same

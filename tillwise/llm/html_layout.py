@@ -122,7 +122,7 @@ class _Flow:
             self._add_lines(_row_lines(row, edges))
 
     def _rows(self, part: Element) -> Iterator[list[Element]]:
-        """The cells by row. Captions and stray content go before the table, as browsers put them."""
+        """The cells by row. Captions and stray content go before the table, as in browsers."""
         cells = []
         for child in part.children:
             tag = None if isinstance(child, str) or child.display == "none" else child.tag

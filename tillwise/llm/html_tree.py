@@ -121,7 +121,8 @@ class _TreeBuilder:
         if tag in ("body", "html"):
             return
         limits = {"table", "template"} if tag in _TABLE_PARTS or tag == "table" else _SCOPES
-        place = self._find(HEADINGS if tag in HEADINGS else {tag}, () if tag == "template" else limits)
+        names = HEADINGS if tag in HEADINGS else {tag}
+        place = self._find(names, set() if tag == "template" else limits)
         if place is None:
             if tag in ("br", "p"):
                 self.start(tag)
@@ -177,7 +178,7 @@ class _TreeBuilder:
 
 
 def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
-    """Start tags with their attributes, end tags, and texts with the raw element that holds them."""
+    """Start tags with their attributes, end tags, and texts with their raw element, if any."""
     at = 0
     while markup := _MARKUP.search(html, at):
         if at < markup.start():

@@ -6,7 +6,7 @@ import numpy as np
 
 
 class KdTree:
-    """Halves its points at the median of their widest axis until at most ``leaf_size`` share a leaf.
+    """Halves its points at the median of their widest axis, down to ``leaf_size`` in a leaf.
 
     The leaves' boxes tile the whole space, so any other point has a leaf too. Equal points are
     never parted, which can leave a leaf larger than asked.

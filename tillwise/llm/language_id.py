@@ -18,7 +18,7 @@ from tillwise.llm.batches import bounded, list_column
 from tillwise.llm.documents import text_bytes
 from tillwise.llm.linear_models import Ftrl, SparseRow, fit_temperature, softmax
 from tillwise.llm.training import balanced_sample
-from tillwise.session import shuffle_partitions
+from tillwise.workspace import stage
 
 UNDETERMINED = "und"
 
@@ -99,7 +99,8 @@ def fit_language_model(
 
     kept_back = np.zeros(len(rows), bool)
     for language in range(len(languages)):
-        kept_back[np.flatnonzero(labels == language)[_CALIBRATE_EVERY - 1 :: _CALIBRATE_EVERY]] = True
+        examples = np.flatnonzero(labels == language)
+        kept_back[examples[_CALIBRATE_EVERY - 1 :: _CALIBRATE_EVERY]] = True
     fitted = [row for row, back in zip(rows, kept_back) if not back]
     weights = optimiser.fit(fitted, labels[~kept_back], (len(idf), len(languages)))
     logits = np.zeros((kept_back.sum(), len(languages)))
@@ -160,7 +161,7 @@ def _inverse_document_frequencies(texts: DataFrame, ngrams: Ngrams) -> np.ndarra
 
 
 def _tally(ngrams: Ngrams, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count a task's texts by feature. One more feature, which all of them have, counts the texts."""
+    """Count a task's texts by feature. One more feature, which all have, counts the texts."""
     holders = np.zeros(2**ngrams.bits + 1, np.int64)
     for batch in batches:
         holders[-1] += len(batch)
@@ -172,11 +173,12 @@ def _tally(ngrams: Ngrams, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 def _examples(
     texts: DataFrame, ngrams: Ngrams, idf: np.ndarray, size: int, seed: int
 ) -> tuple[list[str], list[SparseRow]]:
-    """The languages and vectors of a sample of distinct texts, in an order fixed by their hashes."""
+    """The languages and vectors of a sample of distinct texts, in order of their hashes."""
     keyed = texts.withColumn("key", F.xxhash64("text", "lang"))
-    chosen = balanced_sample(keyed.select("lang", "key").distinct(), "lang", F.col("key"), size, seed)
+    distinct = stage(keyed.select("lang", "key").distinct())
+    chosen = balanced_sample(distinct, "lang", F.col("key"), size, seed)
     sample = keyed.join(F.broadcast(chosen), ["lang", "key"], "left_semi").distinct()
-    counted = sample.repartition(shuffle_partitions(texts.sparkSession), "key").mapInArrow(
+    counted = sample.mapInArrow(
         partial(_count_batches, ngrams), "lang string, key long, features array<int>, n array<int>"
     )
     table = counted.toArrow()
@@ -191,5 +193,5 @@ def _examples(
 def _count_batches(ngrams: Ngrams, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches, "text", _BATCH_BYTES):
         features, counts = zip(*map(ngrams.count, batch["text"].to_pylist()))
-        lists = [list_column(rows).cast(pa.list_(pa.int32())) for rows in (features, counts)]
-        yield pa.record_batch([batch["lang"], batch["key"], *lists], ["lang", "key", "features", "n"])
+        features, n = (list_column(rows).cast(pa.list_(pa.int32())) for rows in (features, counts))
+        yield batch.drop_columns("text").append_column("features", features).append_column("n", n)

@@ -88,8 +88,9 @@ def fit_svm(points: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple[n
         inside = shortfalls(weights) > 0
         roots = np.sqrt(costs[inside])
         support = points[inside] * roots[:, None]
-        aim = np.linalg.solve(support.T @ support + np.diag(penalty), (roots * signs[inside]) @ support)
-        best = min((weights + (aim - weights) / 2**halvings for halvings in range(8)), key=objective)
+        curvature = support.T @ support + np.diag(penalty)
+        step = np.linalg.solve(curvature, (roots * signs[inside]) @ support) - weights
+        best = min((weights + step / 2**halvings for halvings in range(8)), key=objective)
         if objective(best) > (1 - 1e-4) * objective(weights):
             break
         weights = best

@@ -19,6 +19,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillwise.functions.draws import uniform_draw
 from tillwise.llm.batches import list_column, offsets, ranges
@@ -32,7 +34,9 @@ _VERIFIED_AT_ONCE = 256
 _VISITS_AT_ONCE = 8_192
 _SAMPLES_PER_CELL = 8
 
-_ANSWER = "ids array<long>, distances array<double>, bound double"
+_ANSWER = pa.schema(
+    {"ids": pa.list_(pa.int64()), "distances": pa.list_(pa.float64()), "bound": pa.float64()}
+)
 
 
 @dataclass(frozen=True)
@@ -195,8 +199,8 @@ def _visit(shards: DataFrame, visits: DataFrame, search: _Search, block_rows: in
 
     held = by_block(shards, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     asked = by_block(visits, F.pmod(F.xxhash64("embedding", "vec_id"), F.col("blocks")))
-    schema = f"{visits.select('vec_id', 'embedding', 'shard').schema.toDDL()}, {_ANSWER}"
-    return held.cogroup(asked).applyInArrow(lambda rows, block: _answer(search, rows, block), schema)
+    schema = StructType([*visits.drop("bound").schema, *from_arrow_schema(_ANSWER)])
+    return held.cogroup(asked).applyInArrow(partial(_answer, search), schema)
 
 
 def _answer(search: _Search, rows: pa.Table, queries: pa.Table) -> pa.Table:
@@ -211,9 +215,8 @@ def _answer(search: _Search, rows: pa.Table, queries: pa.Table) -> pa.Table:
         )
     ]
     answered = queries.select(["vec_id", "embedding", "shard"])
-    fields = {"ids": pa.list_(pa.int64()), "distances": pa.list_(pa.float64()), "bound": pa.float64()}
-    for at, (name, kind) in enumerate(fields.items()):
-        answered = answered.append_column(name, pa.array([answer[at] for answer in answers], kind))
+    for at, field in enumerate(_ANSWER):
+        answered = answered.append_column(field, pa.array([row[at] for row in answers], field.type))
     return answered
 
 
@@ -226,13 +229,14 @@ def _nearest(
     query: np.ndarray,
     bound: float,
 ) -> tuple[np.ndarray, np.ndarray, float]:
-    """Verify candidates until the test holds. Returns the best within the bound, and the new bound."""
+    """Verify candidates until the test holds. Returns the best and the new bound."""
     best_ids, best = np.empty(0, np.int64), np.empty(0)
     for rows, floor in candidates:
         distances = np.sqrt(squared_lengths(vectors[rows] - query))
         is_near = (distances <= bound) & (ids[rows] != own_id)
         if is_near.any():
-            best_ids, best = np.append(best_ids, ids[rows][is_near]), np.append(best, distances[is_near])
+            best_ids = np.append(best_ids, ids[rows][is_near])
+            best = np.append(best, distances[is_near])
             order = np.lexsort((best_ids, best))
             first_of_id = np.sort(np.unique(best_ids[order], return_index=True)[1])
             order = order[first_of_id[: search.k]]

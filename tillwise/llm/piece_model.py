@@ -37,7 +37,7 @@ class Normaliser:
             or not _last(rules, _ESCAPE_SPACES, True)
             or _last(undo, _CHARACTER_MAP, b"")
         ):
-            raise ValueError("The model needs byte fallback, leading word marks and no denormaliser")
+            raise ValueError("A model needs byte fallback, leading word marks and no denormaliser")
         return cls(
             _last(rules, _CHARACTER_MAP, b""),
             bool(_last(rules, _DUMMY_PREFIX, True)),
@@ -58,7 +58,9 @@ class Normaliser:
 
         if self.squeeze_spaces:
             is_space = output == _SPACE
-            starts = np.setdiff1d(starts, origins[is_space & (np.repeat(widths, widths) == 1)], True)
+            # The dummy prefix belongs to the first unit that is more than a space.
+            lone_spaces = origins[is_space & (np.repeat(widths, widths) == 1)]
+            starts = np.setdiff1d(starts, lone_spaces, assume_unique=True)
             is_extra = is_space & np.append(True, is_space)[:-1]
             output, origins = output[~is_extra], origins[~is_extra]
         if self.dummy_prefix and len(starts):
@@ -88,7 +90,8 @@ class Normaliser:
 
 def without_normaliser(model: bytes) -> bytes:
     """The model for text that is normalised already. Later fields of a message override earlier."""
-    rules = bytes([_CHARACTER_MAP << 3 | _DELIMITED, 0, _DUMMY_PREFIX << 3, 0, _SQUEEZE_SPACES << 3, 0])
+    tags = (_CHARACTER_MAP << 3 | _DELIMITED, _DUMMY_PREFIX << 3, _SQUEEZE_SPACES << 3)
+    rules = b"".join(bytes([tag, 0]) for tag in tags)
     return model + bytes([_NORMALISER << 3 | _DELIMITED, len(rules)]) + rules
 
 
@@ -121,7 +124,8 @@ def _longest_matches(
 
 def _marks_as_spaces(output: np.ndarray, origins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     first, second, third = WORD_MARK.encode()
-    marks = np.flatnonzero((output[:-2] == first) & (output[1:-1] == second) & (output[2:] == third))
+    is_mark = (output[:-2] == first) & (output[1:-1] == second) & (output[2:] == third)
+    marks = np.flatnonzero(is_mark)
     output, tails = output.copy(), np.append(marks + 1, marks + 2)
     output[marks] = _SPACE
     return np.delete(output, tails), np.delete(origins, tails)

@@ -96,7 +96,8 @@ class Tokenizer:
         merges = sentencepiece.SentencePieceProcessor(model_proto=self._merges)
         cut = [pa.array([], pa.list_(pa.int32()))]
         for some in bounded([pa.record_batch({"word": words.dictionary})], "word", _BATCH_IDS):
-            cut.append(pa.array(merges.encode(some["word"].to_pylist(), num_threads=1), cut[0].type))
+            ids = merges.encode(some["word"].to_pylist(), num_threads=1)
+            cut.append(pa.array(ids, cut[0].type))
         return pa.concat_arrays(cut).take(words.indices)
 
     def _spell(self, ids: np.ndarray, skipped: int) -> str:
@@ -144,7 +145,8 @@ def _encode_batches(
         for rows in bounded([batch], "text", _BATCH_IDS):
             ids, starts, ends = [], [], []
             for _, (inner, borders) in zip(range(len(rows)), encoded):
-                borders = np.concatenate([borders[: len(before)], borders, borders[-1:][: len(after)]])
+                first, last = borders[:1].repeat(len(before)), borders[-1:].repeat(len(after))
+                borders = np.concatenate([first, borders, last])
                 ids.append(np.concatenate([before, inner, after]))
                 starts.append(borders[:-1])
                 ends.append(borders[1:])

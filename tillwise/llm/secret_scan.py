@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm import trigrams
 from tillwise.llm.documents import whole_text
+from tillwise.operators.frames import record
 from tillwise.workspace import stage
 
 _SPANS = "array<struct<start:int,rule:int,end:int>>"
@@ -87,10 +88,7 @@ def find_secrets(
     in_order = F.sort_array(F.flatten(F.array_compact(F.array(*found).cast(f"array<{_SPANS}>"))))
     kinds = F.lit([rule.kind for rule in rules]).cast("array<string>")
     secrets = F.transform(
-        in_order,
-        lambda span: F.struct(
-            kinds[span["rule"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end")
-        ),
+        in_order, lambda span: record(kind=kinds[span.rule], start=span.start, end=span.end)
     )
     return marked.select("doc_id", secrets.alias("secrets"))
 

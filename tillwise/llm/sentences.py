@@ -1,4 +1,4 @@
-"""Cutting a batch of texts into sentences of lower-case words, with each distinct word held once."""
+"""Cutting a batch of texts into sentences of lower-case words, each distinct word held once."""
 
 from dataclasses import dataclass
 
@@ -13,7 +13,7 @@ _SPELLED_LETTERS = 3
 
 @dataclass(frozen=True)
 class Sentences:
-    """Sentence ``i`` belongs to text ``owners[i]`` and has the words ``bounds[i]:bounds[i + 1]``."""
+    """Sentence ``i`` is in text ``owners[i]`` and has the words ``bounds[i]:bounds[i + 1]``."""
 
     vocabulary: list[str]
     words: np.ndarray

@@ -105,7 +105,7 @@ def hamming_links(
 def _group(
     rows: DataFrame, seniority: Column, shingle_words: int, max_distance: int, segments: int
 ) -> DataFrame:
-    """Swap the text for its fingerprint, and add the least seniority in the component: ``first``."""
+    """Swap the text for its fingerprint, and add the component's least seniority: ``first``."""
     schema = rows.drop("text").withColumn("fingerprint", F.lit(None).cast("long")).schema
     printed = stage(rows.mapInArrow(partial(_fingerprint_batches, shingle_words), schema))
     distinct = stage(printed.groupBy("fingerprint").agg(F.min(seniority).alias("first")))

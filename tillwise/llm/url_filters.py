@@ -42,7 +42,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         F.struct("list_name", _pattern(labels, segments).alias("pattern")).alias("entry"),
         F.col("listed_at").cast("timestamp").alias("valid_from"),
         F.struct(
-            _strength(F.col("action")).alias("strength"),
+            _strength().alias("strength"),
             F.isnull("expires_at").alias("lasting"),
             F.col("expires_at").cast("timestamp").alias("expires_at"),
             "action",
@@ -64,7 +64,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 
 
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
-    """Add to each ``page_id``, ``url`` and ``fetched_at`` its ``host`` and whether it is ``blocked``.
+    """Each capture's ``page_id``, ``url``, ``fetched_at``, ``host`` and whether it is ``blocked``.
 
     The deciding entry's columns from `validity_intervals` follow, or nulls if none applies. A
     domain covers its subdomains, and a path the paths below it, by whole labels and segments.
@@ -93,7 +93,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
         (F.col("valid_from") <= at) & _lasts_beyond(at)
     )
     entry = F.struct("list_name", "pattern", "action", "valid_from", "valid_to")
-    precedence = F.struct("labels", "segments", _strength(F.col("action")), "valid_from", "list_name")
+    precedence = F.struct("labels", "segments", _strength(), "valid_from", "list_name")
     verdicts = active.groupBy("visit").agg(F.max_by(entry, precedence).alias("entry"))
     return salted_join(parsed, verdicts, ["visit"], "left").select(
         "page_id",
@@ -170,8 +170,8 @@ def _lasts_beyond(time: Column) -> Column:
     return F.isnull("valid_to") | (F.col("valid_to") > time)
 
 
-def _strength(action: Column) -> Column:
-    return F.array_position(F.lit(list(ACTIONS)), action)
+def _strength() -> Column:
+    return F.array_position(F.lit(list(ACTIONS)), F.col("action"))
 
 
 def _url_parts(url: Column) -> tuple[Column, Column]:
