@@ -37,13 +37,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents until every source has its share of the words. Repeats share an id."""
+    """Drop or repeat documents until each source has its share. Repeats keep their id."""
     weights = mixing.cycled_weights(docs, queries.SOURCE_WEIGHTS)
     return mixing.mix_sources(docs, weights, max_epochs=queries.MAX_EPOCHS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ``ids``, with their number and the digests of them and their decoded text."""
+    """Each row's token ``ids``, their number, and digests of them and of their decoded text."""
     return queries.encode_and_decode(docs, queries.load_tokenizer())
 
 
