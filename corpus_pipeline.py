@@ -11,7 +11,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.llm import exact_dedup, language_id, mixing, queries, simhash
+from tillwise.llm import exact_dedup, language_id, mixing, pieces, queries, simhash
 from tillwise.llm.corpus import read_corpus_table
 from tillwise.session import build_session
 from tillwise.workspace import stage
@@ -44,7 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ``ids``, their number, and digests of them and of their decoded text."""
-    return queries.encode_and_decode(docs, queries.load_tokenizer())
+    return queries.token_digests(pieces.round_trip(docs, queries.load_tokenizer()))
 
 
 STAGES = [

@@ -72,7 +72,8 @@ def test_the_query_equals_the_library_on_the_sample(spark, sample, model):
 @pytest.mark.parametrize("rows", [[], odd_rows(1)], ids=["none", "odd"])
 def test_odd_rows_each_get_their_tokens(spark, model, rows):
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
-    found = queries.encode_and_decode(documents(spark, rows), pieces.Tokenizer(model)).drop("ids")
+    decoded = pieces.round_trip(documents(spark, rows), pieces.Tokenizer(model))
+    found = queries.token_digests(decoded).drop("ids")
     assert Counter(tuples(found)) == Counter(digests(library, *row) for row in rows)
 
 

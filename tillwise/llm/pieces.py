@@ -7,7 +7,7 @@ direction shuffles.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
 
@@ -21,6 +21,8 @@ from tillwise.llm.batches import bounded, list_column, offsets
 from tillwise.llm.documents import whole_text
 from tillwise.llm.piece_model import WORD_MARK, Normaliser, without_normaliser
 
+Batches = Iterator[pa.RecordBatch]
+
 _BATCH_BYTES = 8 << 20
 _BATCH_IDS = 1 << 19
 _SPACE = ord(" ")
@@ -118,13 +120,8 @@ def encode_texts(
     share a character, the last has its span and the others are empty, as are the start and end
     ids. Texts are encoded in full, null as empty. Repeated rows and null ids each get their row.
     """
-    before = np.array([tokenizer.start_id] * add_start, np.int32)
-    after = np.array([tokenizer.end_id] * add_end, np.int32)
-    if min([0, *before, *after]) < 0:
-        raise ValueError("The model has no such start or end id")
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
     schema = "doc_id long, ids array<int>, starts array<int>, ends array<int>"
-    return texts.mapInArrow(partial(_encode_batches, tokenizer, before, after), schema)
+    return _texts(docs).mapInArrow(_encoder(tokenizer, add_start, add_end), schema)
 
 
 def decode_ids(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -137,9 +134,32 @@ def decode_ids(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return rows.mapInArrow(partial(_decode_batches, tokenizer), schema)
 
 
+def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """``doc_id``, ``ids`` and ``text``: `encode_texts` and `decode_ids` in one Python worker."""
+    encode = _encoder(tokenizer, add_start=False, add_end=True)
+
+    def there_and_back(batches: Batches) -> Batches:
+        encoded = (batch.select(["doc_id", "ids"]) for batch in encode(batches))
+        return _decode_batches(tokenizer, encoded)
+
+    return _texts(docs).mapInArrow(there_and_back, "doc_id long, ids array<int>, text string")
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
+
+
+def _encoder(tokenizer: Tokenizer, add_start: bool, add_end: bool) -> Callable[[Batches], Batches]:
+    before = np.array([tokenizer.start_id] * add_start, np.int32)
+    after = np.array([tokenizer.end_id] * add_end, np.int32)
+    if min([0, *before, *after]) < 0:
+        raise ValueError("The model has no such start or end id")
+    return partial(_encode_batches, tokenizer, before, after)
+
+
 def _encode_batches(
-    tokenizer: Tokenizer, before: np.ndarray, after: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+    tokenizer: Tokenizer, before: np.ndarray, after: np.ndarray, batches: Batches
+) -> Batches:
     for batch in bounded(batches, "text", _BATCH_BYTES):
         encoded = tokenizer.encode(batch["text"].to_pylist())
         for rows in bounded([batch], "text", _BATCH_IDS):
@@ -154,9 +174,7 @@ def _encode_batches(
             yield pa.record_batch(columns, ["doc_id", "ids", "starts", "ends"])
 
 
-def _decode_batches(
-    tokenizer: Tokenizer, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _decode_batches(tokenizer: Tokenizer, batches: Batches) -> Batches:
     unknown = pa.scalar(-1, pa.int32())
     for batch in bounded(batches, "ids", _BATCH_IDS):
         texts = [

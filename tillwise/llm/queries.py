@@ -103,14 +103,14 @@ def secret_findings(spark: SparkSession, corpus: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, corpus: str) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of their decoded text."""
-    docs = read_corpus_table(spark, corpus, "documents")
-    return encode_and_decode(docs, load_tokenizer()).drop("ids")
+    tokenizer = load_tokenizer()
+    encoded = pieces.encode_texts(read_corpus_table(spark, corpus, "documents"), tokenizer)
+    return token_digests(pieces.decode_ids(encoded.select("doc_id", "ids"), tokenizer)).drop("ids")
 
 
-def encode_and_decode(docs: DataFrame, tokenizer: pieces.Tokenizer) -> DataFrame:
-    """Each row's ``n_tokens``, ``ids_sha256``, ``decoded_sha256`` and the ``ids`` themselves."""
-    encoded = pieces.encode_texts(docs, tokenizer).select("doc_id", "ids")
-    return pieces.decode_ids(encoded, tokenizer).select(
+def token_digests(decoded: DataFrame) -> DataFrame:
+    """From ``ids`` and their ``text``: ``n_tokens``, ``ids_sha256``, ``decoded_sha256`` and ids."""
+    return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
