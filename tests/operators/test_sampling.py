@@ -27,6 +27,15 @@ def test_draws_follow_the_weights_and_skip_rows_without_any(weighted):
     assert shares == pytest.approx({"": 0.5, "a": 0.25, "d": 0.01, "e": 0.24}, abs=0.01)
 
 
+@pytest.mark.parametrize(("kind", "number"), [("double", float), ("decimal(20,15)", Decimal)])
+def test_tiny_weights_count_in_proportion(spark, kind, number):
+    rows = [(n, number("4e-10" if n else "1e-7")) for n in range(1_001)]
+    tiny = frame(spark, f"key int, weight {kind}", rows)
+    keys = [row.key for row in sampling.weighted_sample(tiny, "key", "weight", 9_000).collect()]
+    assert len(keys) == 9_000 and len(set(keys)) > 990
+    assert keys.count(0) / len(keys) == pytest.approx(0.2, abs=0.02)
+
+
 def test_draws_depend_on_the_seed_and_not_on_the_partitions(spark, weighted):
     def draw(rows, seed):
         return sorted_tuples(sampling.weighted_sample(rows, "key", "weight", 200, seed))

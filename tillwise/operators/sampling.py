@@ -1,5 +1,6 @@
 """Weights and repeatable samples. A seed gives the same rows however the input is split."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -43,16 +44,17 @@ def weighted_sample(rows: DataFrame, key: str, weight: str, n: int, seed: int =
 
     Args:
         key: A unique column. It fixes the order of the rows, and with it the result.
+        weight: A number of any type and scale. A row whose weight is not finite is never drawn.
     """
     slices = min(n, _MAX_SLICES)
 
     def slice_of(point: str) -> Column:
         return F.floor(F.col(point) * slices)
 
-    exact_weight = F.col(weight).cast("decimal(26,6)")
+    share = F.col(weight)
     spans = (
-        running_total(rows.where(exact_weight > 0), [key], exact_weight)
-        .withColumn("_from", ratio(F.col("running_total") - exact_weight, "grand_total"))
+        running_total(rows.where((share > 0) & (share < math.inf)), [key], share)
+        .withColumn("_from", ratio(F.col("running_total") - share, "grand_total"))
         .withColumn("_until", ratio("running_total", "grand_total"))
         .withColumn("_slice", F.explode(F.sequence(slice_of("_from"), slice_of("_until"))))
     )
