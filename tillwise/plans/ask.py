@@ -1,17 +1,28 @@
 """An analyst's own SQL over the written store."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.sources.written_store import open_store
 
+# A comment or a semicolon, or else (group 1) a quoted text or any other character of a statement.
+_PART = re.compile(
+    r"""--[^\n]* | /\*(?:/\*.*?\*/|.)*?\*/ | ;
+      | (\b[rR]'[^']*' | \b[rR]"[^"]*" | '(?:\\.|[^'\\])*' | "(?:\\.|[^"\\])*" | `[^`]*` | \S)""",
+    re.DOTALL | re.VERBOSE,
+)
+
 
 def query_store(spark: SparkSession, store_folder: str, query: str) -> DataFrame:
     """Answer a Spark SQL query over ``customers``, ``products``, ``orders`` and ``order_items``.
 
     The four names are bound for this one statement, so the session's own views of those names are
-    neither used nor disturbed. The text runs as a subquery, which cannot write anything.
+    neither used nor disturbed. The text runs as a subquery, which cannot write anything. It may end
+    in a semicolon and comments.
     """
     tables = open_store(spark, store_folder).tables()
     bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
-    question = query.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+    end = max((part.end() for part in _PART.finditer(query) if part[1]), default=0)
+    question = query[:end].replace("{", "{{").replace("}", "}}")
     return spark.sql(f"WITH {bindings}\n(\n{question}\n)", **tables)
