@@ -1,6 +1,7 @@
-"""The data behind the dashboard's sales panels, for all saved filters in one pass."""
+"""The data behind the dashboard's sales panels, for all saved filters at once."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,13 +9,15 @@ from pyspark.sql import functions as F
 from tillwise.functions.dates import month_label
 from tillwise.functions.money import total
 from tillwise.operators import measures, sales, series
-from tillwise.operators.filters import for_every_filter, match_filters
+from tillwise.operators.filtered_sales import BASKET_COLUMNS, CELL, LINE_COLUMNS, FilteredSales
+from tillwise.operators.filters import Selection, for_every_filter, match_filters
 from tillwise.operators.frames import one_row_each, record, union_all
 from tillwise.operators.ranking import share_of_total, top_per_group
 from tillwise.operators.reports import TOP_PRODUCTS, best_sellers
 from tillwise.schemas import TOTAL
+from tillwise.session import run_together
 from tillwise.store import Store
-from tillwise.workspace import materialize
+from tillwise.workspace import materialize, stage
 
 DIMENSIONS = ("region", "category")
 
@@ -39,28 +42,17 @@ class FilterSummary:
 
 
 def summarize_filters(store: Store, filters: DataFrame) -> FilterSummary:
-    """Join the store once, and sum ``net_amount`` and ``quantity`` to all three grains together.
+    """Join, once, the part of the store that any filter selects, and sum it to all three grains."""
+    lines = sales.described_lines(Selection.covering(filters).narrow(store))
+    return summarize_lines(stage(lines[LINE_COLUMNS]), store, filters)
 
-    Only the KPIs' grain keeps order and customer ids. The other two have null there, and so pass
-    unchanged through the steps that count orders and customers.
-    """
-    values = ["net_amount", "quantity"]
-    order, cell, product = ["customer_id", "order_id"], ["month", *DIMENSIONS], ["product_id"]
-    by = ["filter_id", *cell, *product]
-    grains = [["filter_id", *grain] for grain in (order, cell, product)]
-
-    lines = sales.with_month(sales.described_lines(store))
-    matched = match_filters(lines, filters).select(*by, *order, *values)
-    summed = matched.groupingSets(grains, *by, *order).agg(*sales.summed_values(matched))
-    summary = materialize(measures.per_group(measures.per_customer(summed, by), by))
-
-    is_cell, is_product = F.isnotnull("month"), F.isnotnull("product_id")
-    products = summary.where(is_product).select("filter_id", *product, *values)
-    return FilterSummary(
-        kpis=summary.where(~is_cell & ~is_product).select("filter_id", *measures.kpis()),
-        cells=summary.where(is_cell).select("filter_id", *cell, *values),
-        products=sales.by_product_name(products, store, ["filter_id"]),
-    )
+
+def summarize_lines(lines: DataFrame, store: Store, filters: DataFrame) -> FilterSummary:
+    """`summarize_filters` for a store's lines that are joined and staged already."""
+    matched = FilteredSales.of(lines[LINE_COLUMNS], filters)
+    products = sales.by_product_name(matched.product_totals(), store, ["filter_id"])
+    grains = [matched.kpis(), matched.monthly_cells(), products]
+    return FilterSummary(*run_together(store.spark, *[partial(materialize, g) for g in grains]))
 
 
 def panels(summary: FilterSummary, n_products: int = TOP_PRODUCTS) -> DataFrame:
@@ -88,27 +80,27 @@ def panels(summary: FilterSummary, n_products: int = TOP_PRODUCTS) -> DataFrame:
 
 def daily_cells(store: Store) -> DataFrame:
     """Sales summed per day, region and category: all that a filter needs for a plain sum."""
-    return sales.sum_by(sales.sales_wide(store), ["order_date", *DIMENSIONS])
+    return sales.sum_by(sales.sales_wide(store), CELL)
 
 
 def filtered_kpis(store: Store, filters: DataFrame) -> DataFrame:
     """The four KPI cards of every filter as numbers and as text; zeros if nothing matches."""
-    matched = match_filters(sales.category_baskets(store), filters)
-    kpis = measures.sales_kpis(matched, ["filter_id"])
+    baskets = sales.category_baskets(Selection.covering(filters).narrow(store))
+    kpis = FilteredSales.of(stage(baskets[BASKET_COLUMNS]), filters).kpis()
     return measures.format_kpis(for_every_filter(kpis, filters))
 
 
 def filtered_trend(store: Store, filters: DataFrame) -> DataFrame:
     """Each filter's monthly revenue from its first matching month to its last, 0 where empty."""
-    matched = match_filters(daily_cells(store), filters)
-    return series.fill_months(series.monthly_revenue(matched, ["filter_id"]), ["filter_id"])
+    monthly = series.monthly_revenue(_matched_cells(store, filters), ["filter_id"])
+    return series.fill_months(monthly, ["filter_id"])
 
 
 def filtered_revenue_shares(store: Store, filters: DataFrame) -> DataFrame:
     """Each filter's regions and categories with their revenue, share and position."""
     chart = ["filter_id", "dimension"]
     slices = (
-        match_filters(daily_cells(store), filters)
+        _matched_cells(store, filters)
         .unpivot(["filter_id", "net_amount"], list(DIMENSIONS), "dimension", "label")
         .groupBy(*chart, "label")
         .agg(total("net_amount").alias("revenue"))
@@ -119,8 +111,12 @@ def filtered_revenue_shares(store: Store, filters: DataFrame) -> DataFrame:
 
 def filtered_top_products(store: Store, filters: DataFrame, n: int = TOP_PRODUCTS) -> DataFrame:
     """Each filter's ``n`` products with most revenue."""
-    matched = match_filters(sales.described_lines(store), filters)
-    totals = sales.sum_by(matched, ["filter_id", "product_id"])
-    products = sales.by_product_name(totals, store, ["filter_id"])
+    lines = sales.described_lines(Selection.covering(filters).narrow(store))
+    matched = FilteredSales.of(stage(lines.select(*CELL, "product_id", "net_amount")), filters)
+    products = sales.by_product_name(matched.product_totals(), store, ["filter_id"])
     best = best_sellers(products.withColumnRenamed("net_amount", "revenue"), "filter_id", n=n)
     return best.select("filter_id", "position", "product_name", "category", "revenue")
+
+
+def _matched_cells(store: Store, filters: DataFrame) -> DataFrame:
+    return match_filters(daily_cells(Selection.covering(filters).narrow(store)), filters)

@@ -1,6 +1,7 @@
 """The dashboard's date, region and category controls, for one selection or all saved ones."""
 
 from collections.abc import Collection
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,9 +9,45 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import iso_date
 from tillwise.operators.frames import one_row_each, record
+from tillwise.store import Store
 
 _CONTROLS = ("start_date", "end_date", "regions", "categories")
 
+# A longer list of regions or categories is not worth handing to a scan.
+_MAX_PUSHED_VALUES = 1_000
+
+
+@dataclass(frozen=True)
+class Selection:
+    """One setting of the controls, with the meanings of `filter_sales`."""
+
+    start: date | None = None
+    end: date | None = None
+    regions: Collection[str] | None = None
+    categories: Collection[str] | None = None
+
+    @classmethod
+    def covering(cls, filters: DataFrame) -> "Selection":
+        """A selection that holds every line that any of the saved filters matches."""
+
+        def all_ticked(name: str) -> Column:
+            values = F.array_distinct(F.array_compact(F.flatten(F.collect_set(name))))
+            is_limited = F.every(F.isnotnull(name)) & (F.size(values) <= _MAX_PUSHED_VALUES)
+            return F.when(is_limited, values)
+
+        bounds = [F.min("start_date"), F.max("end_date")]
+        dates = [F.when(F.every(has_date_range()), bound) for bound in bounds]
+        return cls(*filters.agg(*dates, all_ticked("regions"), all_ticked("categories")).first())
+
+    def narrow(self, store: Store) -> Store:
+        """The store with each condition on its own table, where it reaches the scan."""
+        return replace(
+            store,
+            orders=filter_sales(store.orders, self.start, self.end),
+            customers=filter_sales(store.customers, regions=self.regions),
+            products=filter_sales(store.products, categories=self.categories),
+        )
+
 
 def filter_sales(
     sales: DataFrame,
@@ -38,7 +75,8 @@ def match_filters(sales: DataFrame, filters: DataFrame) -> DataFrame:
     """Repeat each row of sales under the ``filter_id`` of every saved filter that it matches.
 
     A filter's date range applies only if both ends are given. A null list allows every value and
-    an empty one none; repeated and null entries in a list mean nothing.
+    an empty one none; repeated and null entries in a list mean nothing. It is meant for sums per
+    day, region and category; `FilteredSales` brings filters to finer rows.
     """
     in_range = F.col("order_date").between(F.col("start_date"), F.col("end_date"))
     listed = F.col("categories").isNull() | F.array_contains("categories", F.col("category"))

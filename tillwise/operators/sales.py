@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import month_start
 from tillwise.functions.money import total
-from tillwise.schemas import ITEM_VALUES
+from tillwise.operators.frames import lookup
+from tillwise.schemas import ITEM_VALUES, STORE_COLUMNS
 from tillwise.store import Store
 
 AMOUNTS = ("gross_amount", "discount_amount", "net_amount")
@@ -68,6 +69,13 @@ def described_lines(store: Store) -> DataFrame:
     return product_lines(store).join(with_region(store.orders, store), "order_id")
 
 
+def all_dated_lines(store: Store) -> DataFrame:
+    """`dated_lines` with region and category, null where the customer or product is not stored."""
+    items = lookup(store.order_items, store.products, ["product_id"], ["category"])
+    orders = lookup(store.orders, store.customers, ["customer_id"], ["region"])
+    return items.join(orders, "order_id")
+
+
 def by_product_name(totals: DataFrame, store: Store, by: Sequence[str] = ()) -> DataFrame:
     """Turn sums per ``product_id``, which is cheaper to group lines by, into sums per name."""
     return sum_by(totals.join(store.products, "product_id"), [*by, "product_name", "category"])
@@ -87,6 +95,12 @@ def sales_wide(store: Store) -> DataFrame:
     )
 
 
+def items_in_full(store: Store) -> DataFrame:
+    """Every item with all columns of its order, its customer and its product."""
+    orders = store.orders.join(store.customers, "customer_id")
+    return product_lines(store).join(orders, "order_id").select(*STORE_COLUMNS)
+
+
 def item_totals(items: DataFrame, *by: str) -> DataFrame:
     """Items summed to the given columns, with their number in ``n_items``."""
     return sum_by(items, by, F.count("*").alias("n_items"))

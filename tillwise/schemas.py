@@ -6,6 +6,7 @@ Declaring them saves Spark a pass over the files and keeps money exact. Revenue
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DateType,
     DecimalType,
@@ -19,6 +20,7 @@ from pyspark.sql.types import (
 )
 
 TEXT = StringType()
+BOOLEAN = BooleanType()
 DATE = DateType()
 INSTANT = TimestampType()
 INT = IntegerType()
@@ -87,6 +89,14 @@ ORDER_ITEMS = schema(
     product_id=LONG,
     **{name: SALES_LINE[name].dataType for name in ITEM_VALUES},
 )
+STORE_COLUMNS = (
+    "order_item_id",
+    "order_id",
+    "order_date",
+    *CUSTOMERS.names,
+    *PRODUCTS.names,
+    *ITEM_VALUES,
+)
 
 REVENUE_FORECAST = schema(month=DATE, revenue=TOTAL, type=TEXT)
 CUSTOMER_SEGMENTS = schema(
