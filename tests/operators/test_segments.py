@@ -77,16 +77,12 @@ def test_well_separated_groups_are_found_and_named(spark):
     assert texts(population.set_aside) == ["C100 5 1 -1.00"]
 
 
-@pytest.mark.parametrize("max_cells", [kmeans._MAX_CELLS, 150])
-def test_buyers_squeezed_together_by_one_huge_account_are_still_clustered_well(
-    spark, monkeypatch, max_cells
-):
-    monkeypatch.setattr(kmeans, "_MAX_CELLS", max_cells)
+def test_buyers_squeezed_together_by_one_huge_account_are_still_clustered_well(spark):
     random = np.random.default_rng(4)
     alike = [(int(random.integers(5)), 1, random.normal(50, 1)) for _ in range(200)]
     scored = buyers(spark, [*alike, (1400, 7000, 1e6)]).scored
     points = np.array(tuples(scored.select(*SCORES)))
-    costs = kmeans.fit(scored, SCORES, [4, 8]).groupBy("k").sum("cost").collect()
+    costs = kmeans.fit(scored, SCORES, [4, 8]).where("chosen").groupBy("k").sum("cost").collect()
     assert len(costs) == 2
     for k, cost in costs:
         assert cost <= 1.05 * brute_force.least_scatter(points, k)
@@ -125,11 +121,30 @@ def test_refining_stops_at_the_last_allowed_pass(spark):
 
 
 def test_a_fit_does_not_depend_on_partitions_or_on_models_taking_turns(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "_MAX_CELLS", 100)
     _, rows = cloud(spark, shops=3)
     together = kmeans.fit(rows.coalesce(1), AXES, [3], population="shop")
-    monkeypatch.setattr(kmeans, "_MODELS_PER_PASS", 2)
+    monkeypatch.setattr(kmeans, "_MODELS_PER_PASS", 20)
     monkeypatch.setattr(kmeans, "_MAX_COLLECTED_SUMS", 0)
     in_turns = kmeans.fit(rows.repartition(5), AXES, [3], population="shop")
-    assert together.count() == 9
+    assert together.where("chosen").count() == 9
     assert_same_rows(in_turns, together)
+
+
+def test_every_start_settles_on_all_points_and_the_cheapest_is_chosen(spark):
+    random = np.random.default_rng(3)
+    points = random.normal(random.uniform(0, 90, size=(40, 2)).repeat(200, axis=0), 0.3)
+    rows = frame(spark, POINTS, [(0, *point) for point in points])
+    fits = kmeans.fit(rows.coalesce(1), AXES, [7])
+    assert_same_rows(kmeans.fit(rows.repartition(3), AXES, [7]), fits)
+
+    costs = {}
+    for (restart, chosen), clusters in fits.toPandas().groupby(["restart", "chosen"]):
+        centroids = clusters[AXES].to_numpy()
+        distances = ((points[:, None] - centroids) ** 2).sum(axis=2)
+        means = [points[distances.argmin(axis=1) == cluster].mean(axis=0) for cluster in range(7)]
+        costs[restart, chosen] = distances.min(axis=1).sum()
+        assert clusters.cost.sum() == pytest.approx(costs[restart, chosen])
+        assert centroids == pytest.approx(np.array(means), abs=0.05)
+    (least,) = [cost for (_, chosen), cost in costs.items() if chosen]
+    assert len(costs) == 10 and least == pytest.approx(min(costs.values()))
+    assert max(costs.values()) > 1.01 * least

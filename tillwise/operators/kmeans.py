@@ -1,29 +1,27 @@
 """K-means for many models at once: several starts, cluster counts and populations.
 
-Fitting them one after another would take hundreds of passes over the data. Here a single pass
-sums all points into a grid of bounded size, on which every start is run to its end within a task.
-Lloyd's algorithm then continues on the points themselves, with all unsettled models sharing each
-pass. That usually takes a handful of passes, and the sizes and costs it reports are exact.
+Fitting them one after another would take hundreds of passes over the data. Here all models share
+each pass. Every start is seeded from all points by greedy k-means++ (Arthur and Vassilvitskii,
+2007), which takes one pass for each centroid. Lloyd's algorithm then runs every start until it has
+settled, and starts are compared by their cost on all points.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
-from itertools import batched, starmap
-from operator import add
+from itertools import batched, groupby, starmap
+from operator import add, attrgetter
 
 import numpy as np
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwise.operators import kmeans_tasks
 from tillwise.operators.frames import local_frame, record, union_all
-from tillwise.schemas import DOUBLE, INT, LONG, VECTOR, schema
-from tillwise.session import shuffle_partitions
-from tillwise.workspace import cached, materialize, stage
+from tillwise.schemas import BOOLEAN, DOUBLE, INT, LONG, VECTOR, schema
+from tillwise.workspace import cached, materialize
 
 cloudpickle.register_pickle_by_value(kmeans_tasks)
 
@@ -35,10 +33,9 @@ MAX_PASSES = 300
 FIT_TOLERANCE = 0.003
 _ROUNDING_ERROR = 1e-12
 
-# A population gets the finest of these grids, in cells per unit, that it fills about so many cells
-# of. The last is fine enough to give each distinct point a cell of its own.
-_RESOLUTIONS = (0, 2, 4, 8, 16, 64, 256, 4_096, 2**60)
-_MAX_CELLS = 5_000
+# A centroid that keeps its direction goes this many times the way to its cluster's mean. Any
+# factor below 2 still lowers the cost, and slow drifts take about half as many passes.
+_OVERSHOOT = 1.9
 
 # At most this many models share a pass and are held in memory together; more take turns.
 _MODELS_PER_PASS = 5_000
@@ -67,6 +64,12 @@ class Clustering:
     sizes: np.ndarray = field(init=False)
     costs: np.ndarray = field(init=False)
     outlier: Sequence[float] | None = field(init=False)
+    _last_steps: np.ndarray | float = field(init=False, default=0.0)
+
+    @property
+    def k(self) -> int:
+        """The number of clusters."""
+        return len(self.centroids)
 
     def record_pass(self, clusters: Sequence[Row]) -> None:
         """Take in the sums of the clusters that had members, each in one row or several."""
@@ -92,7 +95,21 @@ class Clustering:
             refilled[self.sizes.argmin()] = self.outlier
             return refilled
         radius = np.sqrt(self.costs.sum() / self.sizes.sum())
-        return self.moved_centroids(FIT_TOLERANCE * radius + _ROUNDING_ERROR)
+        if self.moved_centroids(FIT_TOLERANCE * radius + _ROUNDING_ERROR) is None:
+            return None
+        steps = self.means - self.centroids
+        keeps_direction = (steps * self._last_steps).sum(axis=1, keepdims=True) > 0
+        self._last_steps = steps
+        return self.centroids + steps * np.where(keeps_direction, _OVERSHOOT, 1)
+
+
+@dataclass
+class _Seeding:
+    """A start whose centroids are being drawn. Its options differ in their last centroid."""
+
+    population: int
+    restart: int
+    options: list[np.ndarray]
 
 
 def nearest_cluster(
@@ -114,31 +131,31 @@ def fit(
     population: str | None = None,
     restarts: int = RESTARTS,
     seed: int = SEED,
-    every_restart: bool = False,
 ) -> DataFrame:
-    """Cluster rows by their standardized features.
+    """Cluster rows by their standardized features, from several starts for each cluster count.
 
-    Returns one row of ``(population, k, restart, cluster, *features, size, cost)`` per cluster,
-    numbered by the rising last feature. A population with under ``k`` distinct points has none.
+    Returns one row of ``(population, k, restart, cluster, *features, size, cost, chosen)`` per
+    cluster, numbered by the rising last feature. ``chosen`` marks the start of least cost, the
+    first among equals. A population with under ``k`` distinct points has no rows.
 
     Args:
         population: An integer column whose groups are clustered apart. By default all rows form
             population 0.
-        every_restart: Finish and return all starts, not only the one that did best on the grid.
     """
+    name = {"population": LONG, "k": INT, "restart": INT, "cluster": INT}
     centroid = dict.fromkeys(features, DOUBLE)
-    columns = schema(
-        population=LONG, k=INT, restart=INT, cluster=INT, **centroid, size=LONG, cost=DOUBLE
-    )
-    fitted = []
+    columns = schema(**name, **centroid, size=LONG, cost=DOUBLE, chosen=BOOLEAN)
+    spark, fitted = rows.sparkSession, []
+    if not cluster_counts:
+        return local_frame(spark, [], columns)
+    per_turn = max(1, _MODELS_PER_PASS // (restarts * len(cluster_counts)))
     with cached(_points(rows, features, population)) as points:
-        starts = _starts(points, features, cluster_counts, restarts, seed, every_restart)
-        for models in batched(starts, _MODELS_PER_PASS):
+        for populations in batched(_populations(points) if population else [0], per_turn):
+            models = _starts(points, populations, cluster_counts, restarts, seed)
             _settle(points, models, Clustering.improved_centroids, MAX_PASSES)
-            clusters = [row for model in models for row in _cluster_rows(model)]
-            frame = local_frame(rows.sparkSession, clusters, columns)
-            fitted.append(materialize(frame) if len(models) == _MODELS_PER_PASS else frame)
-    return union_all(fitted) if fitted else local_frame(rows.sparkSession, [], columns)
+            frame = local_frame(spark, _cluster_rows(models), columns)
+            fitted.append(materialize(frame) if len(populations) == per_turn else frame)
+    return union_all(fitted) if fitted else local_frame(spark, [], columns)
 
 
 def refine(
@@ -157,57 +174,79 @@ def refine(
 
 def _points(rows: DataFrame, features: Sequence[str], population: str | None = None) -> DataFrame:
     group = F.col(population) if population else F.lit(0)
-    return rows.select(group.cast("long").alias("population"), *features)
+    # A feature's last digits depend on the order of the sums that scaled it, so lots ignore them.
+    rounded = [F.rint(F.col(name) * 1e6) for name in features]
+    lot = F.xxhash64(*rows.drop(*features).columns, *rounded).alias("lot")
+    return rows.select(group.cast("long").alias("population"), lot, *features)
 
 
-def _grid_cells(points: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Each occupied cell with the mean and the number of its points.
+def _n_features(points: DataFrame) -> int:
+    return len(points.drop("population", "lot").columns)
 
-    Cells grow wider away from the mean. Their size follows the data, so that tight groups are
-    still told apart when an outlier has squeezed their standard scores together.
-    """
-    resolution = F.col("resolution")
-    cell = F.xxhash64(*[F.rint(F.asinh(name) * resolution) for name in features]).alias("cell")
-    finest = (
-        points.withColumn("resolution", F.explode(F.lit(list(_RESOLUTIONS))))
-        .groupBy("population", resolution)
-        .agg(F.approx_count_distinct(cell).alias("cells"))
-        .where(F.col("cells") <= _MAX_CELLS)
-        .groupBy("population")
-        .agg(F.max(resolution).alias("resolution"))
-    )
-    return (
-        points.join(stage(finest), "population")
-        .groupBy("population", (resolution == _RESOLUTIONS[-1]).alias("is_point"), cell)
-        .agg(F.count("*").alias("weight"), *[F.avg(name).alias(name) for name in features])
-    )
+
+def _populations(points: DataFrame) -> Iterator[int]:
+    distinct = materialize(points.select("population").distinct())
+    return (row.population for row in distinct.toLocalIterator())
 
 
 def _starts(
     points: DataFrame,
-    features: Sequence[str],
+    populations: Sequence[int],
     cluster_counts: Sequence[int],
     restarts: int,
     seed: int,
-    every_restart: bool,
-) -> Iterator[Clustering]:
-    keep = restarts if every_restart else 1
-
-    def choose(cells: pd.DataFrame) -> pd.DataFrame:
-        return kmeans_tasks.choose_starts(cells, features, restarts, seed, keep)
-
-    # Grids are small but slow to cluster, so they are spread out; their results are merged again.
-    starts = (
-        _grid_cells(points, features)
-        .withColumn("k", F.explode(F.lit(list(cluster_counts)).cast("array<int>")))
-        .repartition(shuffle_partitions(points.sparkSession), "population", "k")
-        .groupBy("population", "k")
-        .applyInPandas(choose, schema(population=LONG, k=INT, restart=INT, centroids=VECTOR))
-        .repartition("population")
+) -> list[Clustering]:
+    """Draw all starts. Those for fewer clusters are the first centroids of those for more.
+
+    A pass both measures the options that the pass before it drew, and draws from each of them.
+    """
+    nothing = np.empty((0, _n_features(points)))
+    seedings = [
+        _Seeding(population, restart, [nothing])
+        for population in populations
+        for restart in range(1, restarts + 1)
+    ]
+    starts, trials = [], 2 + int(np.log(max(cluster_counts)))
+    for k in range(max(cluster_counts) + 1):
+        draws = _draw(points, seedings, trials if k else 1, [seed, k]) if seedings else []
+        for seeding, outcomes in zip(seedings, draws):
+            best = _cheapest([outcome[0].cost for outcome in outcomes]) if outcomes[0] else 0
+            centroids = seeding.options[best]
+            if k in cluster_counts:
+                starts.append(Clustering(centroids, seeding.population, seeding.restart))
+            drawn = [trial.winner[1:] for trial in outcomes[best] if trial.cost > 0]
+            seeding.options = [np.vstack([centroids, point]) for point in drawn]
+        seedings = [seeding for seeding in seedings if seeding.options]
+    return starts
+
+
+def _draw(
+    points: DataFrame, seedings: Sequence[_Seeding], trials: int, seed: list[int]
+) -> list[list[list[Row]]]:
+    """For each option of each seeding, its ``cost`` and the ``winner`` of each trial."""
+    options = [(seeding, centroids) for seeding in seedings for centroids in seeding.options]
+    models = _by_population((seeding.population, centroids) for seeding, centroids in options)
+    salts = {
+        number: np.random.SeedSequence([*seed, seeding.restart]).generate_state(trials, np.uint64)
+        for number, (seeding, _) in enumerate(options)
+    }
+    by_task = points.mapInArrow(
+        lambda batches: kmeans_tasks.draw_candidates(batches, models, salts),
+        schema(model=LONG, trial=LONG, cost=DOUBLE, winner=VECTOR),
+    )
+    combined = by_task.groupBy("model", "trial").agg(
+        F.sum("cost").alias("cost"), F.min("winner").alias("winner")
     )
-    for start in materialize(starts).toLocalIterator():
-        centroids = np.array(start.centroids).reshape(start.k, len(features))
-        yield Clustering(centroids, start.population, start.restart)
+    outcomes = [[] for _ in options]
+    for row in sorted(combined.collect()):
+        outcomes[row.model].append(row)
+    in_order = iter(outcomes)
+    return [[next(in_order) for _ in seeding.options] for seeding in seedings]
+
+
+def _cheapest(costs: Sequence[float]) -> int:
+    """The place of the least cost, or of the first that only the order of summing sets apart."""
+    return int(np.argmax(np.array(costs) <= min(costs) * (1 + _ROUNDING_ERROR)))
 
 
 def _settle(
@@ -220,8 +259,8 @@ def _settle(
     tasks = points.rdd.getNumPartitions()
     while models:
         sums = _task_sums(points, models)
-        if tasks * sum(len(model.centroids) for model in models) > _MAX_COLLECTED_SUMS:
-            sums = _one_row_per_cluster(sums, n_features=len(points.columns) - 1)
+        if tasks * sum(model.k for model in models) > _MAX_COLLECTED_SUMS:
+            sums = _one_row_per_cluster(sums, _n_features(points))
         clusters = defaultdict(list)
         for row in sums.collect():
             clusters[row.model].append(row)
@@ -235,13 +274,18 @@ def _settle(
         models = unsettled
 
 
+def _by_population(models: Iterable[tuple[int, np.ndarray]]) -> kmeans_tasks.Models:
+    numbered = defaultdict(dict)
+    for number, (population, centroids) in enumerate(models):
+        numbered[population][number] = centroids
+    return numbered
+
+
 def _task_sums(points: DataFrame, models: Sequence[Clustering]) -> DataFrame:
     """Assign all points under all models, and sum up each cluster within each task."""
-    by_population = defaultdict(dict)
-    for number, model in enumerate(models):
-        by_population[model.population][number] = model.centroids
+    numbered = _by_population((model.population, model.centroids) for model in models)
     return points.mapInArrow(
-        lambda batches: kmeans_tasks.sum_clusters(batches, by_population),
+        lambda batches: kmeans_tasks.sum_clusters(batches, numbered),
         schema(model=LONG, cluster=LONG, outlier=VECTOR, sums=VECTOR),
     )
 
@@ -253,8 +297,12 @@ def _one_row_per_cluster(task_sums: DataFrame, n_features: int) -> DataFrame:
     )
 
 
-def _cluster_rows(model: Clustering) -> Iterator[tuple]:
-    name = (model.population, len(model.centroids), model.restart)
-    for cluster, index in enumerate(np.lexsort(model.centroids.T)):
-        centroid, size, cost = model.centroids[index], model.sizes[index], model.costs[index]
-        yield *name, cluster, *centroid.tolist(), int(size), float(cost)
+def _cluster_rows(models: Sequence[Clustering]) -> Iterator[tuple]:
+    contest = attrgetter("population", "k")
+    for name, group in groupby(sorted(models, key=contest), contest):
+        rivals = list(group)
+        winner = rivals[_cheapest([model.costs.sum() for model in rivals])]
+        for model in rivals:
+            for cluster, index in enumerate(np.lexsort(model.centroids.T)):
+                outcome = int(model.sizes[index]), float(model.costs[index]), model is winner
+                yield *name, model.restart, cluster, *model.centroids[index].tolist(), *outcome

@@ -1,60 +1,62 @@
 """The NumPy steps of k-means that run inside Spark tasks.
 
 This module is sent to the executors along with each task, so it imports nothing from the package.
+Batches hold a population, a lot and the features; a row's lot is a hash from which it draws.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
-_MAX_ITERATIONS = 300
-
-
-def choose_starts(
-    cells: pd.DataFrame, features: Sequence[str], restarts: int, seed: int, keep: int
-) -> pd.DataFrame:
-    """Cluster one population's grid cells from several starts, and keep the cheapest results."""
-    population, k = cells["population"].iloc[0], int(cells["k"].iloc[0])
-    fits = []
-    too_few_points = cells["is_point"].all() and len(cells) < k
-    if not too_few_points:
-        cells = cells.sort_values("cell")
-        points, weights = cells[list(features)].to_numpy().T, cells["weight"].to_numpy(float)
-        for restart in range(1, restarts + 1):
-            start = _spread_out(points, weights, k, np.random.default_rng([seed, restart]))
-            centroids, cost = _converge(points, weights, start)
-            fits.append((population, k, restart, centroids.ravel().tolist(), cost))
-    starts = pd.DataFrame(fits, columns=["population", "k", "restart", "centroids", "cost"])
-    return starts.sort_values(["cost", "restart"]).head(keep).drop(columns="cost")
-
-
-def sum_clusters(
-    batches: Iterable[pa.RecordBatch], models: Mapping[int, Mapping[int, np.ndarray]]
+# For each population, the centroids of each of its models by model number.
+Models = Mapping[int, Mapping[int, np.ndarray]]
+
+# The shifts and multipliers of the SplitMix64 hash.
+_MIXING_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
+
+
+def draw_candidates(
+    batches: Iterable[pa.RecordBatch], models: Models, salts: Mapping[int, np.ndarray]
 ) -> Iterator[pa.RecordBatch]:
+    """Measure unfinished sets of centroids, and draw a next centroid for each of a set's salts.
+
+    Every point waits a random time whose rate is its squared distance to the set. The first of
+    all points to finish is thereby drawn in proportion to that distance. Gives one row of
+    ``(model, trial, cost, winner)``, where the winner is a waiting time and the coordinates.
+    """
+    costs, winners = defaultdict(float), {}
+    for model, centroids, lots, points in _by_model(batches, models):
+        gaps = _nearest(points, centroids)[1] if len(centroids) else np.ones(len(lots))
+        costs[model] += gaps.sum()
+        for trial, salt in enumerate(salts[model]):
+            with np.errstate(divide="ignore"):
+                waits = -np.log(_uniform(lots.view(np.uint64) ^ salt)) / gaps
+            first = [waits.min(), *points[:, waits.argmin()]]
+            winners[model, trial] = min(first, winners.get((model, trial), first))
+    rows = [
+        {"model": model, "trial": trial, "cost": costs[model], "winner": winner}
+        for (model, trial), winner in winners.items()
+    ]
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows)
+
+
+def sum_clusters(batches: Iterable[pa.RecordBatch], models: Models) -> Iterator[pa.RecordBatch]:
     """Assign a task's points under every model of their population, and sum up each cluster.
 
     Gives one row of ``(model, cluster, outlier, sums)`` for each cluster with members. The sums
     are their number, their squared distances and their coordinates. The outlier is the squared
     distance and the coordinates of the model's worst-fitting point.
-
-    Args:
-        batches: A population column followed by the features.
-        models: For each population, the centroids of each of its models by model number.
     """
     sums, outliers = defaultdict(float), defaultdict(list)
-    for batch in batches:
-        populations, *axes = (column.to_numpy() for column in batch.columns)
-        for population in models.keys() & np.unique(populations).tolist():
-            points = np.array([axis[populations == population] for axis in axes])
-            for model, centroids in models[population].items():
-                clusters, distances = _nearest(points, centroids)
-                summed = [np.ones_like(distances), distances, *points]
-                sums[model] += _sums_by_cluster(clusters, summed, len(centroids))
-                worst = distances.argmax()
-                outliers[model] = max(outliers[model], [distances[worst], *points[:, worst]])
+    for model, centroids, _, points in _by_model(batches, models):
+        clusters, distances = _nearest(points, centroids)
+        summed = [None, distances, *points]
+        sums[model] += np.column_stack([np.bincount(clusters, v, len(centroids)) for v in summed])
+        worst = distances.argmax()
+        outliers[model] = max(outliers[model], [distances[worst], *points[:, worst]])
     rows = [
         {"model": model, "cluster": cluster, "outlier": outliers[model], "sums": cluster_sums}
         for model, model_sums in sums.items()
@@ -65,48 +67,26 @@ def sum_clusters(
         yield pa.RecordBatch.from_pylist(rows)
 
 
-def _sums_by_cluster(clusters: np.ndarray, values: Iterable[np.ndarray], k: int) -> np.ndarray:
-    return np.column_stack([np.bincount(clusters, value, k) for value in values])
-
-
-def _squared_distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    """From points as (features, n) and centroids as (k, features) to distances as (k, n)."""
-    return sum((axis - centres[:, None]) ** 2 for axis, centres in zip(points, centroids.T))
+def _by_model(
+    batches: Iterable[pa.RecordBatch], models: Models
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Each model's number and centroids, with a batch's lots and (features, n) points for it."""
+    for batch in batches:
+        populations, lots, *axes = (column.to_numpy() for column in batch.columns)
+        for population in models.keys() & np.unique(populations).tolist():
+            members = populations == population
+            points = np.array([axis[members] for axis in axes])
+            for model, centroids in models[population].items():
+                yield model, centroids, lots[members], points
 
 
 def _nearest(points: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distances = _squared_distances(points, centroids)
+    distances = sum((axis - centres[:, None]) ** 2 for axis, centres in zip(points, centroids.T))
     return distances.argmin(axis=0), distances.min(axis=0)
 
 
-def _spread_out(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007) on weighted points."""
-    trials = 2 + int(np.log(k))
-    chosen = [random.choice(len(weights), p=weights / weights.sum())]
-    gaps = _squared_distances(points, points.T[chosen])[0]
-    while len(chosen) < k:
-        pull = weights * gaps if gaps.any() else weights
-        candidates = random.choice(len(weights), size=trials, p=pull / pull.sum())
-        gaps_with = np.minimum(gaps, _squared_distances(points, points.T[candidates]))
-        best = (gaps_with @ weights).argmin()
-        chosen.append(candidates[best])
-        gaps = gaps_with[best]
-    return points.T[chosen]
-
-
-def _converge(
-    points: np.ndarray, weights: np.ndarray, centroids: np.ndarray
-) -> tuple[np.ndarray, float]:
-    """Lloyd's algorithm on weighted points, until no centroid moves."""
-    k = len(centroids)
-    for _ in range(_MAX_ITERATIONS):
-        clusters, distances = _nearest(points, centroids)
-        sizes = np.bincount(clusters, weights, k)[:, None]
-        sums = _sums_by_cluster(clusters, points * weights, k)
-        means = np.divide(sums, sizes, out=centroids.copy(), where=sizes > 0)
-        if np.array_equal(means, centroids):
-            break
-        centroids = means
-    return centroids, float(distances @ weights)
+def _uniform(bits: np.ndarray) -> np.ndarray:
+    """Numbers strictly between 0 and 1 that look independent, however alike the inputs are."""
+    for shift, multiplier in _MIXING_STEPS:
+        bits = (bits ^ (bits >> shift)) * np.uint64(multiplier)
+    return ((bits >> 12) + 0.5) / 2**52

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.errors import NotEnoughDataError
-from tillwise.operators import kmeans, measures, rfm, sales, segments
-from tillwise.operators.filters import match_filters
+from tillwise.operators import kmeans, rfm, sales, segments
+from tillwise.operators.filtered_sales import BASKET_COLUMNS, FilteredSales
+from tillwise.operators.filters import Selection
 from tillwise.operators.frames import local_frame
 from tillwise.operators.scaling import standardize_within
 from tillwise.operators.segments import SCORES, SEGMENT_NAMES, Buyers, SegmentModel
@@ -26,8 +27,9 @@ def fit_model(buyers: Buyers, seed: int = kmeans.SEED) -> SegmentModel:
 
 
 def name_model(buyers: Buyers, clusters: DataFrame) -> SegmentModel:
-    """Turn the cluster rows of one fit into a model. Raises if the fit found no clusters."""
-    centroids = [tuple(row[1:]) for row in sorted(clusters.select("cluster", *SCORES).collect())]
+    """Turn the chosen clusters of a fit into a model. Raises if the fit found no clusters."""
+    chosen = clusters.where("chosen").select("cluster", *SCORES)
+    centroids = [tuple(row[1:]) for row in sorted(chosen.collect())]
     if not centroids:
         raise NotEnoughDataError(
             f"{CLUSTERS} segments need at least {CLUSTERS} customers with different figures"
@@ -39,17 +41,8 @@ def name_model(buyers: Buyers, clusters: DataFrame) -> SegmentModel:
 
 def compare_restarts(buyers: Buyers, seed: int = kmeans.SEED) -> DataFrame:
     """The four clusters that each of ten starts reaches; ``chosen`` marks the cheapest start."""
-    fits = kmeans.fit(buyers.scored, SCORES, [CLUSTERS], seed=seed, every_restart=True)
-    costed = fits.withColumn("total", F.sum("cost").over(Window.partitionBy("k", "restart")))
-    cheapest = F.min_by("restart", F.struct("total", "restart")).over(Window.partitionBy("k"))
-    return costed.select(
-        "restart",
-        "cluster",
-        *SCORES,
-        F.col("size").alias("customers"),
-        "cost",
-        (F.col("restart") == cheapest).alias("chosen"),
-    )
+    fits = kmeans.fit(buyers.scored, SCORES, [CLUSTERS], seed=seed)
+    return fits.drop("population", "k").withColumnRenamed("size", "customers")
 
 
 def compare_cluster_counts(
@@ -59,9 +52,9 @@ def compare_cluster_counts(
 
     A ``k`` that is not below the number of distinct points leaves no variance, and is left out.
     """
-    points = buyers.scored.select(*SCORES)
-    customers, distinct = points.agg(F.count("*"), F.count_distinct(*SCORES)).first()
-    fits = kmeans.fit(points, SCORES, [k for k in cluster_counts if k < distinct], seed=seed)
+    customers, distinct = buyers.scored.agg(F.count("*"), F.count_distinct(*SCORES)).first()
+    possible = [k for k in cluster_counts if k < distinct]
+    fits = kmeans.fit(buyers.scored, SCORES, possible, seed=seed).where("chosen")
 
     # Every standard score that varies at all has a variance of 1.
     scatter = customers * sum(deviation > 0 for deviation in buyers.scaler.deviations)
@@ -98,8 +91,9 @@ def segment_within_filters(store: Store, filters: DataFrame, seed: int = kmeans.
     Recency runs to the filter's own latest order. A filter with too few customers has no rows.
     """
     by = ["filter_id"]
-    matched = match_filters(sales.category_baskets(store), filters)
-    totals = materialize(rfm.customer_totals(measures.per_order(matched, by), by))
+    baskets = sales.category_baskets(Selection.covering(filters).narrow(store))
+    matched = FilteredSales.of(stage(baskets[BASKET_COLUMNS]), filters)
+    totals = materialize(matched.customer_totals())
     latest = stage(totals.groupBy(*by).agg(F.max("last_order_date").alias("latest")))
     figures = (
         totals.join(latest, by)
@@ -108,7 +102,7 @@ def segment_within_filters(store: Store, filters: DataFrame, seed: int = kmeans.
     )
     scored = materialize(standardize_within(figures, segments.features(), by))
 
-    fits = kmeans.fit(scored, SCORES, [CLUSTERS], population="filter_id", seed=seed)
+    fits = kmeans.fit(scored, SCORES, [CLUSTERS], population="filter_id", seed=seed).where("chosen")
     numbered = F.map_from_entries(F.collect_list(F.struct("cluster", F.array(*SCORES))))
     models = fits.groupBy(F.col("population").alias("filter_id")).agg(numbered.alias("centroids"))
     centroids = [F.col("centroids")[cluster] for cluster in range(CLUSTERS)]

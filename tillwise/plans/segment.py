@@ -71,15 +71,18 @@ def save_segments(buyers: Buyers, outputs: Outputs, seed: int = kmeans.SEED) ->
 
 
 def train_model(store: Store, outputs: Outputs, seed: int = kmeans.SEED) -> DataFrame:
-    """Fit from ten starts, save the best for `score_customers`, and return what each reached."""
+    """Fit from ten starts, save the best for `score_customers`, and return what each reached.
+
+    A refused fit gives no rows. It still replaces the earlier model, so scoring is refused too.
+    """
     buyers = Buyers.of(store)
     restarts = materialize(segment_fitting.compare_restarts(buyers, seed))
     try:
-        model = segment_fitting.name_model(buyers, restarts.where("chosen"))
+        model = segment_fitting.name_model(buyers, restarts)
     except NotEnoughDataError as refusal:
         logger.warning("No segment model: %s", refusal)
-    else:
-        save_model(store.spark, model, outputs.path(MODEL))
+        model = None
+    save_model(store.spark, model, outputs.path(MODEL))
     return restarts
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+from tillwise.errors import NotEnoughDataError
 from tillwise.operators.frames import local_frame
 from tillwise.operators.scaling import Scaler
 from tillwise.operators.segments import SegmentModel
@@ -11,11 +12,11 @@ from tillwise.sources.tables import Table
 _MODEL = schema(cluster=INT, segment=TEXT, centroid=VECTOR, means=VECTOR, deviations=VECTOR)
 
 
-def save_model(spark: SparkSession, model: SegmentModel, folder: str) -> None:
-    """Save a model in place of the one in the folder."""
+def save_model(spark: SparkSession, model: SegmentModel | None, folder: str) -> None:
+    """Save a model, or the lack of one, in place of the one in the folder."""
     rows = [
         (cluster, segment, centroid, model.scaler.means, model.scaler.deviations)
-        for cluster, (segment, centroid) in enumerate(model.centroids.items())
+        for cluster, (segment, centroid) in enumerate(model.centroids.items() if model else ())
     ]
     Table(spark, folder, _MODEL).replace(local_frame(spark, rows, _MODEL))
 
@@ -23,5 +24,7 @@ def save_model(spark: SparkSession, model: SegmentModel, folder: str) -> None:
 def load_model(spark: SparkSession, folder: str) -> SegmentModel:
     """Load the model that was last saved in the folder."""
     rows = sorted(Table(spark, folder, _MODEL).read().collect())
+    if not rows:
+        raise NotEnoughDataError(f"The last fit of the model in {folder} was refused")
     scaler = Scaler(tuple(rows[0].means), tuple(rows[0].deviations))
     return SegmentModel(scaler, {row.segment: tuple(row.centroid) for row in rows})
