@@ -1,13 +1,19 @@
 """The plans must stay fit for large tables: pruned, pushed down, and split at hot keys."""
 
 import re
+from datetime import date
 
 import pytest
 
-from tests.support.compare import assert_same_rows, run_sql
+from tests.support.compare import assert_same_rows, run_sql, texts
 from tests.support.datasets import settings
+from tillwise import schemas, workspace
+from tillwise.operators import dashboard
+from tillwise.operators.frames import local_frame
 from tillwise.queries import reports
 from tillwise.queries.catalog import named_queries, sql_of
+from tillwise.sources.dataset import read_store
+from tillwise.sources.written_store import write_store
 
 QUERIES = named_queries()
 REPORTS = [name for name, query in QUERIES.items() if query.__module__ == reports.__name__]
@@ -55,6 +61,38 @@ def test_a_selection_reaches_the_scans(spark, sample, plan_of):
     assert "In(region" in pushed and "In(category" in pushed
 
 
+@pytest.mark.parametrize(
+    "panel", [dashboard.summarize_filters, dashboard.filtered_kpis, dashboard.filtered_top_products]
+)
+def test_narrow_saved_filters_reach_the_scans(spark, awkward, plan_of, monkeypatch, panel):
+    narrow = [
+        (1, "", date(2024, 3, 1), date(2024, 3, 31), ["East", None], ["Garden"], None),
+        (2, "", date(2024, 2, 1), date(2024, 2, 2), ["West"], ["Kitchen"], None),
+    ]
+    plans = []
+
+    def stage(rows):
+        plans.append(plan_of(rows))
+        return workspace.stage(rows)
+
+    monkeypatch.setattr(dashboard, "stage", stage)
+    panel(read_store(spark, awkward), local_frame(spark, narrow, schemas.REPORT_FILTERS))
+    (plan,) = plans
+    pushed = " ".join(re.findall(r"PushedFilters: .*", plan))
+    assert "GreaterThanOrEqual(order_date,2024-02-01)" in pushed
+    assert "LessThanOrEqual(order_date,2024-03-31)" in pushed
+    assert "In(region" in pushed and "In(category" in pushed and "Generate" not in plan
+
+
+def test_a_range_of_dates_opens_only_its_years_of_the_stored_orders(tiny_store, outputs, plan_of):
+    tables = write_store(tiny_store, outputs.store_folder)
+    moved = [("O3", "C2", date(2023, 2, 1)), ("O6", "C4", date(2024, 2, 2))]
+    tables.orders.upsert(local_frame(outputs.spark, moved, schemas.ORDERS))
+    orders = outputs.open_store(date(2024, 2, 1), date(2024, 2, 29)).orders
+    assert texts(orders) == ["O4 C3 2024-02-29", "O6 C4 2024-02-02"]
+    assert re.search(r"PartitionFilters: \[.*year#\d+ >= 2024", plan_of(orders))
+
+
 @pytest.mark.parametrize(
     ("name", "columns"),
     [

@@ -10,6 +10,7 @@ from tests.support.failures import file_times, stopped_before_publishing
 from tillwise.errors import MissingDataError
 from tillwise.operators.frames import local_frame
 from tillwise.schemas import LONG, TEXT, schema
+from tillwise.sources import files
 from tillwise.sources.tables import AppendTable, Table
 
 COLUMNS = schema(key=TEXT, value=LONG)
@@ -23,7 +24,7 @@ def rows(spark):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "stock"), COLUMNS, key=("key",), max_change_sets=3)
+    return Table(spark, str(tmp_path / "stock"), COLUMNS, key=("key",), merge_every=3)
 
 
 def test_a_table_that_was_never_written_is_missing(table):
@@ -64,7 +65,7 @@ def test_a_stopped_write_changes_nothing_and_the_next_one_succeeds(table, rows):
     assert texts(table.read()) == ["a 1", "c 3"] and table.versions.is_finished()
 
 
-def test_upserts_replace_all_rows_of_a_key_before_and_after_they_are_folded(table, rows):
+def test_upserts_replace_all_rows_of_a_key_before_and_after_they_are_merged(table, rows):
     steps = [
         (["a1", "a2", "b1", "z0"], ["a 1", "a 2", "b 1"]),
         (["a3", "c1", "c1"], ["a 3", "b 1", "c 1", "c 1"]),
@@ -76,14 +77,33 @@ def test_upserts_replace_all_rows_of_a_key_before_and_after_they_are_folded(tabl
     for changes, expected in steps:
         table.upsert(rows(*changes), remove_if=F.col("value") == 0)
         assert texts(table.read()) == expected
-    assert not any("v00000001" in path for path in table.read().inputFiles())
+    table.compact()
+    assert texts(table.read()) == expected and len(table.versions.live()) == 1
 
 
-def test_a_repeated_batch_is_upserted_once_even_right_after_folding(table, rows):
+def test_small_and_empty_upserts_never_rewrite_the_base(spark, table, rows):
+    table.replace(spark.range(1_000).select(F.col("id").cast("string"), "id").toDF(*COLUMNS.names))
+    (base,) = table.versions.live()
+    for n in range(25):
+        table.upsert(rows(f"{'abcde'[n % 5]}{n}"))
+        written = table.versions.started()
+        table.upsert(rows())
+        assert table.versions.started() == written
+
+    *change_sets, full = table.versions.live()
+    assert full == base and len(change_sets) == 5
+    assert spark.read.schema(COLUMNS).parquet(f"{table.folder}/*").count() < 1_100
+    assert texts(table.read())[-6:] == ["999 999", "a 20", "b 21", "c 22", "d 23", "e 24"]
+
+
+def test_a_repeated_batch_is_upserted_once_even_right_after_merging(table, rows):
     for batch_id in range(5):
         table.upsert(rows(f"a{batch_id}"), batch_id=batch_id)
         table.upsert(rows("a99"), batch_id=batch_id)
         assert texts(table.read()) == [f"a {batch_id}"]
+    table.compact()
+    table.upsert(rows("a99"), batch_id=4)
+    assert texts(table.read()) == ["a 4"]
 
 
 def test_a_repeated_or_stopped_batch_is_appended_once(spark, tmp_path, rows):
@@ -94,3 +114,14 @@ def test_a_repeated_or_stopped_batch_is_appended_once(spark, tmp_path, rows):
     for _ in range(2):
         log.append(rows("a1", "b2"), batch_id=1)
     assert texts(log.read()) == ["a 1", "a 1", "b 2"]
+
+
+def test_reading_an_appended_table_needs_no_file_call_per_batch(spark, tmp_path, rows, monkeypatch):
+    log = AppendTable(spark, str(tmp_path / "log"), COLUMNS, merge_every=4)
+    for batch_id in range(17):
+        for _ in range(2):
+            log.append(rows(f"a{batch_id}"), batch_id)
+
+    calls, exists = [], files.exists
+    monkeypatch.setattr(files, "exists", lambda *path: calls.append(path) or exists(*path))
+    assert texts(log.read()) == [f"a {batch_id}" for batch_id in range(17)] and len(calls) == 2

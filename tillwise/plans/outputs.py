@@ -2,6 +2,7 @@
 
 import posixpath
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -27,9 +28,9 @@ class Outputs:
         """The folder of the written store."""
         return self.path("store")
 
-    def open_store(self) -> Store:
-        """The store as it was last written."""
-        return open_store(self.spark, self.store_folder)
+    def open_store(self, start: date | None = None, end: date | None = None) -> Store:
+        """The store as it was last written, if need be with the orders of some dates only."""
+        return open_store(self.spark, self.store_folder, start, end)
 
     @property
     def forecast(self) -> CsvTable:

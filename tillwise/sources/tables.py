@@ -1,28 +1,43 @@
-"""Written Parquet tables that can be replaced, upserted by key or appended to exactly once."""
+"""Written Parquet tables that can be replaced, upserted by key or appended to exactly once.
 
+An upsert or append writes only its own rows, as a change set. Whenever so many change sets of one
+level have gathered, they are merged into one of the next level. So a changed row is rewritten, and
+a reader opens folders, in numbers that grow only with the logarithm of the writes.
+"""
+
+from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from tillwise import schemas
 from tillwise.errors import MissingDataError
-from tillwise.sources.versions import CHANGES, Version, Versions
+from tillwise.sources.versions import CHANGES, SINCE, Version, Versions
+from tillwise.workspace import staged
+
+CHANGE_SETS_PER_MERGE = 8
+
+_BATCH = "batch"
+_LEVEL = "level"
+_YEAR = schemas.schema(year=schemas.INT)
+_BOOKKEEPING = schemas.schema(_removed=schemas.BOOLEAN, _change_set=schemas.INT)
 
 
 @dataclass(frozen=True)
 class Table:
     """A table made of its last full version and the change sets written since.
 
-    An upsert writes only the changed rows, so its cost follows the change and not the table.
-    Reading applies the change sets with an anti-join. Once ``max_change_sets`` have gathered,
-    they are folded into a new full version.
+    Reading applies the change sets with an anti-join. Only `replace` and `compact` write a full
+    version.
 
     Attributes:
         key: Columns by which an upsert replaces rows. Several rows may share a key.
-        dated_by: A date column. Files are split by its year and sorted by it, so that Parquet
-            statistics let a date filter skip most of them.
+        dated_by: A date column. A full version is split by its year and sorted by it, so that a
+            range of dates skips whole folders, and by Parquet statistics most of the rest.
     """
 
     spark: SparkSession
@@ -30,7 +45,7 @@ class Table:
     schema: StructType
     key: tuple[str, ...] = ()
     dated_by: str | None = None
-    max_change_sets: int = 24
+    merge_every: int = CHANGE_SETS_PER_MERGE
 
     @property
     def versions(self) -> Versions:
@@ -41,25 +56,24 @@ class Table:
         """Whether anything has been published."""
         return any(self.versions.published())
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later writes do not change the returned DataFrame."""
+    def read(self, start: date | None = None, end: date | None = None) -> DataFrame:
+        """The rows as they are now, if need be only those dated from start through end.
+
+        Later writes do not change the returned DataFrame.
+        """
         live = self.versions.live()
         if not live:
             raise MissingDataError(f"No finished table in {self.folder}")
         *change_sets, full = live
-        rows = _scan(self.spark, [full], self.schema)
-        if not change_sets:
-            return rows
-        bookkeeping = schemas.schema(_removed=BooleanType(), _change_set=schemas.INT)
-        changes = _scan(self.spark, change_sets, StructType([*self.schema, *bookkeeping]))
-        # Spark can split only the left side of an anti-join, so repeats of a key are dropped here.
-        keys = changes.select(*self.key, "_change_set").distinct()
-        if len(change_sets) > 1:
-            newest = keys.groupBy(*self.key).agg(F.max("_change_set").alias("_change_set"))
-            changes = changes.join(newest, newest.columns, "left_semi")
-        untouched = rows.join(keys, list(self.key), "left_anti")
-        changed = changes.where(~F.col("_removed"))
-        return untouched.select(self.schema.names).unionByName(changed.select(self.schema.names))
+        rows = self._read_years(full, start, end)
+        if change_sets:
+            changes = self._read_changes(change_sets)
+            # Spark can split only the left side of an anti-join, so repeats of a key are dropped.
+            untouched = rows.join(changes.select(*self.key).distinct(), list(self.key), "left_anti")
+            changed = self._latest_changes(change_sets).where(~F.col("_removed"))
+            rows = untouched.select(rows.columns).unionByName(changed.select(rows.columns))
+        rows = rows.where(F.col(self.dated_by) >= start) if start else rows
+        return rows.where(F.col(self.dated_by) <= end) if end else rows
 
     def read_or_empty(self) -> DataFrame:
         """Like `read`, but a table that was never written has no rows."""
@@ -67,59 +81,84 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""
-        self._publish(rows.to(self.schema))
+        self._publish_full(rows.to(self.schema))
 
     def upsert(
         self, rows: DataFrame, remove_if: Column | None = None, batch_id: int | None = None
     ) -> None:
-        """Replace everything stored under the rows' keys by the rows.
+        """Replace everything stored under the rows' keys by the rows. No rows leave no trace.
 
         Args:
             remove_if: Holds for those of the rows that only remove what is stored under their key.
             batch_id: Identifies the input behind the rows. A repeat of the last one is skipped.
         """
-        live = self.versions.live()
-        tags = _batch_tags(batch_id)
+        newest = next(self.versions.published(), None)
         removed = F.lit(False) if remove_if is None else remove_if
-        if live and _holds_batch(live[0], batch_id):
-            return
-        if not live:
-            self._publish(rows.to(self.schema).where(~removed), *tags)
-            return
-        changes = rows.to(self.schema).withColumn("_removed", removed)
-        self._publish(changes.withColumn("_change_set", F.lit(len(live))), CHANGES, *tags)
-        if len(live) >= self.max_change_sets:
-            self._publish(self.read(), *tags)
-
-    def _publish(self, rows: DataFrame, *tags: str) -> None:
+        if newest is None:
+            self._publish_full(rows.to(self.schema).where(~removed), batch_id)
+        elif not _holds_batch(newest, batch_id):
+            bookkeeping = {"_removed": removed, "_change_set": F.lit(newest.number + 1)}
+            # The rows may be costly, or a stream's batch that must be computed exactly once.
+            with staged(self.spark, rows.to(self.schema).withColumns(bookkeeping)) as changes:
+                _publish_changes(self.versions, changes, batch_id)
+            _merge_change_sets(self.versions, self.merge_every, self._latest_changes)
+
+    def compact(self) -> None:
+        """Fold the change sets, if there are any, into a new full version."""
+        newest = self.versions.current()
+        if CHANGES in newest.tags:
+            self._publish_full(self.read(), newest.numbered_tag(_BATCH))
+
+    def _read_years(self, full: Version, start: date | None, end: date | None) -> DataFrame:
+        if not (start or end):
+            return _scan(self.spark, [full], self.schema)
+        rows = self.spark.read.schema(StructType([*self.schema, *_YEAR])).parquet(full.path)
+        in_years = F.col("year").between((start or date.min).year, (end or date.max).year)
+        return rows.where(in_years).drop("year")
+
+    def _read_changes(self, change_sets: list[Version]) -> DataFrame:
+        return _scan(self.spark, change_sets, StructType([*self.schema, *_BOOKKEEPING]))
+
+    def _latest_changes(self, change_sets: list[Version]) -> DataFrame:
+        """The rows of each key from the last change set that has the key."""
+        changes = self._read_changes(change_sets)
+        if len(change_sets) == 1:
+            return changes
+        newest = changes.groupBy(*self.key).agg(F.max("_change_set").alias("_change_set"))
+        return changes.join(newest, newest.columns, "left_semi")
+
+    def _publish_full(self, rows: DataFrame, batch_id: int | None = None) -> None:
         writer = rows.write
         if self.dated_by:
             by_year = rows.withColumn("year", F.year(self.dated_by))
             writer = by_year.sortWithinPartitions("year", self.dated_by).write.partitionBy("year")
-        with self.versions.publish(*tags) as path:
+        with self.versions.publish(*_batch_tags(batch_id)) as path:
             writer.mode("append").parquet(path)
 
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table that grows by one version for each batch of a stream."""
+    """A table that grows by the batches of a stream."""
 
     spark: SparkSession
     folder: str
     schema: StructType
+    merge_every: int = CHANGE_SETS_PER_MERGE
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch's rows, unless the batch is a replay of one that was added already."""
+        """Add a staged batch's rows, unless it is a replay of one that was added already."""
         versions = Versions(self.spark, self.folder)
         newest = next(versions.published(), None)
-        if newest and _holds_batch(newest, batch_id):
-            return
-        with versions.publish(CHANGES, *_batch_tags(batch_id)) as path:
-            rows.to(self.schema).write.mode("append").parquet(path)
+        if newest is None or not _holds_batch(newest, batch_id):
+            _publish_changes(versions, rows.to(self.schema), batch_id)
+            _merge_change_sets(versions, self.merge_every, self._read_batches)
 
     def read(self) -> DataFrame:
         """The rows of all batches added so far."""
-        return _scan(self.spark, Versions(self.spark, self.folder).live(), self.schema)
+        return self._read_batches(Versions(self.spark, self.folder).live())
+
+    def _read_batches(self, batches: list[Version]) -> DataFrame:
+        return _scan(self.spark, batches, self.schema)
 
 
 def save_table(rows: DataFrame, folder: str, dated_by: str | None = None) -> DataFrame:
@@ -134,14 +173,36 @@ def load_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(Versions(spark, folder).current().path, recursiveFileLookup=True)
 
 
+def _publish_changes(versions: Versions, rows: DataFrame, batch_id: int | None) -> None:
+    if not rows.isEmpty():
+        with versions.publish(CHANGES, *_batch_tags(batch_id)) as path:
+            rows.write.mode("append").parquet(path)
+
+
+def _merge_change_sets(
+    versions: Versions, count: int, combine: Callable[[list[Version]], DataFrame]
+) -> None:
+    """While the newest ``count`` change sets are of one level, replace them by one of the next."""
+    while True:
+        change_sets = [version for version in versions.live() if CHANGES in version.tags]
+        level = change_sets[0].numbered_tag(_LEVEL, 0) if change_sets else 0
+        peers = list(takewhile(lambda older: older.numbered_tag(_LEVEL, 0) <= level, change_sets))
+        if len(peers) < count:
+            return
+        since = peers[-1].numbered_tag(SINCE, peers[-1].number)
+        batch = _batch_tags(peers[0].numbered_tag(_BATCH))
+        with versions.publish(CHANGES, f"{_LEVEL}{level + 1}", f"{SINCE}{since}", *batch) as path:
+            combine(peers).write.mode("append").parquet(path)
+
+
 def _scan(spark: SparkSession, versions: list[Version], schema: StructType) -> DataFrame:
     paths = [version.path for version in versions]
     return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
 
 def _batch_tags(batch_id: int | None) -> list[str]:
-    return [] if batch_id is None else [f"batch{batch_id}"]
+    return [] if batch_id is None else [f"{_BATCH}{batch_id}"]
 
 
 def _holds_batch(version: Version, batch_id: int | None) -> bool:
-    return any(tag in version.tags for tag in _batch_tags(batch_id))
+    return batch_id is not None and version.numbered_tag(_BATCH) == batch_id

@@ -8,6 +8,7 @@ An output has one writer at a time. Superseded versions are listed but never del
 whoever runs the jobs knows when their last readers have finished.
 """
 
+import math
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -21,6 +22,9 @@ from tillwise.sources import files
 # The tag of a version that adds to those before it instead of replacing them.
 CHANGES = "changes"
 
+# The tag of changes that stand for all earlier ones from its number on, as in ``since12``.
+SINCE = "since"
+
 _STARTED = "_STARTED"
 _PUBLISHED = "_PUBLISHED"
 _VERSION_NAME = re.compile(r"v(\d+)((?:-\w+)*)")
@@ -34,6 +38,11 @@ class Version:
     number: int
     tags: tuple[str, ...]
 
+    def numbered_tag(self, name: str, default: int | None = None) -> int | None:
+        """The number in the tag of that name, such as 7 in ``batch7``."""
+        tagged = (int(tag.removeprefix(name)) for tag in self.tags if tag.startswith(name))
+        return next(tagged, default)
+
 
 @dataclass(frozen=True)
 class Versions:
@@ -68,11 +77,13 @@ class Versions:
 
     def live(self) -> list[Version]:
         """The versions that make up the output, newest first, down to the last full one."""
-        live = []
-        for version in self.published():
-            live.append(version)
-            if CHANGES not in version.tags:
-                break
+        live, covered_from = [], math.inf
+        for version in self.started():
+            if version.number < covered_from and self._is_published(version):
+                live.append(version)
+                if CHANGES not in version.tags:
+                    break
+                covered_from = version.numbered_tag(SINCE, version.number)
         return live
 
     def superseded(self) -> list[Version]:

@@ -6,6 +6,7 @@ items. Merges then upsert the tables of the current version one by one.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -42,14 +43,28 @@ class StoreTables:
         """The tables of the newest finished version in a store folder."""
         return cls.at(spark, Versions(spark, folder).current().path)
 
-    def read(self) -> Store:
-        """The tables' rows. Raises `MissingDataError` naming a table that is absent."""
-        return Store(**{name: table.read() for name, table in vars(self).items()})
+    def read(self, start: date | None = None, end: date | None = None) -> Store:
+        """The tables' rows. Raises `MissingDataError` naming a table that is absent.
+
+        With dates, only the orders from start through end are there; other years are not opened.
+        """
+        return Store(
+            self.customers.read(),
+            self.products.read(),
+            self.orders.read(start, end),
+            self.order_items.read(),
+        )
+
+    def compact(self) -> None:
+        """Rewrite each table that merges have changed, so that reading it needs no anti-join."""
+        run_together(self.orders.spark, *[table.compact for table in vars(self).values()])
 
 
-def open_store(spark: SparkSession, folder: str) -> Store:
-    """Open the store that was last written to a folder."""
-    return StoreTables.current(spark, folder).read()
+def open_store(
+    spark: SparkSession, folder: str, start: date | None = None, end: date | None = None
+) -> Store:
+    """Open the store that was last written to a folder, if need be for some order dates only."""
+    return StoreTables.current(spark, folder).read(start, end)
 
 
 def write_store(
