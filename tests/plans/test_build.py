@@ -2,6 +2,7 @@
 
 from tests.support.failures import file_times, stopped_before_publishing
 from tests.support.tiny_shop import LINES
+from tillwise.operators.activity import MonthlyActivity
 from tillwise.plans import build, load
 
 
@@ -28,5 +29,5 @@ def test_a_build_runs_only_when_something_is_unfinished_or_it_is_forced(outputs,
 
 def test_outputs_that_no_finished_build_made_together_are_not_complete(outputs, tiny_store):
     load.import_store(tiny_store, outputs)
-    build.refit_models(tiny_store, outputs)
+    build.refit_models(MonthlyActivity.of(tiny_store), outputs)
     assert not build.is_complete(outputs)

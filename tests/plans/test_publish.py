@@ -1,14 +1,22 @@
 """The BI extracts and the BI report's pages."""
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, run_sql
+from tests.support.datasets import feed_line
+from tests.support.failures import csv_records, stopped_before_publishing
+from tillwise import schemas
 from tillwise.errors import MissingDataError
+from tillwise.operators import rfm
+from tillwise.operators.frames import local_frame
 from tillwise.plans import forecast, publish
 from tillwise.plans.outputs import Outputs
-from tillwise.queries import dashboards_sql
+from tillwise.queries import dashboards_sql, merging, merging_sql
 from tillwise.queries.shared_sql import FILTER_MATCHES, MATCHED
 from tillwise.sources.dataset import read_store, read_table
+from tillwise.sources.written_store import write_store
 
 # Each visual of the sales pages, as its series, its label and then one column per measure.
 SALES_VISUALS = {
@@ -132,17 +140,68 @@ def test_the_report_has_four_pages_and_no_other_visuals(report):
 def test_exporting_again_replaces_the_extracts(spark, report):
     outputs = Outputs(spark, report[1])
     saved = {"forecast": outputs.forecast.read(), "segments": outputs.segments.read()}
-    counts = publish.export_bi_extracts(outputs)
-    assert counts == {name: rows.count() for name, rows in saved.items()}
+    published = publish.export_bi_extracts(outputs)
     for name, extract in publish.bi_extracts(outputs).items():
+        assert published[name] == publish.Published(outputs.path(f"bi/{name}"), saved[name].count())
+        assert len(csv_records(published[name].path)) == published[name].rows
         assert_same_rows(extract.read(), saved[name])
 
 
+def test_the_report_comes_with_the_store_as_plain_files(spark, report, shop):
+    for name, rows in read_store(spark, shop).tables().items():
+        assert_same_rows(pq.read_table(f"{report[1]}/bi/{name}"), rows)
+
+
+def test_a_stopped_publication_leaves_the_earlier_table_whole(outputs, tiny_store):
+    with pytest.raises(MissingDataError, match="store"):
+        publish.publish_store_tables(outputs.store_folder, outputs)
+    tables = write_store(tiny_store, outputs.store_folder)
+    orders = publish.publish_store_tables(outputs.store_folder, outputs)["orders"]
+    tables.orders.upsert(tiny_store.orders, remove_if=F.col("order_id") > "O2")
+    with stopped_before_publishing("orders"):
+        publish.publish_store_tables(outputs.store_folder, outputs)
+    assert len(pq.read_table(orders.path)) == orders.rows == 6
+
+    assert publish.publish_store_tables(outputs.store_folder, outputs)["orders"].rows == 2
+    assert sorted(pq.read_table(orders.path)["order_id"].to_pylist()) == ["O1", "O2"]
+
+
+def test_a_refresh_publishes_the_models_of_the_merged_store(spark, sample):
+    rows = merging.refresh_outputs(spark, sample)
+    figures = rows.where("extract_name = 'segments'")["row_key", *rfm.FIGURES]
+    buyers = f"SELECT customer_id AS row_key, {', '.join(rfm.FIGURES)}"
+    merged = f"FROM ({merging_sql.REFRESH_RFM}) WHERE monetary > -1"
+    assert_same_rows(figures, run_sql(sample, f"{buyers} {merged}"))
+
+    months = "SELECT month::TEXT AS row_key, revenue_after AS actual"
+    actual = run_sql(sample, f"{months} FROM ({merging_sql.REFRESH_MONTHLY_REVENUE})")
+    assert_same_rows(rows.where("type = 'actual'")["row_key", "actual"], actual)
+    assert rows.where("abs(forecast - predicted) <= 0.005 AND alpha IS NOT NULL").count() == 6
+
+
+def test_a_refresh_that_is_stopped_or_repeated_leaves_the_same_extracts(spark, outputs, tiny_store):
+    write_store(tiny_store, outputs.store_folder)
+    feed = local_frame(spark, [feed_line(1, customer_id="C9")], schemas.ORDER_FEED)
+    report = publish.refresh_outputs(outputs.store_folder, feed, outputs)
+
+    def segments() -> list[str]:
+        return sorted(map(str, csv_records(report.extracts["segments"].path)))
+
+    first = segments()
+    assert len(first) == 5 and report.forecast.refusal
+    assert csv_records(report.extracts["forecast"].path) == []
+    with stopped_before_publishing("segments"):
+        publish.refresh_outputs(outputs.store_folder, feed, outputs)
+    assert segments() == first
+    publish.refresh_outputs(outputs.store_folder, feed, outputs)
+    assert segments() == first
+
+
 def test_no_extract_is_written_if_a_result_is_missing(tiny_store, outputs):
     forecast.forecast_revenue(tiny_store, outputs)
     with pytest.raises(MissingDataError, match="customer_segments"):
         publish.export_bi_extracts(outputs)
-    assert not publish.bi_extracts(outputs)["forecast"].versions.is_finished()
+    assert not publish.bi_extracts(outputs)["forecast"].is_finished()
 
 
 def test_filters_that_match_no_line_are_reported(spark, awkward, tiny_store, caplog):

@@ -10,8 +10,10 @@ import pytest
 from tests.support.awkward_shop import ODD_TEXTS
 from tests.support.compare import assert_same_rows, sorted_tuples
 from tests.support.datasets import frame, settings
+from tests.support.failures import csv_records, stopped_before_publishing
 from tillwise.errors import MissingDataError
 from tillwise.schemas import TEXT, schema
+from tillwise.sources import files
 from tillwise.sources.csv_tables import CsvTable, read_csv, save_csv
 from tillwise.sources.exports import read_export_lines
 
@@ -22,16 +24,47 @@ def test_any_text_survives_being_written_and_read(spark, tmp_path):
     short = ["".join(chars) for n in range(4) for chars in product(SPECIAL_CHARACTERS, repeat=n)]
     values = [None, *ODD_TEXTS, *short, "x" * 100_000]
     rows = frame(spark, "a string, b string, c string", [(value,) * 3 for value in values])
-    assert_same_rows(save_csv(rows, str(tmp_path)), rows)
+    assert_same_rows(save_csv(rows, str(tmp_path / "texts")), rows)
 
 
 def test_files_are_plain_headed_csv_that_other_tools_can_read(spark, tmp_path):
     rows = frame(spark, "name string, size int", [('a "b", \\', 1)])
-    folder = CsvTable(spark, str(tmp_path), rows.schema).replace(rows)
+    folder = CsvTable(spark, str(tmp_path / "sizes"), rows.schema).replace(rows)
     (file,) = Path(folder).glob("*.csv")
     assert list(csv.reader(file.read_text().splitlines())) == [["name", "size"], ['a "b", \\', "1"]]
 
 
+class TestFixedFolder:
+    @pytest.fixture
+    def table(self, spark, tmp_path):
+        table = CsvTable(spark, str(tmp_path / "ids"), spark.range(0).schema)
+        table.replace(spark.range(1))
+        return table
+
+    def test_a_second_write_replaces_the_first_at_the_same_path(self, spark, table):
+        assert table.replace(spark.range(5, 7)) == table.path
+        assert csv_records(table.path) == [{"id": "5"}, {"id": "6"}] and table.is_finished()
+
+    def test_a_stopped_write_leaves_the_earlier_files(self, spark, table):
+        with stopped_before_publishing("ids"):
+            table.replace(spark.range(5, 7))
+        assert csv_records(table.path) == [{"id": "0"}] and not table.is_finished()
+
+    @pytest.mark.parametrize(("failing", "left"), [("incoming", 0), (("incoming", "replaced"), 5)])
+    def test_a_stop_between_the_renames_loses_nothing(self, spark, table, failing, left):
+        def move(session, source, target, move=files.move):
+            if source.endswith(failing):
+                raise OSError("stopped by the test")
+            move(session, source, target)
+
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(files, "move", move)
+            table.replace(spark.range(5, 6))
+        assert sorted_tuples(table.read()) == [(left,)] and not table.is_finished()
+        table.replace(spark.range(8, 9))
+        assert csv_records(table.path) == [{"id": "8"}]
+
+
 def test_reading_fails_on_another_header(spark, tmp_path):
     (tmp_path / "swapped.csv").write_text("b,a\n1,2\n")
     with pytest.raises(Exception, match="header does not conform"):

@@ -1,5 +1,6 @@
 """Stopping a job at a chosen point, and seeing what it left on disk."""
 
+import csv
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -30,3 +31,14 @@ def stopped_before_publishing(name: str) -> Iterator[None]:
 def file_times(folder: str) -> dict[Path, int]:
     """When each file under a folder was last written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def csv_records(folder: str) -> list[dict[str, str]]:
+    """What a plain CSV reader finds in a folder, which must be the same with its subfolders."""
+    found = sorted(Path(folder).glob("*.csv"))
+    assert found == sorted(Path(folder).rglob("*.csv"))
+    records = []
+    for file in found:
+        with file.open(newline="") as text:
+            records += csv.DictReader(text)
+    return records

@@ -9,8 +9,10 @@ from tests.support.compare import texts
 from tillwise import cli
 from tillwise.plans.outputs import Outputs
 from tillwise.queries.catalog import named_queries
+from tillwise.sources.fixed_folders import FixedFolder
 from tillwise.sources.tables import load_table
 from tillwise.sources.versions import Versions
+from tillwise.sources.written_store import write_store
 
 
 @pytest.fixture(scope="module")
@@ -29,6 +31,7 @@ def shop(spark, awkward, tmp_path_factory) -> Outputs:
         ("win-back", "win_back_list"),
         ("forecast-products", "product_forecasts"),
         ("export-bi", "bi/segments"),
+        ("publish-store", "bi/order_items"),
         ("export-sales --feed {feed}", "sales_export"),
         ("report regions --save {shop}/regions", "regions"),
         ("dashboard --filters {filters} --save {shop}/panels", "panels"),
@@ -44,15 +47,24 @@ def test_command_writes_its_result(spark, awkward, shop, command, written):
     paths = {name: f"{awkward}/{table}.parquet" for name, table in tables.items()}
     words = [word.format(shop=shop.folder, **paths) for word in command.split()]
     assert cli.main([*words, "--output", shop.folder]) == 0
-    assert Versions(spark, shop.path(written)).is_finished()
+    assert any(kind(spark, shop.path(written)).is_finished() for kind in (Versions, FixedFolder))
 
 
 def test_a_merge_leaves_totals_and_a_rescore_leaves_an_old_version(awkward, shop, capsys):
     feed = f"{awkward}/order_feed.parquet"
-    for command in (["merge", "--feed", feed], ["totals", "months"], ["score"], ["superseded"]):
+    commands = [["merge", "--feed", feed], ["totals", "months"], ["score"], ["compact"]]
+    for command in [*commands, ["superseded"]]:
         assert cli.main([*command, "--output", shop.folder]) == 0
     printed = capsys.readouterr().out
     assert "2026-01-01" in printed and "customer_segments/v00000001" in printed
+    assert "order_items/v00000001" in printed
+
+
+def test_a_refused_training_fails_and_leaves_no_model_to_score_with(spark, outputs, tiny_store):
+    for store, status in ((tiny_store, 0), (tiny_shop.store(spark, tiny_shop.LINES[:-1]), 1)):
+        write_store(store, outputs.store_folder)
+        for command in ("train", "score"):
+            assert cli.main([command, "--output", outputs.folder]) == status
 
 
 def test_from_a_csv_file_to_an_answer_and_a_refused_forecast(outputs, tmp_path, capsys, caplog):

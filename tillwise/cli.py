@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from tillwise import schemas
 from tillwise.errors import NotEnoughDataError, TillwiseError
 from tillwise.operators import cube, holt_winters, kmeans, quality, reports, rfm
+from tillwise.operators.filters import Selection
 from tillwise.plans import ask, build, forecast, load, merge, publish, refresh, retention, segment
 from tillwise.plans.outputs import Outputs
 from tillwise.plans.reporting import logger
@@ -20,6 +21,7 @@ from tillwise.session import build_session
 from tillwise.sources import files
 from tillwise.sources.dataset import read_store
 from tillwise.sources.tables import save_table
+from tillwise.sources.written_store import StoreTables
 from tillwise.streaming import enriched_tables, landing, live_tables
 from tillwise.streaming.job import StreamJob
 from tillwise.streaming.sources import export_stream, feed_stream
@@ -73,6 +75,7 @@ _ARGUMENTS = {
     "--filters": {"required": True, "help": "a Parquet table of saved dashboard filters"},
     "--dataset": {"required": True, "help": "a folder with one <name>.parquet per table"},
     "--output": {"required": True, "help": "the folder that holds the store and all results"},
+    "--store": {"help": "a written store (default: the one in the output folder)"},
     "--strict": {"action": "store_true", "help": "stop at any line that breaks a rule"},
     "--force": {"action": "store_true", "help": "rebuild even if everything is complete"},
     "--fill-gaps": {"action": "store_true", "help": "count a month without sales as zero"},
@@ -154,6 +157,19 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     merge.apply_feed(_read(spark, args.feed, schemas.ORDER_FEED), Outputs(spark, args.output))
 
 
+@_command("refresh", "--feed", "--output", "--store")
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Merge the feed, fit forecast and segments again, and replace the BI extracts."""
+    outputs, feed = Outputs(spark, args.output), _read(spark, args.feed, schemas.ORDER_FEED)
+    publish.refresh_outputs(args.store or outputs.store_folder, feed, outputs)
+
+
+@_command("compact", "--output")
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the store's tables with all merges folded in, which makes reading them cheaper."""
+    StoreTables.current(spark, Outputs(spark, args.output).store_folder).compact()
+
+
 @_command("totals", "totals", "--output", *_RESULT)
 def _totals(spark: SparkSession, args: Namespace) -> None:
     """Show the saved totals that merges keep up to date."""
@@ -170,9 +186,8 @@ def _export_sales(spark: SparkSession, args: Namespace) -> None:
 def _forecast(spark: SparkSession, args: Namespace) -> None:
     """Fit and save the forecast of total monthly revenue."""
     outputs = Outputs(spark, args.output)
-    report = forecast.forecast_revenue(
-        outputs.open_store(), outputs, args.horizon, args.fill_gaps, args.through
-    )
+    store = outputs.open_store(end=args.through)
+    report = forecast.forecast_revenue(store, outputs, args.horizon, args.fill_gaps)
     if report.refusal:
         raise NotEnoughDataError(report.refusal)
 
@@ -197,7 +212,10 @@ def _segment(spark: SparkSession, args: Namespace) -> None:
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Fit and save the segment model, and show what each start reached."""
     outputs = Outputs(spark, args.output)
-    _present(segment.train_model(outputs.open_store(), outputs, args.seed), args)
+    restarts = segment.train_model(outputs.open_store(), outputs, args.seed)
+    if restarts.isEmpty():
+        raise NotEnoughDataError("Too few customers differ for a segment model to be fitted")
+    _present(restarts, args)
 
 
 @_command("score", "--output")
@@ -221,6 +239,13 @@ def _export_bi(spark: SparkSession, args: Namespace) -> None:
     publish.export_bi_extracts(Outputs(spark, args.output))
 
 
+@_command("publish-store", "--output", "--store")
+def _publish_store(spark: SparkSession, args: Namespace) -> None:
+    """Publish the store's four tables as plain Parquet files for a BI tool."""
+    outputs = Outputs(spark, args.output)
+    publish.publish_store_tables(args.store or outputs.store_folder, outputs)
+
+
 @_command("refresh-bi", "--filters", "--output")
 def _refresh_bi(spark: SparkSession, args: Namespace) -> None:
     """Refresh the BI report's models, tables and pages."""
@@ -233,7 +258,9 @@ def _refresh_bi(spark: SparkSession, args: Namespace) -> None:
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Compute the dashboard's sales panels for every saved filter."""
     filters = _read(spark, args.filters, schemas.REPORT_FILTERS)
-    _present(publish.dashboard_panels(Outputs(spark, args.output).open_store(), filters), args)
+    span = Selection.covering(filters)
+    store = Outputs(spark, args.output).open_store(span.start, span.end)
+    _present(publish.dashboard_panels(store, filters), args)
 
 
 @_command("report", "report", "--output", *_RESULT)

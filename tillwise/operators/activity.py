@@ -36,8 +36,12 @@ class MonthlyActivity(Activity):
     @classmethod
     def of(cls, store: Store) -> Self:
         """The activity in a store."""
-        orders = sales.with_month(sales.order_totals(store))
-        return cls(store, materialize(rfm.customer_totals(orders, ["month"])))
+        return cls.of_orders(store, sales.order_totals(store))
+
+    @classmethod
+    def of_orders(cls, store: Store, orders: DataFrame) -> Self:
+        """The same from the store's order totals, where those are at hand."""
+        return cls(store, materialize(rfm.customer_totals(sales.with_month(orders), ["month"])))
 
     def revenue(self) -> DataFrame:
         """Total ``revenue`` for each ``month`` that has lines."""

@@ -3,15 +3,14 @@
 from dataclasses import dataclass
 
 from tillwise.operators.activity import MonthlyActivity
-from tillwise.plans.forecast import save_forecast
+from tillwise.plans.forecast import ForecastReport, save_forecast
 from tillwise.plans.load import load_store
 from tillwise.plans.outputs import Outputs
 from tillwise.plans.reporting import logger, report_row_counts
-from tillwise.plans.segment import save_segments
+from tillwise.plans.segment import SegmentReport, save_segments
 from tillwise.session import run_together
 from tillwise.sources.versions import Versions
 from tillwise.sources.written_store import is_store_finished
-from tillwise.store import Store
 
 
 @dataclass(frozen=True)
@@ -33,7 +32,7 @@ def build_outputs(source: str, outputs: Outputs, force: bool = False) -> BuildRe
     if rebuild:
         with _builds(outputs).publish():
             load_store(source, outputs)
-            refit_models(outputs.open_store(), outputs)
+            refit_models(MonthlyActivity.of(outputs.open_store()), outputs)
     else:
         logger.info("All outputs in %s are complete", outputs.folder)
     written = {
@@ -44,14 +43,16 @@ def build_outputs(source: str, outputs: Outputs, force: bool = False) -> BuildRe
     return BuildReport(rebuild, report_row_counts(written))
 
 
-def refit_models(store: Store, outputs: Outputs) -> None:
+def refit_models(
+    activity: MonthlyActivity, outputs: Outputs
+) -> tuple[ForecastReport, SegmentReport]:
     """Fit and save both the revenue forecast and the customer segments, from one pass."""
-    activity = MonthlyActivity.of(store)
-    run_together(
+    forecast, segments = run_together(
         outputs.spark,
         lambda: save_forecast(activity.revenue(), outputs),
         lambda: save_segments(activity.buyers(), outputs),
     )
+    return forecast, segments
 
 
 def is_complete(outputs: Outputs) -> bool:
@@ -60,7 +61,7 @@ def is_complete(outputs: Outputs) -> bool:
     A stop between two steps leaves a new store beside an old forecast, each finished in itself.
     Only the build's own marker shows that they belong together.
     """
-    parts = (_builds(outputs), outputs.forecast.versions, outputs.segments.versions)
+    parts = (_builds(outputs), outputs.forecast, outputs.segments)
     finished = all(part.is_finished() for part in parts)
     return finished and is_store_finished(outputs.spark, outputs.store_folder)
 

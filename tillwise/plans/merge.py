@@ -43,10 +43,11 @@ def merge_customers(customers: Table, lines: DataFrame) -> None:
 
 
 def merge_products(products: Table, lines: DataFrame) -> None:
-    """Add the new products of accepted lines, unless that would repeat an id or a name."""
+    """Add the new products of accepted lines, unless one would repeat an id or a name."""
     stored = products.read()
     added = stage(changes.new_products(stored, lines))
-    constraints.enforce(constraints.count_violations({"products": stored.unionByName(added)}))
+    catalogue = stored.dropDuplicates(["product_name"]).unionByName(added)
+    constraints.enforce(constraints.count_violations({"products": catalogue}))
     products.upsert(added)
 
 
@@ -66,14 +67,19 @@ def upsert_orders(tables: StoreTables, lines: DataFrame) -> None:
     run_together(lines.sparkSession, upsert_items, upsert_headers)
 
 
-def apply_feed(feed: DataFrame, outputs: Outputs) -> dict[str, int]:
+def apply_feed(
+    feed: DataFrame, outputs: Outputs, store_folder: str | None = None
+) -> dict[str, int]:
     """Bring the store and the saved totals up to date with a feed; return the store's row counts.
 
     The totals lie beside the tables that they describe, so a new full load starts them afresh.
     They can be adjusted only if the last merge finished. Otherwise they are first built again.
+
+    Args:
+        store_folder: The written store, if it is not the one in the output folder.
     """
     spark = outputs.spark
-    current = Versions(spark, outputs.store_folder).current().path
+    current = Versions(spark, store_folder or outputs.store_folder).current().path
     tables, merges = StoreTables.at(spark, current), Versions(spark, f"{current}/merges")
     totals_match_store = merges.is_finished()
     lines = stage(usable_lines(accept_feed(feed, outputs)))

@@ -1,20 +1,46 @@
 """Jobs that serve the dashboard and the BI tool."""
 
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillwise.operators import bi_pages, dashboard, sales, sketches
+from tillwise.operators import bi_pages, dashboard, measures, sales, sketches
+from tillwise.operators.activity import MonthlyActivity
+from tillwise.operators.filtered_sales import CELL
 from tillwise.operators.filters import filters_without
 from tillwise.operators.frames import union_all
 from tillwise.operators.timeline import calendar_orders
 from tillwise.plans.build import refit_models
+from tillwise.plans.forecast import ForecastReport
+from tillwise.plans.merge import apply_feed
 from tillwise.plans.outputs import Outputs
-from tillwise.plans.reporting import report_row_counts, warn_about
+from tillwise.plans.reporting import logger, report_row_counts, warn_about
+from tillwise.plans.segment import SegmentReport
 from tillwise.session import run_together
 from tillwise.sources.csv_tables import CsvTable
+from tillwise.sources.fixed_folders import publish_parquet
 from tillwise.sources.tables import save_table
+from tillwise.sources.written_store import open_store
 from tillwise.store import Store
+from tillwise.workspace import stage
+
+
+@dataclass(frozen=True)
+class Published:
+    """The folder, the same on every run, in which other tools find a table, and its rows."""
+
+    path: str
+    rows: int
+
+
+@dataclass(frozen=True)
+class RefreshReport:
+    """What `refresh_outputs` fitted, or why not, and the extracts that it published."""
+
+    forecast: ForecastReport
+    segments: SegmentReport
+    extracts: dict[str, Published]
 
 
 def save_results(forecast: DataFrame, segments: DataFrame, outputs: Outputs) -> None:
@@ -29,13 +55,13 @@ def save_results(forecast: DataFrame, segments: DataFrame, outputs: Outputs) ->
 def bi_extracts(outputs: Outputs) -> dict[str, CsvTable]:
     """The two flat extracts that a BI tool imports, by name."""
     return {
-        name: CsvTable(outputs.spark, outputs.path(f"bi/{name}"), result.schema)
+        name: CsvTable(outputs.spark, _bi_path(outputs, name), result.schema)
         for name, result in _saved_results(outputs).items()
     }
 
 
-def export_bi_extracts(outputs: Outputs) -> dict[str, int]:
-    """Publish the saved forecast and segments as extracts, and return their row counts.
+def export_bi_extracts(outputs: Outputs) -> dict[str, Published]:
+    """Publish the saved forecast and segments in place of the earlier extracts.
 
     If either result is missing, it raises `MissingDataError` before touching any extract.
     """
@@ -43,7 +69,30 @@ def export_bi_extracts(outputs: Outputs) -> dict[str, int]:
     extracts = bi_extracts(outputs)
     writes = [partial(extracts[name].replace, rows) for name, rows in results.items()]
     run_together(outputs.spark, *writes)
-    return report_row_counts({name: extract.read() for name, extract in extracts.items()})
+    return _report({name: extract.read() for name, extract in extracts.items()}, outputs)
+
+
+def publish_store_tables(store_folder: str, outputs: Outputs) -> dict[str, Published]:
+    """Publish the current rows of a written store as four folders of plain Parquet files.
+
+    If a table is missing, it raises `MissingDataError` before touching any of the four.
+    """
+    return _publish_tables(open_store(outputs.spark, store_folder), outputs)
+
+
+def refresh_outputs(store_folder: str, feed: DataFrame, outputs: Outputs) -> RefreshReport:
+    """The recurring run: merge the feed, fit both models again and replace their extracts.
+
+    Every step can be repeated, so a run that stopped is finished by running it again.
+    """
+    apply_feed(feed, outputs, store_folder)
+    return refit_and_export(open_store(outputs.spark, store_folder), outputs)
+
+
+def refit_and_export(store: Store, outputs: Outputs) -> RefreshReport:
+    """Fit and save the forecast and the segments of a store, and publish their extracts."""
+    fits = refit_models(MonthlyActivity.of(store), outputs)
+    return RefreshReport(*fits, export_bi_extracts(outputs))
 
 
 def dashboard_panels(store: Store, filters: DataFrame) -> DataFrame:
@@ -62,20 +111,24 @@ def save_daily_summaries(store: Store, outputs: Outputs) -> DataFrame:
 def refresh_bi_report(store: Store, filters: DataFrame, outputs: Outputs) -> DataFrame:
     """Refresh everything that the BI report shows, and return its pages as saved.
 
-    It refits the forecast and the segments and publishes their extracts. Beside them it saves the
-    date table and the daily sales, from which a BI tool can sum any other selection.
+    It refits the forecast and the segments and publishes their extracts. Beside them, as plain
+    Parquet, go the store's four tables, the date table and the daily sales. Items are joined to
+    their orders once, and all sums are taken from that join.
     """
     spark = store.spark
 
     def save(name: str, rows: DataFrame) -> DataFrame:
-        return save_table(rows, outputs.path(f"bi/{name}"))
+        return publish_parquet(rows, _bi_path(outputs, name))
 
+    lines = stage(sales.all_dated_lines(store).drop("order_item_id", "discount_pct"))
+    described = lines.dropna(subset=list(dashboard.DIMENSIONS))
     summary, daily_cells, *_ = run_together(
         spark,
-        lambda: dashboard.summarize_filters(store, filters),
-        lambda: save("daily_sales", dashboard.daily_cells(store)),
+        lambda: dashboard.summarize_lines(described, store, filters),
+        lambda: save("daily_sales", sales.sum_by(described, CELL)),
         lambda: save("dates", calendar_orders(store.orders)),
-        lambda: refit_models(store, outputs),
+        lambda: _publish_tables(store, outputs),
+        lambda: refit_models(MonthlyActivity.of_orders(store, measures.per_order(lines)), outputs),
     )
     pages = [
         bi_pages.overview_page(summary, daily_cells, filters),
@@ -89,5 +142,23 @@ def refresh_bi_report(store: Store, filters: DataFrame, outputs: Outputs) -> Dat
     return saved
 
 
+def _publish_tables(store: Store, outputs: Outputs) -> dict[str, Published]:
+    tables = store.tables()
+    writes = [partial(publish_parquet, tables[name], _bi_path(outputs, name)) for name in tables]
+    return _report(dict(zip(tables, run_together(store.spark, *writes))), outputs)
+
+
+def _report(tables: dict[str, DataFrame], outputs: Outputs) -> dict[str, Published]:
+    counts = report_row_counts(tables)
+    published = {name: Published(_bi_path(outputs, name), counts[name]) for name in tables}
+    for name, table in published.items():
+        logger.info("Published %s in %s", name, table.path)
+    return published
+
+
+def _bi_path(outputs: Outputs, name: str) -> str:
+    return outputs.path(f"bi/{name}")
+
+
 def _saved_results(outputs: Outputs) -> dict[str, CsvTable]:
     return {"forecast": outputs.forecast, "segments": outputs.segments}

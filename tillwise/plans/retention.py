@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from tillwise.plans.outputs import Outputs
 from tillwise.sources import files
+from tillwise.sources.fixed_folders import HISTORY
 from tillwise.sources.versions import Versions
 from tillwise.streaming.job import CHECKPOINT
 
@@ -25,5 +26,6 @@ def _search(spark: SparkSession, folder: str) -> Iterator[str]:
     if versions.started():
         yield from (version.path for version in versions.superseded())
     else:
-        for name in set(files.child_names(spark, folder)) - {CHECKPOINT}:
+        fixed_folders = files.child_names(spark, f"{folder}/{HISTORY}")
+        for name in set(files.child_names(spark, folder)) - {CHECKPOINT, *fixed_folders}:
             yield from _search(spark, f"{folder}/{name}")

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.functions.dates import iso_date
 from tillwise.operators import rfm, sales
 from tillwise.operators.feed import usable_lines
-from tillwise.operators.frames import lookup, overall
+from tillwise.operators.frames import lookup, overall, union_all
 from tillwise.operators.increments import OrderChanges
-from tillwise.plans import merge, refresh
+from tillwise.plans import merge, publish, refresh
 from tillwise.queries.inputs import read_feed, temporary_outputs
-from tillwise.schemas import ORDERS
+from tillwise.schemas import CUSTOMER_SEGMENTS, ORDERS, REVENUE_FORECAST, STORE_COLUMNS
 from tillwise.session import run_together
+from tillwise.sources.csv_tables import read_csv
 from tillwise.sources.dataset import read_store, read_table
 from tillwise.sources.written_store import StoreTables, write_store
 from tillwise.store import Store
@@ -48,8 +50,8 @@ def merge_products(spark: SparkSession, dataset: str) -> DataFrame:
     )
     merge.merge_products(table, lines)
 
-    action = F.when(F.isnull("id_before"), "inserted").otherwise("kept")
-    compared = lookup(table.read(), original, ["product_name"], {"product_id": "id_before"})
+    action = F.when(F.isnull("name_before"), "inserted").otherwise("kept")
+    compared = lookup(table.read(), original, ["product_id"], {"product_name": "name_before"})
     return compared.select(*original.columns, action.alias("action"))
 
 
@@ -97,6 +99,42 @@ def refresh_rfm(spark: SparkSession, dataset: str) -> DataFrame:
     return rfm.with_recency(totals, overall(changes.orders_after(), F.max("order_date")))
 
 
+def publish_store_tables(spark: SparkSession, dataset: str) -> DataFrame:
+    """Publish the store before and after the feed, and read what a plain reader then finds."""
+    outputs = temporary_outputs(spark)
+    write_store(read_store(spark, dataset), outputs.store_folder)
+    published = publish.publish_store_tables(outputs.store_folder, outputs)
+    merge.apply_feed(read_feed(spark, dataset), outputs)
+    publish.publish_store_tables(outputs.store_folder, outputs)
+    found = union_all(
+        spark.read.parquet(table.path).withColumn("table_name", F.lit(name))
+        for name, table in published.items()
+    )
+    return found.select("table_name", *STORE_COLUMNS)
+
+
+def refresh_outputs(spark: SparkSession, dataset: str) -> DataFrame:
+    """Publish both extracts, refresh them with the feed, and read what their folders then hold."""
+    outputs = temporary_outputs(spark)
+    tables = write_store(read_store(spark, dataset), outputs.store_folder)
+    extracts = publish.refit_and_export(tables.read(), outputs).extracts
+    report = publish.refresh_outputs(outputs.store_folder, read_feed(spark, dataset), outputs)
+
+    fit = ["predicted", "alpha", "beta", "gamma"]
+    months = read_csv(spark, extracts["forecast"].path, REVENUE_FORECAST)
+    month_rows = lookup(months, report.forecast.predictions, ["month"], fit).select(
+        F.lit("forecast").alias("extract_name"),
+        iso_date("month").alias("row_key"),
+        "type",
+        F.when(F.col("type") == "actual", F.col("revenue")).alias("actual"),
+        F.when(F.col("type") == "forecast", F.col("revenue")).alias("forecast"),
+        *fit,
+    )
+    customers = read_csv(spark, extracts["segments"].path, CUSTOMER_SEGMENTS)
+    customer_rows = customers.withColumnRenamed("customer_id", "row_key")
+    return union_all([month_rows, customer_rows.withColumn("extract_name", F.lit("segments"))])
+
+
 def _refresh(
     summary: refresh.OrderSummary, store: Store, feed: DataFrame
 ) -> tuple[DataFrame, DataFrame, OrderChanges]:

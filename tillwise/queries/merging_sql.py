@@ -1,6 +1,7 @@
 """What the queries in `merging` return, as DuckDB SQL that rebuilds everything from scratch."""
 
 from tillwise.queries.shared_sql import FEED_LINES, FEED_ORDERS
+from tillwise.schemas import STORE_COLUMNS
 
 _MERGED_ORDERS = f"""{FEED_ORDERS},
 stored_orders AS (
@@ -68,3 +69,31 @@ SELECT customer_id, max(order_date) AS last_order_date,
        count(*) AS frequency, sum(revenue) AS monetary
 FROM merged_orders WHERE n_items > 0 GROUP BY customer_id
 """
+
+_ITEM = "order_id, product_name, quantity, discount_pct, gross_amount, discount_amount, net_amount"
+
+PUBLISH_STORE_TABLES = f"""
+WITH {_MERGED_ORDERS},
+products AS (SELECT * EXCLUDE (action) FROM ({MERGE_PRODUCTS})),
+sent AS (SELECT {_ITEM} FROM feed_lines),
+stored AS (
+    SELECT {_ITEM} FROM order_items SEMI JOIN feed_orders USING (order_id)
+    LEFT JOIN shop_products USING (product_id)
+),
+changed AS ((FROM sent EXCEPT ALL FROM stored) UNION ALL (FROM stored EXCEPT ALL FROM sent)),
+new_items AS (
+    SELECT (SELECT coalesce(max(order_item_id), 0) FROM order_items)
+               + row_number() OVER (ORDER BY line_id) AS order_item_id, product_id, {_ITEM}
+    FROM feed_lines SEMI JOIN changed USING (order_id)
+    JOIN (SELECT product_name, min(product_id) AS product_id FROM products GROUP BY ALL)
+        USING (product_name)
+)
+SELECT table_name, {", ".join(STORE_COLUMNS)} FROM (
+    SELECT 'customers' AS table_name, * FROM ({MERGE_CUSTOMERS})
+    UNION ALL BY NAME SELECT 'products' AS table_name, * FROM products
+    UNION ALL BY NAME SELECT 'orders' AS table_name, * FROM merged_orders
+    UNION ALL BY NAME SELECT 'order_items' AS table_name, * EXCLUDE (product_name) FROM new_items
+    UNION ALL BY NAME
+    SELECT 'order_items' AS table_name, * FROM order_items ANTI JOIN changed USING (order_id)
+)
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillwise.functions.dates import ISO_DATE
-from tillwise.sources.versions import Versions
+from tillwise.sources.fixed_folders import FixedFolder
 
 # Inner quotes are doubled, outer spaces are kept, and only a line feed ends a record.
 _DIALECT = {
@@ -37,29 +37,26 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     )
 
 
+def write_csv(rows: DataFrame, folder: str) -> None:
+    """Add the rows to a folder as headed files, whose names follow the order of the rows."""
+    rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).mode("append").csv(folder)
+
+
 @dataclass(frozen=True)
-class CsvTable:
-    """A result saved as headed CSV files."""
+class CsvTable(FixedFolder):
+    """A result saved as headed CSV files in a folder that any CSV reader can be pointed at."""
 
-    spark: SparkSession
-    folder: str
     schema: StructType
 
-    @property
-    def versions(self) -> Versions:
-        """The versions in the table's folder."""
-        return Versions(self.spark, self.folder)
-
     def replace(self, rows: DataFrame) -> str:
         """Make the rows the table's whole content, and return the folder holding the files."""
-        writer = rows.to(self.schema).write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
-        with self.versions.publish() as path:
-            writer.mode("append").csv(path)
-        return path
+        with self.publish() as aside:
+            write_csv(rows.to(self.schema), aside)
+        return self.path
 
     def read(self) -> DataFrame:
-        """The rows of the newest finished version."""
-        return read_csv(self.spark, self.versions.current().path, self.schema)
+        """The rows of the last finished write. The DataFrame is good until the next write."""
+        return read_csv(self.spark, self.current(), self.schema)
 
 
 def save_csv(rows: DataFrame, folder: str) -> DataFrame:

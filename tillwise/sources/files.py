@@ -49,6 +49,13 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, overwrite).close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder. Fails if anything is at the target, so nothing is overwritten."""
+    file_system, location = _locate(spark, source)
+    if exists(spark, target) or not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 class TemporaryFolder:
     """A new, uniquely named folder that goes away when it is closed or the application ends."""
 
