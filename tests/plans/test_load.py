@@ -15,6 +15,7 @@ from tests.support.tiny_shop import LINES
 from tillwise.errors import ConstraintError, MalformedLinesError, MissingDataError
 from tillwise.operators import reports
 from tillwise.plans import ask, load
+from tillwise.schemas import ORDER_FIELDS
 from tillwise.sources.dataset import read_table
 from tillwise.sources.tables import load_table
 from tillwise.sources.versions import Versions
@@ -54,7 +55,57 @@ def test_a_file_without_its_header_is_loaded_with_a_warning(outputs, export, cap
     folder = export(LINES[:4])
     Path(folder, "sales2.csv").write_text("\n".join(LINES[4:]))
     assert load.load_store(folder, outputs).row_counts["order_items"] == 8
-    assert "Files with an unexpected header (1): ('sales2.csv', 6)" in caplog.text
+    assert "Files with an unexpected header (1): ('sales2.csv',)" in caplog.text
+
+
+def in_layout(names: list[str], lines: list[str]) -> str:
+    """The lines as a file with these columns; one that is no order field holds a quoted note."""
+    records = [dict(zip(ORDER_FIELDS, line.split(","))) for line in lines]
+    rows = [[record.get(name, '"a ""note"", made up"') for name in names] for record in records]
+    return "".join(",".join(row) + "\n" for row in [names, *rows])
+
+
+def test_fields_are_bound_by_their_files_header(spark, outputs, export, tiny_store, caplog):
+    folder = Path(export(LINES[:1]))
+    swapped = [*ORDER_FIELDS[:9], "net_amount", "discount_amount", "gross_amount"]
+    old = ["note", *(name for name in reversed(ORDER_FIELDS) if "discount" not in name), "note"]
+    twice_headed = in_layout(swapped, LINES[1:4]) + in_layout(swapped, LINES[4:7])
+    (folder / "sales2.csv").write_text(twice_headed)
+    unpriced = in_layout(old, [LINES[7].replace("7.50", "", 1)]).splitlines()[1]
+    (folder / "sales3.csv").write_text(f"{in_layout(old, LINES[7:])}{CUT_OFF}\n{unpriced}")
+    (folder / "sales4.csv").write_text(in_layout([*ORDER_FIELDS, "region"], LINES[:1]))
+    (folder / "sales5.csv").write_text(in_layout(list(ORDER_FIELDS[:-1]), []))
+    load.load_store(str(folder), outputs)
+
+    for name, rows in outputs.open_store().tables().items():
+        assert_same_rows(rows, tiny_store.tables()[name])
+    rejected = [row[1:] for row in sorted_tuples(load_table(spark, outputs.path("rejected_lines")))]
+    assert rejected[:2] == [("sales3.csv", "shape", CUT_OFF), ("sales3.csv", "missing", unpriced)]
+    assert [row[:2] for row in rejected[2:]] == [("sales4.csv", "header")]
+    assert "Files with an unexpected header (4)" in caplog.text
+    assert "('sales4.csv', 'repeats region')" in caplog.text
+    assert "('sales5.csv', 'lacks net_amount')" in caplog.text
+
+
+@pytest.mark.parametrize(
+    ("name", "text", "message"),
+    [
+        ("deeper/sales.csv", tiny_shop.csv_text(), "No readable CSV file"),
+        ("empty.csv", "", "No readable CSV file"),
+        ("other.csv", "name,size\nx,1\n", "other.csv lacks order_id"),
+    ],
+    ids=["subfolder", "empty", "refused"],
+)
+def test_without_a_readable_file_the_store_stays(
+    outputs, tiny_store, tmp_path, name, text, message
+):
+    load.import_store(tiny_store, outputs)
+    file = tmp_path / "exports" / name
+    file.parent.mkdir(parents=True)
+    file.write_text(text)
+    with pytest.raises(MissingDataError, match=message):
+        load.load_store(str(tmp_path / "exports"), outputs)
+    assert outputs.open_store().order_items.count() == 8
 
 
 def test_strict_reading_stops_and_files_without_the_header_are_reported(spark, awkward, caplog):
@@ -85,7 +136,7 @@ def test_exported_files_are_in_date_order_with_undated_lines_last(
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         profile = load.export_sales(feed, outputs)
 
-    files = sorted(Path(load.sales_export(outputs).versions.current().path).glob("*.csv"))
+    files = sorted(Path(outputs.path("sales_export")).glob("*.csv"))
     days = []
     for file in files:
         with file.open(newline="") as text:
@@ -97,7 +148,7 @@ def test_exported_files_are_in_date_order_with_undated_lines_last(
 def test_an_export_can_be_loaded_again(spark, outputs, tiny_store):
     load.export_sales(tiny_shop.flat_lines(spark, LINES[:1]), outputs)
     load.export_sales(tiny_shop.flat_lines(spark), outputs)
-    load.load_store(load.sales_export(outputs).versions.current().path, outputs, strict=True)
+    load.load_store(outputs.path("sales_export"), outputs, strict=True)
     assert_same_rows(reports.top_products(outputs.open_store()), reports.top_products(tiny_store))
 
 
@@ -115,6 +166,11 @@ class TestQueryStore:
         """
         assert answer(question) == ["West {orders}", "East {orders}"]
 
+    def test_comments_may_follow_the_closing_semicolon(self, answer):
+        assert answer("SELECT count(*) FROM orders; -- how many") == ["6"]
+        question = "SELECT '; --', r'\\' AS `;` /* it's; */;\n/* a /* b */ c */ ;"
+        assert answer(question) == ["; -- \\"]
+
     def test_the_sessions_own_views_are_neither_used_nor_disturbed(self, spark, answer):
         spark.range(1).createTempView("orders")
         try:

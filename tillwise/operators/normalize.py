@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwise import schemas
 from tillwise.operators.frames import first_values, lookup
-from tillwise.operators.ranking import number_rows
+from tillwise.operators.ranking import number_by_id, number_rows
 from tillwise.store import Store
 from tillwise.workspace import stage
 
@@ -73,14 +73,18 @@ def extract_orders(lines: DataFrame) -> DataFrame:
 def extract_order_items(
     lines: DataFrame, products: DataFrame, after_id: Column | int = 0
 ) -> DataFrame:
-    """One item per line with its amounts as stated, and ids that follow ``after_id`` in order."""
-    items = lines.select("line_id", "order_id", "product_name", *schemas.ITEM_VALUES)
-    numbered = number_rows(items, ["line_id"], "number")
-    return (
-        lookup(numbered, products, ["product_name"], ["product_id"])
-        .withColumn("order_item_id", F.col("number") + after_id)
-        .select(schemas.ORDER_ITEMS.names)
+    """One item per line with its amounts as stated, and ids that follow ``after_id`` in order.
+
+    Where several products share a name, its lines take the lowest id. Names are long, so they are
+    swapped for ids before the lines are sorted.
+    """
+    catalogue = products.groupBy("product_name").agg(_lowest("product_id"))
+    items = lookup(lines, catalogue, ["product_name"], ["product_id"]).select(
+        "line_id", "order_id", "product_id", *schemas.ITEM_VALUES
     )
+    numbered = number_by_id(items, lines.select("line_id"), "number")
+    with_ids = numbered.withColumn("order_item_id", F.col("number") + after_id)
+    return with_ids.select(schemas.ORDER_ITEMS.names)
 
 
 def apply_defaults(lines: DataFrame) -> DataFrame:

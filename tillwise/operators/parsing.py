@@ -22,6 +22,9 @@ BAD_SHAPE = "shape"
 MISSING_FIELD = "missing"
 BAD_TYPE = "type"
 
+# The status of every data line in a file whose header cannot be bound to the order fields.
+BAD_HEADER = "header"
+
 # A field is either quoted, with inner quotes doubled, or any text up to the next comma that does
 # not open with a quote. Possessive quantifiers keep the match linear on lines of any length.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
@@ -43,7 +46,6 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     one pattern and loses its text; only the others are searched for a reason. It works on streams.
     """
     text = F.col("line_text")
-    well_spelt = text.rlike(_line_of(_spelling(field.dataType) for field in SALES_LINE))
     typed = [
         F.get("_fields", index).try_cast(field.dataType).alias(field.name)
         for index, field in enumerate(SALES_LINE)
@@ -58,7 +60,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     # Exploding a single element evaluates it once. A plain column would be parsed all over again
     # by every filter that Spark pushes below it.
     parsed = (
-        lines.withColumn("_fields", F.when(well_spelt, _split(text)))
+        lines.withColumn("_fields", F.when(is_well_spelt(text), split_fields(text)))
         .select(*lines.columns, F.inline(F.array(F.struct(*typed))))
         .withColumn("status", status)
     )
@@ -67,6 +69,22 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("line_text", evidence).select(*lines.columns, "status", *values)
 
 
+def is_well_spelt(text: Column) -> Column:
+    """Whether a line has the twelve fields in the declared order, each spelt like its type."""
+    return text.rlike(_line_of(_spelling(field.dataType) for field in SALES_LINE))
+
+
+def raw_fields(text: Column) -> Column:
+    """A line's fields with their quotes. Joined by commas they give a well-shaped line back."""
+    return F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_ANY_FIELD}),"), 1)
+
+
+def split_fields(text: Column) -> Column:
+    """The unquoted fields of a well-shaped line."""
+    unquoted = F.transform(raw_fields(text), _unquoted)
+    return F.when(text.contains('"'), unquoted).otherwise(F.split(text, ","))
+
+
 def is_loadable() -> Column:
     """Whether a parsed line is a well-formed order line."""
     return F.col("status") == OK
@@ -103,12 +121,6 @@ def _spelling(kind: DataType) -> str:
     return f'{value}|"{value}"' if value else _FILLED_FIELD
 
 
-def _split(text: Column) -> Column:
-    """The unquoted fields of a well-shaped line."""
-    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_ANY_FIELD}),"), 1)
-    return F.when(text.contains('"'), F.transform(fields, _unquoted)).otherwise(F.split(text, ","))
-
-
 def _unquoted(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)

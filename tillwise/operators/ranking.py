@@ -12,6 +12,8 @@ from tillwise.workspace import materialize
 # `monotonically_increasing_id` keeps a row's place within its partition in the low 33 bits.
 _PLACE_BITS = 33
 
+_ID_RANGE_BITS = 16
+
 
 def top_per_group(
     rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], n: int
@@ -44,6 +46,24 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> Da
     return ranges.select(*rows.columns, F.col("_position").alias(name))
 
 
+def number_by_id(rows: DataFrame, ids: DataFrame, name: str) -> DataFrame:
+    """Number rows from 1 in the order of a unique integer id, without writing them out.
+
+    Fixed ranges of ids need no sampling, so their offsets can be counted apart from the rows.
+
+    Args:
+        ids: The rows' id column alone, from wherever it is cheapest to read.
+    """
+    (id_column,) = ids.columns
+    id_range = F.shiftright(id_column, _ID_RANGE_BITS).alias("_id_range")
+    counted = running_total(ids.groupBy(id_range).count(), ["_id_range"], "count")
+    before = F.col("running_total") - F.col("count")
+    offsets = counted.select("_id_range", before.alias("_offset"))
+    place = F.row_number().over(Window.partitionBy("_id_range").orderBy(id_column))
+    placed = rows.select("*", id_range).withColumn("_place", place).join(offsets, "_id_range")
+    return placed.select(*rows.columns, (F.col("_offset") + F.col("_place")).alias(name))
+
+
 def running_total(rows: DataFrame, order: Sequence[ColumnOrName], value: ColumnOrName) -> DataFrame:
     """Add each row's ``position``, the ``running_total`` through it, and the ``grand_total``."""
     so_far = Window.partitionBy("_range").orderBy("_position")

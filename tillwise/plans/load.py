@@ -2,26 +2,29 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise import schemas
-from tillwise.errors import MalformedLinesError
-from tillwise.operators import constraints, parsing
+from tillwise.errors import MalformedLinesError, MissingDataError
+from tillwise.operators import constraints, layouts, parsing
 from tillwise.operators.frames import first_values
 from tillwise.operators.normalize import normalize
 from tillwise.operators.quality import dataset_profile
 from tillwise.plans.outputs import Outputs
 from tillwise.plans.reporting import logger, report_row_counts, set_aside, warn_about
 from tillwise.session import run_together, shuffle_partitions
+from tillwise.sources import exports
 from tillwise.sources.csv_tables import CsvTable
-from tillwise.sources.exports import stage_parsed_lines
 from tillwise.sources.written_store import write_store
 from tillwise.store import Store
+from tillwise.workspace import stage
 
 # Spark pads file numbers to five digits, so the files of more partitions would not sort by name.
 MAX_EXPORT_PARTITIONS = 100_000
 
+_OTHER_HEADER = "Files with an unexpected header"
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -46,15 +49,16 @@ def read_sales(lines: DataFrame, strict: bool = False) -> DataFrame:
 def load_store(source: str, outputs: Outputs, strict: bool = False) -> LoadReport:
     """Replace the store by the content of CSV exports, and quarantine the malformed lines.
 
-    The new tables are checked against the store's rules before they replace the old ones.
+    The new tables are checked against the store's rules before they replace the old ones. A file
+    whose header repeats an order field, or lacks one that has no default, is refused and its lines
+    are quarantined. If no file is left, `MissingDataError` is raised and the store stays as it is.
 
     Args:
         source: A CSV file, a folder of them, or a Parquet archive of their lines.
         strict: Stop before writing anything if any line is malformed.
     """
-    lines = stage_parsed_lines(outputs.spark, source)
-    _check_headers(lines)
-    parsed = _data_lines(lines, strict)
+    read = _stage_archive if exports.is_archive(source) else _stage_csv_files
+    parsed = _data_lines(read(outputs.spark, source), strict)
     rejected = parsed.where(parsing.is_rejected()).select(
         "line_id", "file_name", F.col("status").alias("reason"), "line_text"
     )
@@ -115,8 +119,26 @@ def export_sales(lines: DataFrame, outputs: Outputs) -> Row:
     return profile
 
 
+def _stage_archive(spark: SparkSession, source: str) -> DataFrame:
+    lines = stage(parsing.parse_lines(exports.read_export_lines(spark, source)))
+    _check_headers(lines)
+    return lines
+
+
+def _stage_csv_files(spark: SparkSession, source: str) -> DataFrame:
+    lines = exports.scan_csv_lines(spark, source)
+    files = stage(layouts.file_layouts(lines))
+    warn_about(files.where(layouts.has_other_header()).select("file_name"), _OTHER_HEADER)
+    refused = files.select("file_name", "refusal").dropna()
+    warn_about(refused, "Refused files")
+    if files.where(F.isnull("refusal")).isEmpty():
+        example = "".join(f": {name} {refusal}" for name, refusal in refused.take(1))
+        raise MissingDataError(f"No readable CSV file in {source}{example}")
+    return exports.stage_numbered(layouts.parse_by_header(lines, files))
+
+
 def _check_headers(lines: DataFrame) -> None:
-    warn_about(parsing.unexpected_headers(lines), "Files with an unexpected header")
+    warn_about(parsing.unexpected_headers(lines), _OTHER_HEADER)
 
 
 def _data_lines(parsed: DataFrame, strict: bool) -> DataFrame:

@@ -2,9 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise import schemas
 from tillwise.operators import normalize, parsing, quality, sales
-from tillwise.operators.feed import usable_lines
 from tillwise.plans import ask, load
 from tillwise.queries.inputs import read_feed, temporary_outputs
 from tillwise.sources.dataset import read_store, read_table, table_path
@@ -42,20 +40,7 @@ def load_store(spark: SparkSession, dataset: str) -> DataFrame:
     """Load the CSV exports into a store, and read back each item with all that it refers to."""
     outputs = temporary_outputs(spark)
     load.load_store(table_path(dataset, "export_lines"), outputs)
-    store = outputs.open_store()
-    orders = store.orders.join(store.customers, "customer_id")
-    return (
-        sales.product_lines(store)
-        .join(orders, "order_id")
-        .select(
-            "order_item_id",
-            "order_id",
-            "order_date",
-            *schemas.CUSTOMERS.names,
-            *schemas.PRODUCTS.names,
-            *schemas.ITEM_VALUES,
-        )
-    )
+    return sales.items_in_full(outputs.open_store())
 
 
 def extract_customers(spark: SparkSession, dataset: str) -> DataFrame:
@@ -74,8 +59,8 @@ def extract_orders(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def extract_order_items(spark: SparkSession, dataset: str) -> DataFrame:
-    """The feed's complete lines as numbered items of a store of their own."""
-    return normalize.normalize(stage(usable_lines(read_feed(spark, dataset)))).order_items
+    """The lines of the CSV exports as numbered items that refer to their product by id."""
+    return normalize.normalize(stage(_exported_lines(spark, dataset))).order_items
 
 
 def table_counts(spark: SparkSession, dataset: str) -> DataFrame:

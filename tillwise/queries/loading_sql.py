@@ -1,6 +1,6 @@
 """What the queries in `loading` return, as DuckDB SQL."""
 
-from tillwise.queries.shared_sql import FEED_LINES, PARSED_LINES, WIDE
+from tillwise.queries.shared_sql import PARSED_LINES, WIDE
 
 _CUSTOMERS = """
 SELECT customer_id, customer_id AS customer_name, CAST(NULL AS VARCHAR) AS email,
@@ -33,8 +33,7 @@ FROM judged_lines LEFT JOIN loaded_lines USING (line_id)
 WHERE status <> 'skipped'
 """
 
-LOAD_STORE = f"""
-WITH {PARSED_LINES}
+ITEMS_IN_FULL = f"""
 SELECT order_item_id, order_id, order_date, customer_id, customer_name, email, region,
        acquired_date, product_id, product_name, category, unit_price, quantity, discount_pct,
        gross_amount, discount_amount, net_amount
@@ -44,13 +43,15 @@ JOIN ({_CUSTOMERS}) USING (customer_id)
 JOIN ({_PRODUCTS}) USING (product_id)
 """
 
+LOAD_STORE = f"WITH {PARSED_LINES} {ITEMS_IN_FULL}"
+
 EXTRACT_CUSTOMERS = f"WITH {PARSED_LINES} {_CUSTOMERS}"
 
 EXTRACT_PRODUCTS = f"WITH {PARSED_LINES} {_PRODUCTS}"
 
 EXTRACT_ORDERS = f"WITH {PARSED_LINES} {_ORDERS}"
 
-EXTRACT_ORDER_ITEMS = f"WITH {FEED_LINES}, loaded_lines AS (FROM feed_lines) {_ITEMS}"
+EXTRACT_ORDER_ITEMS = f"WITH {PARSED_LINES} {_ITEMS}"
 
 TABLE_COUNTS = """
 SELECT 'customers' AS table_name, count(*) AS n_rows FROM shop_customers

@@ -1,14 +1,13 @@
 """The text lines of CSV sales exports, with their file and their order.
 
-Exports come either as CSV files or as a Parquet archive of their lines; a path that ends in
-``.parquet`` is taken for an archive.
+Exports come either as CSV files, each in the layout that its header names, or as a Parquet archive
+of lines in the declared layout; a path that ends in ``.parquet`` is taken for an archive.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise import schemas
-from tillwise.operators.parsing import parse_lines
 from tillwise.operators.ranking import running_total
 from tillwise.sources import files
 from tillwise.workspace import stage
@@ -19,39 +18,37 @@ def is_archive(source: str) -> bool:
     return source.rstrip("/").endswith(".parquet")
 
 
-def source_file_name() -> Column:
-    """The name of the file that a row of a file scan came from, as it is spelt in its folder."""
-    # Spark gives the name as part of a URI, in which a plus sign stands for itself.
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-
-
 def read_export_lines(spark: SparkSession, source: str) -> DataFrame:
     """Read ``(line_id, file_name, line_text)`` from a CSV file, a folder of them, or an archive."""
     if is_archive(source):
         return spark.read.schema(schemas.EXPORT_LINES).parquet(files.existing(spark, source))
-    return _numbered(_scanned_lines(spark, source))
+    return stage_numbered(scan_csv_lines(spark, source))
 
 
-def stage_parsed_lines(spark: SparkSession, source: str) -> DataFrame:
-    """`read_export_lines`, parsed and staged in a single pass over the text."""
-    if is_archive(source):
-        return stage(parse_lines(read_export_lines(spark, source)))
-    return _numbered(parse_lines(_scanned_lines(spark, source)))
+def scan_csv_lines(spark: SparkSession, source: str) -> DataFrame:
+    """The lines of CSV files, each with the split of its file and its position in the scan."""
+    return with_scan_position(with_source_file(spark.read.text(files.existing(spark, source))))
 
 
-def _scanned_lines(spark: SparkSession, source: str) -> DataFrame:
-    """The lines of CSV files, each with the split of its file and its position in the scan."""
-    return spark.read.text(files.existing(spark, source)).select(
-        source_file_name().alias("file_name"),
+def with_source_file(text_scan: DataFrame) -> DataFrame:
+    """A scan or stream of text as ``file_name``, ``line_text``, ``path`` and ``split_start``."""
+    # Spark gives the name as part of a URI, in which a plus sign stands for itself.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return text_scan.select(
+        name.alias("file_name"),
         F.col("value").alias("line_text"),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("scan_position"),
     )
 
 
-def _numbered(scanned: DataFrame) -> DataFrame:
-    """Number lines from 1 through the files in name order, without sorting them.
+def with_scan_position(lines: DataFrame) -> DataFrame:
+    """Add a ``scan_position`` that rises within each split. The lines must come from their scan."""
+    return lines.withColumn("scan_position", F.monotonically_increasing_id())
+
+
+def stage_numbered(scanned: DataFrame) -> DataFrame:
+    """Number scanned lines from 1 through the files in name order, without sorting them.
 
     A task reads each split of a file in order, so a line's number is its place in its split plus
     the lines of all earlier splits. Staging fixes the splits, which Spark could otherwise cut

@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 from tillwise import schemas
 from tillwise.functions.dates import utc_date
 from tillwise.functions.money import total
-from tillwise.operators import parsing
+from tillwise.operators import layouts, parsing
 from tillwise.operators.feed import complete_lines, incomplete_lines
 from tillwise.operators.frames import union_all
 from tillwise.schemas import DATE, LONG, TEXT, TOTAL
 from tillwise.session import run_together
+from tillwise.sources.exports import with_scan_position
 from tillwise.sources.tables import AppendTable
 from tillwise.streaming.dedup import first_arrivals
 from tillwise.streaming.job import StreamJob, on_staged_batch
+from tillwise.workspace import staged
 
 _LOADED_LINES = schemas.schema(file_name=TEXT, **schemas.column_types(schemas.SALES_LINE))
 _REJECTED_LINES = schemas.schema(file_name=TEXT, reason=TEXT, line_text=TEXT)
@@ -122,8 +124,16 @@ def load_exports(export_lines: DataFrame, folder: str) -> StreamJob:
             partial(tables.entries.append, _ledger_entries(parsed), batch_id),
         )
 
-    parsed = parsing.parse_lines(export_lines)
-    return StreamJob(parsed, folder, on_staged_batch(spark, write), tables.ledger)
+    def parse_and_write(lines: DataFrame, batch_id: int) -> None:
+        if "split_start" not in lines.columns:
+            on_staged_batch(spark, write)(parsing.parse_lines(lines), batch_id)
+            return
+        # A batch holds whole CSV files, so each line can be read by its own file's header.
+        with staged(spark, with_scan_position(lines)) as scanned:
+            parsed = layouts.parse_by_header(scanned, layouts.file_layouts(scanned))
+            on_staged_batch(spark, write)(parsed, batch_id)
+
+    return StreamJob(export_lines, folder, parse_and_write, tables.ledger)
 
 
 def _ledger_entries(parsed: DataFrame) -> DataFrame:

@@ -3,12 +3,11 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillwise import schemas
 from tillwise.sources import files
-from tillwise.sources.exports import is_archive, source_file_name
+from tillwise.sources.exports import is_archive, with_source_file
 
 # A backlog is worked off in batches of this many files, each of which is a point to resume from.
 FILES_PER_BATCH = 1_000
@@ -25,13 +24,11 @@ def feed_stream(
 def export_stream(
     spark: SparkSession, source: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """``(file_name, line_text)`` from the CSV files that appear in a folder, or from an archive."""
+    """``file_name`` and ``line_text`` from an archive, or `with_source_file` from CSV files."""
     reader, path = _reader(spark, files_per_batch), _watchable(spark, source)
     if is_archive(source):
         return reader.schema(schemas.EXPORT_LINES).parquet(path).select("file_name", "line_text")
-    return reader.text(path).select(
-        source_file_name().alias("file_name"), F.col("value").alias("line_text")
-    )
+    return with_source_file(reader.text(path))
 
 
 def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
