@@ -59,6 +59,15 @@ def test_filtered_trend(spark, awkward, inbox, folder):
     assert_same_rows(result, run_sql(awkward, live_sql.STREAM_FILTERED_TREND))
 
 
+def test_filters_that_change_before_a_restart_apply_to_all_lines(spark, awkward, folder):
+    store, filters = read_store(spark, awkward), read_table(spark, awkward, "report_filters")
+    feed = feed_stream(spark, table_path(awkward, "order_feed"))
+    renumbered = filters.withColumn("filter_id", filters.filter_id * 3)
+    enriched_tables.filtered_trend(feed, store, renumbered, folder).catch_up()
+    result = enriched_tables.filtered_trend(feed, store, filters, folder).catch_up()
+    assert_same_rows(result, run_sql(awkward, live_sql.STREAM_FILTERED_TREND))
+
+
 def test_segment_sales(spark, awkward, inbox, folder):
     segments = assign_segments(read_store(spark, awkward))
     job = enriched_tables.segment_sales(feed_stream(spark, str(inbox)), segments, folder)
@@ -87,7 +96,8 @@ def test_csv_files_are_loaded_once_as_they_arrive(spark, tmp_path_factory, folde
     (exports / "first quarter.csv").write_text(tiny_shop.csv_text(tiny_shop.LINES[:6]))
     with stopped_before_publishing("ledger"):
         job.catch_up()
-    (exports / "april.csv").write_text(tiny_shop.csv_text([*tiny_shop.LINES[6:], "", "junk"]))
+    april = tiny_shop.csv_text([*tiny_shop.LINES[6:], "", "junk"]).splitlines()
+    (exports / "april.csv").write_text("\n".join(",".join(line.split(",")[::-1]) for line in april))
 
     assert texts(job.catch_up()) == [
         "april.csv 2 1 2 70.99 2024-04-10 2024-04-30",

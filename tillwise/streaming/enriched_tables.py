@@ -5,16 +5,14 @@ what is new, and each batch is summed, joined as an ordinary DataFrame and added
 table remembers the last batch it took in, so that a replay is not added twice.
 """
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillwise import schemas
 from tillwise.functions.money import total
+from tillwise.operators.filtered_sales import CELL
 from tillwise.operators.filters import match_filters
-from tillwise.operators.frames import lookup
+from tillwise.operators.frames import lookup, union_all
 from tillwise.operators.sales import with_month
 from tillwise.operators.segments import UNSEGMENTED
 from tillwise.schemas import DATE, LONG, TEXT, TOTAL
@@ -23,6 +21,7 @@ from tillwise.store import Store
 from tillwise.streaming.dedup import new_facts, new_lines
 from tillwise.streaming.job import StreamJob, on_staged_batch
 
+_CELLS = schemas.schema(order_date=DATE, region=TEXT, category=TEXT, n_lines=LONG, revenue=TOTAL)
 _FILTERED_TREND = schemas.schema(filter_id=LONG, month=DATE, n_lines=LONG, revenue=TOTAL)
 _MEMBERS = schemas.schema(customer_id=TEXT, segment=TEXT)
 _SEGMENT_SALES = schemas.schema(segment=TEXT, month=DATE, buyers=LONG, revenue=TOTAL)
@@ -32,22 +31,36 @@ def filtered_trend(feed: DataFrame, store: Store, filters: DataFrame, folder: st
     """Every saved filter's monthly revenue.
 
     A line's region and category come from the store; its own stand where the store has none.
-    Each line is matched once, so a filter that is added later counts only the lines after that.
+    Lines are summed per day, region and category, and the trend is derived from those sums. So a
+    filter that was added, edited or removed before a restart applies to all lines, old and new.
     """
-    described = ["order_date", "customer_id", "region", "product_name", "category"]
-
-    def additions(lines: DataFrame) -> DataFrame:
+    spark = feed.sparkSession
+    cells = Table(spark, f"{folder}/cells", _CELLS, tuple(CELL))
+    trend = Table(spark, f"{folder}/table", _FILTERED_TREND, ("filter_id", "month"))
+
+    def derive_trend() -> None:
+        wanted = _summed(with_month(match_filters(cells.read_or_empty(), filters)), trend)
+        stored = trend.read_or_empty()
+        gone = stored.select(*trend.key).join(wanted, list(trend.key), "left_anti")
+        changed = wanted.join(stored, stored.columns, "left_anti")
+        trend.upsert(union_all([changed, gone]), remove_if=F.isnull("n_lines"))
+
+    def write(lines: DataFrame, batch_id: int) -> None:
         lines = lookup(lines, store.customers, ["customer_id"], {"region": "stored_region"})
         lines = lookup(lines, store.products, ["product_name"], {"category": "stored_category"})
-        cells = lines.groupBy(
+        additions = lines.select(
             "order_date",
             F.coalesce("stored_region", "region").alias("region"),
             F.coalesce("stored_category", "category").alias("category"),
-        ).agg(F.count("*").alias("n_lines"), total("net_amount").alias("revenue"))
-        return with_month(match_filters(cells, filters))
+            F.lit(1).alias("n_lines"),
+            F.col("net_amount").alias("revenue"),
+        )
+        _accumulate(cells, additions, batch_id)
+        derive_trend()
 
-    lines = new_lines(feed, *described, "net_amount")
-    return _accumulate(lines, additions, _FILTERED_TREND, ["filter_id", "month"], folder)
+    lines = new_lines(feed, *CELL, "customer_id", "product_name", "net_amount")
+    writer = on_staged_batch(spark, write)
+    return StreamJob(lines, folder, writer, trend.read_or_empty, on_resume=derive_trend)
 
 
 def segment_sales(feed: DataFrame, segments: DataFrame, folder: str) -> StreamJob:
@@ -56,39 +69,34 @@ def segment_sales(feed: DataFrame, segments: DataFrame, folder: str) -> StreamJo
     The job keeps the segments that it was first given, so that a later refit cannot split one
     buyer's month between two segments. Start it in a new folder to watch new segments.
     """
-    members = Table(feed.sparkSession, f"{folder}/members", _MEMBERS)
+    spark = feed.sparkSession
+    table = Table(spark, f"{folder}/table", _SEGMENT_SALES, ("segment", "month"))
+    members = Table(spark, f"{folder}/members", _MEMBERS)
     if not members.exists():
         members.replace(segments)
     buyer = ["customer_id", "month"]
 
-    def additions(facts: DataFrame) -> DataFrame:
+    def write(facts: DataFrame, batch_id: int) -> None:
         customers = facts.groupBy(*buyer).agg(
             F.sum("buyers").alias("buyers"), total("net_amount").alias("revenue")
         )
         segmented = lookup(customers, members.read(), ["customer_id"], ["segment"])
-        return segmented.fillna({"segment": UNSEGMENTED})
+        _accumulate(table, segmented.fillna({"segment": UNSEGMENTED}), batch_id)
 
     facts = new_facts(with_month(feed), buyer, {"buyers": "customer_id"})
-    return _accumulate(facts, additions, _SEGMENT_SALES, ["segment", "month"], folder)
-
-
-def _accumulate(
-    news: DataFrame,
-    additions: Callable[[DataFrame], DataFrame],
-    schema: StructType,
-    key: Sequence[str],
-    folder: str,
-) -> StreamJob:
-    """Add each batch's additions to the rows with the same key. All other columns are sums."""
-    spark = news.sparkSession
-    table = Table(spark, f"{folder}/table", schema, tuple(key))
-    sums = [F.sum(name).alias(name) for name in schema.names if name not in key]
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        added = additions(batch).groupBy(*key).agg(*sums)
-        if table.exists():
-            before = table.read().join(added, list(key), "left_semi")
-            added = added.unionByName(before).groupBy(*key).agg(*sums)
-        table.upsert(added, batch_id=batch_id)
-
-    return StreamJob(news, folder, on_staged_batch(spark, write), table.read_or_empty)
+    return StreamJob(facts, folder, on_staged_batch(spark, write), table.read_or_empty)
+
+
+def _accumulate(table: Table, additions: DataFrame, batch_id: int) -> None:
+    """Add a batch's additions to the table's rows with the same key."""
+    added = _summed(additions, table)
+    if table.exists():
+        before = table.read().join(added, list(table.key), "left_semi")
+        added = _summed(added.unionByName(before), table)
+    table.upsert(added, batch_id=batch_id)
+
+
+def _summed(rows: DataFrame, table: Table) -> DataFrame:
+    """One row for each key of a table whose other columns are all sums."""
+    sums = [F.sum(name).alias(name) for name in table.schema.names if name not in table.key]
+    return rows.groupBy(*table.key).agg(*sums)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.session import default_settings
+from tillwise.sources import files
 from tillwise.workspace import staged
 
 # State without a watermark only grows, so it is kept in RocksDB rather than on the heap.
@@ -31,12 +32,14 @@ class StreamJob:
 
     Attributes:
         folder: Holds the job's tables and its checkpoint, which belong together.
+        on_resume: Brings the tables in line with settings that changed while the job was stopped.
     """
 
     updates: DataFrame
     folder: str
     write_batch: BatchWriter
     result: Callable[[], DataFrame]
+    on_resume: Callable[[], None] | None = None
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start or resume the job.
@@ -45,13 +48,16 @@ class StreamJob:
             every: How often to look for new data, such as ``"1 minute"``. Without it the job
                 stops once it has processed what is there now.
         """
+        spark, checkpoint = self.updates.sparkSession, f"{self.folder}/{CHECKPOINT}"
+        if self.on_resume and files.exists(spark, checkpoint):
+            self.on_resume()
         writer = (
             self.updates.writeStream.outputMode("update")
             .foreachBatch(self.write_batch)
-            .option("checkpointLocation", f"{self.folder}/{CHECKPOINT}")
+            .option("checkpointLocation", checkpoint)
         )
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with default_settings(self.updates.sparkSession, STATE_DEFAULTS):
+        with default_settings(spark, STATE_DEFAULTS):
             return writer.trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
