@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import cube, measures, reports, sales, series, timeline
+from tillwise.operators import cube, measures, merchandising, reports, sales, series, timeline
 from tillwise.sources.dataset import read_store, read_table
-from tillwise.sources.warehouse import read_warehouse
+from tillwise.sources.warehouse import Warehouse
 
 _REGION_AND_CATEGORY = ("region", "category")
 
@@ -21,7 +21,7 @@ def revenue_by_region(spark: SparkSession, dataset: str) -> DataFrame:
 
 def warehouse_revenue_by_region(spark: SparkSession, dataset: str) -> DataFrame:
     """The regional revenue report over an order warehouse in the TPC-H layout."""
-    return reports.revenue_by_region(read_warehouse(spark, dataset))
+    return reports.revenue_by_region(Warehouse(spark, dataset))
 
 
 def revenue_by_category(spark: SparkSession, dataset: str) -> DataFrame:
@@ -87,3 +87,13 @@ def revenue_to_date(spark: SparkSession, dataset: str) -> DataFrame:
 def monthly_top_products(spark: SparkSession, dataset: str) -> DataFrame:
     """The ten best products of every region and month, with their place in the month before."""
     return timeline.monthly_top_products(read_store(spark, dataset))
+
+
+def revenue_bridge(spark: SparkSession, dataset: str) -> DataFrame:
+    """Each category's yearly change in revenue, split by volume, price, discount and range."""
+    return merchandising.revenue_bridge(read_store(spark, dataset))
+
+
+def products_bought_together(spark: SparkSession, dataset: str) -> DataFrame:
+    """The products that share at least two orders, with support, confidence and lift."""
+    return merchandising.products_bought_together(read_store(spark, dataset))

@@ -170,3 +170,51 @@ FROM ranked this LEFT JOIN ranked earlier
     AND earlier.month = this.month - INTERVAL 1 MONTH
 WHERE this.position <= 10
 """
+
+REVENUE_BRIDGE = f"""
+WITH yearly AS (
+    SELECT category, product_id, year(order_date) AS y, sum(quantity) AS q,
+           sum(gross_amount) AS g, sum(net_amount) AS n
+    FROM {_PRODUCT_LINES} JOIN shop_orders USING (order_id) GROUP BY ALL
+),
+compared AS (
+    SELECT category, order_year,
+           sum(if(y = order_year, q, 0)) AS q1, sum(if(y = order_year - 1, q, 0)) AS q0,
+           sum(if(y = order_year, g, 0)) AS g1, sum(if(y = order_year - 1, g, 0)) AS g0,
+           sum(if(y = order_year, n, 0)) AS n1, sum(if(y = order_year - 1, n, 0)) AS n0
+    FROM (
+        SELECT *, unnest(generate_series(min(y) OVER () + 1, max(y) OVER ())) AS order_year
+        FROM yearly
+    ) GROUP BY category, order_year, product_id
+),
+valued AS (
+    SELECT *, q1 > 0 AND q0 > 0 AS stays, {rounded_quotient("(q1 - q0) * g0", "q0")} AS volume
+    FROM compared
+)
+SELECT category, CAST(order_year AS INTEGER) AS order_year,
+       sum(n0) AS previous_revenue, sum(n1) AS revenue,
+       sum(if(stays, volume, 0)) AS volume_effect,
+       sum(if(stays, g1 - g0 - volume, 0)) AS price_effect,
+       sum(if(stays, (n1 - g1) - (n0 - g0), 0)) AS discount_effect,
+       sum(if(NOT stays AND q1 > 0, n1 - n0, 0)) AS gained_effect,
+       sum(if(NOT stays AND q0 > 0, n1 - n0, 0)) AS lost_effect,
+       sum(if(q1 <= 0 AND q0 <= 0, n1 - n0, 0)) AS other_effect
+FROM valued GROUP BY ALL
+"""
+
+PRODUCTS_BOUGHT_TOGETHER = f"""
+WITH members AS (SELECT DISTINCT order_id, product_id FROM {_PRODUCT_LINES} WHERE quantity > 0),
+counted AS (
+    SELECT *, count(*) OVER (PARTITION BY product_id) AS baskets,
+           count(DISTINCT order_id) OVER () AS n
+    FROM members
+)
+SELECT a.product_id, b.product_id AS with_product_id, count(*) AS orders_together,
+       count(*) / a.n AS support, count(*) / a.baskets AS confidence,
+       count(*) / a.baskets / (b.baskets / a.n) AS lift,
+       CAST(row_number() OVER (
+           PARTITION BY a.product_id ORDER BY count(*) DESC, b.product_id
+       ) AS INTEGER) AS position
+FROM counted a JOIN counted b ON a.order_id = b.order_id AND a.product_id <> b.product_id
+GROUP BY a.product_id, b.product_id, a.baskets, b.baskets, a.n HAVING count(*) >= 2
+"""

@@ -1,5 +1,7 @@
 """An order warehouse in the TPC-H layout, mapped onto the store so that every report runs on it."""
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -13,22 +15,35 @@ from tillwise.store import Store
 _LINE_AMOUNT = "decimal(16,2)"
 
 
-def read_warehouse(spark: SparkSession, folder: str) -> Store:
-    """Present ``lineitem``, ``orders``, ``part``, ``customer``, ``nation`` and ``region``.
+class Warehouse(Store):
+    """``lineitem``, ``orders``, ``part``, ``customer``, ``nation`` and ``region`` as a store.
 
     Keys stay numbers. The warehouse knows no email addresses or sign-up dates, and its line
-    numbers repeat, so ``email``, ``acquired_date`` and ``order_item_id`` are null.
+    numbers repeat, so ``email``, ``acquired_date`` and ``order_item_id`` are null. A table is
+    opened when a report first asks for it, so those that it does not need may be absent.
     """
 
-    def table(name: str) -> DataFrame:
-        return spark.read.parquet(table_path(folder, name))
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._session, self._folder = spark, folder
 
-    return Store(
-        customers=_customers(table("customer"), table("nation"), table("region")),
-        products=_products(table("part")),
-        orders=_orders(table("orders")),
-        order_items=_order_items(table("lineitem")),
-    )
+    @cached_property
+    def customers(self) -> DataFrame:
+        return _customers(self._read("customer"), self._read("nation"), self._read("region"))
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return _products(self._read("part"))
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        return _orders(self._read("orders"))
+
+    @cached_property
+    def order_items(self) -> DataFrame:
+        return _order_items(self._read("lineitem"))
+
+    def _read(self, name: str) -> DataFrame:
+        return self._session.read.parquet(table_path(self._folder, name))
 
 
 def _customers(customer: DataFrame, nation: DataFrame, region: DataFrame) -> DataFrame:
