@@ -23,13 +23,15 @@ ODD_TEXTS = [
     "one",
     "Two  WORDS",
     "no\xa0break and wide\x0bspaces\x1c here",
-    "İstanbul ΣΑΣ 𝔘nicode 漢字 é \0 ﻿ � 👩‍👩‍👧",
+    "İstanbul ΣΑΣ 𝔘nicode 漢字 e\u0301 \0 \ufeff \ufffd 👩\u200d👩\u200d👧",
     "12 345 ... !!!",
 ]
 
 # Names that the operators give to their own columns, and two that need quoting.
-CLASHING_NAMES = """score size key count copies row identity fingerprint first kept text_sha256 block
-bit start ids guess stake weight line host visit pattern title cell shard _salt _salts a.b c`d""".split()
+CLASHING_NAMES = """
+    score size key count copies row identity fingerprint first kept text_sha256 block bit start ids
+    guess stake weight line host visit pattern title cell shard _salt _salts a.b c`d
+""".split()
 
 
 def prose(draws: random.Random, words: int, language: str = "north") -> str:

@@ -24,7 +24,10 @@ def text_of(html: str) -> str:
     ("html", "expected"),
     [
         ("a  b\n<b> c</b><i>d </i> e", "a b cd e"),
-        ("<h1>T</h1>a<div>b</div><div><div>c</div></div><p>d</p><p></p>e", "T\n\na\nb\nc\n\nd\n\ne"),
+        (
+            "<h1>T</h1>a<div>b</div><div><div>c</div></div><p>d</p><p></p>e",
+            "T\n\na\nb\nc\n\nd\n\ne",
+        ),
         ("a<br>b<br><br>c</br>d<hr>e", "a\nb\n\nc\nd\n\ne"),
         ("x<pre>\n a  b\n\n  <b>c</b></pre>y", "x\n\n a  b\n\n  c\n\ny"),
         ("<blockquote>a<br>b</blockquote>", "  a\n  b"),
@@ -44,7 +47,10 @@ def test_spacing(html, expected):
         ("<b>a<div>b</b>c</div>d", "a\nbc\nd"),
         ("<head><title>t</title><meta charset=x>a</p>b</div></body>c", "a\n\nbc"),
         ("<p hidden>a<p>b<ul><li hidden>c<li>d</ul>", "b\n\n* d"),
-        ("<ul><li>a<ol start=9><li>b<li>c<br>d</ol><li>e</ul>", "* a\n  9. b\n  10. c\n      d\n* e"),
+        (
+            "<ul><li>a<ol start=9><li>b<li>c<br>d</ol><li>e</ul>",
+            "* a\n  9. b\n  10. c\n      d\n* e",
+        ),
         ("<ol><li>a<li value=7>b<li>c", "1. a\n7. b\n8. c"),
         ("<dl><dt>a<dd>b<dt>c<dd>d</dl>", "a\n  b\nc\n  d"),
         ("<select><option>a<option>b</select>", "a\nb"),
@@ -62,7 +68,10 @@ def test_implied_tags_and_lists(html, expected):
         ("<div STYLE='color:red; DISPLAY : none'><p style='display:block'>x</div>a", "a"),
         ("<p style='visibility:hidden'>x<b style='visibility:visible'>a</b>x", "a"),
         ("<details><summary>a</summary>x</details><details open>b</details>", "a\nb"),
-        ("<i class='k ad'>x</i><b id=z>x</b><b class=k>a</b><style>i.ad,#z{display:none}</style>", "a"),
+        (
+            "<i class='k j'>x</i><b id=z>x</b><b class=k>a</b><style>i.j,#z{display:none}</style>",
+            "a",
+        ),
         ("<style>@media print{p{display:none}} /* p{display:none} */</style><p aria-hidden>a", "a"),
         ("<svg><title>x</title><defs/><text>a</text></svg>", "a"),
     ],
@@ -107,7 +116,8 @@ def test_endless_nesting_and_unclosed_markup_are_survived(markup):
 
 def test_tag_soup_loses_no_word():
     draws = random.Random(10)
-    tags = "p div b a h1 h2 ul ol li dl dd table caption tbody tr td th pre br select option".split()
+    tags = "p div b a h1 h2 ul ol li dl dd pre br select option".split()
+    tags += "table caption tbody tr td th".split()
     for length in [*range(300), 3_000, 3_000]:
         ends = ["", "", "/"] if length < 3_000 else [""]
         soup = "".join(f"<{draws.choice(ends)}{draws.choice(tags)}> w{n} " for n in range(length))

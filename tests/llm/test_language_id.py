@@ -54,7 +54,7 @@ def test_exactly_the_texts_without_a_letter_are_undetermined(spark, model):
     found = language_id.identify_languages(documents(spark, rows), model).collect()
     expected = [(doc_id, not any(map(str.isalpha, text or ""))) for doc_id, text in rows]
     assert Counter((row.doc_id, row.lang_pred == "und") for row in found) == Counter(expected)
-    assert all(0 <= row.score <= 1 and (row.score == 0) == (row.lang_pred == "und") for row in found)
+    assert all(0 <= score <= 1 and (score == 0) == (name == "und") for _, name, score in found)
 
 
 def test_the_filter_drops_letterless_and_unknown_texts(spark, model):

@@ -29,8 +29,8 @@ def recall(found, vectors: np.ndarray, query_ids: range, k: int = 10) -> float:
     return hits / len(rows)
 
 
-def test_recall_on_the_sample(spark, sample):
-    corpus = sample.replace("sf0.01", "sf0.1")
+def test_recall_on_the_sample(spark, samples):
+    corpus = str(samples / "sf0.1")
     table = pq.read_table(f"{corpus}/embeddings.parquet").sort_by("vec_id")
     vectors = np.array(table["embedding"].to_pylist())
     found = queries.embedding_neighbours(spark, corpus)

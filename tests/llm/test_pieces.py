@@ -19,8 +19,8 @@ from tillwise.llm import pieces, queries
 
 # Fragments that the NFKC map shortens, lengthens, deletes or composes, and awkward spacing.
 FRAGMENTS = [
-    *"the ing ▁ <s> </s> <0x41> ﬁ ㍿ Ａ ｶﾞ ｶ e ́ ̣ ̂ ᄒ ᅡ ᆫ ½ ´ 𝔘 漢 123".split(),
-    *[" ", " ", "   ", "\n", "\t", "\0", "\x01", "\xa0", "　", "​", "�"],
+    *"the ing ▁ <s> </s> <0x41> ﬁ ㍿ Ａ ｶﾞ ｶ e \u0301 \u0323 \u0302 ᄒ ᅡ ᆫ ½ ´ 𝔘 漢 123".split(),
+    *[" ", " ", "   ", "\n", "\t", "\0", "\x01", "\xa0", "\u3000", "\u200b", "\ufffd"],
 ]
 
 # Appended to a model, these fields switch its normaliser's white-space rules.
@@ -87,8 +87,9 @@ def test_spans_cut_the_original_bytes(spark, model):
 
 def test_bytes_that_are_not_utf8_are_replaced(spark, model):
     tokenizer = pieces.Tokenizer(model)
-    docs = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"a\xffb").cast("string").alias("text"))
-    assert pieces.decode_ids(pieces.encode_texts(docs, tokenizer), tokenizer).first().text == "a�b"
+    # The stray byte is put there on purpose.
+    docs = documents(spark, [(1, "")]).withColumn("text", F.lit(b"a\xffb").cast("string"))
+    assert pieces.decode_ids(pieces.encode_texts(docs, tokenizer), tokenizer).first().text == "a\ufffdb"
 
 
 def test_ids_that_cannot_be_decoded_give_null(spark, model):

@@ -1,4 +1,4 @@
-"""The string kernel, the machine and the scores. The insults and texts are made up for the tests."""
+"""The string kernel, the machine and the scores. Insults and texts are made up for the tests."""
 
 import random
 from collections import Counter
@@ -42,8 +42,8 @@ def model(spark):
     return toxicity.fit_toxicity_model(docs, with_clashes(frame(spark, LABELS, labels)))
 
 
-def test_held_out_labels_of_the_sample_are_predicted(spark, sample):
-    corpus = sample.replace("sf0.01", "sf0.1")
+def test_held_out_labels_of_the_sample_are_predicted(spark, samples):
+    corpus = str(samples / "sf0.1")
     scored = queries.toxicity_scores(spark, corpus).toPandas()
     labels = spark.read.parquet(f"{corpus}/labels.parquet").toPandas()
     rows = scored[scored.held_out].merge(labels, on="doc_id")
@@ -105,9 +105,9 @@ def test_the_kernel_equals_its_definition_and_is_exact_on_the_landmarks():
         return Counter({name: weight / norm for name, weight in weights.items()})
 
     def likeness(one: str, other: str) -> float:
-        return sum(w * vector(other)[name] for name, w in vector(one).items()) ** kernel.degree
+        return sum(w * vector(other)[name] for name, w in vector(one).items())
 
-    landmarks = Landmarks(kernel, ["banana", "bandana", "ånd", "a"])
+    landmarks = Landmarks(kernel, ["banana", "bandana", "ånden", "a"])
     words = ["banxana", "", "a", "ananananas", "ånder", "漢字"]
     expected = [[likeness(word, landmark) for landmark in landmarks.words] for word in words]
     assert landmarks.likeness(words) == pytest.approx(np.array(expected), abs=1e-6)

@@ -12,7 +12,9 @@ from tests.support.datasets import frame
 from tillwise.llm import url_filters
 
 CAPTURES = "page_id long, url string, fetched_at timestamp"
-ENTRIES = "list_name string, pattern string, action string, listed_at timestamp, expires_at timestamp"
+ENTRIES = (
+    "list_name string, pattern string, action string, listed_at timestamp, expires_at timestamp"
+)
 
 
 def day(number: float | None) -> datetime | None:
