@@ -45,7 +45,7 @@ def test_fingerprints_and_components_equal_brute_force(spark):
             words[draws.randrange(400)] = "EDITED"
     prints = [plain_fingerprint(text) for _, text in rows]
     roots = plain_components(set(prints), 4)
-    named = [(doc_id, roots[value]) for (doc_id, _), value in zip(rows, prints) if doc_id is not None]
+    named = [(doc_id, roots[p]) for (doc_id, _), p in zip(rows, prints) if doc_id is not None]
     first = {root: doc_id for doc_id, root in sorted(named, reverse=True)}
     expected = [(row[0], f"{p:016x}", first.get(roots[p])) for row, p in zip(rows, prints)]
 
@@ -63,13 +63,13 @@ def test_no_link_is_missed_and_none_is_made_up(spark, max_distance, segments):
     crowd = {draws.getrandbits(14) for _ in range(300)}
     rows = frame(spark, "fingerprint long", [(value,) for value in prints | crowd])
 
-    links = simhash.hamming_links(rows, max_distance, segments, tile_side=40)
+    links = simhash.hamming_links(rows, max_distance, segments, block_size=40)
     expected = plain_components(prints | crowd, max_distance)
     assert dict(tuples(component_roots(links))) == {n: r for n, r in expected.items() if n != r}
 
 
 def test_a_dense_group_yields_few_links(spark):
-    links = simhash.hamming_links(spark.range(2_048).toDF("fingerprint"), 4, tile_side=100)
+    links = simhash.hamming_links(spark.range(2_048).toDF("fingerprint"), 4, block_size=100)
     assert links.count() < 10 * 2_048
 
 

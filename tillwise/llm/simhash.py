@@ -5,8 +5,9 @@ distance nearly agree in at least one segment, so it is enough to enumerate a sm
 around each segment, fetch the tables' matches and verify their whole distance (Norouzi, Punjani
 and Fleet, 2012). No link is missed.
 
-Equal fingerprints are searched once. A crowded bucket is cut into tiles of bounded size that
-different tasks verify, and a task hands on only a spanning forest of the links that it finds.
+Equal fingerprints are searched once. Distances are verified inside the join, so chance matches go
+no further. A crowded bucket is cut into bounded blocks and its probes are salted over many tasks,
+each of which hands on only a spanning forest of the links that it finds.
 """
 
 from collections.abc import Iterator
@@ -19,11 +20,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.batches import bounded, offsets, ranges, spans_within
+from tillwise.llm.batches import bounded
 from tillwise.llm.components import LINK_SCHEMA, component_roots, spanning_stars
 from tillwise.llm.documents import keep_once, text_bytes, text_digest
 from tillwise.llm.skew import salted_join
-from tillwise.session import shuffle_partitions
 from tillwise.workspace import stage
 
 _BITS = 64
@@ -83,23 +83,23 @@ def shingle_hashes(text: bytes, shingle_words: int) -> Iterator[int]:
 
 
 def hamming_links(
-    fingerprints: DataFrame, max_distance: int, segments: int = 3, tile_side: int = 512
+    fingerprints: DataFrame, max_distance: int, segments: int = 3, block_size: int = 512
 ) -> DataFrame:
     """Links that connect distinct values of ``fingerprint`` just as all close pairs would.
 
-    ``segments`` and ``tile_side`` change only the cost. Segments should be about as many bits
+    ``segments`` and ``block_size`` change only the cost. Segments should be about as many bits
     wide as it takes to number the fingerprints: three suit up to a few billion, two suit more.
     """
     if not 2 <= segments <= _BITS or max_distance < 0:
         raise ValueError("A search needs 2 to 64 segments and a distance that is not negative")
-    probes = _probes(fingerprints, max_distance, segments)
-    occupied = (
-        probes.groupBy("bucket")
-        .agg(F.count_if("at_home").alias("entries"), F.count("*").alias("probes"))
-        .where((F.col("entries") > 0) & (F.col("probes") > 1))
-    )
-    tiles = _tiles(salted_join(probes, occupied, ["bucket"]), tile_side)
-    return tiles.mapInArrow(partial(_link_tiles, max_distance), LINK_SCHEMA)
+    homes = _homes(fingerprints, max_distance, segments)
+    fetched = salted_join(_probes(homes), _blocks(homes.drop("flips"), block_size), ["bucket"])
+
+    def is_close(entry: Column) -> Column:
+        return F.bit_count(entry.bitwiseXOR(F.col("probe"))).between(1, max_distance)
+
+    hits = fetched.where(F.exists("entries", is_close)).select("probe", "entries")
+    return hits.mapInArrow(partial(_link_hits, max_distance), LINK_SCHEMA)
 
 
 def _group(
@@ -128,11 +128,11 @@ def _fingerprint_batches(
         yield batch.drop_columns("text").append_column("fingerprint", pa.array(prints, pa.int64()))
 
 
-def _probes(fingerprints: DataFrame, max_distance: int, segments: int) -> DataFrame:
-    """Each fingerprint's buckets: its own in every table, and those in the ball around it.
+def _homes(fingerprints: DataFrame, max_distance: int, segments: int) -> DataFrame:
+    """Each fingerprint's ``bucket`` in every table, and the ``flips`` that span the ball around it.
 
     If every segment differed by more than its radius, the differences would add up to more than
-    the distance. Of two fingerprints only one need find the other, so probes only go downwards.
+    the distance.
     """
     balls = []
     for table in range(min(segments, max_distance + 1)):
@@ -140,13 +140,17 @@ def _probes(fingerprints: DataFrame, max_distance: int, segments: int) -> DataFr
         width = (table + 1) * _BITS // segments - shift
         segment = F.shiftrightunsigned("fingerprint", shift).bitwiseAND(2**width - 1)
         flips = _ball(width, radius=(max_distance - table) // segments)
-        balls.append(F.struct((segment + (table << 32)).alias("home"), flips.alias("flips")))
+        balls.append(F.struct((segment + (table << 32)).alias("bucket"), flips.alias("flips")))
+    return fingerprints.select("fingerprint", F.inline(F.array(*balls)))
+
+
+def _probes(homes: DataFrame) -> DataFrame:
+    """The buckets to look in. Of two fingerprints only one need find the other: the higher."""
+    sought = F.col("bucket").bitwiseXOR(F.col("flip"))
     return (
-        fingerprints.select("fingerprint", F.inline(F.array(*balls)))
-        .select("fingerprint", "home", F.explode("flips").alias("flip"))
-        .withColumn("bucket", F.col("home").bitwiseXOR(F.col("flip")))
-        .where(F.col("bucket") <= F.col("home"))
-        .select("bucket", "fingerprint", (F.col("flip") == 0).alias("at_home"))
+        homes.withColumn("flip", F.explode("flips"))
+        .where(sought <= F.col("bucket"))
+        .select(sought.alias("bucket"), F.col("fingerprint").alias("probe"))
     )
 
 
@@ -157,48 +161,20 @@ def _ball(width: int, radius: int) -> Column:
     return F.lit(np.array(masks, np.int64))
 
 
-def _tiles(probes: DataFrame, side: int) -> DataFrame:
-    """Cut each bucket's grid of entries by probes into tiles with about ``side`` of either."""
-    rows, columns = F.ceil(F.col("entries") / side), F.ceil(F.col("probes") / side)
-    lot = F.xxhash64("fingerprint")
-    # A probe meets every row of its column of tiles, and an entry every column of its row.
-    turn = F.col("turn")
-    is_entry = turn >= rows
-    turns = rows + F.when(F.col("at_home"), columns).otherwise(0)
-    placed = probes.withColumn("turn", F.explode(F.sequence(F.lit(0), turns - 1))).select(
-        "bucket",
-        "fingerprint",
-        is_entry.alias("is_entry"),
-        F.when(is_entry, F.pmod(lot, rows)).otherwise(turn).alias("row"),
-        F.when(is_entry, turn - rows).otherwise(F.pmod(lot, columns)).alias("column"),
-    )
-    tile = ["bucket", "row", "column"]
-    # A tile's cost is the square of its bytes, so small partitions must not be merged by size.
-    return (
-        placed.repartition(shuffle_partitions(probes.sparkSession), *tile)
-        .groupBy(*tile)
-        .agg(
-            F.collect_list(F.when(F.col("is_entry"), F.col("fingerprint"))).alias("entries"),
-            F.collect_list(F.when(~F.col("is_entry"), F.col("fingerprint"))).alias("probes"),
-        )
-        .select("entries", "probes")
-    )
+def _blocks(homes: DataFrame, size: int) -> DataFrame:
+    """The hash tables: each bucket's ``entries``, in one row for about ``size`` of them."""
+    counted = salted_join(homes, homes.groupBy("bucket").count(), ["bucket"])
+    block = F.pmod(F.xxhash64("fingerprint"), F.ceil(F.col("count") / size)).alias("block")
+    return counted.groupBy("bucket", block).agg(F.collect_list("fingerprint").alias("entries"))
 
 
-def _link_tiles(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return spanning_stars(pairs for tiles in batches for pairs in _verify(tiles, max_distance))
+def _link_hits(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    slices = bounded(batches, "entries", _PAIRS_AT_ONCE)
+    return spanning_stars(_close_pairs(hits, max_distance) for hits in slices)
 
 
-def _verify(tiles: pa.RecordBatch, max_distance: int) -> Iterator[np.ndarray]:
-    """The pairs of a probe and an entry of its tile whose whole fingerprints are close."""
-    entries, probes = (tiles[side].flatten().to_numpy() for side in ("entries", "probes"))
-    sizes = tiles["entries"].value_lengths().to_numpy()
-    tile_of = np.repeat(np.arange(len(tiles)), tiles["probes"].value_lengths().to_numpy())
-    firsts, matches = offsets(sizes)[tile_of], sizes[tile_of]
-    for start, stop in spans_within(matches, _PAIRS_AT_ONCE):
-        asked = np.repeat(probes[start:stop], matches[start:stop])
-        found = entries[ranges(firsts[start:stop], matches[start:stop])]
-        distance = np.bitwise_count((asked ^ found).view(np.uint64))
-        close = (distance > 0) & (distance <= max_distance)
-        if close.any():
-            yield np.stack([asked[close], found[close]])
+def _close_pairs(hits: pa.RecordBatch, max_distance: int) -> np.ndarray:
+    entries = hits["entries"].flatten().to_numpy()
+    probes = np.repeat(hits["probe"].to_numpy(), hits["entries"].value_lengths().to_numpy())
+    is_close = np.bitwise_count((probes ^ entries).view(np.uint64)) <= max_distance
+    return np.stack([probes[is_close], entries[is_close]])
