@@ -5,6 +5,9 @@
 Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the corpus folder, and works on all that
 the stage before it kept. Its result is written to the cluster's shared folder and read back, so a
 lost executor never costs more than a part of one stage.
+
+Every stage reads texts in full and gives no rows for no rows. All but the last pass on whole rows,
+with any extra columns whatever their names. Ids may be null or repeated.
 """
 
 import argparse
@@ -20,30 +23,44 @@ from tillwise.workspace import stage
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters, and those that more likely than not are in no single language.
 
-    The languages are learned from the documents' own labels; without any, nothing is kept.
+    The languages are learned from the documents' own labels; without any, nothing is kept. A row's
+    own ``lang`` may be null. Null and empty texts go, and repeated rows stay or go together.
     """
     model = language_id.fit_language_model(docs.where(~queries.held_out()))
     return language_id.keep_identified(docs, model)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text, that of the largest id. Null counts as empty."""
+    """Keep one row of each text, that of the largest id; a null id is the last choice.
+
+    A null text counts as empty, and one of several repeated rows stays.
+    """
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of linked fingerprints, that of the smallest id."""
+    """Keep one row of each group of linked fingerprints, that of the smallest id.
+
+    A null id is the last choice, and of rows with the same id one stays. Null and wordless texts
+    share the fingerprint zero.
+    """
     return simhash.drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents until each source has its share. Repeats keep their id."""
+    """Drop or repeat documents until each source has its share. Repeats keep their id.
+
+    A null source is a source of its own, a null text has no words, and repeated rows each count.
+    """
     weights = mixing.cycled_weights(docs, queries.SOURCE_WEIGHTS)
     return mixing.mix_sources(docs, weights, max_epochs=queries.MAX_EPOCHS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ``ids``, their number, and digests of them and of their decoded text."""
+    """Each row's token ``ids``, their number, and digests of them and of their decoded text.
+
+    A null or empty text is just the end id. A document that the mix repeats has a row each time.
+    """
     return queries.token_digests(pieces.round_trip(docs, queries.load_tokenizer()))
 
 
