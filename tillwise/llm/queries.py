@@ -6,6 +6,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.errors import ConfigurationError
 from tillwise.llm import (
     exact_dedup,
     html_text,
@@ -37,7 +38,10 @@ def held_out() -> Column:
 
 def load_tokenizer(folder: str | None = None) -> pieces.Tokenizer:
     """The production tokenizer, from the folder or else the one that ``TOKENIZER_DIR`` names."""
-    return pieces.Tokenizer.from_file(Path(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ConfigurationError(f"Set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
+    return pieces.Tokenizer.from_file(Path(folder, TOKENIZER_FILE))
 
 
 def document_languages(spark: SparkSession, corpus: str) -> DataFrame:
