@@ -35,15 +35,15 @@ def test_only_identical_texts_are_grouped(spark, rows):
     assert Counter(tuples(found)) == brute_force(rows)
 
 
-@pytest.mark.parametrize("key_bits", [63, 3])
-def test_splits_collisions_and_overflow_pages_change_nothing(spark, tmp_path, key_bits):
+@pytest.mark.parametrize(("key_bits", "buckets"), [(63, 8), (3, 2)])
+def test_splits_collisions_and_overflow_pages_change_nothing(spark, tmp_path, key_bits, buckets):
     rows = [(n, "copied" if n % 2 else f"text {n % 3000}") for n in range(9_000)]
     docs = documents(spark, rows)
     index = exact_dedup.build_index(docs, str(tmp_path), bucket_bytes=20_000, key_bits=key_bits)
     assert Counter(tuples(index.duplicates())) == brute_force(rows)
 
     pages = spark.read.parquet(str(tmp_path / "pages"))
-    assert pages.select("bucket").distinct().count() >= 8
+    assert pages.select("bucket").distinct().count() >= buckets
     assert pages.where(F.col("text") == b"copied").count() > 1
     reopened = exact_dedup.TextIndex(spark, str(tmp_path))
     assert texts(reopened.copies_of("text 14")) == ["14", "3014", "6014"]

@@ -89,7 +89,7 @@ def test_bytes_that_are_not_utf8_are_replaced(spark, model):
     tokenizer = pieces.Tokenizer(model)
     # The stray byte is put there on purpose.
     docs = documents(spark, [(1, "")]).withColumn("text", F.lit(b"a\xffb").cast("string"))
-    assert pieces.decode_ids(pieces.encode_texts(docs, tokenizer), tokenizer).first().text == "a\ufffdb"
+    assert pieces.round_trip(docs, tokenizer).first().text == "a\ufffdb"
 
 
 def test_ids_that_cannot_be_decoded_give_null(spark, model):

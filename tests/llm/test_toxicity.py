@@ -60,6 +60,11 @@ def test_one_insult_anywhere_makes_a_text_toxic_and_length_alone_does_not(spark,
     assert max(scores(spark, model, clean)) < queries.TOXIC_FROM
 
 
+def test_repeating_a_look_alike_does_not_make_it_worse(spark, model):
+    once, often = scores(spark, model, ["head", "head " * 100])
+    assert once == often < queries.TOXIC_FROM
+
+
 def test_disguised_insults_are_caught(spark, model):
     disguises = ["DIMWIT!!", "d.i.m.w.i.t", "n u m p t y", "blockxhead", "dimmwit", "nincompop"]
     assert min(scores(spark, model, disguises)) >= queries.TOXIC_FROM
@@ -82,14 +87,16 @@ def test_with_one_class_or_none_everything_gets_that_class(spark, labels):
 
 
 def test_sentences_end_at_marks_lines_and_texts_and_lose_no_word():
-    sentences = split_sentences(pa.array(["Hi, you! F-o-o\nb a r x", "y z", "", "word " * 30]))
+    many = ["w" * length for length in range(2, 32)]
+    texts = ["Hi, you hi! Hi F-o-o\nb a r x", "y z", "", " ".join(many)]
+    sentences = split_sentences(pa.array(texts))
     assert [(o, sentences.words_of(at)) for at, o in enumerate(sentences.owners)] == [
         (0, ["hi", "you"]),
-        (0, ["foo"]),
+        (0, ["hi", "foo"]),
         (0, ["barx"]),
         (1, ["y", "z"]),
-        (3, ["word"] * 24),
-        (3, ["word"] * 6),
+        (3, many[:24]),
+        (3, many[24:]),
     ]
 
 
@@ -105,7 +112,7 @@ def test_the_kernel_equals_its_definition_and_is_exact_on_the_landmarks():
         return Counter({name: weight / norm for name, weight in weights.items()})
 
     def likeness(one: str, other: str) -> float:
-        return sum(w * vector(other)[name] for name, w in vector(one).items())
+        return sum(w * vector(other)[name] for name, w in vector(one).items()) ** kernel.degree
 
     landmarks = Landmarks(kernel, ["banana", "bandana", "ånden", "a"])
     words = ["banxana", "", "a", "ananananas", "ånder", "漢字"]

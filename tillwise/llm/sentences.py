@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tillwise.llm.batches import ranges
+
 # A run of words without an end mark continues in a new sentence after this many.
 _SENTENCE_WORDS = 24
 _SPELLED_LETTERS = 3
@@ -27,7 +29,7 @@ class Sentences:
 
 
 def split_sentences(texts: pa.Array) -> Sentences:
-    """Split at line ends and after ``.``, ``!`` and ``?``. No word is left out.
+    """Split at line ends and after ``.``, ``!`` and ``?``. A sentence lists each word once.
 
     Words keep only their letters, and letters spelled out one by one form a word, so that
     ``f-o-o-l`` and ``f o o l`` both read ``fool``.
@@ -51,7 +53,10 @@ def split_sentences(texts: pa.Array) -> Sentences:
 
     words, owners = words[is_word], owners[is_word]
     starts = _cut_long(np.flatnonzero(np.diff(ends_before[is_word], prepend=-1)), len(words))
-    return Sentences(vocabulary, words, np.append(starts, len(words)), owners[starts])
+    bounds = np.append(starts, len(words))
+    repeats = _repeats(words, bounds)
+    bounds -= np.searchsorted(repeats, bounds)
+    return Sentences(vocabulary, np.delete(words, repeats), bounds, owners[starts])
 
 
 def _runs(is_letter: np.ndarray, owners: np.ndarray) -> np.ndarray:
@@ -63,5 +68,14 @@ def _runs(is_letter: np.ndarray, owners: np.ndarray) -> np.ndarray:
 
 def _cut_long(starts: np.ndarray, end: int) -> np.ndarray:
     parts = -(-np.diff(starts, append=end) // _SENTENCE_WORDS)
-    part_numbers = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-    return np.repeat(starts, parts) + part_numbers * _SENTENCE_WORDS
+    return np.repeat(starts, parts) + ranges(np.zeros_like(parts), parts) * _SENTENCE_WORDS
+
+
+def _repeats(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The places of words that their sentence has had before. Repeating a word is no insult."""
+    lengths = np.diff(bounds)
+    places = ranges(np.zeros_like(lengths), lengths).astype(np.uint8)
+    is_repeat = np.zeros(len(words), bool)
+    for lag in range(1, _SENTENCE_WORDS):
+        is_repeat[lag:] |= (words[lag:] == words[:-lag]) & (places[lag:] >= lag)
+    return np.flatnonzero(is_repeat)

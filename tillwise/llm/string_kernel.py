@@ -22,15 +22,17 @@ _LETTERS_AT_ONCE = 1 << 13
 
 @dataclass(frozen=True)
 class SubsequenceKernel:
-    """The cosine of two words' subsequences of ``length`` letters.
+    """The cosine of two words' subsequences of ``length`` letters, to the power ``degree``.
 
     Each skipped letter multiplies a subsequence's weight by ``decay``, and one that skips more
-    than ``max_gaps`` weighs nothing. The start and the end of a word count as letters.
+    than ``max_gaps`` weighs nothing. The start and the end of a word count as letters. A
+    degree above one keeps the many slight likenesses of ordinary words from adding up.
     """
 
     length: int = 5
     max_gaps: int = 1
     decay: float = 0.8
+    degree: int = 2
 
     def embed(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each word's unit vector, as entries of word number, subsequence hash and weight."""
@@ -72,15 +74,15 @@ class Landmarks:
     def likeness(self, words: Sequence[str]) -> np.ndarray:
         """The words-by-landmarks matrix of kernel values."""
         values = np.zeros((len(words), len(self.words)), np.float32)
-        for word, landmark, product in self._shared_subsequences(words):
-            np.add.at(values, (word, landmark), product)
+        for word, landmark, value in self._nonzero_values(words):
+            values[word, landmark] = value
         return values
 
     def weigh(self, words: Sequence[str], coefficients: np.ndarray) -> np.ndarray:
         """``likeness(words) @ coefficients``, without ever holding the matrix."""
         values = np.zeros(len(words))
-        for word, landmark, product in self._shared_subsequences(words):
-            np.add.at(values, word, product * coefficients[landmark])
+        for word, landmark, value in self._nonzero_values(words):
+            np.add.at(values, word, value * coefficients[landmark])
         return values
 
     def whitening(self) -> np.ndarray:
@@ -89,8 +91,8 @@ class Landmarks:
         stable = strengths > 1e-4
         return (directions[:, stable] / np.sqrt(strengths[stable])).astype(np.float32)
 
-    def _shared_subsequences(self, words: Sequence[str]) -> Iterator[tuple[np.ndarray, ...]]:
-        """The word, the landmark and the product of their weights, wherever both have one."""
+    def _nonzero_values(self, words: Sequence[str]) -> Iterator[tuple[np.ndarray, ...]]:
+        """The word, the landmark and their kernel value, wherever the two share a subsequence."""
         sizes = np.bincount(self._hashes >> (_HASH_BITS - _SIEVE_BITS), minlength=2**_SIEVE_BITS)
         firsts, is_used = np.cumsum(sizes) - sizes, sizes > 0
         letters = np.fromiter(map(len, words), np.int64) + 2
@@ -102,4 +104,8 @@ class Landmarks:
             theirs = ranges(firsts[slots[hits]], sizes[slots[hits]])
             is_same = hashes[ours] == self._hashes[theirs]
             ours, theirs = ours[is_same], theirs[is_same]
-            yield start + owners[ours], self._owners[theirs], weights[ours] * self._weights[theirs]
+            cells = owners[ours] * len(self.words) + self._owners[theirs]
+            cells, cell_of = np.unique(cells, return_inverse=True)
+            cosines = np.bincount(cell_of, weights[ours] * self._weights[theirs])
+            word, landmark = np.divmod(cells, len(self.words))
+            yield start + word, landmark, cosines**self.kernel.degree

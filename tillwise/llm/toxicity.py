@@ -90,9 +90,8 @@ def fit_toxicity_model(
     points, stakes = np.empty((0, whitening.shape[1]), np.float32), np.empty(0)
     for _ in range(passes):
         likeness, new_stakes = _labelled_sentences(sample, model)
-        # Clean sentences stay as they are hard cases; the choice of toxic ones is made anew.
-        points = np.vstack([points[stakes < 0], likeness @ whitening])
-        stakes = np.append(stakes[stakes < 0], new_stakes)
+        # Earlier choices stay, or the insults that score highest would crowd out all others.
+        points, stakes = np.vstack([points, likeness @ whitening]), np.append(stakes, new_stakes)
         weights, bias = fit_svm(points, np.sign(stakes), cost * np.abs(stakes))
         model = ToxicityModel(basis, whitening @ weights, bias)
     return model
@@ -171,10 +170,11 @@ def _choose_landmarks(sample: DataFrame, count: int) -> dict[str, float]:
     )
 
     def best(merit: Column, limit: int) -> dict[str, float]:
-        ranked = candidates.select("word", F.round(merit, 6).alias("merit")).where("merit > 0")
-        return dict(ranked.orderBy(F.desc("merit"), "word").limit(limit).collect())
+        ranked = candidates.where(merit > 0).orderBy(F.round(merit, 6).desc(), "word").limit(limit)
+        # The guess is coarse so that all plain insults tie, and each gets its turn to be learned.
+        return dict(ranked.select("word", F.round(_odds() / (1 + _odds()), 1)).collect())
 
-    insults = best(F.log1p(_odds() * F.col("stem_odds")), count - count // 3)
+    insults = best(_odds() * F.col("stem_odds"), count - count // 3)
     look_alikes = best(F.when(_odds() < 1, F.log1p("clean") * F.col("stem_odds")), count // 3)
     return dict.fromkeys(look_alikes, 0.0) | insults
 
