@@ -62,7 +62,7 @@ def test_filtered_trend(spark, awkward, inbox, folder):
 def test_filters_that_change_before_a_restart_apply_to_all_lines(spark, awkward, folder):
     store, filters = read_store(spark, awkward), read_table(spark, awkward, "report_filters")
     feed = feed_stream(spark, table_path(awkward, "order_feed"))
-    renumbered = filters.withColumn("filter_id", filters.filter_id * 3)
+    renumbered = filters.withColumn("filter_id", filters.filter_id.bitwiseXOR(3))
     enriched_tables.filtered_trend(feed, store, renumbered, folder).catch_up()
     result = enriched_tables.filtered_trend(feed, store, filters, folder).catch_up()
     assert_same_rows(result, run_sql(awkward, live_sql.STREAM_FILTERED_TREND))
