@@ -4,6 +4,7 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, run_sql, texts
 from tests.support.datasets import settings
@@ -12,7 +13,7 @@ from tillwise.operators import dashboard
 from tillwise.operators.frames import local_frame
 from tillwise.queries import reports
 from tillwise.queries.catalog import named_queries, sql_of
-from tillwise.sources.dataset import read_store
+from tillwise.sources.dataset import read_store, read_table
 from tillwise.sources.written_store import write_store
 
 QUERIES = named_queries()
@@ -84,6 +85,17 @@ def test_narrow_saved_filters_reach_the_scans(spark, awkward, plan_of, monkeypat
     assert "In(region" in pushed and "In(category" in pushed and "Generate" not in plan
 
 
+def test_more_filters_than_one_mask_holds_give_the_same_panels(spark, awkward, tiny_store):
+    few = read_table(spark, awkward, "report_filters").where("filter_id BETWEEN 0 AND 99")
+    copy = F.explode(F.sequence(F.lit(0), F.lit(1_900), F.lit(100))).alias("copy")
+    many = few.select("*", copy).withColumn("filter_id", F.col("filter_id") + F.col("copy"))
+    panels = dashboard.panels(dashboard.summarize_filters(tiny_store, many))
+    copies = panels.withColumn("filter_id", panels.filter_id % 100).groupBy(panels.columns).count()
+    expected = dashboard.panels(dashboard.summarize_filters(tiny_store, few))
+    assert many.count() > 128
+    assert_same_rows(copies, expected.withColumn("count", F.lit(20)))
+
+
 def test_a_range_of_dates_opens_only_its_years_of_the_stored_orders(tiny_store, outputs, plan_of):
     tables = write_store(tiny_store, outputs.store_folder)
     moved = [("O3", "C2", date(2023, 2, 1)), ("O6", "C4", date(2024, 2, 2))]

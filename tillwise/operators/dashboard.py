@@ -43,8 +43,7 @@ class FilterSummary:
 
 def summarize_filters(store: Store, filters: DataFrame) -> FilterSummary:
     """Join, once, the part of the store that any filter selects, and sum it to all three grains."""
-    lines = sales.described_lines(Selection.covering(filters).narrow(store))
-    return summarize_lines(stage(lines[LINE_COLUMNS]), store, filters)
+    return summarize_lines(stage(_selected_lines(store, filters)[LINE_COLUMNS]), store, filters)
 
 
 def summarize_lines(lines: DataFrame, store: Store, filters: DataFrame) -> FilterSummary:
@@ -111,12 +110,18 @@ def filtered_revenue_shares(store: Store, filters: DataFrame) -> DataFrame:
 
 def filtered_top_products(store: Store, filters: DataFrame, n: int = TOP_PRODUCTS) -> DataFrame:
     """Each filter's ``n`` products with most revenue."""
-    lines = sales.described_lines(Selection.covering(filters).narrow(store))
-    matched = FilteredSales.of(stage(lines.select(*CELL, "product_id", "net_amount")), filters)
+    lines = _selected_lines(store, filters).select(*CELL, "product_id", "net_amount")
+    matched = FilteredSales.of(stage(lines), filters)
     products = sales.by_product_name(matched.product_totals(), store, ["filter_id"])
     best = best_sellers(products.withColumnRenamed("net_amount", "revenue"), "filter_id", n=n)
     return best.select("filter_id", "position", "product_name", "category", "revenue")
 
 
+def _selected_lines(store: Store, filters: DataFrame) -> DataFrame:
+    """The lines that any filter may match. A merge join leaves each order's lines side by side."""
+    selected = Selection.covering(filters).narrow(store)
+    return sales.described_lines(selected, order_join="merge")
+
+
 def _matched_cells(store: Store, filters: DataFrame) -> DataFrame:
     return match_filters(daily_cells(Selection.covering(filters).narrow(store)), filters)

@@ -1,13 +1,13 @@
 """Sales under all saved filters at once, without a copy of each line for each filter.
 
 A filter chooses by date, region and category, so all lines of one such cell match the same filters.
-The filters are matched to the cells, which are few. Lines then carry their cell's filter ids as one
-array, are summed, and only the sums are repeated for each filter.
+The filters are matched to the cells, which are few. Lines then carry their cell's matches as a bit
+mask for each bank of 64 filters, are summed, and only the sums are repeated for each filter.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.money import total
@@ -20,37 +20,51 @@ CELL = ["order_date", "region", "category"]
 BASKET_COLUMNS = [*CELL, "customer_id", "order_id", "net_amount"]
 LINE_COLUMNS = [*BASKET_COLUMNS, "product_id", "quantity"]
 
+_MATCHES = ["bank", "mask"]
+_BANK_SIZE = 64
+
 
 @dataclass(frozen=True)
 class FilteredSales:
-    """Staged lines or baskets, and their sums per matching cell with its ``filter_ids``."""
+    """Lines or baskets with the filters that they match.
+
+    Attributes:
+        cells: The rows' sums per cell, with its ``mask`` in each ``bank`` that matches it.
+        places: Each ``filter_id`` with its ``place``, counted through all banks.
+    """
 
     rows: DataFrame
     cells: DataFrame
+    places: DataFrame
 
     @classmethod
     def of(cls, rows: DataFrame, filters: DataFrame) -> "FilteredSales":
-        """Match the filters to rows that are cheap to read several times."""
+        """Match the filters to staged rows, which are read several times."""
+        place = F.row_number().over(Window.orderBy("filter_id")) - 1
         cells = sales.sum_by(rows, CELL)
-        ids = F.sort_array(F.collect_list("filter_id")).alias("filter_ids")
-        return cls(rows, stage(match_filters(cells, filters).groupBy(*cells.columns).agg(ids)))
+        bank = F.floor(F.col("filter_id") / _BANK_SIZE).alias("bank")
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("filter_id") % _BANK_SIZE)
+        matched = (
+            match_filters(cells, filters.withColumn("filter_id", place))
+            .groupBy(*cells.columns, bank)
+            .agg(F.bit_or(bit).alias("mask"))
+        )
+        return cls(rows, stage(matched), filters.select("filter_id", place.alias("place")))
 
     def monthly_cells(self) -> DataFrame:
         """Sums per filter, month, region and category."""
-        by = ["filter_id", "month", "region", "category"]
-        return sales.sum_by(_for_each_filter(sales.with_month(self.cells)), by)
+        return self._sums(sales.with_month(self.cells), ["month", "region", "category"])
 
     def product_totals(self) -> DataFrame:
         """Sums per filter and product."""
-        totals = sales.sum_by(self._tagged(), ["filter_ids", "product_id"])
-        return sales.sum_by(_for_each_filter(totals), ["filter_id", "product_id"])
+        return self._sums(self._tagged(), ["product_id"])
 
     def customer_totals(self) -> DataFrame:
         """Each customer's ``last_order_date``, ``frequency`` and ``monetary`` under each filter."""
-        spend = sales.sum_by(self._tagged(), ["filter_ids", "customer_id"])
-        return (
+        spend = sales.sum_by(self._tagged(), [*_MATCHES, "customer_id"])
+        return self._with_ids(
             _for_each_filter(union_all([self._order_counts(), spend]))
-            .groupBy("filter_id", "customer_id")
+            .groupBy("place", "customer_id")
             .agg(
                 F.max("order_date").alias("last_order_date"),
                 F.sum("orders").alias("frequency"),
@@ -60,36 +74,47 @@ class FilteredSales:
 
     def kpis(self) -> DataFrame:
         """The four KPIs of each filter that matches a line."""
-        counts = (
-            _for_each_filter(self._order_counts())
-            .groupBy("filter_id", "customer_id")
+        orders = self._order_counts().drop("order_date")
+        customers = (
+            _for_each_filter(orders)
+            .groupBy("place", "customer_id")
             .agg(F.sum("orders").alias("orders"))
         )
+        revenue = _for_each_filter(self.cells.select(*_MATCHES, "net_amount"))
         totals = (
-            union_all([counts, _for_each_filter(self.cells.select("filter_ids", "net_amount"))])
-            .groupBy("filter_id")
+            union_all([customers, revenue])
+            .groupBy("place")
             .agg(
                 total("net_amount").alias("net_amount"),
                 F.sum("orders").alias("orders"),
                 F.count("orders").alias("customers"),
             )
         )
-        return totals.select("filter_id", *measures.kpis())
+        return self._with_ids(totals).select("filter_id", *measures.kpis())
 
     def _tagged(self) -> DataFrame:
-        return self.rows.join(self.cells.select(*CELL, "filter_ids"), CELL)
+        return self.rows.join(self.cells.select(*CELL, *_MATCHES), CELL)
+
+    def _sums(self, tagged: DataFrame, by: list[str]) -> DataFrame:
+        repeated = _for_each_filter(sales.sum_by(tagged, [*_MATCHES, *by]))
+        return self._with_ids(sales.sum_by(repeated, ["place", *by]))
 
     def _order_counts(self) -> DataFrame:
         """Each customer's ``orders`` and their last date, by the filters that any line matches."""
-        ids = F.sort_array(F.array_distinct(F.flatten(F.collect_set("filter_ids"))))
         return (
             self._tagged()
-            .groupBy("order_id", "customer_id", "order_date")
-            .agg(ids.alias("filter_ids"))
-            .groupBy("customer_id", "filter_ids")
+            .groupBy("order_id", "customer_id", "order_date", "bank")
+            .agg(F.bit_or("mask").alias("mask"))
+            .groupBy("customer_id", *_MATCHES)
             .agg(F.count("*").alias("orders"), F.max("order_date").alias("order_date"))
         )
 
+    def _with_ids(self, totals: DataFrame) -> DataFrame:
+        return self.places.join(totals, "place").drop("place")
+
 
 def _for_each_filter(totals: DataFrame) -> DataFrame:
-    return totals.withColumn("filter_id", F.explode("filter_ids")).drop("filter_ids")
+    """One row, with its ``place``, for each bit that a row's mask has set."""
+    bits = totals.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_BANK_SIZE - 1))))
+    matching = bits.where(F.getbit("mask", "bit") == 1)
+    return matching.withColumn("place", F.col("bank") * _BANK_SIZE + F.col("bit"))

@@ -3,7 +3,7 @@
 Spark cannot drop an inner join that a report does not need, and each join drops the rows that miss
 its table. So a report starts from the narrowest view that has its columns.
 
-No join is hinted. Spark broadcasts a side only when its size is under the session's limit, and
+No broadcast is forced. Spark broadcasts a side only when its size is under the session's limit, and
 otherwise splits the shuffle partitions of a hot product, customer or order. To allow that, every
 join here has either plain shuffles on both sides or a side already summed to the key.
 """
@@ -64,9 +64,10 @@ def regional_lines(store: Store) -> DataFrame:
     return store.order_items.join(with_region(store.orders, store), "order_id")
 
 
-def described_lines(store: Store) -> DataFrame:
-    """`regional_lines` with all columns of the product."""
-    return product_lines(store).join(with_region(store.orders, store), "order_id")
+def described_lines(store: Store, order_join: str | None = None) -> DataFrame:
+    """`regional_lines` with all columns of the product. ``order_join`` is a join hint."""
+    orders = with_region(store.orders, store)
+    return product_lines(store).join(orders.hint(order_join) if order_join else orders, "order_id")
 
 
 def all_dated_lines(store: Store) -> DataFrame:
