@@ -46,9 +46,11 @@ def _apply(
         .agg(F.count("*").alias("repeats"), wanted.alias("copies"))
         .where(F.col("repeats") != F.col("copies"))
     )
+    # Verdicts grow with the corpus, so they are never broadcast. They are far narrower than the
+    # texts, though, so hashing a partition of them saves sorting the texts.
     judged = docs.select(
         F.struct("doc_id", text_digest(), *also_by).alias("identity"), F.struct("*").alias("row")
-    ).join(changes, "identity", "left")
+    ).join(changes.hint("shuffle_hash"), "identity", "left")
 
     chosen = judged.where(F.coalesce("repeats", F.lit(1)) == 1).select("row", "copies")
     needs_stand_in = (F.col("repeats") > 1) & (F.col("copies") > 0)
