@@ -90,6 +90,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     Texts are equal if all their bytes are, however long; null counts as empty. The largest
     ``doc_id`` of equal texts stays. Repeated rows each count and each get their row, with the same
     verdict. A null id stays only where its group has no other. No rows give no rows.
+    Other columns are ignored, whatever their names.
     """
     return build_index(docs).duplicates()
 

@@ -25,6 +25,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Pages are read in full, and broken markup is mended much as browsers do. A null or empty page
     gives an empty text and a null title. Repeated rows and null ids each get their row. Pages
     stay in their partitions, and a task holds the tree of one page at a time.
+    No rows give no rows. Other columns are ignored, whatever their names.
     """
     rows = pages.select(F.col("page_id").cast("long"), "url", whole_text("html"))
     return rows.mapInArrow(_render_batches, "page_id long, url string, title string, text string")

@@ -119,7 +119,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """One row of ``doc_id``, ``lang_pred`` and its probability ``score`` for each row.
 
     Only the text is read, all of it. One that is null or has no letter is ``und`` with score 0.
-    Repeated rows and null ids each get their row, and no rows give no rows.
+    Repeated rows and null ids each get their row, and no rows give no rows. Of equally likely
+    languages the first by name wins. Other columns are ignored, whatever their names.
     """
     return docs.select("doc_id", _prediction(model).alias("guess")).select("doc_id", "guess.*")
 

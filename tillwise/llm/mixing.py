@@ -34,6 +34,7 @@ def plan_mix(
     A null text has no words, and a long one counts in full. A null source is a source of its own.
     Repeated rows and null ids are sampled like any other row; documents of equal size lie in an
     order drawn from their ids. No rows give no rows, and reruns agree.
+    Other columns are ignored, whatever their names.
     """
     plan = _sample(docs.select("doc_id", "source", _size()), weights, budget, max_epochs, seed)
     taken = (F.col("size") * F.col("copies")).alias("taken")

@@ -79,7 +79,7 @@ def nearest_neighbours(
 
     Rows take no part if their id is null, or their vector is null, zero, not finite throughout or
     not of the most common length. A repeated id counts once, at its least distance. Empty inputs
-    give no rows.
+    give no rows. Other columns are ignored, whatever their names.
     """
     if not 0 < confidence < 1 or k < 1:
         raise ValueError("The confidence must lie between 0 and 1, and k must be positive")

@@ -119,6 +119,7 @@ def encode_texts(
     Piece ``i`` came from the bytes ``starts[i]:ends[i]`` of the text's UTF-8. Where several pieces
     share a character, the last has its span and the others are empty, as are the start and end
     ids. Texts are encoded in full, null as empty. Repeated rows and null ids each get their row.
+    No rows give no rows. Other columns are ignored, whatever their names.
     """
     schema = "doc_id long, ids array<int>, starts array<int>, ends array<int>"
     return _texts(docs).mapInArrow(_encoder(tokenizer, add_start, add_end), schema)

@@ -67,6 +67,7 @@ def find_secrets(
     Offsets count code points from zero, and ends are exclusive. Spans are ordered by start, then
     by the order of the rules; those of different rules may overlap. Texts are searched in full,
     and a null or empty one has no spans. Repeated rows and null ids each get their own row.
+    No rows give no rows. Other columns are ignored, whatever their names.
 
     ``index`` is a saved `trigrams.postings` of the same documents. Without it, the posting lists
     that these rules read are built first.

@@ -44,7 +44,8 @@ def near_duplicates(
 
     ``component_id`` is the smallest ``doc_id`` that a chain of links reaches. Repeated rows each
     get their row. A null id is linked too but names no component, so a component of only such
-    rows has a null id. See `hamming_links` for ``segments``.
+    rows has a null id. No rows give no rows. Other columns are ignored, whatever their names.
+    See `hamming_links` for ``segments``.
     """
     rows = docs.select("doc_id", text_bytes())
     grouped = _group(rows, F.col("doc_id"), shingle_words, max_distance, segments)
@@ -58,7 +59,10 @@ def near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, segments: int = 3
 ) -> DataFrame:
-    """Exactly one row of each component, with all its columns: that of the smallest ``doc_id``."""
+    """Exactly one row of each component, with all its columns: that of the smallest ``doc_id``.
+
+    A null id is the last choice. Of rows with the same id, the text of the least digest stays.
+    """
     rows = docs.select("doc_id", text_digest(), text_bytes())
     seniority = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "text_sha256")
     grouped = _group(rows, seniority, shingle_words, max_distance, segments)

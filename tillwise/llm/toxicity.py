@@ -102,7 +102,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     The score rises from 0 to 1 and is one half on the machine's boundary. Only the text is read,
     all of it. One that is null or has no letter scores 0 and has no sentence. Repeated rows and
-    null ids each get their row, and no rows give no rows.
+    null ids each get their row, and no rows give no rows. Of equally bad sentences the first is
+    quoted. Other columns are ignored, whatever their names.
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())
     schema = "doc_id long, score double, worst_sentence string"

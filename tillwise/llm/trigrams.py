@@ -4,6 +4,8 @@ Every match of ``secret|token`` holds ``sec``, ``ecr``, ``cre`` and ``ret``, or
 ``ken``; documents that hold neither set need not be searched (Cox, 2012). Trigrams are three bytes
 of the lower-cased text. A posting list is cut into 64-bit maps of consecutive ids, so a trigram
 that every document holds is no hot key, and lists are intersected with bitwise operators.
+
+Patterns are taken apart by the parser inside Python's ``re``, which has no public name.
 """
 
 import operator
