@@ -107,9 +107,8 @@ def secret_findings(spark: SparkSession, corpus: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, corpus: str) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of their decoded text."""
-    tokenizer = load_tokenizer()
-    encoded = pieces.encode_texts(read_corpus_table(spark, corpus, "documents"), tokenizer)
-    return token_digests(pieces.decode_ids(encoded.select("doc_id", "ids"), tokenizer)).drop("ids")
+    docs = read_corpus_table(spark, corpus, "documents")
+    return token_digests(pieces.round_trip(docs, load_tokenizer())).drop("ids")
 
 
 def token_digests(decoded: DataFrame) -> DataFrame:
