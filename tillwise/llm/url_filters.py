@@ -8,6 +8,8 @@ A busy pattern has many short intervals. To keep each capture from meeting all o
 is filed under the one or two time bins that it touches, in the finest tier whose bins can hold it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,6 +75,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
     A capture with a null or hostless URL, or with no fetch time, meets no entry and is not
     blocked. Repeated captures each get their row. URLs may be of any length, and tables empty.
+    Other columns are ignored, whatever their names.
     """
     intervals = stage(_filed(validity_intervals(entries)))
     labels, segments = _url_parts(F.col("url"))
@@ -105,19 +108,21 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def _with_next_change(changes: DataFrame) -> DataFrame:
-    """Add the time of the entry's next change. No window spans more than one day's changes."""
-    daily = changes.withColumn("day", F.to_date("valid_from"))
-    by_day = Window.partitionBy("entry").orderBy("day")
-    days = (
-        daily.groupBy("entry", "day")
-        .agg(F.min("valid_from").alias("first"))
-        .select("entry", "day", F.lead("first").over(by_day).alias("on_a_later_day"))
-    )
-    same_day = F.lead("valid_from").over(Window.partitionBy("entry", "day").orderBy("valid_from"))
-    return daily.join(days, ["entry", "day"]).withColumn(
-        "next_change", F.coalesce(same_day, "on_a_later_day")
-    )
+def _with_next_change(changes: DataFrame, widths: Sequence[int] = _TIERS) -> DataFrame:
+    """Add the time of the entry's next change, without a window over its whole history.
+
+    It is the next in the same time bin, or else the first of a later bin. That one is found by
+    asking the same of each bin's first change, in wider bins.
+    """
+    if not widths:
+        in_order = Window.partitionBy("entry").orderBy("valid_from")
+        return changes.withColumn("next_change", F.lead("valid_from").over(in_order))
+    key = ["entry", f"bin_{widths[0]}"]
+    binned = changes.withColumn(key[1], F.floor(F.unix_seconds("valid_from") / widths[0]))
+    firsts = binned.groupBy(*key).agg(F.min("valid_from").alias("valid_from"))
+    later = _with_next_change(firsts, widths[1:]).select(*key, "next_change")
+    same_bin = F.lead("valid_from").over(Window.partitionBy(*key).orderBy("valid_from"))
+    return binned.join(later, key).withColumn("next_change", F.coalesce(same_bin, "next_change"))
 
 
 def _filed(intervals: DataFrame) -> DataFrame:
