@@ -80,6 +80,65 @@ def test_visibility(html, expected):
     assert text_of(html) == expected
 
 
+@pytest.mark.parametrize(
+    ("sheet", "expected"),
+    [
+        ("nav b {display:none}", "a d"),
+        ("nav > b {display:none}", "a c d"),
+        ("nav > * > b, u > i {display:none}", "a b d"),
+        (".x.y {display:none}", "a c d"),
+        ("[data-state='off'] {display:none}", "a b d"),
+        ("B[data-state] {display:none}", "a b"),
+        ("#top b {display:inline} .x {display:none}", "a b c"),
+        (".y {display:none} .x {display:inline}", "a b c d"),
+        ("b {display:none !important} #top .x {display:inline}", "a"),
+        ("@media screen {i {display:none}} @media (max-width:9px) {b {display:none}}", "a b d"),
+        ("@import 'more.css'; <!-- i {display:none} -->", "a b d"),
+        ("b:hover, b + i, b::after, {display:none}", "a b c d"),
+    ],
+)
+def test_selectors_and_the_cascade(sheet, expected):
+    body = """<nav id=top>a <b class="x y">b</b> <i><b class=x data-state=off>c</b></i></nav>
+        <b class=x data-state=on>d</b>"""
+    assert text_of(f"<style>{sheet}</style>{body}").split() == expected.split()
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<style media=print>p {display:none}</style><p>a",
+        "<template><style>p {display:none}</style></template><p>a",
+        "<style>p {display:block !important}</style><p style='display:none'>a",
+        "<style>#k {display:none}</style><p id=k style='display:block'>a",
+        "<svg><title/><style/></svg>a",
+        "<svg><defs><p>a",
+        "<desc>a</desc>",
+        "<math><mi>a</mi><annotation>x</annotation></math>",
+        "<input type=submit value=a><input type=Hidden value=x><input type=password value=x>",
+    ],
+)
+def test_visible_text_is_not_taken_for_hidden(html):
+    assert text_of(html) == "a"
+
+
+@pytest.mark.parametrize(
+    ("html", "expected"),
+    [
+        ("<ol reversed><li>a<li hidden>x<li>b", "2. a\n1. b"),
+        ("<ol type=a start=26><li>a<li>b<li value=0>c", "z. a\naa. b\n0. c"),
+        ("<ol type=I start=1994><li>a<ul><li>b", "MCMXCIV. a\n         * b"),
+        ("<ul style='list-style-type: none'><li>a<li>b", "a\nb"),
+        ("<p style='white-space: pre-line'>a   b\n  c", "a b\nc"),
+    ],
+)
+def test_list_styles_and_kept_line_ends(html, expected):
+    assert text_of(html) == expected
+
+
+def test_a_long_selector_on_a_deep_page_does_not_backtrack():
+    assert text_of(f"<style>p {'div ' * 40}{{display:none}}</style>{'<div>' * 100}a") == "a"
+
+
 def test_table_cells_are_aligned():
     html = """<table><caption>Stock</caption>
         <tr><th>Item<th>Size<th>Price

@@ -4,6 +4,7 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from string import ascii_lowercase
 
 from tillwise.llm.html_tree import CELLS, HEADINGS, LISTS, ROW_GROUPS, Element
 
@@ -17,6 +18,11 @@ _COLUMN_GAP = 2
 _MAX_CELL_WIDTH = 80
 _MAX_TABLE_WIDTH = 400
 
+# Roman numerals by value, with their subtractive pairs.
+_ROMAN = dict(m=1000, cm=900, d=500, cd=400, c=100, xc=90, l=50, xl=40, x=10, ix=9, v=5, iv=4, i=1)
+
+_KEEPS_SPACES = {"break-spaces", "pre", "pre-wrap"}
+_KEEPS_LINES = _KEEPS_SPACES | {"pre-line"}
 _SPACES = re.compile(r"[ \t\n\r\f]{2,}|[\t\n\r\f]")
 
 
@@ -39,7 +45,7 @@ class _Flow:
         self.lines: list[str] = []
         self._line: list[str] = []
         self._in_list, self._wants_gap = in_list, False
-        self._item_number: int | None = None
+        self._item_number, self._item_step = 1, 1
 
     def add_children(self, element: Element) -> None:
         children = element.children
@@ -55,7 +61,7 @@ class _Flow:
 
     def _add(self, node: Element | str, parent: Element) -> None:
         if isinstance(node, str):
-            self._write(node, parent.keeps_spaces)
+            self._add_text(node, parent.white_space)
         elif node.display == "none":
             return
         elif node.tag == "br":
@@ -65,13 +71,16 @@ class _Flow:
         else:
             self._add_block(node)
 
-    def _write(self, text: str, keeps_spaces: bool) -> None:
-        if keeps_spaces:
+    def _add_text(self, text: str, white_space: str) -> None:
+        if white_space in _KEEPS_LINES:
             *full_lines, text = text.split("\n")
             for line in full_lines:
-                self._line.append(line)
+                self._write(line, white_space)
                 self.end_line(even_if_empty=True)
-        else:
+        self._write(text, white_space)
+
+    def _write(self, text: str, white_space: str) -> None:
+        if white_space not in _KEEPS_SPACES:
             text = _SPACES.sub(" ", text)
             if not self._line or self._line[-1].endswith(" "):
                 text = text.lstrip(" ")
@@ -98,21 +107,28 @@ class _Flow:
         elif block.tag in _INDENTED:
             self._add_lines(_lines_of(block), _INDENT)
         elif block.tag in LISTS:
-            outer_number = self._item_number
-            self._item_number = _number(block, "start", 1) if block.tag == "ol" else None
-            self.add_children(block)
-            self._item_number = outer_number
+            self._add_list(block)
         else:
             self.add_children(block)
         self.end_line()
         self._wants_gap |= is_spaced
 
+    def _add_list(self, items: Element) -> None:
+        outer_count = self._item_number, self._item_step
+        first, self._item_step = 1, 1
+        if "reversed" in items.attributes:
+            first = sum(item.tag == "li" and item.display != "none" for item in _elements(items))
+            self._item_step = -1
+        self._item_number = _number(items, "start", first)
+        self.add_children(items)
+        self._item_number, self._item_step = outer_count
+
     def _marker(self, item: Element) -> str:
-        if self._item_number is None:
-            return "* "
         number = _number(item, "value", self._item_number)
-        self._item_number = number + 1
-        return f"{number}. "
+        self._item_number = number + self._item_step
+        if item.list_style.startswith(("decimal", "lower", "upper")):
+            return f"{_numeral(number, item.list_style)}. "
+        return "" if item.list_style == "none" else "* "
 
     def _add_table(self, table: Element) -> None:
         rows = _place_cells(list(self._rows(table)))
@@ -152,6 +168,20 @@ def _number(element: Element, attribute: str, default: int) -> int:
     return int(digits[1]) if digits else default
 
 
+def _numeral(number: int, list_style: str) -> str:
+    """The number in letters or Roman numerals if the style asks for it and can, else in digits."""
+    numeral = ""
+    if list_style.endswith(("alpha", "latin")):
+        while number > 0:
+            number, letter = divmod(number - 1, len(ascii_lowercase))
+            numeral = ascii_lowercase[letter] + numeral
+    elif list_style.endswith("roman") and 0 < number < 4000:
+        for letters, value in _ROMAN.items():
+            times, number = divmod(number, value)
+            numeral += letters * times
+    return (numeral.upper() if list_style.startswith("upper") else numeral) or str(number)
+
+
 def _place_cells(rows: list[list[Element]]) -> list[list[_Cell]]:
     """Give each cell its columns, passing over those that a cell from above still covers."""
     placed: list[list[_Cell]] = []

@@ -17,9 +17,9 @@ _BATCH_BYTES = 4 << 20
 def extract_text(pages: DataFrame) -> DataFrame:
     """One row of ``page_id``, ``url``, ``title`` and ``text`` for each page's ``html``.
 
-    All visible text is kept, menus and footers too. Blocks start new lines, paragraphs are parted
-    by an empty line, list items are marked and indented, and table cells are aligned in columns.
-    Scripts, comments and whatever attributes, inline styles or the page's own simple style rules
+    All visible text is kept, menus, buttons and footers too. Blocks start new lines, paragraphs are
+    parted by an empty line, list items are marked and indented, and table cells are aligned in
+    columns. Scripts, comments and whatever attributes, inline styles or the page's own style rules
     hide are left out. No script runs and nothing is fetched.
 
     Pages are read in full, and broken markup is mended much as browsers do. A null or empty page

@@ -5,6 +5,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
+from tillwise.llm.html_style import StyleSheet, is_for_screens, traits_of
+
 # Element names by their role in the HTML standard's parsing and rendering rules.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LISTS = frozenset("dir menu ol ul".split())
@@ -20,11 +22,17 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _RAW_TEXT = frozenset("iframe noembed noframes noscript plaintext script style xmp".split())
 _ESCAPED_TEXT = frozenset("textarea title".split())
 _UNRENDERED = frozenset(
-    """audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style
-    template title video""".split()
+    """audio canvas datalist iframe noembed noframes noscript rp script style template title
+    video""".split()
 )
+_FOREIGN = frozenset("math svg".split())
+_UNRENDERED_FOREIGN = frozenset("annotation annotation-xml defs desc metadata symbol".split())
+_TEXTLESS_INPUTS = frozenset("checkbox color file hidden image password radio range".split())
 _SCOPES = CELLS | {"caption", "object", "table", "template"}
 
+# The list styles that the ``type`` attribute of a numbered list stands for.
+_NUMBERINGS = {"a": "lower-alpha", "A": "upper-alpha", "i": "lower-roman", "I": "upper-roman"}
+
 # The open elements that a start tag closes, and the elements beyond which it does not look.
 _CLOSED_BY = {
     "li": ({"li"}, _SCOPES | LISTS),
@@ -38,6 +46,7 @@ _CLOSED_BY = {
     **dict.fromkeys(ROW_GROUPS | {"caption"}, (_TABLE_PARTS, {"table", "template"})),
     **dict.fromkeys(HEADINGS, (HEADINGS, _SCOPES | _BLOCKS)),
 }
+_CLOSED_BY_BLOCKS = (_FOREIGN | {"p"}, _SCOPES | {"annotation-xml", "desc", "foreignobject"})
 
 # As in browsers, elements nested deeper than this become siblings. No text is lost by it.
 _MAX_DEPTH = 128
@@ -49,10 +58,9 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)")
 _OVERLONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
-Style = dict[str, str]
+Token = tuple[str, str, str]
 
 
 @dataclass
@@ -63,15 +71,16 @@ class Element:
     attributes: dict[str, str] = field(default_factory=dict)
     display: str = "block"
     shows_text: bool = True
-    keeps_spaces: bool = False
+    white_space: str = "normal"
+    list_style: str = "disc"
+    traits: set[str] = field(default_factory=set)
     children: list["Element | str"] = field(default_factory=list)
 
 
 def parse_html(html: str) -> tuple[Element, str | None]:
     """The root of any markup, however broken, and the page's title if it has one."""
     tokens = list(_tokens(html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\0", "")))
-    sheets = [text for kind, tag, text in tokens if (kind, tag) == ("text", "style")]
-    builder = _TreeBuilder(_style_rules("\n".join(sheets)))
+    builder = _TreeBuilder(StyleSheet(_sheets(tokens)))
     for kind, tag, text in tokens:
         if kind == "text":
             builder.add_text(text)
@@ -83,9 +92,9 @@ def parse_html(html: str) -> tuple[Element, str | None]:
 
 
 class _TreeBuilder:
-    def __init__(self, rules: dict[str, Style]) -> None:
+    def __init__(self, sheet: StyleSheet) -> None:
         self.root, self.title = Element("root"), None
-        self._rules, self._open = rules, [self.root]
+        self._sheet, self._open = sheet, [self.root]
 
     def add_text(self, text: str) -> None:
         parent = self._open[-1]
@@ -100,7 +109,7 @@ class _TreeBuilder:
         if tag in ("head", "colgroup") or tag in _TABLE_PARTS and not self._is_within({"table"}):
             return
         if tag in _BLOCKS:
-            self._close_all({"p"}, _SCOPES)
+            self._close_all(*_CLOSED_BY_BLOCKS)
         if tag in _CLOSED_BY:
             self._close_all(*_CLOSED_BY[tag])
         if tag in _TABLE_PARTS:
@@ -114,7 +123,9 @@ class _TreeBuilder:
             element.display = "none"
         self._open[-1].children.append(element)
         self._open.append(element)
-        if tag in _VOID or attributes.endswith("/") and self._is_within({"math", "svg"}):
+        if tag == "input":
+            self.add_text(_input_text(element.attributes))
+        if tag in _VOID or attributes.endswith("/") and self._is_within(_FOREIGN):
             self._open.pop()
 
     def end(self, tag: str) -> None:
@@ -134,31 +145,27 @@ class _TreeBuilder:
             self._open[place:] = [inner for inner in self._open[place:] if inner.tag in _BLOCKS]
 
     def _element(self, tag: str, markup: str) -> Element:
-        """Apply the defaults, then the rules for its tag, classes and id, then its own style."""
-        found = reversed(_ATTRIBUTE.findall(markup))
-        attributes = {name.lower(): "".join(value) for name, *value in found}
-        style: Style = {}
-        classes = [f".{name}" for name in attributes.get("class", "").split()]
-        selectors = [*classes, f"#{attributes.get('id')}"]
-        for selector in [tag, *(prefix + name for name in selectors for prefix in ("", tag))]:
-            style.update(self._rules.get(selector, ()))
-        style.update(_DECLARATION.findall(attributes.get("style", "").lower()))
+        """Apply what it inherits, then the defaults of its tag, then the page's styles."""
+        attributes = _attributes(markup)
+        traits = traits_of(tag, attributes)
+        path = [ancestor.traits for ancestor in self._open] + [traits]
+        style = self._sheet.style_of(path, attributes.get("style", ""))
 
         is_hidden = "hidden" in attributes or tag == "dialog" and "open" not in attributes
         is_block = tag in _BLOCKS or tag in _TABLE_PARTS or tag == "option"
         display = style.get("display", "none" if is_hidden else "block" if is_block else "inline")
-        if tag in _UNRENDERED:
+        if tag in _UNRENDERED or tag in _UNRENDERED_FOREIGN and self._is_within(_FOREIGN):
             display = "none"
         elif display != "none":
             display = "inline" if display.startswith(("inline", "contents")) else "block"
 
         parent = self._open[-1]
-        element = Element(tag, attributes, display, parent.shows_text, parent.keeps_spaces)
+        shows_text = parent.shows_text
         if style.get("visibility") in ("visible", "hidden", "collapse"):
-            element.shows_text = style["visibility"] == "visible"
-        if "white-space" in style or tag in PREFORMATTED:
-            element.keeps_spaces = style.get("white-space", "pre").startswith(("pre", "break"))
-        return element
+            shows_text = style["visibility"] == "visible"
+        white_space = style.get("white-space", "pre" if tag in PREFORMATTED else parent.white_space)
+        list_style = style.get("list-style", _list_style(tag, attributes) or parent.list_style)
+        return Element(tag, attributes, display, shows_text, white_space, list_style, traits)
 
     def _find(self, tags: set[str], limits: set[str]) -> int | None:
         """The place of the innermost open element with one of the tags, inside all limits."""
@@ -177,9 +184,9 @@ class _TreeBuilder:
             del self._open[place:]
 
 
-def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
+def _tokens(html: str) -> Iterator[Token]:
     """Start tags with their attributes, end tags, and texts with their raw element, if any."""
-    at = 0
+    at = foreign_depth = 0
     while markup := _MARKUP.search(html, at):
         if at < markup.start():
             yield "text", "", _unescape(html[at : markup.start()])
@@ -189,7 +196,11 @@ def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
             continue
         tag = tag.lower()
         yield "end" if is_end else "start", tag, attributes
-        if not is_end and (tag in _RAW_TEXT or tag in _ESCAPED_TEXT):
+        if attributes.endswith("/") and (foreign_depth or tag in _FOREIGN):
+            continue
+        if tag in _FOREIGN:
+            foreign_depth = max(0, foreign_depth + (-1 if is_end else 1))
+        elif not is_end and (tag in _RAW_TEXT or tag in _ESCAPED_TEXT):
             stop = re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE).search(html, at).start()
             yield "text", tag, html[at:stop] if tag in _RAW_TEXT else _unescape(html[at:stop])
             at = stop
@@ -201,17 +212,32 @@ def _unescape(text: str) -> str:
     return unescape(_OVERLONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
 
 
-def _style_rules(sheet: str) -> dict[str, Style]:
-    """The declarations on visibility and spacing by selector. Conditional blocks are left out."""
-    rules: dict[str, Style] = {}
-    heads = []
-    parts = re.split(r"([{}])", re.sub(r"(?s)/\*.*?(?:\*/|\Z)", "", sheet))
-    for text, brace in zip(parts[::2], parts[1::2]):
-        if brace == "{":
-            heads.append(text.rpartition(";")[2])
-        elif heads:
-            selectors = heads.pop().split(",")
-            if not heads and (declared := dict(_DECLARATION.findall(text.lower()))):
-                for selector in selectors:
-                    rules.setdefault(selector.strip(), {}).update(declared)
-    return rules
+def _attributes(markup: str) -> dict[str, str]:
+    """A start tag's attributes. Of two with the same name the first counts."""
+    return {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(markup))}
+
+
+def _sheets(tokens: list[Token]) -> Iterator[str]:
+    """The style sheets in force: not those for other media, nor those inside a template."""
+    templates = 0
+    for at, (kind, tag, text) in enumerate(tokens):
+        if tag == "template":
+            templates = max(0, templates + (1 if kind == "start" else -1))
+        elif tag == "style" and kind == "text" and not templates:
+            _, _, start_tag = tokens[at - 1]
+            if is_for_screens(_attributes(start_tag).get("media", "")):
+                yield text
+
+
+def _list_style(tag: str, attributes: dict[str, str]) -> str | None:
+    if tag == "ol":
+        return _NUMBERINGS.get(attributes.get("type", ""), "decimal")
+    return "disc" if tag in LISTS else None
+
+
+def _input_text(attributes: dict[str, str]) -> str:
+    """What a button or a field shows. Its frame parts it from the words around it."""
+    shown = attributes.get("value") or attributes.get("placeholder")
+    if not shown or attributes.get("type", "").lower() in _TEXTLESS_INPUTS:
+        return ""
+    return f" {_unescape(shown)} "
