@@ -70,6 +70,16 @@ def test_disguised_insults_are_caught(spark, model):
     assert min(scores(spark, model, disguises)) >= queries.TOXIC_FROM
 
 
+@pytest.mark.parametrize("change", ["q{0}", "*", "{0}{0}{0}{0}"], ids=["added", "masked", "long"])
+def test_a_lone_insult_is_caught_wherever_it_is_disguised(spark, model, change):
+    disguises = [
+        word[:at] + change.format(word[at]) + word[at + 1 :]
+        for word in INSULTS
+        for at in range(1, len(word) - 1)
+    ]
+    assert min(scores(spark, model, disguises)) >= queries.TOXIC_FROM
+
+
 def test_odd_rows_each_get_a_score_and_letterless_ones_zero(spark, model):
     rows = odd_rows(1)
     found = toxicity.score_toxicity(documents(spark, rows), model).collect()
@@ -123,6 +133,12 @@ def test_the_kernel_equals_its_definition_and_is_exact_on_the_landmarks():
     assert features @ features.T == pytest.approx(among, abs=1e-4)
 
 
+def test_a_stretched_letter_counts_once_and_a_doubled_one_twice():
+    landmarks = Landmarks(SubsequenceKernel(), ["dimwit"])
+    stretched, doubled = landmarks.likeness(["diiimwitttt", "dimmwit"])[:, 0]
+    assert stretched == pytest.approx(1) and 0 < doubled < 0.9
+
+
 def test_the_machine_finds_the_widest_margin():
     points = np.array([[0.0, 0], [1, 5], [1, -5], [3, 0], [9, 2]])
     weights, bias = fit_svm(points, np.array([-1.0, -1, -1, 1, 1]), np.full(5, 1e4))

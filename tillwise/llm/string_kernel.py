@@ -6,6 +6,7 @@ skips. An inserted or missing letter therefore lowers the likeness without endin
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import combinations
 
 import numpy as np
@@ -26,19 +27,18 @@ class SubsequenceKernel:
 
     Each skipped letter multiplies a subsequence's weight by ``decay``, and one that skips more
     than ``max_gaps`` weighs nothing. The start and the end of a word count as letters. A
-    degree above one keeps the many slight likenesses of ordinary words from adding up.
+    degree above one keeps the many slight likenesses of ordinary words from adding up. A letter
+    that is stretched to three or more counts once.
     """
 
     length: int = 5
-    max_gaps: int = 1
+    max_gaps: int = 2
     decay: float = 0.8
-    degree: int = 2
+    degree: int = 3
 
     def embed(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each word's unit vector, as entries of word number, subsequence hash and weight."""
-        marked = "".join(f"^{word}$" for word in words)
-        codes = np.frombuffer(marked.encode("utf-32-le"), np.uint32).astype(np.uint64)
-        owners = np.repeat(np.arange(len(words)), [len(word) + 2 for word in words])
+        codes, owners = _letters(words)
         shapes = combinations(range(1, self.length + self.max_gaps), self.length - 1)
         found = np.sort(np.concatenate([self._pick(codes, owners, shape) for shape in shapes]))
 
@@ -91,10 +91,15 @@ class Landmarks:
         stable = strengths > 1e-4
         return (directions[:, stable] / np.sqrt(strengths[stable])).astype(np.float32)
 
+    @cached_property
+    def _sieve(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For the leading bits of a hash: its first entry, their number, and whether it has any."""
+        sizes = np.bincount(self._hashes >> (_HASH_BITS - _SIEVE_BITS), minlength=2**_SIEVE_BITS)
+        return (np.cumsum(sizes) - sizes).astype(np.int32), sizes.astype(np.int32), sizes > 0
+
     def _nonzero_values(self, words: Sequence[str]) -> Iterator[tuple[np.ndarray, ...]]:
         """The word, the landmark and their kernel value, wherever the two share a subsequence."""
-        sizes = np.bincount(self._hashes >> (_HASH_BITS - _SIEVE_BITS), minlength=2**_SIEVE_BITS)
-        firsts, is_used = np.cumsum(sizes) - sizes, sizes > 0
+        firsts, sizes, is_used = self._sieve
         letters = np.fromiter(map(len, words), np.int64) + 2
         for start, stop in spans_within(letters, _LETTERS_AT_ONCE):
             owners, hashes, weights = self.kernel.embed(words[start:stop])
@@ -109,3 +114,13 @@ class Landmarks:
             cosines = np.bincount(cell_of, weights[ours] * self._weights[theirs])
             word, landmark = np.divmod(cells, len(self.words))
             yield start + word, landmark, cosines**self.kernel.degree
+
+
+def _letters(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of the marked words without their stretching, and the word of each."""
+    marked = "".join(f"^{word}$" for word in words)
+    codes = np.frombuffer(marked.encode("utf-32-le"), np.uint32)
+    owners = np.repeat(np.arange(len(words)), [len(word) + 2 for word in words])
+    triples = np.flatnonzero((codes[:-2] == codes[1:-1]) & (codes[:-2] == codes[2:]))
+    extra = np.append(triples + 1, triples + 2)
+    return np.delete(codes, extra).astype(np.uint64), np.delete(owners, extra)

@@ -16,6 +16,7 @@ import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +41,8 @@ _STEMS_PER_LANDMARK = 16
 _MIN_STEM_ODDS = 2
 _LANDMARK_LETTERS = 40
 
-# A made-up misspelling counts for this share of the toxic sentence that it was made from.
-_MISSPELLING_WEIGHT = 0.25
+# A made-up disguise counts for this share of the toxic sentence that it was made from.
+_DISGUISE_WEIGHT = 0.1
 
 
 @dataclass(frozen=True)
@@ -69,7 +70,7 @@ def fit_toxicity_model(
     max_examples: int = 6_000,
     landmarks: int = 384,
     kernel: SubsequenceKernel = SubsequenceKernel(),
-    cost: float = 4.0,
+    cost: float = 64.0,
     passes: int = 3,
     seed: int = 42,
 ) -> ToxicityModel:
@@ -88,8 +89,8 @@ def fit_toxicity_model(
 
     whitening = basis.whitening()
     points, stakes = np.empty((0, whitening.shape[1]), np.float32), np.empty(0)
-    for _ in range(passes):
-        likeness, new_stakes = _labelled_sentences(sample, model)
+    for turn in range(passes):
+        likeness, new_stakes = _labelled_sentences(sample, model, seed + turn)
         # Earlier choices stay, or the insults that score highest would crowd out all others.
         points, stakes = np.vstack([points, likeness @ whitening]), np.append(stakes, new_stakes)
         weights, bias = fit_svm(points, np.sign(stakes), cost * np.abs(stakes))
@@ -231,17 +232,19 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield counts.filter([0 < len(word) <= _LANDMARK_LETTERS for word in sentences.vocabulary])
 
 
-def _labelled_sentences(sample: DataFrame, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray]:
-    """The kernel values and stakes of each text's worst sentence under the model."""
+def _labelled_sentences(
+    sample: DataFrame, model: ToxicityModel, seed: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The kernel values and stakes of each text's worst sentence, and of a toxic one's disguise."""
     schema = "doc_id long, stake double, likeness array<float>"
-    picked = sample.mapInArrow(partial(_pick_sentences, model), schema).toArrow()
+    picked = sample.mapInArrow(partial(_pick_sentences, model, seed), schema).toArrow()
     order = np.lexsort((picked["stake"].to_numpy(), picked["doc_id"].to_numpy()))
     likeness = picked["likeness"].combine_chunks().flatten().to_numpy()
     return likeness.reshape(len(picked), -1)[order], picked["stake"].to_numpy()[order]
 
 
 def _pick_sentences(
-    model: ToxicityModel, batches: Iterator[pa.RecordBatch]
+    model: ToxicityModel, seed: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches, "text", _TRAINING_BYTES):
         sentences = split_sentences(batch["text"])
@@ -251,8 +254,8 @@ def _pick_sentences(
             owner, words = sentences.owners[worst], sentences.words_of(worst)
             picked.append((doc_ids[owner], stakes[owner], words))
             if stakes[owner] > 0:
-                misspelt = _insert_letters(words, random.Random(doc_ids[owner]))
-                picked.append((doc_ids[owner], stakes[owner] * _MISSPELLING_WEIGHT, misspelt))
+                insult = _disguised_insult(words, model, random.Random(f"{seed} {doc_ids[owner]}"))
+                picked.append((doc_ids[owner], stakes[owner] * _DISGUISE_WEIGHT, [insult]))
         for start in range(0, len(picked), _SENTENCES_AT_ONCE):
             ids, weights, texts = zip(*picked[start : start + _SENTENCES_AT_ONCE])
             by_word = model.landmarks.likeness([word for words in texts for word in words])
@@ -261,10 +264,13 @@ def _pick_sentences(
             yield pa.record_batch([ids, weights, likeness], ["doc_id", "stake", "likeness"])
 
 
-def _insert_letters(words: list[str], draws: random.Random) -> list[str]:
-    """The sentence with a stray letter in every word, to teach the machine such disguises."""
-    cuts = [draws.randint(1, len(word)) for word in words]
-    return [
-        word[:cut] + draws.choice(string.ascii_lowercase) + word[cut:]
-        for word, cut in zip(words, cuts)
-    ]
+def _disguised_insult(words: list[str], model: ToxicityModel, draws: random.Random) -> str:
+    """One of a toxic sentence's most suspect words, with a stray letter inside.
+
+    It is learned as a sentence of its own. Otherwise the machine would come to expect as many
+    insults as the labelled sentences have, and let a single disguised one pass.
+    """
+    suspicion = model.landmarks.weigh(words, model.coefficients).clip(min=0)
+    insult = draws.choice(list(compress(words, suspicion >= suspicion.max() / 2)))
+    cut = draws.randint(1, max(1, len(insult) - 1))
+    return insult[:cut] + draws.choice(string.ascii_lowercase) + insult[cut:]
