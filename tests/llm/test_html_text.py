@@ -94,6 +94,7 @@ def test_visibility(html, expected):
         ("b {display:none !important} #top .x {display:inline}", "a"),
         ("@media screen {i {display:none}} @media (max-width:9px) {b {display:none}}", "a b d"),
         ("@import 'more.css'; <!-- i {display:none} -->", "a b d"),
+        ("u:not(.k, .x, .j), i {display:none}", "a b d"),
         ("b:hover, b + i, b::after, {display:none}", "a b c d"),
     ],
 )

@@ -59,7 +59,7 @@ class StyleSheet:
         blocks = (block for sheet in sheets for block in _blocks(sheet))
         for order, (selectors, body) in enumerate(blocks):
             if declarations := _DECLARATION.findall(body.lower()):
-                for steps in filter(None, map(_steps, selectors.split(","))):
+                for steps in filter(None, map(_steps, _alternatives(selectors))):
                     rarest = max(sorted(steps[-1].traits), key=_specificity)
                     self._rules[rarest].append(_Rule(steps, _rank(steps, order), declarations))
 
@@ -110,6 +110,15 @@ def _blocks(sheet: str) -> Iterator[tuple[str, str]]:
             selectors = None
 
 
+def _alternatives(selectors: str) -> Iterator[str]:
+    """The selectors of a list. A comma within brackets starts no new one."""
+    depth = 0
+    for part in selectors.split(","):
+        if not depth:
+            yield part
+        depth += sum(map(part.count, "([")) - sum(map(part.count, ")]"))
+
+
 def _steps(selector: str) -> list[_Step]:
     """The steps of a selector from the outermost element inward; none if it is not understood."""
     selector, steps, at = selector.strip(), [], 0
