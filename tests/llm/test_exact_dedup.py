@@ -49,6 +49,18 @@ def test_splits_collisions_and_overflow_pages_change_nothing(spark, tmp_path, ke
     assert texts(reopened.copies_of("text 14")) == ["14", "3014", "6014"]
 
 
+def test_texts_without_a_copy_are_indexed_but_not_moved(spark, tmp_path):
+    rows = [(n, f"text {n % 990}") for n in range(1_000)]
+    index = exact_dedup.build_index(documents(spark, rows), str(tmp_path))
+    assert Counter(tuples(index.duplicates())) == brute_force(rows)
+
+    pages = spark.read.parquet(str(tmp_path / "pages"))
+    assert tuple(pages.agg(F.count("*"), F.count("text")).first()) == (990, 10)
+    assert texts(index.copies_of("text 500")) == ["500"]
+    assert texts(index.copies_of("text 5")) == ["5", "995"]
+    assert texts(index.copies_of("text 990")) == []
+
+
 def test_only_overfull_buckets_split_and_the_directory_doubles_as_needed():
     loads = np.array([1, 1, 1, 1, 2, 2, 9, 3])
     assert exact_dedup.grow_directory(loads, capacity=20).tolist() == [1]

@@ -5,11 +5,13 @@ and the directory doubles whenever that needs one more bit (Fagin et al., 1979).
 bucket's range of keys: it chains the texts that share a key and compares their bytes, so a hash
 collision never merges different texts.
 
+Every row enters the index with its key and digest. A text whose key no other row has is never
+compared, so its bytes stay where they are and are neither shuffled nor written again.
+
 Copies are folded before the shuffle. A key with very many rows leaves its bucket's main page for
 overflow pages that other tasks own, and only their totals are merged afterwards.
 """
 
-import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -20,8 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tillwise.key_filter import mark_candidates
 from tillwise.llm.batches import bounded
-from tillwise.llm.documents import keep_once, text_bytes
+from tillwise.llm.documents import keep_once, text_bytes, text_digest
 from tillwise.llm.skew import hot_keys, salted_join
 from tillwise.workspace import scratch_folder, stage
 
@@ -39,15 +42,18 @@ _ENTRIES = pa.schema(
         "page": pa.int64(),
         "key": pa.int64(),
         "text": pa.binary(),
+        "text_sha256": pa.string(),
         "doc_ids": pa.list_(pa.int64()),
     }
 )
-_PAGES = _ENTRIES.append(pa.field("text_sha256", pa.string()))
 
 
 @dataclass(frozen=True)
 class TextIndex:
-    """A written index: a directory, and pages that list every distinct text with its ids."""
+    """A written index: a directory, and pages that list every distinct text's digest and ids.
+
+    The pages also hold the ``text`` itself wherever several rows have its key.
+    """
 
     spark: SparkSession
     folder: str
@@ -75,12 +81,12 @@ class TextIndex:
         slot = F.call_function("shiftright", key, _KEY_BITS - F.col("depth"))
         key, bucket = directory.select(key, F.get("buckets", slot.cast("int"))).first()
         chain = self._pages().where((F.col("bucket") == bucket) & (F.col("key") == key))
-        return chain.where(F.col("text") == text.encode()).select(
-            F.explode("doc_ids").alias("doc_id")
-        )
+        same_digest = F.col("text_sha256") == F.sha2(F.lit(text), 256)
+        same_text = F.coalesce(F.col("text") == text.encode(), same_digest)
+        return chain.where(same_text).select(F.explode("doc_ids").alias("doc_id"))
 
     def _pages(self) -> DataFrame:
-        schema = from_arrow_schema(_PAGES).add("overflow", "boolean")
+        schema = from_arrow_schema(_ENTRIES).add("overflow", "boolean")
         return self.spark.read.schema(schema).parquet(f"{self.folder}/pages")
 
 
@@ -115,7 +121,8 @@ def build_index(
     spark = docs.sparkSession
     folder = folder or scratch_folder(spark, "text-index")
     key_mask = (2**key_bits - 1) << (_KEY_BITS - key_bits)
-    keyed = docs.select("doc_id", text_bytes(), _key(text_bytes(), F.lit(key_mask)).alias("key"))
+    key = _key(text_bytes(), F.lit(key_mask)).alias("key")
+    keyed = docs.select("doc_id", text_bytes(), text_digest(), key)
     census = stage(
         keyed.groupBy("key").agg(F.count("*").alias("count"), F.max(F.length("text")).alias("size"))
     )
@@ -123,12 +130,14 @@ def build_index(
 
     hot = hot_keys(census.drop("size"), 2**_OVERFLOW_BITS)
     overflow_page = 1 + F.pmod(F.xxhash64(F.shiftright("doc_id", _OVERFLOW_BITS)), F.col("_salts"))
+    compared = F.when(F.col("shares_key"), F.col("text")).alias("text")
     pages = (
-        keyed.join(hot, "key", "left")
-        .select(F.zeroifnull(overflow_page).alias("page"), "key", "text", "doc_id")
+        mark_candidates(keyed, census.where(F.col("count") > 1).select("key"), "shares_key")
+        .join(hot, "key", "left")
+        .select(F.zeroifnull(overflow_page).alias("page"), "key", compared, "text_sha256", "doc_id")
         .mapInArrow(partial(_route, buckets), from_arrow_schema(_ENTRIES))
         .groupBy("bucket", "page")
-        .applyInArrow(_own_page, from_arrow_schema(_PAGES))
+        .applyInArrow(_own_page, from_arrow_schema(_ENTRIES))
         .withColumn("overflow", F.col("page") > 0)
     )
     pages.write.partitionBy("overflow").parquet(f"{folder}/pages")
@@ -184,29 +193,27 @@ def _route(buckets: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     """Look up each row's bucket in the directory, and fold the copies within a batch."""
     for batch in bounded(batches, "text", _BATCH_BYTES):
         homes = buckets[batch["key"].to_numpy() >> (_KEY_BITS - _depth(buckets))]
-        pages, keys, texts, ids = (column.to_pylist() for column in batch.columns)
-        yield _chain(zip(homes.tolist(), pages, keys, texts, ([doc_id] for doc_id in ids)))
+        *fields, ids = (column.to_pylist() for column in batch.columns)
+        yield _chain(zip(homes.tolist(), *fields, ([doc_id] for doc_id in ids)))
 
 
 def _own_page(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Build one page. Copies stream past, so only its distinct texts are held."""
-    page = _chain(
+    yield _chain(
         entry for batch in batches for entry in zip(*(part.to_pylist() for part in batch.columns))
     )
-    digests = [hashlib.sha256(text.as_buffer()).hexdigest() for text in page["text"]]
-    yield page.append_column("text_sha256", pa.array(digests))
 
 
 def _chain(entries: Iterable[tuple]) -> pa.RecordBatch:
     """Chain entries by key, and merge the ids of those in a chain whose bytes are equal."""
-    chains: dict[tuple[int, int, int], list[tuple[bytes, list]]] = {}
-    for bucket, page, key, text, doc_ids in entries:
+    chains: dict[tuple[int, int, int], list[tuple[bytes | None, str, list]]] = {}
+    for bucket, page, key, text, digest, doc_ids in entries:
         chain = chains.setdefault((bucket, page, key), [])
-        for known_text, known_ids in chain:
-            if known_text == text:
+        for known_text, known_digest, known_ids in chain:
+            if known_digest == digest and known_text == text:
                 known_ids.extend(doc_ids)
                 break
         else:
-            chain.append((text, doc_ids))
+            chain.append((text, digest, doc_ids))
     merged = [(*address, *link) for address in sorted(chains) for link in chains[address]]
     return pa.record_batch(list(zip(*merged)), schema=_ENTRIES)
