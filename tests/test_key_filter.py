@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support.compare import assert_same_rows
 from tillwise import key_filter
 
 
@@ -20,3 +21,13 @@ def test_no_key_is_missed_even_by_an_overfull_filter(spark, monkeypatch, max_blo
     candidates = {row.id for row in marked if row.candidate}
     assert len(marked) == 20_000
     assert candidates >= set(range(0, 20_000, 10)) and len(candidates) <= most
+
+
+@pytest.mark.parametrize(("n_keys", "max_blocks"), [(0, 999), (50, 999), (6_000, 999), (6_000, 3)])
+def test_filtered_joins_equal_plain_ones(spark, monkeypatch, n_keys, max_blocks):
+    monkeypatch.setattr(key_filter, "MAX_BLOCKS", max_blocks)
+    rows = numbered(spark, 10_000).union(numbered(spark, 20))
+    keys = numbered(spark, 3 * n_keys, 3).union(numbered(spark, n_keys, 300)).select("key")
+    unmatched = rows.join(keys, "key", "left_anti").select(rows.columns)
+    assert_same_rows(key_filter.anti_join(rows, keys), unmatched)
+    assert_same_rows(key_filter.narrow(rows, keys).join(keys, "key"), rows.join(keys, "key"))

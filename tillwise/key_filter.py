@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 # This bounds the broadcast to about 30 MB. Beyond ten million keys false alarms grow more frequent.
 MAX_BLOCKS = 350_000
 
+# So few keys need no filter before a join, as Spark broadcasts them by itself.
+FEW_KEYS = 5_000
+
 _KEYS_PER_BLOCK = 32
 
 # For each word of a block, the bit that a hash sets in it.
@@ -26,6 +29,35 @@ def mark_candidates(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
     return _mark(rows, keys, keys.count(), name)
 
 
+def narrow(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match one of the keys, and a few others, for an exact join to follow.
+
+    That must be an inner join if these rows are its left side: Spark would move a semi-join ahead
+    of the filter. The arguments are those of `mark_candidates`.
+    """
+    n_keys = keys.count()
+    if n_keys <= FEW_KEYS:
+        return rows.join(keys, keys.columns, "left_semi").select(rows.columns)
+    return _mark(rows, keys, n_keys, "_candidate").where("_candidate").select(rows.columns)
+
+
+def anti_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match none of the keys. Only those that may match one are shuffled.
+
+    The arguments are those of `mark_candidates`, but both are read more than once.
+    """
+    # Spark can split only the left side of these joins, so repeats of a key are dropped.
+    n_keys, distinct = keys.count(), keys.distinct()
+    if n_keys <= FEW_KEYS:
+        return rows.join(distinct, keys.columns, "left_anti").select(rows.columns)
+    marked = _mark(rows, keys, n_keys, "_candidate")
+    # Spark would move an anti-join ahead of the filter, but leaves an outer join where it is.
+    found = distinct.withColumn("_found", F.lit(True))
+    checked = marked.where("_candidate").join(found, keys.columns, "left")
+    false_alarms = checked.where(F.isnull("_found")).select(rows.columns)
+    return marked.where(~F.col("_candidate")).select(rows.columns).unionByName(false_alarms)
+
+
 def _mark(rows: DataFrame, keys: DataFrame, n_keys: int, name: str) -> DataFrame:
     hashed = F.xxhash64(*keys.columns).alias("_hash")
     block = F.pmod("_hash", F.lit(min(MAX_BLOCKS, 1 + n_keys // _KEYS_PER_BLOCK))).alias("_block")

@@ -1,4 +1,4 @@
-"""What every customer has bought, month by month or category by category, computed once.
+"""What every customer has bought, order by order or category by category, computed once.
 
 A job that needs the customers' figures as well as a breakdown of their sales takes both from here,
 and so joins the items to their orders only once.
@@ -15,7 +15,7 @@ from tillwise.operators import measures, rfm, sales
 from tillwise.operators.frames import lookup, union_all
 from tillwise.operators.segments import Buyers
 from tillwise.store import Store
-from tillwise.workspace import materialize
+from tillwise.workspace import materialize, stage
 
 
 @dataclass(frozen=True)
@@ -31,7 +31,10 @@ class Activity:
 
 
 class MonthlyActivity(Activity):
-    """Totals per customer and ``month``."""
+    """Totals with a ``month``, in one part for each order.
+
+    Few customers order twice in a month, so summing to both first would only cost a shuffle.
+    """
 
     @classmethod
     def of(cls, store: Store) -> Self:
@@ -41,7 +44,15 @@ class MonthlyActivity(Activity):
     @classmethod
     def of_orders(cls, store: Store, orders: DataFrame) -> Self:
         """The same from the store's order totals, where those are at hand."""
-        return cls(store, materialize(rfm.customer_totals(sales.with_month(orders), ["month"])))
+        kept = stage(orders.select("customer_id", "order_date", "net_amount"))
+        parts = sales.with_month(kept).select(
+            "month",
+            "customer_id",
+            F.col("order_date").alias("last_order_date"),
+            F.lit(1).cast("long").alias("frequency"),
+            F.col("net_amount").alias("monetary"),
+        )
+        return cls(store, parts)
 
     def revenue(self) -> DataFrame:
         """Total ``revenue`` for each ``month`` that has lines."""
@@ -49,10 +60,11 @@ class MonthlyActivity(Activity):
 
     def revenue_by_segment(self, segments: DataFrame) -> DataFrame:
         """The monthly revenue that each segment's present members have brought."""
+        months = self.totals.groupBy("customer_id", "month").agg(total("monetary").alias("spend"))
         return (
-            self.totals.join(segments.select("customer_id", "segment"), "customer_id")
+            months.join(segments.select("customer_id", "segment"), "customer_id")
             .groupBy("segment", "month")
-            .agg(total("monetary").alias("revenue"))
+            .agg(total("spend").alias("revenue"))
         )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise import schemas
+from tillwise.key_filter import anti_join, narrow
 from tillwise.operators import normalize
 from tillwise.operators.frames import overall
 from tillwise.operators.quality import compare_lines, stored_items
@@ -42,9 +43,9 @@ def new_products(products: DataFrame, lines: DataFrame) -> DataFrame:
 def changed_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """The orders that are new, or whose first line gives another customer or date.
 
-    The stored versions are picked out first, which needs no shuffle while the feed is small.
+    The stored versions are picked out first, so the other stored orders are not shuffled.
     """
-    stored = orders.join(lines.select("order_id").distinct(), "order_id", "left_semi")
+    stored = narrow(orders, lines.select("order_id"))
     return normalize.extract_orders(lines).join(stored, schemas.ORDERS.names, "left_anti")
 
 
@@ -54,9 +55,10 @@ def changed_items(store: Store, lines: DataFrame) -> DataFrame:
     Each ``line_id`` must stand once, and the store's catalogue must already hold the products.
     """
     items = stage(stored_items(store, lines))
-    resent = lines.join(stage(items.select("order_id").distinct()), "order_id", "left_semi")
+    with_items = stage(items.select("order_id").distinct())
+    resent = narrow(lines, with_items).join(with_items, "order_id")
     unchanged = compare_lines(items, resent, schemas.ITEM_VALUES).where(~F.col("lines_changed"))
-    their_lines = lines.join(stage(unchanged.select("order_id")), "order_id", "left_anti")
+    their_lines = anti_join(lines, stage(unchanged.select("order_id")))
     after_id = _highest(store.order_items, "order_item_id")
     return normalize.extract_order_items(their_lines, store.products, after_id)
 

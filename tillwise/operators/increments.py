@@ -1,8 +1,8 @@
 """The rows of saved totals that change when orders are added or replaced.
 
 The sent orders are added to the saved figures, and the stored orders that they replace are taken
-off. A row whose count comes out as zero is to be removed. The replaced orders are staged, so Spark
-knows their size: while they can be broadcast, the items are searched but not shuffled.
+off. A row whose count comes out as zero is to be removed. The stored orders and items are narrowed
+to those in question as they are scanned, so neither table is shuffled whole.
 """
 
 from dataclasses import dataclass
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.money import total
+from tillwise.key_filter import anti_join, narrow
 from tillwise.operators import rfm, sales
 from tillwise.operators.frames import first_values, lookup, union_all
 from tillwise.schemas import ORDERS
@@ -40,8 +41,8 @@ class OrderChanges:
         header = first_values("line_id", "customer_id", "order_date").alias("header")
         totals = lines.groupBy("order_id").agg(header, total("net_amount").alias("net_amount"))
         sent = stage(totals.select("order_id", "header.*", "net_amount"))
-        resent = stage(store.orders.join(sent, "order_id", "left_semi"))
-        their_items = store.order_items.select("order_id", "net_amount").join(resent, "order_id")
+        resent = stage(_matching(store.orders, sent.select("order_id"), "order_id"))
+        their_items = _matching(store.order_items[["order_id", "net_amount"]], resent, "order_id")
         return cls(store, sent, resent, sales.sum_by(stage(their_items), ORDERS.names))
 
     def orders_after(self) -> DataFrame:
@@ -97,14 +98,20 @@ def changed_customer_totals(saved: DataFrame, changes: OrderChanges) -> DataFram
 
 def _latest_kept(customers: DataFrame, changes: OrderChanges) -> DataFrame:
     """The date of each customer's latest stored order that has lines and is not replaced."""
-    their_orders = changes.store.orders.join(customers, "customer_id", "left_semi")
-    kept = stage(their_orders.join(changes.resent, "order_id", "left_anti"))
+    their_orders = narrow(changes.store.orders, customers.select("customer_id"))
+    kept = stage(anti_join(their_orders, changes.resent.select("order_id")))
     return (
-        changes.store.order_items.join(kept, "order_id")
+        _matching(changes.store.order_items, kept, "order_id")
         .groupBy("customer_id")
         .agg(F.max("order_date").alias("last_order_date"))
+        .join(customers, "customer_id", "left_semi")
     )
 
 
+def _matching(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Inner join of a large stored table with staged rows that match only a small part of it."""
+    return narrow(stored, wanted.select(key)).join(wanted, key)
+
+
 def _negated(totals: DataFrame, *columns: str) -> DataFrame:
     return totals.withColumns({name: -F.col(name) for name in columns})

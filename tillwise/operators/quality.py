@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.money import total
+from tillwise.key_filter import narrow
 from tillwise.operators.frames import first_values, lookup, one_row_each, record, union_all
 from tillwise.operators.sales import item_totals, sum_by
 from tillwise.store import Store
@@ -106,7 +107,7 @@ def first_value_conflicts(lines: DataFrame) -> DataFrame:
 def stored_items(store: Store, lines: DataFrame) -> DataFrame:
     """The stored items of the lines' orders, with a ``product_name`` if the product is stored."""
     orders = stage(lines.select("order_id").distinct())
-    items = store.order_items.join(orders, "order_id", "left_semi")
+    items = narrow(store.order_items, orders).join(orders, "order_id")
     return lookup(items, store.products, ["product_id"], ["product_name"])
 
 

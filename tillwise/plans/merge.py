@@ -86,17 +86,19 @@ def apply_feed(
     order_changes = OrderChanges.of(tables.read(), lines)
 
     def update(summary: refresh.OrderSummary) -> None:
-        table = summary.table(spark, current)
+        summary.refresh(summary.table(spark, current), order_changes)
+
+    def update_totals() -> None:
         if not totals_match_store:
-            summary.rebuild(table, order_changes.store)
-        summary.refresh(table, order_changes)
+            refresh.rebuild_all(order_changes.store, current)
+        run_together(spark, *[partial(update, summary) for summary in refresh.SUMMARIES])
 
     with merges.publish():
         run_together(
             spark,
             partial(merge_customers, tables.customers, lines),
             partial(upsert_orders, tables, lines),
-            *[partial(update, summary) for summary in refresh.SUMMARIES],
+            update_totals,
         )
     return report_row_counts(tables.read().tables())
 

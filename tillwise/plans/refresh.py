@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,10 @@ from pyspark.sql.types import StructType
 from tillwise import schemas
 from tillwise.operators import increments, rfm, sales
 from tillwise.operators.increments import OrderChanges
+from tillwise.session import run_together
 from tillwise.sources.tables import Table
 from tillwise.store import Store
+from tillwise.workspace import staged
 
 
 @dataclass(frozen=True)
@@ -67,3 +70,15 @@ CUSTOMER_TOTALS = OrderSummary(
     changed_rows=increments.changed_customer_totals,
 )
 SUMMARIES = (MONTHLY_TOTALS, CUSTOMER_TOTALS)
+
+
+def rebuild_all(store: Store, folder: str) -> None:
+    """Write every summary of the whole store within a folder, from one join of items and orders."""
+    spark = store.spark
+    totals = sales.order_totals(store).select("customer_id", "order_date", "net_amount")
+    with staged(spark, totals) as orders:
+        writes = [
+            partial(summary.table(spark, folder).replace, summary.summarize(orders))
+            for summary in SUMMARIES
+        ]
+        run_together(spark, *writes)
