@@ -8,7 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.key_filter import mark_candidates
 from tillwise.schemas import ORDER_FIELDS
+from tillwise.workspace import stage
 
 
 def missing_field() -> Column:
@@ -22,8 +24,14 @@ def complete_lines(feed: DataFrame) -> DataFrame:
 
 
 def usable_lines(feed: DataFrame, columns: Sequence[str] = ORDER_FIELDS) -> DataFrame:
-    """Each complete line once. Only ``line_id`` and the given columns are shuffled and kept."""
-    return complete_lines(feed).select("line_id", *columns).distinct()
+    """Each complete line once, with ``line_id`` and the given columns.
+
+    Copies are sought among the ids alone, and only lines that may have one are shuffled whole.
+    """
+    repeated = stage(feed.groupBy("line_id").count().where(F.col("count") > 1).select("line_id"))
+    lines = mark_candidates(complete_lines(feed).select("line_id", *columns), repeated, "_copied")
+    once, copied = lines.where(~F.col("_copied")), lines.where("_copied")
+    return once.unionByName(copied.distinct()).drop("_copied")
 
 
 def incomplete_lines(feed: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from tillwise import schemas
 from tillwise.errors import MissingDataError
+from tillwise.key_filter import anti_join
 from tillwise.sources.versions import CHANGES, SINCE, Version, Versions
 from tillwise.workspace import staged
 
@@ -31,8 +32,8 @@ _BOOKKEEPING = schemas.schema(_removed=schemas.BOOLEAN, _change_set=schemas.INT)
 class Table:
     """A table made of its last full version and the change sets written since.
 
-    Reading applies the change sets with an anti-join. Only `replace` and `compact` write a full
-    version.
+    Reading applies the change sets with an anti-join that leaves the untouched rows unshuffled.
+    Only `replace` and `compact` write a full version.
 
     Attributes:
         key: Columns by which an upsert replaces rows. Several rows may share a key.
@@ -68,10 +69,9 @@ class Table:
         rows = self._read_years(full, start, end)
         if change_sets:
             changes = self._read_changes(change_sets)
-            # Spark can split only the left side of an anti-join, so repeats of a key are dropped.
-            untouched = rows.join(changes.select(*self.key).distinct(), list(self.key), "left_anti")
+            untouched = anti_join(rows, changes.select(*self.key))
             changed = self._latest_changes(change_sets).where(~F.col("_removed"))
-            rows = untouched.select(rows.columns).unionByName(changed.select(rows.columns))
+            rows = untouched.unionByName(changed.select(rows.columns))
         rows = rows.where(F.col(self.dated_by) >= start) if start else rows
         return rows.where(F.col(self.dated_by) <= end) if end else rows
 
